@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 SECOND_MS = 1_000
 HOUR_MS = 3_600 * SECOND_MS
-DAY_MS = 24 * HOUR_MS
+HOURS_PER_DAY = 24
+DAY_MS = HOURS_PER_DAY * HOUR_MS
 SECOND_US = 1_000_000
 
 
@@ -37,3 +38,8 @@ def window_end_ms(timestamp: Column | str, width_s: int) -> Column:
 def utc_day(epoch_ms: Column | str) -> Column:
     """The UTC date of an instant given in epoch milliseconds."""
     return F.date_from_unix_date(slot_number(epoch_ms, DAY_MS).cast("int"))
+
+
+def hour_of_day(epoch_ms: Column | str) -> Column:
+    """The UTC hour, 0 to 23, of an instant given in epoch milliseconds."""
+    return slot_number(F.pmod(epoch_ms, F.lit(DAY_MS)), HOUR_MS).cast("int")

@@ -11,7 +11,7 @@ LIMIT = 2
 LIMIT_TYPES = (THRESHOLD, LIMIT)
 
 # Longer than the whole range of timestamps, and still safe to count in milliseconds.
-LONGEST_PERIOD_S = 2 * 10**13
+LONGEST_PERIOD_S = 9 * 10**15
 
 
 def each_limit_type() -> Column:

@@ -26,7 +26,8 @@ def _with_span(rows: DataFrame, slot: str) -> DataFrame:
     return rows.withColumn("span", rows.agg(span).scalar()).select(*rows.columns, "span.*")
 
 
-def _bytes_per_slot(history: DataFrame, slot_ms: int) -> DataFrame:
+def bytes_per_slot(history: DataFrame, slot_ms: int) -> DataFrame:
+    """Each host's `bytes` per active `slot`, with the `first_slot` and `slots` of the whole table."""
     slot = slot_number("instant_ms", slot_ms).alias("slot")
     return _with_span(history.groupBy("host_ip", slot).agg(F.sum("bytes").alias("bytes")), "slot")
 
@@ -70,7 +71,7 @@ def bandwidth_p95(history: DataFrame, slot_s: int = 300) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("host_ip").orderBy(F.desc("bytes")))
     bits_per_second = F.col("bytes") * 8.0 / slot_s
     return (
-        _bytes_per_slot(history, slot_s * SECOND_MS)
+        bytes_per_slot(history, slot_s * SECOND_MS)
         .withColumn("rank", rank)
         .groupBy("host_ip")
         .agg(
@@ -94,7 +95,7 @@ def growth_trend(history: DataFrame, days_ahead: int = 7) -> DataFrame:
     slope = F.coalesce(F.try_divide(6 * moment, days * (days * days - 1)), F.lit(0.0))
     projected = F.col("mean_bytes") + F.col("slope") * ((days - 1) / 2 + days_ahead)
     return (
-        _bytes_per_slot(history, DAY_MS)
+        bytes_per_slot(history, DAY_MS)
         .groupBy("host_ip", "slots")
         .agg((F.sum("bytes") / days).alias("mean_bytes"), slope.alias("slope"))
         .select(

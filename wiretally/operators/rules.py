@@ -17,6 +17,8 @@ from wiretally.operators.traffic import packet_totals
 RULE_KEY = ["host_ip", "limit_type"]
 RULE_FIELDS = ["limit_value", "period_s"]
 
+_OWN_FIELDS = [*RULE_FIELDS, "setting_id"]
+
 
 def is_host_rule() -> Column:
     """Whether a row names a host and a type that means something. Never null."""
@@ -55,10 +57,9 @@ def last_of_each_type(fields: list[str], order: str) -> list[Column]:
     ]
 
 
-def own_rules_by_host(settings: DataFrame) -> DataFrame:
-    """One row per configured host, with its own rules side by side and nothing inherited."""
-    columns = last_of_each_type([*RULE_FIELDS, "setting_id"], "setting_id")
-    return settings.where(is_host_rule()).groupBy("host_ip").agg(*columns)
+def _side_by_side(settings: DataFrame) -> DataFrame:
+    """One row per `host_ip`, with its last row of each type."""
+    return settings.groupBy("host_ip").agg(*last_of_each_type(_OWN_FIELDS, "setting_id"))
 
 
 def fill_from_defaults(rules: DataFrame, settings: DataFrame) -> DataFrame:
@@ -72,22 +73,38 @@ def fill_from_defaults(rules: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_rule(side_by_side: DataFrame, kept: list[str], settings: DataFrame) -> DataFrame:
+    def own(field: str) -> Column:
+        threshold, limit = F.col(f"{field}_{THRESHOLD}"), F.col(f"{field}_{LIMIT}")
+        of_type = F.when(F.col("limit_type") == THRESHOLD, threshold).otherwise(limit)
+        return F.when(F.col("host_ip").isNotNull(), of_type).alias(field)
+
+    rules = side_by_side.select("*", each_limit_type()).select(
+        *kept, "limit_type", *map(own, _OWN_FIELDS)
+    )
+    return fill_from_defaults(rules, settings).where(is_complete())
+
+
 def with_rules(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Repeat each row for both rules of its `host_ip`, leaving out rules that stay incomplete.
 
     Adds `limit_type, limit_value, period_s` and the `setting_id` of the host's own row.
     """
+    joined = rows.join(_side_by_side(settings.where(is_host_rule())), "host_ip", "left")
+    return _one_row_per_rule(joined, rows.columns, settings)
 
-    def own(field: str) -> Column:
-        threshold, limit = F.col(f"{field}_{THRESHOLD}"), F.col(f"{field}_{LIMIT}")
-        return F.when(F.col("limit_type") == THRESHOLD, threshold).otherwise(limit).alias(field)
 
-    ruled = (
-        rows.join(own_rules_by_host(settings), "host_ip", "left")
-        .select("*", each_limit_type())
-        .select(*rows.columns, "limit_type", *map(own, [*RULE_FIELDS, "setting_id"]))
+def rules_by_host(settings: DataFrame) -> DataFrame:
+    """Each named host's `rules`: a map from `limit_type` to `(limit_value, period_s)`.
+
+    The row without a host holds the rules of all other hosts.
+    """
+    entries = F.collect_list(F.struct("limit_type", F.struct(*RULE_FIELDS)))
+    return (
+        _one_row_per_rule(_side_by_side(settings), ["host_ip"], settings)
+        .groupBy("host_ip")
+        .agg(F.map_from_entries(F.sort_array(entries)).alias("rules"))
     )
-    return fill_from_defaults(ruled, settings).where(is_complete())
 
 
 def inherited_settings(settings: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def blocks_reached(time: str, block_width: int, before: int = 0, after: int = 0)
     return F.explode(F.sequence(first, slot_number(F.col(time) + after, block_width)))
 
 
-def range_sum(column: str, ordered: WindowSpec, start: int, end: int) -> Column:
+def range_sum(column: Column | str, ordered: WindowSpec, start: int, end: int) -> Column:
     """The sum over `ordered.rangeBetween(start, end)`, or 0, in linear time.
 
     Spark adds a sliding frame up again for every row, but extends a growing frame in place.

@@ -12,13 +12,15 @@ ACCEPTED = "ok"
 WRONG_DEFAULT_COUNT = "Table should always has two DEFAULT parameters"
 INVALID_DEFAULTS = "Invalid default settings"
 
-_START_UP_COLUMNS = {
-    "threshold_value": f"limit_value_{THRESHOLD}",
-    "threshold_period_s": f"period_s_{THRESHOLD}",
-    "limit_value": f"limit_value_{LIMIT}",
-    "limit_period_s": f"period_s_{LIMIT}",
+RULE_COLUMNS = {
+    "threshold_value": ("limit_value", THRESHOLD),
+    "threshold_period_s": ("period_s", THRESHOLD),
+    "limit_value": ("limit_value", LIMIT),
+    "limit_period_s": ("period_s", LIMIT),
 }
 
+_START_UP_COLUMNS = {name: f"{field}_{kind}" for name, (field, kind) in RULE_COLUMNS.items()}
+
 
 class InvalidSettings(ValueError):
     """The defaults are not exactly one complete row for each type."""

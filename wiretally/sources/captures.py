@@ -1,13 +1,14 @@
 """Rotated capture files in the classic pcap format.
 
 Each record's position depends on the length of the one before, so a file cannot be split:
-Spark spreads the files over its tasks, and a task walks each file once. Decoding the frames
-is left to built-in expressions.
+Spark spreads the files over its tasks, and a task follows each file's chain of lengths once.
+Header fields and frames are then cut out of the Arrow buffer for all records at a time.
+Decoding the frames is left to built-in expressions.
 """
 
 import struct
+from array import array
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,72 +28,112 @@ _FILE_HEADER_BYTES = 24
 _LINK_TYPE_OFFSET = 20
 _ETHERNET = 1
 _RECORD_HEADER_BYTES = 16
-_RECORDS_PER_BATCH = 50_000
-_BYTES_PER_BATCH = 32 << 20
-
-
-class _Walk(NamedTuple):
-    """A file's status, and per complete record `(ts_us, wire_len, frame start, frame end)`."""
-
-    status: str
-    records: list[tuple[int, int, int, int]]
-
-
-def _walk(content: bytes) -> _Walk:
-    if len(content) < _FILE_HEADER_BYTES:
-        return _Walk("too_short", [])
-    if content[:4] not in _MAGIC_NUMBERS:
-        return _Walk("not_pcap", [])
-    byte_order, fractions_per_us = _MAGIC_NUMBERS[content[:4]]
-    if struct.unpack_from(f"{byte_order}I", content, _LINK_TYPE_OFFSET) != (_ETHERNET,):
-        return _Walk("not_ethernet", [])
-
-    read_header = struct.Struct(f"{byte_order}4I").unpack_from
-    records, end, size = [], _FILE_HEADER_BYTES, len(content)
-    while (start := end + _RECORD_HEADER_BYTES) <= size:
-        seconds, fraction, captured_len, wire_len = read_header(content, end)
-        if start + captured_len > size:
+_CAPTURED_LEN_OFFSET = 8
+_RECORDS_PER_BATCH = 100_000
+
+
+def _find_records(content: memoryview, positions: array) -> str:
+    """Append the position of each complete record to `positions`; return the file's status."""
+    size = len(content)
+    if size < _FILE_HEADER_BYTES:
+        return "too_short"
+    if (magic := bytes(content[:4])) not in _MAGIC_NUMBERS:
+        return "not_pcap"
+    number_at = struct.Struct(f"{_MAGIC_NUMBERS[magic][0]}I").unpack_from
+    if number_at(content, _LINK_TYPE_OFFSET) != (_ETHERNET,):
+        return "not_ethernet"
+
+    position = _FILE_HEADER_BYTES
+    while position + _RECORD_HEADER_BYTES <= size:
+        (captured_len,) = number_at(content, position + _CAPTURED_LEN_OFFSET)
+        following = position + _RECORD_HEADER_BYTES + captured_len
+        if following > size:
             break
-        end = start + captured_len
-        records.append((seconds * 1_000_000 + fraction // fractions_per_us, wire_len, start, end))
-    return _Walk(OK if end == size else "truncated", records)
-
-
-def _record_batch(file_ids: pa.Array, numbers: list[tuple], frames: list[bytes]) -> pa.RecordBatch:
-    file_index, record_no, ts_us, wire_len = np.array(numbers, dtype=np.int64).T
-    columns = [file_ids.take(file_index), record_no, ts_us, wire_len, pa.array(frames, pa.binary())]
-    return pa.record_batch(columns, ["file_id", "record_no", "ts_us", "wire_len", "frame"])
+        positions.append(position)
+        position = following
+    return OK if position == size else "truncated"
+
+
+class _Records:
+    """The complete records of a batch of files, as arrays with one entry per record."""
+
+    def __init__(self, files: pa.Array):
+        files = files.cast(pa.large_binary())
+        _, offsets, self._buffer = files.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(files) + 1, 8 * files.offset)
+        whole = memoryview(self._buffer)
+
+        self.statuses, positions, found, formats = [], array("q"), [0], []
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            content = whole[start:end]
+            self.statuses.append(_find_records(content, positions))
+            found.append(len(positions))
+            formats.append(_MAGIC_NUMBERS.get(bytes(content[:4]), ("<", 1)))
+
+        self.per_file = np.diff(found)
+        self.file_index = np.repeat(np.arange(len(files)), self.per_file)
+        self.record_no = np.arange(1, len(positions) + 1) - np.take(found, self.file_index)
+        starts = np.frombuffer(positions, np.int64) + bounds[self.file_index]
+        byte_orders, fractions_per_us = (np.take(f, self.file_index) for f in zip(*formats))
+        seconds, fraction, captured_len, self.wire_len = self._headers(starts, byte_orders == ">")
+        self.ts_us = seconds * 1_000_000 + fraction // fractions_per_us
+        frame_starts = starts + _RECORD_HEADER_BYTES
+        self._frame_bounds = np.column_stack([frame_starts, frame_starts + captured_len])
+
+    def _headers(self, starts: np.ndarray, is_big_endian: np.ndarray) -> np.ndarray:
+        if not len(starts):
+            return np.empty((4, 0), np.int64)
+        octets = np.frombuffer(self._buffer, np.uint8)
+        headers = np.lib.stride_tricks.sliding_window_view(octets, _RECORD_HEADER_BYTES)[starts]
+        fields = np.where(is_big_endian[:, None], headers.view(">u4"), headers.view("<u4"))
+        return fields.astype(np.int64).T
+
+    def frames(self, which: slice) -> pa.Array:
+        """The captured bytes. Between their bounds lie frames and the gaps from one to the next."""
+        edges = self._frame_bounds[which].ravel()
+        buffers = [None, pa.py_buffer(edges), self._buffer]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return pieces.take(np.arange(0, len(pieces), 2))
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbers, frames, held_bytes = [], [], 0
-        for file_index, cell in enumerate(batch["file_bytes"]):
-            content = cell.as_py()
-            for record_no, (ts_us, wire_len, start, end) in enumerate(_walk(content).records, 1):
-                numbers.append((file_index, record_no, ts_us, wire_len))
-                frames.append(content[start:end])
-                held_bytes += end - start
-                if len(frames) == _RECORDS_PER_BATCH or held_bytes > _BYTES_PER_BATCH:
-                    yield _record_batch(batch["file_id"], numbers, frames)
-                    numbers, frames, held_bytes = [], [], 0
-        if frames:
-            yield _record_batch(batch["file_id"], numbers, frames)
+    for batch in filter(len, batches):
+        file_ids, frame_type = batch["file_id"], batch["file_bytes"].type
+        records = _Records(batch["file_bytes"])
+        numbers = {name: getattr(records, name) for name in ("record_no", "ts_us", "wire_len")}
+        for first in range(0, len(records.ts_us), _RECORDS_PER_BATCH):
+            which = slice(first, first + _RECORDS_PER_BATCH)
+            ids = file_ids.take(records.file_index[which])
+            yield pa.record_batch(
+                {"file_id": ids, "damage": pa.nulls(len(ids), pa.string())}
+                | {name: values[which] for name, values in numbers.items()}
+                | {"frame": records.frames(which).cast(frame_type)}
+            )
+        if damaged := [index for index, status in enumerate(records.statuses) if status != OK]:
+            yield pa.record_batch(
+                {"file_id": file_ids, "damage": records.statuses}
+                | {name: pa.nulls(len(batch), pa.int64()) for name in numbers}
+                | {"frame": pa.nulls(len(batch), frame_type)}
+            ).take(damaged)
 
 
 def _summarise_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    summary = pa.schema(
-        {"status": pa.string(), "records": pa.int64(), "first_us": pa.int64(), "last_us": pa.int64()}
-    )
-    for batch in batches:
-        rows = []
-        for cell in batch["file_bytes"]:
-            status, records = _walk(cell.as_py())
-            stamps = [record[0] for record in records]
-            rows.append((status, len(stamps), min(stamps, default=None), max(stamps, default=None)))
-        kept = batch.drop_columns("file_bytes")
-        columns = kept.columns + pa.array(rows, pa.struct(summary)).flatten()
-        yield pa.record_batch(columns, kept.schema.names + summary.names)
+    for batch in filter(len, batches):
+        records = _Records(batch["file_bytes"])
+        first_us = np.full(len(batch), np.iinfo(np.int64).max)
+        last_us = np.zeros(len(batch), np.int64)
+        np.minimum.at(first_us, records.file_index, records.ts_us)
+        np.maximum.at(last_us, records.file_index, records.ts_us)
+        yield pa.record_batch(
+            {
+                "file_id": batch["file_id"],
+                "digest": batch["digest"],
+                "status": records.statuses,
+                "records": records.per_file,
+                "first_us": pa.array(first_us, mask=records.per_file == 0),
+                "last_us": pa.array(last_us, mask=records.per_file == 0),
+            }
+        )
 
 
 def _id_type(files: DataFrame) -> str:
@@ -109,9 +150,12 @@ def as_capture_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(F.col("path").alias("file_id"), F.col("content").alias("file_bytes"))
 
 
-def capture_records(files: DataFrame) -> DataFrame:
-    """One row per complete record of every readable Ethernet capture. Other files give none."""
-    schema = f"file_id {_id_type(files)}, record_no long, ts_us long, wire_len long, frame binary"
+def records_and_damage(files: DataFrame) -> DataFrame:
+    """`capture_records`, plus a row of only `file_id` and `damage` for each file that is not ok."""
+    schema = (
+        f"file_id {_id_type(files)}, damage string, record_no long, ts_us long, wire_len long, "
+        "frame binary"
+    )
     return (
         files.select("file_id", "file_bytes")
         .mapInArrow(_split_files, schema)
@@ -122,10 +166,21 @@ def capture_records(files: DataFrame) -> DataFrame:
             "wire_len",
             F.length("frame").cast("bigint").alias("captured_len"),
             "frame",
+            "damage",
         )
     )
 
 
+def capture_records(files: DataFrame) -> DataFrame:
+    """One row per complete record of every readable Ethernet capture. Other files give none."""
+    return records_and_damage(files).where(F.col("damage").isNull()).drop("damage")
+
+
+def damaged_captures(files: DataFrame) -> DataFrame:
+    """`file_id, damage` of the files that are unreadable or truncated."""
+    return records_and_damage(files).where(F.col("damage").isNotNull()).select("file_id", "damage")
+
+
 def capture_summaries(files: DataFrame) -> DataFrame:
     """One row per file: its status, complete records, the time they cover and its SHA-256.
 

@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from wiretally.functions import ethernet
 
 
+def with_addresses(frames: DataFrame) -> DataFrame:
+    """Add `is_ipv4`, and the `host_ip` and `sender_ip` of the frames for which that is true."""
+    header, is_ipv4 = F.col("header"), F.col("is_ipv4")
+    return (
+        frames.withColumn("header", ethernet.network_header(F.col("frame")))
+        .withColumn("is_ipv4", ethernet.is_ipv4(header))
+        .withColumn("host_ip", F.when(is_ipv4, ethernet.destination(header)))
+        .withColumn("sender_ip", F.when(is_ipv4, ethernet.sender(header)))
+        .drop("header")
+    )
+
+
 def frame_packets(frames: DataFrame) -> DataFrame:
     """`ts, host_ip, wire_len, sender_ip` of every IPv4 frame, in a table or on a stream.
 
     A frame is charged to its destination at its length on the wire, however little of it
     was captured. Null, short and other frames give no row and no error.
     """
-    header = F.col("header")
     return (
-        frames.where(F.col("ts").isNotNull() & (F.col("wire_len") >= 0))
-        .withColumn("header", ethernet.network_header(F.col("frame")))
-        .where(ethernet.is_ipv4(header))
-        .select(
-            "ts",
-            ethernet.destination(header).alias("host_ip"),
-            "wire_len",
-            ethernet.sender(header).alias("sender_ip"),
-        )
+        with_addresses(frames.where(F.col("ts").isNotNull() & (F.col("wire_len") >= 0)))
+        .where("is_ipv4")
+        .select("ts", "host_ip", "wire_len", "sender_ip")
     )

@@ -8,11 +8,9 @@ def _is_packet() -> Column:
     return F.col("line").rlike(r"\A[^,]+,[0-9]{1,10}\z")
 
 
-def stamped_lines(rows: DataFrame) -> DataFrame:
-    """`received_at, line`. Lines of plain text files take the time at which their file landed."""
-    if "line" in rows.columns:
-        return rows
-    return rows.select(
+def stamped_lines(text: DataFrame) -> DataFrame:
+    """Rows of Spark's text source as `received_at, line`, at the time their file landed."""
+    return text.select(
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )

@@ -28,8 +28,8 @@ def hash_bucket(buckets: int, *columns: str) -> Column:
 class VersionedTable:
     """The table below `root`. It reads as empty until something is written.
 
-    `partition` gives each row's partition. Without it the table is one partition,
-    written by as many tasks as its rows arrive in.
+    `partition` is an expression that gives each row's partition, or the name of the one
+    partition that this writer fills. The latter is written without a shuffle.
     """
 
     def __init__(
@@ -37,7 +37,7 @@ class VersionedTable:
         spark: SparkSession,
         root: str,
         schema: str | StructType,
-        partition: Column | None = None,
+        partition: Column | str = "all",
         file_format: str = "parquet",
     ):
         self.spark = spark
@@ -118,17 +118,18 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall in."""
+        if isinstance(self._partition, str):
+            return [self._partition]
         return [row[0] for row in rows.select(self._partition_name()).distinct().collect()]
 
     def _partition_name(self) -> Column:
-        name = F.lit("all") if self._partition is None else self._partition.cast("string")
-        return name.alias(_PARTITION)
+        return F.lit(self._partition).cast("string").alias(_PARTITION)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         change = f"data/{uuid.uuid4().hex}"
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
         rows = rows.select(*typed, self._partition_name())
-        if self._partition is not None:
+        if isinstance(self._partition, Column):
             rows = rows.hint("rebalance", _PARTITION)
         rows.write.partitionBy(_PARTITION).format(self._format).save(f"{self.root}/{change}")
         return {
@@ -147,3 +148,10 @@ class VersionedTable:
         if version := self.version:
             return json.loads(self._files.read_text(self._version_file(version)))
         return {"folders": {}, "notes": {}}
+
+
+def published(rows: DataFrame, root: str, **options) -> DataFrame:
+    """Make `rows` the contents of the `VersionedTable` below `root`, and read them from there."""
+    table = VersionedTable(rows.sparkSession, root, rows.schema, **options)
+    table.overwrite(rows)
+    return table.read()

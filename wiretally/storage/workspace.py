@@ -38,7 +38,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a new Parquet folder and read them from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
