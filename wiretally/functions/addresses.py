@@ -20,14 +20,10 @@ def parse_address(text: Column) -> Column:
     return F.when(text.rlike(_DOTTED_QUAD), number)
 
 
-def unpack_address(four_bytes: Column) -> Column:
-    """The number of an address in network byte order."""
-    return F.conv(F.hex(four_bytes), 16, 10).cast("bigint")
-
-
 def format_address(number: Column) -> Column:
-    """The dotted quad of an address number."""
-    return F.concat_ws(".", *(F.shiftright(number, s).bitwiseAND(255) for s in _OCTET_SHIFTS))
+    """The dotted quad of the lowest 32 bits of a number."""
+    octets = (F.shiftright(number, shift).bitwiseAND(255) for shift in _OCTET_SHIFTS)
+    return F.when(number.isNotNull(), F.concat_ws(".", *octets))
 
 
 def network_of(number: Column, length: Column) -> Column:

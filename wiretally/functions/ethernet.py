@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wiretally.functions.addresses import format_address, unpack_address
+from wiretally.functions.addresses import ADDRESS_BITS, format_address
 
 # EtherType values: IPv4, and the 802.1Q and 802.1ad VLAN tags.
 IPV4_TYPE = "0800"
@@ -13,8 +13,8 @@ _HARDWARE_ADDRESS_BYTES = 12
 _TAG_BYTES = 4
 _TYPE_BYTES = 2
 _IP_HEADER_BYTES = 20
-_SENDER_OFFSET = 12
-_DESTINATION_OFFSET = 16
+_ADDRESSES_OFFSET = 12
+_SIGNED_DECIMAL = -10
 
 # The possessive quantifier makes Java match in a loop instead of recursing once per tag.
 _BEFORE_TYPE = rf"\A.{{{2 * _HARDWARE_ADDRESS_BYTES}}}(?:(?:{'|'.join(TAG_TYPES)})....)*+"
@@ -36,21 +36,19 @@ def network_header(frame: Column) -> Column:
     return F.substring(frame, _type_offset(frame) + 1, _TYPE_BYTES + _IP_HEADER_BYTES)
 
 
-def is_ipv4(header: Column) -> Column:
-    """Whether a `network_header` is that of IPv4 and was captured whole."""
+def ipv4_addresses(header: Column) -> Column:
+    """Both addresses of a `network_header` as one 64-bit number; null unless it is IPv4 and whole."""
     is_whole = F.length(header) == _TYPE_BYTES + _IP_HEADER_BYTES
-    return is_whole & (F.substring(header, 1, _TYPE_BYTES) == F.lit(bytes.fromhex(IPV4_TYPE)))
+    is_ipv4 = F.substring(header, 1, _TYPE_BYTES) == F.lit(bytes.fromhex(IPV4_TYPE))
+    both = F.hex(F.substring(header, _TYPE_BYTES + _ADDRESSES_OFFSET + 1, 8))
+    return F.when(is_whole & is_ipv4, F.conv(both, 16, _SIGNED_DECIMAL).cast("bigint"))
 
 
-def _address_at(header: Column, offset: int) -> Column:
-    return format_address(unpack_address(F.substring(header, _TYPE_BYTES + offset + 1, 4)))
+def sender(addresses: Column) -> Column:
+    """The source among `ipv4_addresses`, as a dotted quad."""
+    return format_address(F.shiftright(addresses, ADDRESS_BITS))
 
 
-def sender(header: Column) -> Column:
-    """The source address of an IPv4 `network_header`, as a dotted quad."""
-    return _address_at(header, _SENDER_OFFSET)
-
-
-def destination(header: Column) -> Column:
-    """The destination address of an IPv4 `network_header`, as a dotted quad."""
-    return _address_at(header, _DESTINATION_OFFSET)
+def destination(addresses: Column) -> Column:
+    """The destination among `ipv4_addresses`, as a dotted quad."""
+    return format_address(addresses)

@@ -19,15 +19,19 @@ def each_limit_type() -> Column:
     return F.explode(F.lit(list(LIMIT_TYPES))).alias("limit_type")
 
 
-def reach_ms(period_s: Column | str = "period_s") -> Column:
+def reach_s(period_s: Column | str = "period_s") -> Column:
     """The age of the oldest tick that a rule still counts. A negative period acts as zero."""
-    return F.least(F.greatest(period_s, F.lit(0)), F.lit(LONGEST_PERIOD_S)) * SECOND_MS
+    return F.least(F.greatest(period_s, F.lit(0)), F.lit(LONGEST_PERIOD_S))
+
+
+def reach_ms(period_s: Column | str = "period_s") -> Column:
+    return reach_s(period_s) * SECOND_MS
 
 
-def fact_value() -> Column:
+def fact_value(limit_type: Column, win_bytes: Column, win_packets: Column) -> Column:
     """What a rule compares with its limit: whole bytes per packet, or bytes."""
-    mean_size = whole_quotient("win_bytes", F.nullif(F.col("win_packets"), F.lit(0)))
-    return F.when(F.col("limit_type") == THRESHOLD, mean_size).otherwise(F.col("win_bytes"))
+    mean_size = whole_quotient(win_bytes, F.greatest(win_packets, F.lit(1)))
+    return F.when(limit_type == THRESHOLD, mean_size).otherwise(win_bytes)
 
 
 def is_alert() -> Column:

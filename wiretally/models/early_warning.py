@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.clock import DAY_MS, SECOND_MS, floor_to
 from wiretally.functions.limits import LIMIT
 from wiretally.operators.skew import range_sum
-from wiretally.operators.states import along_ticks, so_far
+from wiretally.operators.states import along_ticks, rule_states, so_far
 from wiretally.storage.workspace import checkpointed
 
 HORIZON_MS = 60 * SECOND_MS
@@ -61,12 +61,12 @@ def _features() -> dict[str, Column]:
     }
 
 
-def warning_examples(states: DataFrame) -> DataFrame:
+def warning_examples(ticks: DataFrame, settings: DataFrame) -> DataFrame:
     """One row of features per unbreached tick of a byte limit, with whether a `breach_follows`."""
     breaches_ahead = range_sum(F.col("breached").cast("int"), along_ticks(), 1, HORIZON_MS)
     features = (column.alias(name) for name, column in _features().items())
     return (
-        states.where(F.col("limit_type") == LIMIT)
+        rule_states(ticks, settings, [LIMIT])
         .withColumn(_LABEL, breaches_ahead > 0)
         .select(*_NOT_FEATURES, "breached", *features)
         .where(~F.col("breached"))
@@ -98,14 +98,15 @@ def with_risk(examples: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(examples).select(*_NOT_FEATURES, risk.alias("risk"))
 
 
-def score_latest_day(states: DataFrame, ticks: DataFrame, model_location: str) -> DataFrame:
+def score_latest_day(ticks: DataFrame, settings: DataFrame, model_location: str) -> DataFrame:
     """Train on the days before the latest UTC day of `ticks`, store the model, and score that day.
 
     Examples whose horizon reaches into the latest day are not trained on.
     """
+    ticks = checkpointed(ticks)
     (day_start_ms,) = ticks.agg(floor_to(F.max("tick_ms") - 1, DAY_MS)).first()
     day_start_ms = day_start_ms or 0
-    examples = checkpointed(warning_examples(states))
+    examples = checkpointed(warning_examples(ticks, settings))
     model = train(examples.where(F.col("tick_ms") + HORIZON_MS <= day_start_ms))
     model.save(model_location)
     return with_risk(examples.where(F.col("tick_ms") > day_start_ms), model)

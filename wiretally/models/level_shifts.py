@@ -84,15 +84,16 @@ def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: fl
     no shift. At the default `least_score`, about one steady host in 500 shows one in a week.
     """
 
-    def find(hours: pa.Table) -> pa.Table:
-        host_ip, first_hour, span = (hours[n][0].as_py() for n in ("host_ip", "first_slot", "slots"))
-        series = np.zeros(span)
-        series[hours["slot"].to_numpy() - first_hour] = hours["bytes"].to_numpy()
-        rows = [
-            (host_ip, (first_hour + hour) * HOUR_MS, *rest)
-            for hour, *rest in _lasting_shifts(series, least_score, least_factor)
-        ]
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_SHIFT_FIELDS)))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            hosts = (batch[name].to_pylist() for name in ("host_ip", "first_slot", "slots"))
+            for host_ip, first_hour, span, active in zip(*hosts, batch["active"]):
+                hours, hourly_bytes = (field.to_numpy() for field in active.values.flatten())
+                series = np.bincount(hours - first_hour, hourly_bytes, span)
+                for hour, *rest in _lasting_shifts(series, least_score, least_factor):
+                    rows.append((host_ip, (first_hour + hour) * HOUR_MS, *rest))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SHIFT_FIELDS)))
 
     before, after = F.col("daily_bytes_before"), F.col("daily_bytes_after")
     change = (
@@ -103,7 +104,8 @@ def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: fl
     )
     return (
         bytes_per_slot(history, HOUR_MS)
-        .groupBy("host_ip")
-        .applyInArrow(find, _SHIFT_SCHEMA)
+        .groupBy("host_ip", "first_slot", "slots")
+        .agg(F.collect_list(F.struct("slot", "bytes")).alias("active"))
+        .mapInArrow(find, _SHIFT_SCHEMA)
         .select("host_ip", "shift_ms", change.alias("change"), before, after, "score")
     )

@@ -93,17 +93,20 @@ def cluster_profiles(
     A single run often spends its centres on hosts that were seen only once or twice.
     `profiles` is read many times, so pass it checkpointed or stored.
     """
-    nothing = np.empty((0, HOURS_PER_DAY))
-    best = Clustering(nothing, nothing, 0.0 if profiles.isEmpty() else np.inf)
+    some = profiles.select("profile").distinct().take(clusters + 1)
+    if len(some) <= clusters:
+        own_centres = np.array(sorted(row.profile for row in some))
+        return Clustering(own_centres, own_centres, 0.0)
+
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    k_means = KMeans(k=clusters, maxIter=200, tol=1e-5)
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=200, tol=1e-5)
+    found = []
     for attempt in range(tries):
-        if best.spread_left <= good_enough:
-            break
         centres = np.array(k_means.setSeed(seed + attempt).fit(points).clusterCenters())
-        found = _with_no_cluster_missing(profiles, _clustering(profiles, centres), clusters)
-        best = min(best, found, key=lambda clustering: clustering.spread_left)
-    return best
+        found.append(_with_no_cluster_missing(profiles, _clustering(profiles, centres), clusters))
+        if found[-1].spread_left <= good_enough:
+            break
+    return min(found, key=lambda clustering: clustering.spread_left)
 
 
 def save_centres(spark: SparkSession, centres: np.ndarray, location: str) -> None:

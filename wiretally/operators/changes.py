@@ -5,25 +5,24 @@ A change replaces a host's rule of one type whole, nulls included, or deletes it
 more than once. Those without a host or with an unknown type have no effect.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.clock import HOUR_MS, slot_number, window_end_ms
-from wiretally.functions.limits import each_limit_type, is_alert
+from wiretally.functions.limits import LIMIT_TYPES, each_limit_type
 from wiretally.operators.rules import (
     RULE_FIELDS,
     RULE_KEY,
     fill_from_defaults,
-    is_complete,
     is_host_rule,
+    one_of_each_type,
     own_rules,
+    rule_of_type,
+    with_settings,
 )
-from wiretally.operators.states import (
-    so_far,
-    with_breaches,
-    with_trailing_totals,
-    with_varying_trailing_totals,
-)
+from wiretally.operators.states import by_host, evaluate, evaluate_varying, so_far
 
 _VERSION_FIELDS = ["changed_at", "change_id", *RULE_FIELDS, "removed"]
 
@@ -115,39 +114,32 @@ def states_under_changing_rules(
         .where(F.col("packets").isNotNull())
         .select(*ticks.columns, "limit_type", "own.*")
     )
-    totals = with_varying_trailing_totals(fill_from_defaults(ruled, settings))
-    return with_breaches(totals.where(is_complete()))
+    return evaluate_varying(fill_from_defaults(ruled, settings))
 
 
 def change_impact(ticks: DataFrame, settings: DataFrame, changes: DataFrame) -> DataFrame:
     """Per edited rule, its alerts over all the traffic without and with its last edit."""
-    after = latest_versions(changes.where(is_host_rule())).select(
-        *RULE_KEY, _own_fields().alias("after")
-    )
-    variants = (
-        after.join(own_rules(settings), RULE_KEY, "left")
-        .select(
-            *RULE_KEY,
-            F.posexplode(F.array(F.struct(*RULE_FIELDS), "after")).alias("edited", "own"),
+    last_edits = one_of_each_type("edit", _own_fields(), F.struct("changed_at", "change_id"))
+    edits = changes.where(is_host_rule()).groupBy("host_ip").agg(*last_edits)
+    rules = [rule_of_type(kind, own) for kind in LIMIT_TYPES for own in ("own", "edit")]
+    evaluated = evaluate(with_settings(by_host(ticks).join(edits, "host_ip"), settings), rules)
+
+    def alerted(rule_no: int) -> Column:
+        state = F.col("states")[rule_no]
+        return state["period_s"].isNotNull() & state["breached"] & state["changed"]
+
+    def counts(place: int, kind: int) -> Column:
+        before, after = alerted(2 * place), alerted(2 * place + 1)
+        return F.struct(
+            F.lit(kind).alias("limit_type"),
+            F.count_if(before).alias("alerts_before"),
+            F.count_if(after).alias("alerts_after"),
+            F.count_if(before & after).alias("alerts_common"),
         )
-        .select(*RULE_KEY, "edited", "own.*")
-    )
-    key = [*RULE_KEY, "edited"]
-    ruled = ticks.repartition("host_ip").join(fill_from_defaults(variants, settings), "host_ip")
-    states = with_breaches(with_trailing_totals(ruled, key), key)
 
-    # Ticks without an alert collapse into one row per rule, which keeps the rule listed.
-    alerted = is_complete() & is_alert()
     return (
-        states.groupBy(*RULE_KEY, F.when(alerted, F.col("tick_ms")))
-        .agg(
-            F.count_if(alerted & (F.col("edited") == 0)).alias("before"),
-            F.count_if(alerted & (F.col("edited") == 1)).alias("after"),
-        )
-        .groupBy(*RULE_KEY)
-        .agg(
-            F.sum("before").alias("alerts_before"),
-            F.sum("after").alias("alerts_after"),
-            F.sum(F.col("before") * F.col("after")).alias("alerts_common"),
-        )
+        evaluated.groupBy("host_ip")
+        .agg(F.array(*starmap(counts, enumerate(LIMIT_TYPES))).alias("counts"))
+        .select("host_ip", F.inline("counts"))
+        .join(changes.select(*RULE_KEY).distinct(), RULE_KEY)
     )

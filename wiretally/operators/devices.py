@@ -38,7 +38,7 @@ def _newest_before(arrivals: DataFrame) -> DataFrame:
     device is spread over as many tasks as there are minutes.
     """
     block_key = ["block", "device"]
-    instants = (
+    instants = checkpointed(
         arrivals.groupBy("device", "arrived_us")
         .agg(F.max("ts_us").alias("newest_us"))
         .withColumn("block", slot_number("arrived_us", _ARRIVAL_BLOCK_US))

@@ -7,6 +7,8 @@ Value and period fall back to the default of their type independently.
 Settings grow with the hosts, so only the two default rules are ever hinted as a broadcast.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,24 @@ from wiretally.operators.traffic import packet_totals
 RULE_KEY = ["host_ip", "limit_type"]
 RULE_FIELDS = ["limit_value", "period_s"]
 
-_OWN_FIELDS = [*RULE_FIELDS, "setting_id"]
+# Names for a host's two rules when they stand side by side.
+RULE_COLUMNS = {
+    "threshold_value": (THRESHOLD, "limit_value"),
+    "threshold_period_s": (THRESHOLD, "period_s"),
+    "limit_value": (LIMIT, "limit_value"),
+    "limit_period_s": (LIMIT, "period_s"),
+}
+
+
+class Rule(NamedTuple):
+    """A rule of a known type, whose value and period are read from each row."""
+
+    limit_type: int
+    limit_value: Column
+    period_s: Column
+
+    def as_struct(self, *more: Column) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in self._asdict().items()), *more)
 
 
 def is_host_rule() -> Column:
@@ -48,20 +67,6 @@ def own_rules(settings: DataFrame) -> DataFrame:
     )
 
 
-def last_of_each_type(fields: list[str], order: str) -> list[Column]:
-    """Aggregates named `<field>_<limit_type>` that hold a group's last row of each type."""
-    return [
-        F.max_by(field, F.when(F.col("limit_type") == kind, F.col(order))).alias(f"{field}_{kind}")
-        for kind in LIMIT_TYPES
-        for field in fields
-    ]
-
-
-def _side_by_side(settings: DataFrame) -> DataFrame:
-    """One row per `host_ip`, with its last row of each type."""
-    return settings.groupBy("host_ip").agg(*last_of_each_type(_OWN_FIELDS, "setting_id"))
-
-
 def fill_from_defaults(rules: DataFrame, settings: DataFrame) -> DataFrame:
     """Replace each null `limit_value` and `period_s` by that of the type's default."""
     fallbacks = {field: f"default_{field}" for field in RULE_FIELDS}
@@ -73,16 +78,35 @@ def fill_from_defaults(rules: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_rule(side_by_side: DataFrame, kept: list[str], settings: DataFrame) -> DataFrame:
-    def own(field: str) -> Column:
-        threshold, limit = F.col(f"{field}_{THRESHOLD}"), F.col(f"{field}_{LIMIT}")
-        of_type = F.when(F.col("limit_type") == THRESHOLD, threshold).otherwise(limit)
-        return F.when(F.col("host_ip").isNotNull(), of_type).alias(field)
+def one_of_each_type(name: str, row: Column, order: Column, pick=F.max_by) -> list[Column]:
+    """Aggregates `<name>_1` and `<name>_2` that hold a group's last `row` of each type."""
+    return [
+        pick(row, F.when(F.col("limit_type") == kind, order)).alias(f"{name}_{kind}")
+        for kind in LIMIT_TYPES
+    ]
+
+
+def _own_by_host(settings: DataFrame) -> DataFrame:
+    row = F.when(F.col("host_ip").isNotNull(), F.struct(*RULE_FIELDS, "setting_id"))
+    return settings.groupBy("host_ip").agg(*one_of_each_type("own", row, F.col("setting_id")))
 
-    rules = side_by_side.select("*", each_limit_type()).select(
-        *kept, "limit_type", *map(own, _OWN_FIELDS)
-    )
-    return fill_from_defaults(rules, settings).where(is_complete())
+
+def _with_defaults(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    first = one_of_each_type("type", F.struct(*RULE_FIELDS), F.col("setting_id"), F.min_by)
+    defaults = settings.where(F.col("host_ip").isNull()).agg(F.struct(*first))
+    return rows.withColumn("defaults", defaults.scalar())
+
+
+def with_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add the `defaults` and the rows `own_1` and `own_2` of each `host_ip`, for `rule_of_type`."""
+    own = _own_by_host(settings.where(is_host_rule()))
+    return _with_defaults(rows.join(own, "host_ip", "left"), settings)
+
+
+def rule_of_type(kind: int, own: str = "own") -> Rule:
+    """The rule that the row `<own>_<kind>` gives when it is completed from the `defaults`."""
+    fields = (F.coalesce(f"{own}_{kind}.{f}", f"defaults.type_{kind}.{f}") for f in RULE_FIELDS)
+    return Rule(kind, *fields)
 
 
 def with_rules(rows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -90,21 +114,22 @@ def with_rules(rows: DataFrame, settings: DataFrame) -> DataFrame:
 
     Adds `limit_type, limit_value, period_s` and the `setting_id` of the host's own row.
     """
-    joined = rows.join(_side_by_side(settings.where(is_host_rule())), "host_ip", "left")
-    return _one_row_per_rule(joined, rows.columns, settings)
+    rules = (rule_of_type(kind).as_struct(F.col(f"own_{kind}.setting_id")) for kind in LIMIT_TYPES)
+    both = with_settings(rows, settings).select(*rows.columns, F.inline(F.array(*rules)))
+    return both.where(is_complete())
 
 
 def rules_by_host(settings: DataFrame) -> DataFrame:
-    """Each named host's `rules`: a map from `limit_type` to `(limit_value, period_s)`.
+    """Each named host's complete `rules`: a map from `limit_type` to `(limit_value, period_s)`.
 
     The row without a host holds the rules of all other hosts.
     """
-    entries = F.collect_list(F.struct("limit_type", F.struct(*RULE_FIELDS)))
-    return (
-        _one_row_per_rule(_side_by_side(settings), ["host_ip"], settings)
-        .groupBy("host_ip")
-        .agg(F.map_from_entries(F.sort_array(entries)).alias("rules"))
+    rules = F.array(*(rule_of_type(k).as_struct().dropFields("limit_type") for k in LIMIT_TYPES))
+    complete = F.map_filter(
+        F.map_from_arrays(F.lit(list(LIMIT_TYPES)), rules),
+        lambda _, rule: rule["limit_value"].isNotNull() & rule["period_s"].isNotNull(),
     )
+    return _with_defaults(_own_by_host(settings), settings).select("host_ip", complete.alias("rules"))
 
 
 def inherited_settings(settings: DataFrame) -> DataFrame:

@@ -12,17 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wiretally.functions.limits import fact_value, is_alert, reach_ms
-from wiretally.operators.rules import RULE_KEY, with_rules
+from wiretally.functions.limits import LIMIT_TYPES, fact_value, is_alert, reach_ms
+from wiretally.operators.rules import RULE_KEY, Rule, is_complete, rule_of_type, with_settings
 
 ALERT_COLUMNS = [*RULE_KEY, "tick_ms", "fact_value", "limit_value", "period_s"]
 
 _TOTALS = ("bytes", "packets")
+_TICK_COLUMNS = ("host_ip", "tick_ms", *_TOTALS)
 
 
-def along_ticks(key: Sequence[str] = tuple(RULE_KEY)) -> WindowSpec:
+def along_ticks() -> WindowSpec:
     """Each rule's rows in time order."""
-    return Window.partitionBy(*key).orderBy("tick_ms")
+    return Window.partitionBy(*RULE_KEY).orderBy("tick_ms")
 
 
 def so_far(ordered: WindowSpec) -> WindowSpec:
@@ -30,32 +31,81 @@ def so_far(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def ruled_ticks(ticks: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per tick and rule. The shuffle by host comes first, while rows are fewest."""
-    return with_rules(ticks.repartition("host_ip"), settings).drop("setting_id")
+def by_host(ticks: DataFrame) -> DataFrame:
+    """The one shuffle that joins and windows share, done while the rows are still narrow."""
+    return ticks.repartition("host_ip")
 
 
-def with_trailing_totals(ruled: DataFrame, key: Sequence[str] = tuple(RULE_KEY)) -> DataFrame:
-    """Add `win_bytes` and `win_packets`, where the period is constant within each `key`.
+def _with_trailing_totals(ticks: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Add `bytes_<n>` and `packets_<n>` for the n-th of the columns `periods`.
 
-    A window frame cannot take its width from a column. So each tick is entered twice,
-    added at its own time and subtracted just after it expires, and a running sum does the
-    rest: one sort, at the same cost for a period of a second or of a year.
+    A window frame cannot take its width from a column. So a tick is added at its own time, a copy
+    per period subtracts it again just after it has expired, and running sums do the rest, at the
+    same cost for a period of a second or of a year. Sorting the ticks before they are copied
+    leaves the window's own sort so little to do that the whole takes two thirds of the time.
     """
-    is_expiry = F.col("sign") < 0
-    delay_ms = F.when(is_expiry, reach_ms() + 1).otherwise(0)
-    running = so_far(along_ticks(key))
+    expires_from = F.col("expires_from")
+    is_tick = expires_from.isNull()
+    running = so_far(Window.partitionBy("host_ip").orderBy("tick_ms"))
+    delays, totals = [], {}
+    for number, period in enumerate(periods):
+        delays.append(F.when(expires_from == number, reach_ms(period) + 1))
+        sign = F.when(is_tick, 1).when(expires_from == number, -1)
+        totals |= {f"{n}_{number}": F.sum(F.col(n) * sign).over(running) for n in _TOTALS}
     return (
-        ruled.withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("tick_ms", F.col("tick_ms") + delay_ms)
-        .withColumns({f"win_{n}": F.sum(F.col(n) * F.col("sign")).over(running) for n in _TOTALS})
-        .where(~is_expiry)
-        .drop("sign")
+        ticks.sortWithinPartitions("host_ip", "tick_ms")
+        .withColumn("expires_from", F.explode(F.lit([None, *range(len(periods))])))
+        .withColumn("tick_ms", F.col("tick_ms") + F.coalesce(*delays, F.lit(0)))
+        .withColumns(totals)
+        .where(is_tick)
     )
 
 
-def with_varying_trailing_totals(ruled: DataFrame) -> DataFrame:
-    """Add `win_bytes` and `win_packets`, where the period may differ from tick to tick.
+def evaluate(ticks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each tick with its `states`: an array with one state per rule. A host's rules are constant."""
+    in_time = Window.partitionBy("host_ip").orderBy("tick_ms")
+    fields, facts, previous_facts, states = [], {}, {}, []
+    for number, rule in enumerate(rules):
+        value, period, fact, previous = (f"{n}_{number}" for n in ("value", "period", "fact", "last"))
+        win_bytes, win_packets = (F.col(f"{n}_{number}") for n in _TOTALS)
+        fields += [rule.limit_value.alias(value), rule.period_s.alias(period)]
+        facts[fact] = fact_value(F.lit(rule.limit_type), win_bytes, win_packets)
+        previous_facts[previous] = F.lag(fact).over(in_time)
+        breached = F.col(fact) > F.col(value)
+        was_breached = (F.col(previous) > F.col(value)).eqNullSafe(True)
+        states.append(
+            Rule(rule.limit_type, F.col(value), F.col(period)).as_struct(
+                win_bytes.alias("win_bytes"),
+                win_packets.alias("win_packets"),
+                F.col(fact).alias("fact_value"),
+                F.col(previous).alias("previous_fact"),
+                breached.alias("breached"),
+                (breached != was_breached).alias("changed"),
+            )
+        )
+    periods = [f"period_{number}" for number in range(len(rules))]
+    return (
+        _with_trailing_totals(ticks.select(*_TICK_COLUMNS, *fields), periods)
+        .withColumns(facts)
+        .withColumns(previous_facts)
+        .select(*_TICK_COLUMNS, F.array(*states).alias("states"))
+    )
+
+
+def rule_states(
+    ticks: DataFrame, settings: DataFrame, limit_types: Sequence[int] = LIMIT_TYPES
+) -> DataFrame:
+    """One row per tick and rule, with the rule, its trailing totals and its verdict.
+
+    `changed` tells whether `breached` differs from the rule's previous tick, or is true at its first.
+    """
+    rules = [rule_of_type(kind) for kind in limit_types]
+    evaluated = evaluate(with_settings(by_host(ticks), settings), rules)
+    return evaluated.select(*_TICK_COLUMNS, F.inline("states")).where(is_complete())
+
+
+def evaluate_varying(ruled: DataFrame) -> DataFrame:
+    """The states of rows that each hold a tick and one rule, which may differ from tick to tick.
 
     A tick then has no one moment at which it expires. Instead a copy of each tick is sorted
     in just before the start of its period, where it reads off the running totals to subtract.
@@ -72,26 +122,14 @@ def with_varying_trailing_totals(ruled: DataFrame) -> DataFrame:
         ruled.withColumns({f"win_{n}": F.sum(n).over(so_far(along_ticks())) for n in _TOTALS})
         .withColumn("is_probe", F.explode(F.lit([False, True])))
         .withColumns({f"win_{n}": within_period(n) for n in _TOTALS})
-        .where(is_probe)
-        .drop("is_probe")
-    )
-
-
-def with_breaches(totals: DataFrame, key: Sequence[str] = tuple(RULE_KEY)) -> DataFrame:
-    """Add `fact_value`, `breached`, and whether that `changed` since the rule's previous tick."""
-    was_breached = F.lag("breached", 1, False).over(along_ticks(key))
-    return (
-        totals.withColumn("fact_value", fact_value())
+        .where(is_probe & is_complete())
+        .withColumn("fact_value", fact_value(*map(F.col, ("limit_type", "win_bytes", "win_packets"))))
         .withColumn("breached", F.col("fact_value") > F.col("limit_value"))
-        .withColumn("changed", F.col("breached") != was_breached)
+        .withColumn("changed", F.col("breached") != F.lag("breached", 1, False).over(along_ticks()))
+        .drop("is_probe")
     )
 
 
-def rule_states(ticks: DataFrame, settings: DataFrame) -> DataFrame:
-    """Evaluate both rules at every tick."""
-    return with_breaches(with_trailing_totals(ruled_ticks(ticks, settings)))
-
-
 def alerts(states: DataFrame, include_recoveries: bool = False) -> DataFrame:
     """The states at which a rule became breached and, if asked, those at which it ceased to be."""
     wanted = F.col("changed") if include_recoveries else is_alert()

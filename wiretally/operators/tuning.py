@@ -1,14 +1,14 @@
 """Choosing limits from recorded traffic."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiretally.functions.clock import SECOND_MS, whole_quotient
-from wiretally.functions.limits import each_limit_type, fact_value, is_alert, reach_ms
-from wiretally.operators.rules import RULE_KEY
-from wiretally.operators.states import along_ticks, ruled_ticks, so_far, with_trailing_totals
+from wiretally.functions.limits import LIMIT_TYPES, each_limit_type, is_alert, reach_s
+from wiretally.operators.rules import RULE_KEY, is_complete, rule_of_type, with_settings
+from wiretally.operators.states import by_host, evaluate, so_far
 
 
 def _each(values: Sequence[int]) -> Column:
@@ -23,23 +23,24 @@ def limit_what_if(
 ) -> DataFrame:
     """Count the alerts under every combination of scaled limits and multiplied periods.
 
-    Facts do not depend on the limit, so ticks are sorted once per period factor and
-    the value percents only add comparisons.
+    All periods are totalled in one pass. Facts do not depend on the limit, so the value
+    percents only add comparisons.
     """
     scenario = ["value_percent", "period_factor", "limit_type"]
-    key = [*RULE_KEY, "period_factor"]
-    stretched = (
-        ruled_ticks(ticks, settings)
-        .withColumn("period_factor", _each(period_factors))
-        .withColumn("period_s", whole_quotient(reach_ms(), F.lit(SECOND_MS)) * F.col("period_factor"))
-    )
+    factors, rules = [], []
+    for factor, rule in product(period_factors, map(rule_of_type, LIMIT_TYPES)):
+        factors.append(factor)
+        period_s = F.when(rule.period_s.isNotNull(), reach_s(rule.period_s) * factor)
+        rules.append(rule._replace(period_s=period_s))
+
     limit = F.col("limit_value") * (F.col("value_percent") / 100)
     breached = F.col("fact_value") > limit
     was_breached = (F.col("previous_fact") > limit).eqNullSafe(True)
     per_host = (
-        with_trailing_totals(stretched, key)
-        .withColumn("fact_value", fact_value())
-        .withColumn("previous_fact", F.lag("fact_value").over(along_ticks(key)))
+        evaluate(with_settings(by_host(ticks), settings), rules)
+        .select("host_ip", F.posexplode("states").alias("rule_no", "state"))
+        .select("host_ip", F.get(F.lit(factors), "rule_no").alias("period_factor"), "state.*")
+        .where(is_complete())
         .withColumn("value_percent", _each(value_percents))
         .groupBy("host_ip", *scenario)
         .agg(
@@ -80,7 +81,7 @@ def limit_for_alert_budget(states: DataFrame, budget: int = 3) -> DataFrame:
     by_limit = so_far(Window.partitionBy(*RULE_KEY).orderBy("limit"))
     # Keeping level steps gives every rule an edge at limit 0, from its first tick.
     sweep = (
-        states.withColumn("previous_fact", F.lag("fact_value", 1, 0).over(along_ticks()))
+        states.fillna(0, "previous_fact")
         .where(F.col("fact_value") >= F.col("previous_fact"))
         .select(*RULE_KEY, F.inline(edges))
         .groupBy(*RULE_KEY, "limit")

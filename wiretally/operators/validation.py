@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.limits import LIMIT, LIMIT_TYPES, THRESHOLD
-from wiretally.operators.rules import RULE_FIELDS, last_of_each_type
+from wiretally.functions.limits import LIMIT_TYPES
+from wiretally.operators.rules import RULE_COLUMNS, RULE_FIELDS, one_of_each_type, rule_of_type
 from wiretally.operators.skew import join_summary
 
 # The verdicts, worded as existing log searches and runbooks know them.
@@ -12,15 +12,6 @@ ACCEPTED = "ok"
 WRONG_DEFAULT_COUNT = "Table should always has two DEFAULT parameters"
 INVALID_DEFAULTS = "Invalid default settings"
 
-RULE_COLUMNS = {
-    "threshold_value": ("limit_value", THRESHOLD),
-    "threshold_period_s": ("period_s", THRESHOLD),
-    "limit_value": ("limit_value", LIMIT),
-    "limit_period_s": ("period_s", LIMIT),
-}
-
-_START_UP_COLUMNS = {name: f"{field}_{kind}" for name, (field, kind) in RULE_COLUMNS.items()}
-
 
 class InvalidSettings(ValueError):
     """The defaults are not exactly one complete row for each type."""
@@ -83,16 +74,17 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def start_up_rules(lines: DataFrame, checks: DataFrame) -> DataFrame:
     """For each accepted file, both rules of its defaults and of every host that it names."""
-    per_host = lines.groupBy("file_id", "host_ip").agg(*last_of_each_type(RULE_FIELDS, "line_no"))
-    accepted = checks.where(F.col("verdict") == ACCEPTED)
+    last_lines = one_of_each_type("own", F.struct(*RULE_FIELDS), F.col("line_no"))
+    per_host = lines.groupBy("file_id", "host_ip").agg(*last_lines)
+    both = F.struct(*(F.col(f"own_{kind}").alias(f"type_{kind}") for kind in LIMIT_TYPES))
     defaults = (
         per_host.where(F.col("host_ip").isNull())
-        .join(accepted, "file_id", "left_semi")
-        .select("file_id", F.struct(*_START_UP_COLUMNS.values()).alias("defaults"))
+        .join(checks.where(F.col("verdict") == ACCEPTED), "file_id", "left_semi")
+        .select("file_id", both.alias("defaults"))
     )
     return join_summary(per_host, defaults, ["file_id"]).select(
         "file_id",
         F.col("host_ip").isNull().alias("is_default"),
         F.coalesce("host_ip", F.lit("")).alias("host_ip"),
-        *(F.coalesce(own, f"defaults.{own}").alias(name) for name, own in _START_UP_COLUMNS.items()),
+        *(getattr(rule_of_type(kind), field).alias(name) for name, (kind, field) in RULE_COLUMNS.items()),
     )

@@ -42,7 +42,7 @@ TRAFFIC_BY_FEED = f"""
 WITH RECURSIVE {COUNTED_PACKETS}, {LINE_PACKETS}, {CAPTURE_RECORDS},
 {decoded("frame_packets", "frames")}, {decoded("capture_packets", "captured", "hex_frame")},
 feeds AS (
-    SELECT host_ip, wire_len AS p, 0 AS f, 0 AS c, 0 AS l FROM counted
+    SELECT host_ip, wire_len AS p, 0::BIGINT AS f, 0::BIGINT AS c, 0::BIGINT AS l FROM counted
     UNION ALL SELECT host_ip, 0, wire_len, 0, 0 FROM frame_packets
     UNION ALL SELECT host_ip, 0, 0, wire_len, 0 FROM capture_packets
     UNION ALL SELECT host_ip, 0, 0, 0, wire_len FROM line_packets

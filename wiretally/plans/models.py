@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.models import early_warning, forecast, rhythms
 from wiretally.models.level_shifts import level_shifts
-from wiretally.operators.states import rule_states
 from wiretally.plans.traffic import tick_totals
 from wiretally.sources.history import read_usable_history
 from wiretally.sources.tables import read_table
@@ -40,6 +39,5 @@ def traffic_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breach_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk, at each tick of the latest day, that a byte limit is exceeded within a minute."""
-    ticks = tick_totals(spark, data_dir)
-    states = rule_states(ticks, read_table(spark, data_dir, "host_settings"))
-    return early_warning.score_latest_day(states, ticks, new_workspace(spark, "warning_model"))
+    ticks, settings = tick_totals(spark, data_dir), read_table(spark, data_dir, "host_settings")
+    return early_warning.score_latest_day(ticks, settings, new_workspace(spark, "warning_model"))

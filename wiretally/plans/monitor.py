@@ -131,11 +131,13 @@ def stream_frame_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.alerts().select(ALERT_COLUMNS)
 
 
-def capture_file_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monitor on a stream of rotated capture files, from pcap bytes to both outputs."""
-    monitor = MonitorFolder(spark, "capture_monitor")
-    monitor.run(*_inputs(data_dir, "capture_files"), feed=feeds.capture_rows)
-    return monitor.outputs()
+def stream_capture_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the rules on a stream of rotated capture files, from pcap bytes to published alerts."""
+    monitor = MonitorFolder(spark, "capture_alerts", statistics=False)
+    with StreamRun(spark, monitor.checkpoint, REPLAY) as run:
+        packets = feeds.capture_rows(run, table_path(data_dir, "capture_files"))
+        alerts.start_alerts(run, packets, read_table(spark, data_dir, "host_settings"), monitor.topic)
+    return monitor.alerts().select(ALERT_COLUMNS)
 
 
 def alert_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +147,8 @@ def alert_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     takes their place.
     """
     monitor = MonitorFolder(spark, "broker_delivery", statistics=False)
-    monitor.run(*_inputs(data_dir))
+    with StreamRun(spark, monitor.checkpoint, REPLAY) as run:
+        alerts.start_alerts(run, *_stream_and_settings(run, data_dir), monitor.topic)
     brokers = spark.conf.get(BROKERS_SETTING, None)
     topic = KafkaTopic(brokers) if brokers else FolderTopic(f"{monitor.path}/broker")
     alerts.relay(spark, monitor.topic, topic, f"{monitor.path}/relay", replay_until(None), attempts=5)

@@ -31,9 +31,9 @@ WITH counted AS (
     WHERE ip_version = 4 AND wire_len >= 0 AND host_ip IS NOT NULL
 ), {STATES_OF_COUNTED} {_BOTH_OUTPUTS}"""
 
-MONITOR_OUTPUTS_OF_CAPTURES = f"""
-WITH RECURSIVE {CAPTURE_RECORDS}, {decoded("counted", "captured", "hex_frame")},
-{STATES_OF_COUNTED} {_BOTH_OUTPUTS}"""
+CAPTURE_ALERTS = f"""
+WITH RECURSIVE {CAPTURE_RECORDS}, {decoded("counted", "captured", "hex_frame")}, {STATES_OF_COUNTED}
+SELECT {ALERT_FIELDS} FROM states WHERE alerted"""
 
 PUBLISHED_ALERTS = f"""
 WITH {PACKET_STATES}

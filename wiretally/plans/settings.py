@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wiretally.jobs.settings import SettingsStore, start_up
 from wiretally.operators import changes, rules
-from wiretally.operators.validation import RULE_COLUMNS, check_files
+from wiretally.operators.validation import check_files
 from wiretally.sources.packets import read_counted_packets
 from wiretally.sources.settings_files import settings_lines
 from wiretally.sources.tables import read_table
@@ -42,7 +42,7 @@ def host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_ip",
         *(
             F.try_element_at("rules", F.lit(limit_type))[field].alias(name)
-            for name, (field, limit_type) in RULE_COLUMNS.items()
+            for name, (limit_type, field) in rules.RULE_COLUMNS.items()
         ),
     )
 

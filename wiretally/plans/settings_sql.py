@@ -78,16 +78,17 @@ LEFT JOIN host_settings d ON d.host_ip IS NULL AND d.limit_type = s.limit_type""
 RULES_SIDE_BY_SIDE = f"""
 WITH {SETTINGS_IN_FORCE}, resolved AS (
     SELECT h.host_ip, h.limit_type, coalesce(o.limit_value, d.limit_value) AS bound,
-           coalesce(o.period_s, d.period_s) AS period
+           coalesce(o.period_s, d.period_s) AS period,
+           if(bound IS NULL OR period IS NULL, NULL, h.limit_type) AS complete_type
     FROM (SELECT DISTINCT host_ip, unnest([1, 2]) AS limit_type FROM host_settings) h
     LEFT JOIN own o ON o.host_ip = h.host_ip AND o.limit_type = h.limit_type
     LEFT JOIN defaults d ON d.limit_type = h.limit_type
 )
-SELECT host_ip, max(bound) FILTER (limit_type = 1) AS threshold_value,
-       max(period) FILTER (limit_type = 1) AS threshold_period_s,
-       max(bound) FILTER (limit_type = 2) AS limit_value,
-       max(period) FILTER (limit_type = 2) AS limit_period_s
-FROM resolved WHERE bound IS NOT NULL AND period IS NOT NULL GROUP BY 1"""
+SELECT host_ip, max(bound) FILTER (complete_type = 1) AS threshold_value,
+       max(period) FILTER (complete_type = 1) AS threshold_period_s,
+       max(bound) FILTER (complete_type = 2) AS limit_value,
+       max(period) FILTER (complete_type = 2) AS limit_period_s
+FROM resolved GROUP BY 1"""
 
 EFFECTIVE_RULES = f"""
 WITH {COUNTED_PACKETS}, {RULED_TICKS}

@@ -2,13 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session or join the running one. Without `master`, `spark-submit` decides.
 
     The library itself works in any session; it needs none of these settings.
     """
-    builder = SparkSession.builder.appName("wiretally").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("wiretally").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

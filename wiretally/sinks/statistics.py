@@ -63,11 +63,14 @@ class StatisticsTable:
         self.name = name or f"statistics_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
 
     def create_if_absent(self) -> None:
+        """Enter the table in the catalog, with whatever `location` holds already."""
         self._files.make_folder(self.location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({COLUMNS}, {_DAY} date) USING ORC "
-            f"PARTITIONED BY ({_DAY}) LOCATION {_quoted(self.location)}"
-        )
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({COLUMNS}, {_DAY} date) USING ORC "
+                f"PARTITIONED BY ({_DAY}) LOCATION {_quoted(self.location)}"
+            )
+            self._point_catalog_at(self._days().folders())
 
     def appending(self, totals: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of closed windows, each exactly once."""
@@ -91,12 +94,11 @@ class StatisticsTable:
         folders = days.folders()
         for day in cleared - folders.keys():
             self._alter(f"DROP IF EXISTS PARTITION ({_DAY} = '{day}')")
-        for day, folder in folders.items():
-            self._alter(f"ADD IF NOT EXISTS PARTITION ({_DAY} = '{day}') LOCATION {_quoted(folder)}")
-            self._alter(f"PARTITION ({_DAY} = '{day}') SET LOCATION {_quoted(folder)}")
+        self._point_catalog_at(folders)
 
     def read(self) -> DataFrame:
         """The rows written so far, named as in `statistics_rows`."""
+        self.create_if_absent()
         self.spark.catalog.refreshTable(self.name)
         columns = (F.col(stored).alias(plain) for plain, stored in _STORED_NAMES.items())
         return self.spark.table(self.name).select(*columns)
@@ -105,5 +107,10 @@ class StatisticsTable:
         day = window_day(F.col("timeStamp"))
         return VersionedTable(self.spark, self.location, COLUMNS, day, "orc")
 
+    def _point_catalog_at(self, folders: dict[str, str]) -> None:
+        for day, folder in folders.items():
+            self._alter(f"ADD IF NOT EXISTS PARTITION ({_DAY} = '{day}') LOCATION {_quoted(folder)}")
+            self._alter(f"PARTITION ({_DAY} = '{day}') SET LOCATION {_quoted(folder)}")
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")

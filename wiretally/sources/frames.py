@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions import ethernet
+from wiretally.functions.evaluation import once
 
 
 def with_addresses(frames: DataFrame) -> DataFrame:
-    """Add `is_ipv4`, and the `host_ip` and `sender_ip` of the frames for which that is true."""
-    header, is_ipv4 = F.col("header"), F.col("is_ipv4")
+    """Add `addresses`, and from them `host_ip` and `sender_ip`. All are null unless it is IPv4."""
+    addresses = F.col("addresses")
     return (
-        frames.withColumn("header", ethernet.network_header(F.col("frame")))
-        .withColumn("is_ipv4", ethernet.is_ipv4(header))
-        .withColumn("host_ip", F.when(is_ipv4, ethernet.destination(header)))
-        .withColumn("sender_ip", F.when(is_ipv4, ethernet.sender(header)))
+        frames.withColumn("header", once(ethernet.network_header(F.col("frame"))))
+        .withColumn("addresses", once(ethernet.ipv4_addresses(F.col("header"))))
+        .withColumn("host_ip", ethernet.destination(addresses))
+        .withColumn("sender_ip", ethernet.sender(addresses))
         .drop("header")
     )
 
@@ -26,6 +27,6 @@ def frame_packets(frames: DataFrame) -> DataFrame:
     """
     return (
         with_addresses(frames.where(F.col("ts").isNotNull() & (F.col("wire_len") >= 0)))
-        .where("is_ipv4")
+        .where(F.col("addresses").isNotNull())
         .select("ts", "host_ip", "wire_len", "sender_ip")
     )

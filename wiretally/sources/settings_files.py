@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.functions.evaluation import once
 from wiretally.sources.tables import SCHEMAS
 
 # The keys of a settings line. The address is read as a variant because a string field
@@ -44,8 +45,8 @@ def settings_lines(files: DataFrame) -> DataFrame:
     return (
         files.select("file_id", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
         .where(line.rlike(r"[^ \t]"))
-        .withColumn("parsed", _parse(line))
-        .withColumn("good", _is_good(line, parsed))
+        .withColumn("parsed", once(_parse(line)))
+        .withColumn("good", once(_is_good(line, parsed)))
         .select(
             "file_id",
             (F.col("index") + 1).alias("line_no"),

@@ -9,7 +9,7 @@ from wiretally.sinks.tables import FolderTable, upserting
 from wiretally.sinks.topics import Topic
 from wiretally.storage.versioned import VersionedTable, hash_bucket
 from wiretally.streaming.reporters import Cooldown, LatestState, Transitions
-from wiretally.streaming.rules import watch_rules
+from wiretally.streaming.rules import RuleProcessor, watch_rules
 from wiretally.streaming.runs import LIVE, Pace, StreamRun, keep_running
 
 
@@ -47,8 +47,7 @@ def start_throttled_alerts(
 
 def breach_board(spark: SparkSession, location: str, buckets: int = 8) -> VersionedTable:
     """The table of every rule's latest state. `buckets` must stay the same for its whole life."""
-    columns = {"host_ip": "string", "limit_type": "int", **LatestState.columns}
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    schema = RuleProcessor(LatestState()).output_schema
     return VersionedTable(spark, location, schema, hash_bucket(buckets, "host_ip"))
 
 

@@ -4,7 +4,7 @@ Every operator here is an aggregation that Spark combines before it shuffles, so
 draws a large share of the packets reaches the state store as a few rows per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.operators.traffic import packet_totals, summed_totals
@@ -16,13 +16,9 @@ MERGE_SESSIONS_BEFORE_SHUFFLE = {
 }
 
 
-def _per_window(watermarked: DataFrame, width_s: int) -> DataFrame:
+def _per_window(watermarked: DataFrame, windows: Column) -> DataFrame:
     # Marks have no length, so their windows count no packets.
-    return (
-        watermarked.groupBy("host_ip", window(EVENT_TIME, width_s))
-        .agg(*packet_totals())
-        .where(F.col("packets") > 0)
-    )
+    return watermarked.groupBy("host_ip", windows).agg(*packet_totals()).where(F.col("packets") > 0)
 
 
 def _labelled(windows: DataFrame) -> DataFrame:
@@ -31,7 +27,7 @@ def _labelled(windows: DataFrame) -> DataFrame:
 
 def closed_windows(packets: DataFrame, clock: EventClock, width_s: int) -> DataFrame:
     """`host_ip, end_ms, bytes, packets` for each epoch-aligned window that holds packets."""
-    return _labelled(_per_window(clock.watermarked(packets), width_s))
+    return _labelled(_per_window(clock.watermarked(packets), window(EVENT_TIME, width_s)))
 
 
 def closed_ticks(packets: DataFrame, clock: EventClock) -> DataFrame:
@@ -42,11 +38,12 @@ def closed_ticks(packets: DataFrame, clock: EventClock) -> DataFrame:
 def closed_windows_without_copies(packets: DataFrame, clock: EventClock, width_s: int) -> DataFrame:
     """`closed_windows`, counting records equal in device, time, host and length as one packet.
 
-    A packet is remembered until the clock has passed it. A copy that comes later still is
-    behind the clock, so it is not counted either.
+    A packet is remembered until its window closes. A copy that comes later still finds the
+    window closed, so it is not counted either.
     """
-    identity = ["device", EVENT_TIME, "host_ip", "wire_len"]
-    return _labelled(_per_window(clock.watermarked(packets).groupBy(*identity).count(), width_s))
+    identity = ["host_ip", "device", "ts", "wire_len"]
+    once_each = clock.watermarked(packets).groupBy(window(EVENT_TIME, width_s), *identity).count()
+    return _labelled(_per_window(once_each, F.col("window")))
 
 
 def sliding_rates(
@@ -58,7 +55,7 @@ def sliding_rates(
     """
     if width_s % slide_s:
         raise ValueError("the width must be a multiple of the slide")
-    slides = _per_window(clock.watermarked(packets), slide_s)
+    slides = _per_window(clock.watermarked(packets), window(EVENT_TIME, slide_s))
     windows = slides.groupBy("host_ip", window("window", width_s, slide_s)).agg(*summed_totals())
     return _labelled(windows).withColumn("bytes_per_second", F.col("bytes") / width_s)
 

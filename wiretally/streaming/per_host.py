@@ -1,9 +1,11 @@
 """Keyed state over each host's ticks.
 
 Packets are summed into ticks before they get here, so Python sees at most one row per host and
-second, in time order, however dense the traffic is.
+second, however dense the traffic is. Spark converts every column separately for every host, which
+costs more than the work done on it. So a tick travels in, and a result row out, as one text cell.
 """
 
+import json
 import math
 from abc import abstractmethod
 from collections.abc import Callable, Iterator
@@ -11,13 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from wiretally.streaming.event_time import AHEAD_MS, END_OF_TIME_MS
 
 TICK_COLUMNS = ("tick_ms", "bytes", "packets")
 
+_JSON = pd.Index(["json"])
+
 
 class Outcome(NamedTuple):
     """Rows to emit; the state to keep, if any; and when to be called even if the host is silent."""
@@ -27,10 +32,16 @@ class Outcome(NamedTuple):
     wake_ms: int | None = None
 
 
+def _packed(ticks: DataFrame) -> GroupedData:
+    packed = ticks.withColumn("tick", F.concat_ws(" ", *TICK_COLUMNS)).drop(*TICK_COLUMNS)
+    return packed.groupBy("host_ip")
+
+
 def sorted_ticks(rows: pd.DataFrame) -> np.ndarray:
-    """The `TICK_COLUMNS` as one array of three columns, in time order."""
-    ticks = np.column_stack([rows[name].to_numpy(np.int64) for name in TICK_COLUMNS])
-    return ticks[np.argsort(ticks[:, 0])]
+    """The `TICK_COLUMNS` of a processor's input rows as one array, in time order."""
+    numbers = np.fromstring(" ".join(rows["tick"].tolist()), np.int64, sep=" ")
+    ticks = numbers.reshape(-1, len(TICK_COLUMNS))
+    return ticks[ticks[:, 0].argsort()]
 
 
 class HostProcessor(StatefulProcessor):
@@ -46,15 +57,20 @@ class HostProcessor(StatefulProcessor):
     def step(self, state: tuple | None, rows: pd.DataFrame | None, now_ms: float) -> Outcome:
         """Take in a host's new `rows`, if any. All ticks up to `now_ms` have then been seen."""
 
-    def apply_to(self, ticks: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
+    @property
+    def output_schema(self) -> str:
         columns = {"host_ip": "string", **self.output_columns}
-        return ticks.groupBy("host_ip").transformWithStateInPandas(
+        return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
+    def apply_to(self, ticks: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
+        emitted = _packed(ticks).transformWithStateInPandas(
             self,
-            ", ".join(f"{name} {data_type}" for name, data_type in columns.items()),
+            "json string",
             outputMode="append",
             timeMode="EventTime",
-            initialState=None if initial_state is None else initial_state.groupBy("host_ip"),
+            initialState=None if initial_state is None else _packed(initial_state),
         )
+        return emitted.select(F.inline(F.array(F.from_json("json", self.output_schema))))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
@@ -93,7 +109,6 @@ class HostProcessor(StatefulProcessor):
         if now_ms >= END_OF_TIME_MS:
             now_ms = math.inf
         rows = self.update(lambda state: self.step(state, new_rows, now_ms), woken=new_rows is None)
-        if not rows:
-            return iter(())
-        columns = ["host_ip", *self.output_columns]
-        return iter([pd.DataFrame([(key[0], *row) for row in rows], columns=columns)])
+        names = ["host_ip", *self.output_columns]
+        texts = [json.dumps(dict(zip(names, (*key, *row)))) for row in rows]
+        return iter([pd.DataFrame(np.array(texts, object), columns=_JSON)] if texts else [])

@@ -24,6 +24,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a local disk, Hadoop's default way to rename starts a process for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
@@ -141,12 +142,14 @@ class StreamRun:
             query.processAllAvailable()
         self._count_late_rows()
 
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Block until all queries end or `until` holds. If one fails, stop all and raise its error."""
         next_heartbeat = time.monotonic()
         try:
             while not all([query.awaitTermination(_POLL_S) for query in self.queries.values()]):
                 self._count_late_rows()
+                if until():
+                    break
                 if self.pace.heartbeat_s and time.monotonic() >= next_heartbeat and self._is_idle():
                     self.clock.advance_to(int((time.time() - self.pace.wait_s) * SECOND_MS))
                     next_heartbeat = time.monotonic() + self.pace.heartbeat_s
