@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, or on patterns planted by the test."""
+"""Models are evaluated on data that they have not seen, or on patterns planted by the test."""
 
 import numpy as np
 import pandas as pd

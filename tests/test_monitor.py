@@ -17,7 +17,7 @@ from wiretally.sinks.topics import FolderTopic, KafkaTopic, topic_records
 from wiretally.streaming import feeds
 from wiretally.streaming.alerts import relay
 from wiretally.streaming.monitor import start_monitor
-from wiretally.streaming.runs import Pace, StreamRun, replay_until
+from wiretally.streaming.runs import REPLAY, Pace, StreamRun, replay_until
 from wiretally.streaming.statistics import start_statistics
 
 PROMPTLY = Pace(every_s=None, wait_s=0)
@@ -116,6 +116,16 @@ def test_the_monitor_watches_a_folder_of_capture_files(monitor, example_settings
     assert rows_of(monitor.table.read()) == example.STATISTICS
 
 
+def test_a_packet_from_the_future_does_not_make_the_others_late(spark, tmp_path):
+    statistics, year_3000 = StatisticsTable(spark, f"{tmp_path}/statistics"), 32_503_680_000
+    for seconds, pace in (([0, year_3000], PROMPTLY), ([1, 10], PROMPTLY), ([], REPLAY)):
+        source = land(tmp_path, "packets", [packet(second * SECOND, "h", 1) for second in seconds])
+        with StreamRun(spark, f"{tmp_path}/checkpoint", pace) as run:
+            start_statistics(run, feeds.packet_records(run, source), statistics)
+    totals = rows_of(statistics.read(), "time_stamp", "traffic_consumed")
+    assert totals == [("10000", 2), ("20000", 1), (f"{year_3000 + 10}000", 1)]
+
+
 def test_heartbeats_close_the_last_window_of_a_quiet_feed(spark, tmp_path):
     source = land(tmp_path, "packets", [packet(int(time.time() * SECOND), "h", 60)])
     statistics = StatisticsTable(spark, f"{tmp_path}/statistics")

@@ -7,7 +7,6 @@ import pytest
 from tests import odd_tables as odd
 from tests.building import numbered, write_tables
 from tests.comparing import assert_matches_sql
-from wiretally.cli import ready_made_queries
 from wiretally.operators.validation import InvalidSettings
 from wiretally.plans import (
     alerts,
@@ -16,6 +15,7 @@ from wiretally.plans import (
     feeds_sql,
     history,
     history_sql,
+    models,
     monitor,
     monitor_sql,
     senders,
@@ -159,13 +159,19 @@ def test_monitor_refuses_broken_defaults(spark, broken_defaults, query):
 @pytest.mark.parametrize(
     "query",
     [
-        *(query for query in ready_made_queries().values() if query not in STATEMENTS),
+        alerts.suggested_limits,
         feeds.capture_file_stats,
         history.stats_retention,
+        models.breach_early_warning,
+        models.host_profile_clusters,
+        models.traffic_forecast,
+        models.traffic_level_shifts,
         monitor.traffic_monitor,
         senders.alert_sender_groups,
+        streams.stream_heavy_hosts,
         streams.stream_traffic_anomalies,
         traffic.heavy_prefixes,
+        traffic.sampled_traffic_estimate,
         traffic.stats_late_upsert,
     ],
     ids=named,
@@ -174,6 +180,7 @@ def test_empty_tables_give_an_empty_result(spark, no_traffic, query):
     assert query(spark, no_traffic).collect() == []
 
 
-def test_every_scenario_is_listed_even_without_traffic(spark, no_traffic):
+def test_overall_figures_are_given_even_without_traffic(spark, no_traffic):
+    assert history.approx_active_hosts(spark, no_traffic).collect() == [("all", 0, 0)]
     result = alerts.limit_what_if(spark, no_traffic)
     assert assert_matches_sql(result, alerts_sql.ALERTS_PER_SCENARIO, no_traffic) == 16

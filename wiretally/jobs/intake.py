@@ -25,11 +25,11 @@ def take_in(records: DataFrame, folder: str, load: str = "all") -> DataFrame:
     Returns the `records` and `bytes` of each device and outcome.
     """
     spark = records.sparkSession
-    judged = records.withColumn("outcome", record_outcome())
-    rejected = judged.where(F.col("outcome") != KEPT)
+    classified = records.withColumn("outcome", record_outcome())
+    rejected = classified.where(F.col("outcome") != KEPT)
     clean_table(spark, folder, load).replace(counted_packets(records), drop=[load])
     quarantine_table(spark, folder, load).replace(rejected, drop=[load])
-    return judged.groupBy("device", "outcome").agg(
+    return classified.groupBy("device", "outcome").agg(
         F.count("*").alias("records"), F.sum(F.greatest("wire_len", F.lit(0))).alias("bytes")
     )
 

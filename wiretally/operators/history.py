@@ -147,13 +147,10 @@ def _estimated_hosts() -> Column:
 
 def active_hosts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct hosts per hour, per day and overall, from the hourly sketches alone."""
-    grains = F.array(
-        _grain("hour", F.col("hour_ms")),
-        _grain("day", floor_to("hour_ms", DAY_MS)),
-        _grain("all", F.lit(0).cast("bigint")),
-    )
+    grains = F.array(_grain("hour", F.col("hour_ms")), _grain("day", floor_to("hour_ms", DAY_MS)))
     by_grain = sketches.select("sketch", F.inline(grains)).groupBy("grain", "start_ms")
-    return by_grain.agg(_estimated_hosts())
+    overall = sketches.agg(F.lit("all"), F.lit(0), _estimated_hosts())
+    return by_grain.agg(_estimated_hosts()).union(overall)
 
 
 def active_hosts_between(sketches: DataFrame, start_ms: int, end_ms: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging recorded packets by the rules, and tuning the rules to the traffic."""
+"""Evaluating recorded packets by the rules, and tuning the rules to the traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +79,7 @@ def suggested_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_under_changing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts when every tick is judged by the rule as edited up to that moment."""
+    """The alerts when every tick is evaluated by the rule as edited up to that moment."""
     edits = read_table(spark, data_dir, "settings_changes")
     evaluated = changes.states_under_changing_rules(*_ticks_and_settings(spark, data_dir), edits)
     return states.alerts(evaluated).select(ALERT_COLUMNS)

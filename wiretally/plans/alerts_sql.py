@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `wiretally.plans.alerts`."""
 
-from wiretally.plans.shared_sql import ALERT_FIELDS, EDITS, PACKET_STATES, judged
+from wiretally.plans.shared_sql import ALERT_FIELDS, EDITS, PACKET_STATES, evaluated
 
 _LABEL = "if(limit_type = 1, 'Threshold', 'Limit') || if(breached, 'Exceeded', 'Norm')"
 
@@ -64,7 +64,7 @@ WITH {PACKET_STATES}, scenarios AS (
     SELECT * REPLACE (limit_value * (value_percent / 100) AS limit_value,
                       least(greatest(period_s, 0), 1000000000000) * period_factor AS period_s)
     FROM ruled JOIN scenarios USING (limit_type) WHERE period_s IS NOT NULL
-), {judged("trials", "scaled", "host_ip, limit_type, value_percent, period_factor")}
+), {evaluated("trials", "scaled", "host_ip, limit_type, value_percent, period_factor")}
 SELECT value_percent, period_factor, limit_type, count(*) FILTER (alerted) AS alerts,
        count(DISTINCT host_ip) FILTER (alerted) AS alerted_hosts,
        count(*) FILTER (breached) AS breached_ticks
@@ -105,7 +105,7 @@ WITH {PACKET_STATES}, {EDITS}, instants AS (
       ON e.host_ip = t.host_ip AND e.limit_type = t.limit_type AND t.tick_ms * 1000 > e.changed_us
     LEFT JOIN own o ON o.host_ip = t.host_ip AND o.limit_type = t.limit_type
     LEFT JOIN defaults d ON d.limit_type = t.limit_type
-), {judged("edited_states", "edited")}
+), {evaluated("edited_states", "edited")}
 SELECT {ALERT_FIELDS} FROM edited_states WHERE alerted"""
 
 EDIT_IMPACT = f"""
@@ -115,7 +115,7 @@ WITH {PACKET_STATES}, {EDITS}, edited AS (
     JOIN last_edits e ON e.host_ip = t.host_ip AND e.limit_type = t.limit_type
     LEFT JOIN own o ON o.host_ip = t.host_ip AND o.limit_type = t.limit_type
     LEFT JOIN defaults d ON d.limit_type = t.limit_type
-), {judged("edited_states", "edited")}
+), {evaluated("edited_states", "edited")}
 SELECT host_ip, limit_type, count(*) FILTER (b.alerted) AS alerts_before,
        count(*) FILTER (a.alerted) AS alerts_after,
        count(*) FILTER (a.alerted AND b.alerted) AS alerts_common

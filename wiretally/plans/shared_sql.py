@@ -127,7 +127,7 @@ CAPTURE_RECORDS = f"""files AS (
 )"""
 
 
-def judged(name: str, ruled: str, key: str = "host_ip, limit_type") -> str:
+def evaluated(name: str, ruled: str, key: str = "host_ip, limit_type") -> str:
     """The table `name` of rule states, from ticks that carry their rule."""
     return f"""{name}_facts AS (
     SELECT *, (sum(bytes) OVER period)::BIGINT AS win_bytes,
@@ -157,6 +157,6 @@ RULED_TICKS = f"""{SETTINGS_IN_FORCE}, ticks AS (
     SELECT * FROM ticks JOIN rules USING (host_ip)
 )"""
 
-STATES_OF_COUNTED = f"{RULED_TICKS}, {judged('states', 'ruled')}"
+STATES_OF_COUNTED = f"{RULED_TICKS}, {evaluated('states', 'ruled')}"
 PACKET_STATES = f"{COUNTED_PACKETS}, {STATES_OF_COUNTED}"
 FRAME_STATES = f"{decoded('counted', 'frames')}, {STATES_OF_COUNTED}"

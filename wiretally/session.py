@@ -7,6 +7,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streaming queries, which each get a session of their own, share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Ticks compress to a few bytes each, so even a small partition holds a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

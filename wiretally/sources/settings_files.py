@@ -39,12 +39,14 @@ def settings_lines(files: DataFrame) -> DataFrame:
 
     A line is `good` if it is one JSON object whose known keys have the right types or are
     null. The fields of other lines are null. `line_no` counts blank lines too.
+    Lines are spread over the tasks before they are parsed, since one file may dwarf the others.
     """
     line, parsed, good = F.col("line"), F.col("parsed"), F.col("good")
     setting = parsed["setting"]
     return (
         files.select("file_id", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
         .where(line.rlike(r"[^ \t]"))
+        .hint("rebalance")
         .withColumn("parsed", once(_parse(line)))
         .withColumn("good", once(_is_good(line, parsed)))
         .select(

@@ -29,7 +29,8 @@ class VersionedTable:
     """The table below `root`. It reads as empty until something is written.
 
     `partition` is an expression that gives each row's partition, or the name of the one
-    partition that this writer fills. The latter is written without a shuffle.
+    partition that this writer fills. Writing adds no shuffle, so a partition of any size is
+    written by all the tasks that hold some of its rows.
     """
 
     def __init__(
@@ -129,8 +130,6 @@ class VersionedTable:
         change = f"data/{uuid.uuid4().hex}"
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
         rows = rows.select(*typed, self._partition_name())
-        if isinstance(self._partition, Column):
-            rows = rows.hint("rebalance", _PARTITION)
         rows.write.partitionBy(_PARTITION).format(self._format).save(f"{self.root}/{change}")
         return {
             unquote(folder.partition("=")[2]): f"{change}/{folder}"

@@ -1,6 +1,5 @@
 """Working folders and lineage cuts, below the shared folder named by `spark.checkpoint.dir`."""
 
-import re
 import tempfile
 import uuid
 
@@ -8,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether the whole application lives in one process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    """Whether the whole application lives on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:

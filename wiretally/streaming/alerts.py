@@ -73,7 +73,7 @@ def relay(
 ) -> None:
     """Deliver every record of `outbox` to `topic` at least once, with `keep_running`'s `retries`.
 
-    A monitor that publishes to an outbox folder goes on judging while the broker is down. The
+    A monitor that publishes to an outbox folder goes on evaluating while the broker is down. The
     alerts wait in the folder, and keep their ids, by which subscribers can drop repeats.
     """
 

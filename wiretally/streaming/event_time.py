@@ -50,13 +50,18 @@ class EventClock:
         self._files.create_text(f"{self._folder}/{epoch_ms}-{uuid.uuid4().hex}", str(epoch_ms))
 
     def watermarked(self, packets: DataFrame) -> DataFrame:
-        """Add `event_time` and its watermark. Each mark adds a row that is otherwise null."""
+        """Add `event_time` and its watermark. Each mark adds a row that is otherwise null.
+
+        A packet dated in the future waits for its time without moving the clock. Otherwise a single
+        wrong timestamp would make all the traffic after it late.
+        """
         mark_ms = F.col("value").cast("bigint") + (AHEAD_MS + self._wait_ms)
-        marks = self._spark.readStream.text(self._folder).select(
-            F.timestamp_millis(mark_ms).alias(EVENT_TIME)
-        )
-        return (
-            packets.withColumn(EVENT_TIME, F.timestamp_micros(F.unix_micros("ts") + AHEAD_MS * 1000))
+        marks = self._spark.readStream.text(self._folder).select(F.timestamp_millis(mark_ms).alias("seen"))
+        event_time = F.timestamp_micros(F.unix_micros("ts") + AHEAD_MS * 1000)
+        rows = (
+            packets.withColumn("seen", F.when(F.col("ts") <= F.current_timestamp(), event_time))
             .unionByName(marks, allowMissingColumns=True)
-            .withWatermark(EVENT_TIME, f"{self._wait_ms} milliseconds")
+            .withWatermark("seen", f"{self._wait_ms} milliseconds")
         )
+        every_row = F.coalesce("seen", event_time).alias(EVENT_TIME, metadata=rows.schema["seen"].metadata)
+        return rows.select(*packets.columns, every_row)

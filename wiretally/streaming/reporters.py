@@ -1,4 +1,4 @@
-"""What to report about a rule as its ticks are judged.
+"""What to report about a rule as its ticks are evaluated.
 
 A reporter keeps nothing itself. What it must remember about one rule is a short list of
 integers, which it changes in place and which is saved with the host's state.

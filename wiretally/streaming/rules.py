@@ -38,7 +38,7 @@ class _Host:
         self.memories = dict(zip(LIMIT_TYPES, map(list, memories)))
         self.trailing = TrailingTicks(processor.pages, processor.page_size, *packed)
 
-    def judge(self, new_ticks: np.ndarray, rules: dict[str, dict]) -> list[tuple]:
+    def evaluate(self, new_ticks: np.ndarray, rules: dict[str, dict]) -> list[tuple]:
         self.trailing.add(new_ticks)
         self.reach_ms, rows = 0, []
         for limit_type, rule in zip(map(int, rules), rules.values()):
@@ -81,7 +81,7 @@ class _Host:
 
 
 class RuleProcessor(HostProcessor):
-    """Judges ticks that carry their host's `rules` as JSON, and passes the verdicts to a reporter."""
+    """Evaluates ticks that carry their host's `rules` as JSON, and passes the verdicts to a reporter."""
 
     state_schema = _Host.SCHEMA
 
@@ -96,8 +96,8 @@ class RuleProcessor(HostProcessor):
 
     def step(self, state, rows, now_ms) -> Outcome:
         host = _Host(self, state)
-        judged = [] if rows is None else host.judge(sorted_ticks(rows), json.loads(rows["rules"].iat[0]))
-        return host.outcome(judged + host.pass_time(now_ms))
+        evaluated = [] if rows is None else host.evaluate(sorted_ticks(rows), json.loads(rows["rules"].iat[0]))
+        return host.outcome(evaluated + host.pass_time(now_ms))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         """Take in some of a host's rows of `handover_state`, which come in no particular order."""

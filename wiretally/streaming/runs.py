@@ -1,6 +1,7 @@
 """Starting, awaiting and stopping the streaming queries of one job."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from wiretally.storage.workspace import runs_locally
 from wiretally.streaming.event_time import END_OF_TIME_MS, EventClock
 
 _log = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 _POLL_S = 0.2
 _STATE_ON_DISK = {
@@ -69,14 +71,15 @@ REPLAY = replay_until(END_OF_TIME_MS)
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those `settings` that the user has not chosen. A query keeps those it starts with."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _starting:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 class StreamRun:
@@ -163,12 +166,11 @@ class StreamRun:
         self._count_late_rows()
 
     def _default_settings(self) -> dict[str, str]:
-        settings = dict(_STATE_ON_DISK)
-        if Files(self.spark, self.checkpoint).is_local:
-            settings |= _LOCAL_CHECKPOINTS
-        if runs_locally(self.spark):
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
+        if not runs_locally(self.spark):
+            return _STATE_ON_DISK
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        on_local_disk = Files(self.spark, self.checkpoint).is_local
+        return _STATE_ON_DISK | one_per_core | (_LOCAL_CHECKPOINTS if on_local_disk else {})
 
     def _is_idle(self) -> bool:
         statuses = [query.status for query in self.queries.values()]
