@@ -13,7 +13,8 @@ from wiretally.sources.tables import SCHEMAS
 
 BUSY_HOST = "10.0.0.1"
 SOUND_HOSTS = [BUSY_HOST, "10.0.0.2", "10.0.1.2", "10.9.0.1", "0.0.0.0", "255.255.255.255", "192.0.2.7"]
-ODD_HOSTS = ["", " ", " 10.0.0.1", "10.0.0.01", "10.0.0.256", "10.0.0", "a b, c=d", "null", 'ü"\\\n', "١.٢.٣.٤"]
+ODD_HOSTS = ["", " ", " 10.0.0.1", "10.0.0.01", "10.0.0.256", "10.0.0", "١.٢.٣.٤"]
+ODD_HOSTS += ["a b, c=d", "null", 'ü"\\\n']
 LIMITS = [None, -1.0, 0.0, 0.0005, 100.5, 700.0, 700.0, 2000.0, 2000.0, 1e7, 5.25e9]
 PERIODS = [None, -5, 0, 1, 2, 5, 59, 600, 31_536_000, 10**14]
 TYPES = [1, 1, 1, 2, 2, 2, 0, 3, None]

@@ -26,7 +26,8 @@ def test_monitor(spark, tmp_path):
     assert main(monitor_arguments(tmp_path, example.SETTINGS)) == 0
     stored = spark.sql("SELECT timeStamp, HostIP, TrafficConsumed, AverageSpeed FROM from_the_command_line")
     assert rows_of(stored) == example.STATISTICS
-    assert rows_of(published_alerts(spark, FolderTopic(str(tmp_path))), *example.CHANGE_COLUMNS) == example.ALERTS
+    published = published_alerts(spark, FolderTopic(str(tmp_path)))
+    assert rows_of(published, *example.CHANGE_COLUMNS) == example.ALERTS
 
 
 def test_monitor_says_why_it_refuses_to_start(tmp_path, capsys):

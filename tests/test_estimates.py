@@ -12,7 +12,14 @@ from wiretally.jobs.intake import keep_sample
 from wiretally.operators.history import active_hosts_between, hourly_host_sketches
 from wiretally.operators.senders import distinct_senders
 from wiretally.plans import alerts, history, senders, streams, traffic
-from wiretally.plans.shared_sql import COUNTED_PACKETS, PACKET_STATES, USABLE_HISTORY, decoded, floored, window_start
+from wiretally.plans.shared_sql import (
+    COUNTED_PACKETS,
+    PACKET_STATES,
+    USABLE_HISTORY,
+    decoded,
+    floored,
+    window_start,
+)
 from wiretally.sources.packets import read_counted_packets
 from wiretally.streaming import heavy_hosts
 from wiretally.streaming.feeds import packet_records
@@ -40,8 +47,8 @@ def assert_is_quantile(estimate: int, values: list[int], quantile: float, error:
 
 
 def assert_heavy_hosts_found(result, data_dir: str) -> None:
-    per_host = f"WITH {COUNTED_PACKETS} SELECT device, host_ip, sum(wire_len)::BIGINT FROM counted GROUP BY ALL"
-    truth, totals = exact(per_host, data_dir, 2), defaultdict(int)
+    per_host = "SELECT device, host_ip, sum(wire_len)::BIGINT FROM counted GROUP BY ALL"
+    truth, totals = exact(f"WITH {COUNTED_PACKETS} {per_host}", data_dir, 2), defaultdict(int)
     for (device, _), (amount,) in truth.items():
         totals[device] += amount
     reported = {row[:2]: row[2:] for row in rows_of(result)}
@@ -53,7 +60,8 @@ def assert_heavy_hosts_found(result, data_dir: str) -> None:
 
 
 def test_packet_size_quantiles(spark, data_dir):
-    truth = exact(f"WITH {COUNTED_PACKETS} SELECT host_ip, list(wire_len) FROM counted GROUP BY 1", data_dir, 1)
+    per_host = f"WITH {COUNTED_PACKETS} SELECT host_ip, list(wire_len) FROM counted GROUP BY 1"
+    truth = exact(per_host, data_dir, 1)
     for packets, *estimates, sizes in beside(traffic.approx_packet_size_quantiles(spark, data_dir), truth):
         assert packets == len(sizes)
         assert estimates == sorted(estimates)
@@ -62,8 +70,9 @@ def test_packet_size_quantiles(spark, data_dir):
 
 
 def test_suggested_limits(spark, data_dir):
-    facts = f"WITH {PACKET_STATES} SELECT host_ip, limit_type, period_s, list(fact_value) FROM states GROUP BY ALL"
-    for ticks, suggestion, values in beside(alerts.suggested_limits(spark, data_dir), exact(facts, data_dir, 3)):
+    facts = "SELECT host_ip, limit_type, period_s, list(fact_value) FROM states GROUP BY ALL"
+    truth = exact(f"WITH {PACKET_STATES} {facts}", data_dir, 3)
+    for ticks, suggestion, values in beside(alerts.suggested_limits(spark, data_dir), truth):
         assert ticks == len(values)
         assert_is_quantile(suggestion, values, 0.99, 0.005)
 
@@ -107,7 +116,8 @@ def test_distinct_senders_of_a_flood(spark):
 def test_sampled_traffic(spark, data_dir):
     moments = f"""
         WITH {COUNTED_PACKETS}
-        SELECT device, count(*), sum(wire_len)::BIGINT, sum(wire_len ** 2), max(wire_len) FROM counted GROUP BY 1"""
+        SELECT device, count(*), sum(wire_len)::BIGINT, sum(wire_len ** 2), max(wire_len)
+        FROM counted GROUP BY 1"""
     rows = beside(traffic.sampled_traffic_estimate(spark, data_dir), exact(moments, data_dir, 1))
     for kept, estimate, packets, total, squares, greatest in rows:
         assert abs(kept - packets / 20) <= 5 + 1.2 * packets**0.5
@@ -115,9 +125,10 @@ def test_sampled_traffic(spark, data_dir):
 
 
 def test_a_sample_repeats_with_its_seed_and_draws_copies_separately(spark, tmp_path):
-    land(tmp_path, "packets", [packet(0, "h", 10)] * 20_000 + [packet(n, "g", n, device="b") for n in range(2000)])
+    copies = [packet(0, "h", 10)] * 20_000
+    land(tmp_path, "packets", copies + [packet(n, "g", n, device="b") for n in range(2000)])
     packets = read_counted_packets(spark, str(tmp_path))
-    first, again, other = (rows_of(keep_sample(packets, f"{tmp_path}/sample", seed=seed)) for seed in (1, 1, 2))
+    first, again, other = (rows_of(keep_sample(packets, f"{tmp_path}/sample", seed=n)) for n in (1, 1, 2))
     assert first == again != other
     assert first[1][1] == pytest.approx(1000, abs=150)
 

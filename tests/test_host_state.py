@@ -8,6 +8,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from wiretally.operators.rules import RULE_FIELDS
 from wiretally.streaming.event_time import AHEAD_MS, END_OF_TIME_MS
 from wiretally.streaming.quotas import QuotaProcessor
 from wiretally.streaming.reporters import Cooldown, IdleRecoveries, LatestState, Transitions
@@ -19,10 +20,17 @@ class OneHost:
 
     def __init__(self, processor, rules: dict[int, tuple[float, int]] | None = None):
         self.value, self.pages, self.timers, self.pages_read = None, {}, set(), 0
-        self.rules = {kind: dict(zip(("limit_value", "period_s"), rule)) for kind, rule in (rules or {}).items()}
+        self.rules = {kind: dict(zip(RULE_FIELDS, rule)) for kind, rule in (rules or {}).items()}
         self._processor = processor
-        value_state = SimpleNamespace(get=lambda: self.value, update=self._save, clear=lambda: self._save(None))
-        pages = SimpleNamespace(getValue=self._read, updateValue=self.pages.__setitem__, removeKey=self.pages.pop)
+        value_state = SimpleNamespace(
+            exists=lambda: self.value is not None,
+            get=lambda: self.value,
+            update=self._save,
+            clear=lambda: self._save(None),
+        )
+        pages = SimpleNamespace(
+            getValue=self._read, updateValue=self.pages.__setitem__, removeKey=self.pages.pop
+        )
         processor.init(
             SimpleNamespace(
                 getValueState=lambda *_: value_state,
@@ -81,7 +89,8 @@ def emitted_by(processor, rules, ticks, cuts) -> list[tuple]:
 seconds = st.integers(-20, 60)
 traffic = st.dictionaries(seconds, st.tuples(st.integers(0, 300), st.integers(1, 3)), min_size=1, max_size=40)
 all_ticks = traffic.map(lambda totals: [(1000 * second, *totals[second]) for second in sorted(totals)])
-one_rule = st.tuples(st.sampled_from([-1.0, 0.0, 60.5, 100.0, 400.0]), st.sampled_from([-5, 0, 1, 3, 10, 30, 10**13]))
+periods = st.sampled_from([-5, 0, 1, 3, 10, 30, 10**13])
+one_rule = st.tuples(st.sampled_from([-1.0, 0.0, 60.5, 100.0, 400.0]), periods)
 both_rules = st.dictionaries(st.sampled_from([1, 2]), one_rule)
 page_sizes = st.sampled_from([1, 3, 1024])
 thoroughly = settings(max_examples=300, deadline=None, database=None)
@@ -129,8 +138,8 @@ def test_latest_state(rule, ticks, cuts):
 def test_idle_breaches_close_in_the_batch_in_which_they_fall_due(rules, ticks, cuts, page_size):
     expected = []
     for kind, (limit_value, period_s) in rules.items():
-        idle_ms = None
-        for now, _, breached, _ in [*verdicts(ticks, kind, limit_value, period_s), (math.inf, 0, False, False)]:
+        idle_ms, the_end = None, (math.inf, 0, False, False)
+        for now, _, breached, _ in [*verdicts(ticks, kind, limit_value, period_s), the_end]:
             if idle_ms is not None and idle_ms < now:
                 expected.append((kind, idle_ms, "idle"))
                 idle_ms = None

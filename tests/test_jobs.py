@@ -82,9 +82,16 @@ def test_a_rebuilt_table_outlives_its_catalog(spark, tmp_path):
     assert rows_of(StatisticsTable(spark, str(tmp_path)).read()) == [("10000", "h", 1, 1.0)]
 
 
+def test_another_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    StatisticsTable(spark, f"{tmp_path}/one", "taken").create_if_absent()
+    with pytest.raises(ValueError, match="does not lie at"):
+        backfill_statistics(packets_at(spark, 1, 0), StatisticsTable(spark, f"{tmp_path}/other", "taken"))
+
+
 def test_metering_captures_again_adds_no_rows(spark, tmp_path):
     content = capture([(0, 100, frame("10.0.0.1")), (1, 50, frame("10.0.0.1"))])
-    files = table(spark, "capture_files", [(n, "eth0", 0, c) for n, c in enumerate([content, content[:-1], b""])])
+    archive = enumerate([content, content[:-1], b""])
+    files = table(spark, "capture_files", [(file_id, "eth0", 0, held) for file_id, held in archive])
     statistics = StatisticsTable(spark, str(tmp_path / "statistics"))
     for _ in range(2):
         report = meter_captures(files, statistics, str(tmp_path / "report"))
@@ -94,7 +101,9 @@ def test_metering_captures_again_adds_no_rows(spark, tmp_path):
 
 def test_an_alert_backfill_keeps_its_ids(spark, odd_tables, tmp_path):
     inputs = read_counted_packets(spark, odd_tables), read_table(spark, odd_tables, "host_settings")
-    first, second = (rows_of(backfill_alerts(*inputs, str(tmp_path)), "alert_id", "message") for _ in range(2))
+    first, second = (
+        rows_of(backfill_alerts(*inputs, str(tmp_path)), "alert_id", "message") for _ in range(2)
+    )
     assert first == second
     assert len(dict(first)) == len(first) > 0
 
@@ -125,7 +134,8 @@ def test_repair_quarantines_unusable_rows_unchanged(spark, tmp_path):
 
 
 def test_retention_keeps_totals_wherever_it_stops(spark, odd_tables, tmp_path):
-    tiered, history = upkeep.tiered_statistics(spark, str(tmp_path)), read_table(spark, odd_tables, "stats_history")
+    tiered = upkeep.tiered_statistics(spark, str(tmp_path))
+    history = read_table(spark, odd_tables, "stats_history")
     upkeep.copy_detail(history, tiered)
     detail = rows_of(tiered.read())
     with power_cut(after_changes=0):

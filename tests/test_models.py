@@ -93,7 +93,8 @@ def test_warnings_cover_the_unbreached_ticks_of_the_latest_day(spark, data_dir):
     outcomes = f"""
         WITH {PACKET_STATES}
         SELECT host_ip, tick_ms, bool_or(breached) OVER (
-            PARTITION BY host_ip ORDER BY tick_ms RANGE BETWEEN CURRENT ROW AND 60000 FOLLOWING) AS breach_follows
+            PARTITION BY host_ip ORDER BY tick_ms
+            RANGE BETWEEN CURRENT ROW AND 60000 FOLLOWING) AS breach_follows
         FROM states WHERE limit_type = 2
         QUALIFY NOT breached AND tick_ms > (SELECT {floored("max(tick_ms) - 1", DAY_MS)} FROM ticks)"""
     result = models.breach_early_warning(spark, data_dir)
@@ -101,7 +102,8 @@ def test_warnings_cover_the_unbreached_ticks_of_the_latest_day(spark, data_dir):
 
 
 def test_the_stored_model_warns_well_and_never_looks_ahead(spark, recorded_tables, tmp_path):
-    all_ticks, settings = tick_totals(spark, recorded_tables), read_table(spark, recorded_tables, "host_settings")
+    all_ticks = tick_totals(spark, recorded_tables)
+    settings = read_table(spark, recorded_tables, "host_settings")
     scored = early_warning.score_latest_day(all_ticks, settings, f"{tmp_path}/model").toPandas()
     breaches, calm = scored.breach_follows.sum(), (~scored.breach_follows).sum()
     area_under_roc = (scored.risk.rank()[scored.breach_follows].mean() - (breaches + 1) / 2) / calm

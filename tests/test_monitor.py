@@ -62,7 +62,7 @@ def test_restarts_and_replayed_batches_change_nothing(monitor, example_settings,
         assert rows_of(monitor.table.read()) == example.STATISTICS
 
 
-def test_a_live_monitor_publishes_and_echoes_as_files_land(spark, monitor, example_settings, tmp_path, capsys):
+def test_a_live_monitor_publishes_and_echoes(spark, monitor, example_settings, tmp_path, capsys):
     source = land(tmp_path, "packets", example.PACKETS[:6])
     outputs = monitor.table, monitor.topic, monitor.checkpoint
     run = start_monitor(spark, source, example_settings, *outputs, pace=Pace(0.1, 0), include_recoveries=True)
@@ -95,9 +95,10 @@ def test_unsound_settings_stop_the_monitor_before_it_writes_anything(spark, moni
 def test_new_settings_apply_to_old_traffic_and_open_breaches(spark):
     """One host passes the new limit only with what it had before; the other is in breach already."""
     lengths = {"newly over": (40, 20), "already over": (200, 200)}
-    records = [packet(second * SECOND, host, own[second]) for host, own in lengths.items() for second in (0, 1)]
+    records = [packet(n * SECOND, host, own[n]) for host, own in lengths.items() for n in (0, 1)]
     before, after = (
-        table(spark, "host_settings", numbered((None, 1, 1e9, 0), (None, 2, limit, 60))) for limit in (100.0, 50.0)
+        table(spark, "host_settings", numbered((None, 1, 1e9, 0), (None, 2, limit, 60)))
+        for limit in (100.0, 50.0)
     )
     published = replay_with_settings_change(table(spark, "packets", records), before, after, cut_ms=1000)
     assert rows_of(published, "host_ip", "tick_ms", "fact_value", "limit_value") == [
@@ -169,7 +170,8 @@ def test_a_relay_delivers_at_least_once_across_outages_and_restarts(spark, tmp_p
 
 
 def test_kafka_gets_keyless_text_records_and_must_acknowledge_them(spark):
-    assert topic_records(spark.range(1), F.lit("text")).first().asDict() == {"topic": "alerts", "value": "text"}
+    record = topic_records(spark.range(1), F.lit("text")).first()
+    assert record.asDict() == {"topic": "alerts", "value": "text"}
     assert KafkaTopic(client={"client.id": "monitor"}).producer_options() == {
         "kafka.bootstrap.servers": "localhost:9092",
         "kafka.client.id": "monitor",

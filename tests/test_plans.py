@@ -1,6 +1,8 @@
 """Every ready-made query with an exact result, against its DuckDB statement."""
 
 import random
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -85,6 +87,7 @@ STATEMENTS = {
     alerts.limit_for_alert_budget: alerts_sql.TIGHTEST_LIMITS,
     alerts.alerts_under_changing_rules: alerts_sql.ALERTS_UNDER_EDITS,
     alerts.settings_change_impact: alerts_sql.EDIT_IMPACT,
+    alerts.late_packet_alert_impact: alerts_sql.ALERTS_CHANGED_BY_LATENESS,
     senders.alert_top_senders: senders_sql.TOP_SENDERS,
     senders.alert_sender_groups: senders_sql.SENDER_GROUPS,
     history.stats_history_repair: history_sql.REPAIRED_HISTORY,
@@ -95,6 +98,7 @@ STATEMENTS = {
     history.new_and_vanished_hosts: history_sql.HOST_TURNOVER,
     history.alert_daily_digest: history_sql.DAILY_DIGEST,
     history.alert_traffic_context: history_sql.TRAFFIC_AROUND_ALERTS,
+    history.published_limit_drift: history_sql.LIMIT_DRIFT,
 }
 
 
@@ -116,9 +120,23 @@ def no_traffic(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("no_traffic"), host_settings=defaults)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, run four at a time because a small query mostly waits."""
+
+    def compare(query, data_dir: str) -> int:
+        return assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(case["query"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=named)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir) > 0
+def test_query_matches_its_statement(comparisons, data_dir, query):
+    assert comparisons[query, data_dir].result() > 0
 
 
 @pytest.mark.parametrize(

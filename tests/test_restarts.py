@@ -21,7 +21,7 @@ from wiretally.sources.tables import SCHEMAS, read_table
 from wiretally.streaming import alerts, feeds, metering, quotas, statistics
 from wiretally.streaming.ingest import AlertArchive, start_alert_ingest
 from wiretally.streaming.reporters import IdleRecoveries
-from wiretally.streaming.rules import RuleProcessor, watch_rules
+from wiretally.streaming.rules import watch_rules
 from wiretally.streaming.runs import REPLAY, StreamRun, replay_until
 
 CUT_S = 3
@@ -68,7 +68,9 @@ def test_copies_are_recognised_across_a_restart(in_two_runs, table, odd_tables):
 
 
 def test_late_packets_are_kept_aside(in_two_runs, table, odd_tables, tmp_path):
-    late = in_two_runs(lambda *stream: statistics.start_punctual_statistics(*stream, table, f"{tmp_path}/late"))
+    late = in_two_runs(
+        lambda *stream: statistics.start_punctual_statistics(*stream, table, f"{tmp_path}/late")
+    )
     both = statistics.with_late_traffic(table.read(), late.read())
     assert_matches_sql(both, streams_sql.PUNCTUAL_AND_LATE_TRAFFIC, odd_tables)
 
@@ -93,7 +95,9 @@ def test_lines_of_text_files_count_when_their_file_landed(spark, table, tmp_path
 
 
 def test_sliding_windows_stay_open(in_two_runs, odd_tables, tmp_path):
-    rates = in_two_runs(lambda run, packets: appended(run, metering.sliding_rates(packets, run.clock), tmp_path))
+    rates = in_two_runs(
+        lambda run, packets: appended(run, metering.sliding_rates(packets, run.clock), tmp_path)
+    )
     assert_matches_sql(rates.read(), streams_sql.SLIDING_RATES, odd_tables)
 
 
@@ -117,17 +121,18 @@ def test_the_board_is_upserted(spark, in_two_runs, settings, odd_tables, tmp_pat
     assert_matches_sql(board.read(), monitor_sql.LATEST_RULE_STATES, odd_tables)
 
 
-def test_timers_and_pages_of_ticks_survive(in_two_runs, settings, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(RuleProcessor.__init__, "__defaults__", (2,))
-    events = in_two_runs(
-        lambda run, packets: appended(run, watch_rules(run, packets, settings, IdleRecoveries()), tmp_path)
-    )
-    assert_matches_sql(events.read(), monitor_sql.EVENTS_WITH_IDLE_CLOSING, odd_tables)
+def test_timers_and_pages_of_ticks_survive(in_two_runs, settings, odd_tables, tmp_path):
+    def start(run, packets):
+        return appended(run, watch_rules(run, packets, settings, IdleRecoveries(), page_size=2), tmp_path)
+
+    assert_matches_sql(in_two_runs(start).read(), monitor_sql.EVENTS_WITH_IDLE_CLOSING, odd_tables)
 
 
-def test_cooldowns_survive_and_only_sent_alerts_are_published(spark, in_two_runs, settings, odd_tables, tmp_path):
+def test_cooldowns_go_on_holding_alerts_back(spark, in_two_runs, settings, odd_tables, tmp_path):
     topic, alert = FolderTopic(str(tmp_path)), ["host_ip", "limit_type", "tick_ms", "fact_value"]
-    log = in_two_runs(lambda *stream: alerts.start_throttled_alerts(*stream, settings, topic, f"{tmp_path}/log"))
+    log = in_two_runs(
+        lambda *stream: alerts.start_throttled_alerts(*stream, settings, topic, f"{tmp_path}/log")
+    )
     assert_matches_sql(log.read().select(*alert, "held_back"), monitor_sql.THROTTLED_ALERTS, odd_tables)
     assert rows_of(published_alerts(spark, topic), *alert) == rows_of(log.read(), *alert)
 

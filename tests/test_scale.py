@@ -113,7 +113,7 @@ def test_alerts_with_long_periods_are_not_joined_to_all_their_packets(spark):
     )
     rules = table(spark, "host_settings", numbered((None, 1, 100_000.0, 10**9)))
     leaders = top_senders(flapping, rules)
-    latest_first = F.col("sender_ip").cast("int") == seconds - F.col("tick_ms") / 1000 + 2 * F.col("place") - 1
+    latest_first = F.expr(f"int(sender_ip) = {seconds} - tick_ms / 1000 + 2 * place - 1")
     # Only the second alert has room for a sender of empty packets.
     assert rows_of(leaders.groupBy("bytes", latest_first).count()) == [
         (0, False, 1),

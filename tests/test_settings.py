@@ -79,7 +79,7 @@ def test_settings_load_alike_from_json_parquet_and_the_catalog(spark, tmp_path):
 def test_only_well_typed_json_objects_are_good_lines(spark):
     lines = odd.DEFAULT_LINES + odd.GOOD_LINES + odd.BAD_LINES
     scanned = settings_lines(table(spark, "settings_files", [(1, 0, "\n".join(lines))]))
-    assert [lines[number - 1] for number, good in rows_of(scanned, "line_no", "good") if not good] == odd.BAD_LINES
+    assert [lines[number - 1] for (number,) in rows_of(scanned.where("not good"), "line_no")] == odd.BAD_LINES
 
 
 def test_refused_files_are_reported_with_their_error(spark, tmp_path):
@@ -94,7 +94,8 @@ def test_refused_files_are_reported_with_their_error(spark, tmp_path):
 def test_exported_suggestions_load_as_settings(spark, tmp_path):
     schema = "host_ip string, limit_type int, period_s long, suggested_limit long"
     suggestions = spark.createDataFrame([('a"\n', 2, -5, 30_000_000)], schema)
-    export_suggestions(suggestions, table(spark, "host_settings", numbered(*OWN, *DEFAULTS)), f"{tmp_path}/new")
+    present = table(spark, "host_settings", numbered(*OWN, *DEFAULTS))
+    export_suggestions(suggestions, present, f"{tmp_path}/new")
     settings = load_settings(spark, f"{tmp_path}/new")
     require_valid(settings)
     assert rules_of(spark, settings, 'a"\n') == [(1, 40.0, 400), (2, 3e7, -5)]

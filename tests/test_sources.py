@@ -21,7 +21,8 @@ ONE_SHORTENED_FRAME = bytes.fromhex(
 def test_a_frame_is_charged_to_its_destination_at_its_wire_length(spark, tmp_path):
     (tmp_path / "eth0.pcap").write_bytes(ONE_SHORTENED_FRAME)
     packets = frame_packets(captures.capture_records(captures.read_capture_folder(spark, str(tmp_path))))
-    assert rows_of(packets.withColumn("ts", F.unix_micros("ts"))) == [(1_500_000, "10.0.0.2", 1514, "192.168.0.1")]
+    decoded = rows_of(packets.withColumn("ts", F.unix_micros("ts")))
+    assert decoded == [(1_500_000, "10.0.0.2", 1514, "192.168.0.1")]
 
 
 def test_only_whole_ipv4_headers_are_decoded(spark):

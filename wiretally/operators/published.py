@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.clock import SECOND_MS, slot_number, utc_day
-from wiretally.operators.rules import RULE_KEY
-from wiretally.operators.skew import blocks_reached, range_sum
+from wiretally.operators.rules import RULE_FIELDS, RULE_KEY, with_rules
+from wiretally.operators.skew import blocks_reached, join_summary, range_sum
+from wiretally.storage.workspace import checkpointed
 
 _ALERT_KEY = [*RULE_KEY, "tick_ms"]
 _SPANS_PER_BLOCK = 24
@@ -77,3 +78,29 @@ def traffic_context(records: DataFrame, history: DataFrame, span_s: int = 300) -
         )
         .where(F.col("limit_type").isNotNull())
     )
+
+
+def limit_drift(records: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each alerted rule as its latest message states it, beside the rule that is in force now.
+
+    `alerts_still_over` counts the published alerts whose fact is above the present limit too. It is
+    null where the period has changed, since facts over another period say nothing about that.
+    """
+    stated = F.struct("tick_ms", "sent_at", "topic_partition", "record_offset", *RULE_FIELDS)
+    alerts = checkpointed(
+        records.where("breached")
+        .groupBy(*_ALERT_KEY)
+        .agg(F.max(stated).alias("stated"), F.max("fact_value").alias("fact_value"))
+    )
+    same_period = F.bool_and(F.col("stated.period_s") == F.col("period_s"))
+    still_over = F.count_if(F.col("fact_value") > F.col("limit_value"))
+    rules = with_rules(alerts.select("host_ip").distinct(), settings)
+    return (
+        join_summary(alerts, rules, RULE_KEY)
+        .groupBy(*RULE_KEY, *RULE_FIELDS)
+        .agg(
+            *(F.max("stated")[field].alias(f"published_{field}") for field in RULE_FIELDS),
+            F.count("*").alias("alerts"),
+            F.when(same_period, still_over).alias("alerts_still_over"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Choosing limits from recorded traffic."""
+"""Choosing limits and waiting times from recorded traffic."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -6,9 +6,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wiretally.functions.clock import SECOND_MS, window_end_ms
 from wiretally.functions.limits import LIMIT_TYPES, each_limit_type, is_alert, reach_s
 from wiretally.operators.rules import RULE_KEY, is_complete, rule_of_type, with_settings
-from wiretally.operators.states import by_host, evaluate, so_far
+from wiretally.operators.states import alerts, by_host, evaluate, rule_states, so_far
+from wiretally.operators.traffic import packet_totals, summed_totals
+from wiretally.storage.workspace import checkpointed
 
 
 def _each(values: Sequence[int]) -> Column:
@@ -106,3 +109,29 @@ def suggested_limits(
         F.count("*").alias("ticks"),
         F.percentile_approx("fact_value", quantile, int(1 / rank_error)).alias("suggested_limit"),
     )
+
+
+def alerts_changed_by_lateness(packets: DataFrame, settings: DataFrame, wait_s: int = 60) -> DataFrame:
+    """The alerts that differ if a second is closed `wait_s` after its end, without later arrivals.
+
+    An alert is `missed` if only the complete traffic raises it, and `spurious` if only the traffic
+    that came in time does. `fact_value` is the one that raised it.
+    """
+    tick_ms = window_end_ms("ts", 1)
+    in_time = F.unix_millis("arrived_at") < tick_ms + wait_s * SECOND_MS
+    parts = checkpointed(
+        packets.groupBy("host_ip", tick_ms.alias("tick_ms"), in_time.alias("in_time")).agg(*packet_totals())
+    )
+    complete = parts.groupBy("host_ip", "tick_ms").agg(*summed_totals())
+
+    def raised(ticks: DataFrame, effect: str) -> DataFrame:
+        return alerts(rule_states(ticks, settings)).withColumn("effect", F.lit(effect))
+
+    return (
+        raised(complete, "missed")
+        .unionByName(raised(parts.where("in_time"), "spurious"))
+        .groupBy(*RULE_KEY, "tick_ms")
+        .agg(F.count("*").alias("raised"), *(F.max(name).alias(name) for name in ("effect", "fact_value")))
+        .where(F.col("raised") == 1)
+        .drop("raised")
+    )

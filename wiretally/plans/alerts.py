@@ -89,3 +89,9 @@ def settings_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edited rule's alerts over the recorded traffic, before and after its edits."""
     edits = read_table(spark, data_dir, "settings_changes")
     return changes.change_impact(*_ticks_and_settings(spark, data_dir), edits)
+
+
+def late_packet_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a monitor would miss, or raise wrongly, if it waited only a minute for packets."""
+    settings = read_table(spark, data_dir, "host_settings")
+    return tuning.alerts_changed_by_lateness(read_counted_packets(spark, data_dir), settings)

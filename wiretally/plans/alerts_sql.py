@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `wiretally.plans.alerts`."""
 
-from wiretally.plans.shared_sql import ALERT_FIELDS, EDITS, PACKET_STATES, evaluated
+from wiretally.plans.shared_sql import ALERT_FIELDS, EDITS, PACKET_STATES, evaluated, window_end
 
 _LABEL = "if(limit_type = 1, 'Threshold', 'Limit') || if(breached, 'Exceeded', 'Norm')"
 
@@ -123,3 +123,15 @@ FROM edited
 LEFT JOIN states b USING (host_ip, limit_type, tick_ms)
 LEFT JOIN edited_states a USING (host_ip, limit_type, tick_ms)
 GROUP BY 1, 2"""
+
+ALERTS_CHANGED_BY_LATENESS = f"""
+WITH {PACKET_STATES}, in_time AS (
+    SELECT host_ip, limit_type, limit_value, period_s, {window_end(1)} AS tick_ms,
+           sum(wire_len) AS bytes, count(*) AS packets
+    FROM counted JOIN rules USING (host_ip)
+    WHERE epoch_us(arrived_at) < ({window_end(1)} + 60000) * 1000 GROUP BY ALL
+), {evaluated("hasty", "in_time")}
+SELECT host_ip, limit_type, tick_ms, if(s.alerted, 'missed', 'spurious') AS effect,
+       if(s.alerted, s.fact_value, h.fact_value) AS fact_value
+FROM states s LEFT JOIN hasty h USING (host_ip, limit_type, tick_ms)
+WHERE s.alerted <> coalesce(h.alerted, false)"""

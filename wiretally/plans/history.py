@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.jobs import upkeep
 from wiretally.operators import history
-from wiretally.operators.published import daily_digest, traffic_context
+from wiretally.operators.published import daily_digest, limit_drift, traffic_context
 from wiretally.sources.alert_records import parsed_records
 from wiretally.sources.history import read_usable_history, usable_history
 from wiretally.sources.packets import read_counted_packets
@@ -65,3 +65,9 @@ def alert_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published alert beside its host's traffic in the five minutes before and after."""
     records = parsed_records(read_table(spark, data_dir, "alert_messages"))
     return traffic_context(records, read_usable_history(spark, data_dir))
+
+
+def published_limit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the limits stated in published alerts differ from today's, and which alerts still stand."""
+    records = parsed_records(read_table(spark, data_dir, "alert_messages"))
+    return limit_drift(records, read_table(spark, data_dir, "host_settings"))

@@ -3,6 +3,7 @@
 from wiretally.plans.shared_sql import (
     COUNTED_PACKETS,
     PUBLISHED_RECORDS,
+    SETTINGS_IN_FORCE,
     USABLE_HISTORY,
     floored,
     utc_day,
@@ -100,3 +101,20 @@ SELECT host_ip, limit_type, tick_ms,
        sum(if(instant_ms - tick_ms BETWEEN 0 AND 299999, bytes, 0))::BIGINT AS bytes_after
 FROM (SELECT DISTINCT host_ip, limit_type, tick_ms FROM records WHERE breached)
 LEFT JOIN history USING (host_ip) GROUP BY 1, 2, 3"""
+
+LIMIT_DRIFT = f"""
+WITH {PUBLISHED_RECORDS}, {SETTINGS_IN_FORCE}, beside AS (
+    SELECT r.*, coalesce(o.limit_value, d.limit_value) AS value_now,
+           coalesce(o.period_s, d.period_s) AS period_now,
+           row_number() OVER (ORDER BY tick_ms, sent_at, topic_partition, record_offset) AS place
+    FROM records r
+    LEFT JOIN own o ON o.host_ip = r.host_ip AND o.limit_type = r.limit_type
+    LEFT JOIN defaults d ON d.limit_type = r.limit_type
+    WHERE breached
+)
+SELECT host_ip, limit_type, value_now AS limit_value, period_now AS period_s,
+       arg_max(b.limit_value, place) AS published_limit_value,
+       arg_max(b.period_s, place) AS published_period_s, count(DISTINCT tick_ms) AS alerts,
+       if(bool_and(b.period_s = period_now), count(DISTINCT tick_ms) FILTER (fact_value > value_now),
+          NULL) AS alerts_still_over
+FROM beside b WHERE value_now IS NOT NULL AND period_now IS NOT NULL GROUP BY 1, 2, 3, 4"""

@@ -64,13 +64,17 @@ class StatisticsTable:
 
     def create_if_absent(self) -> None:
         """Enter the table in the catalog, with whatever `location` holds already."""
+        if self.spark.catalog.tableExists(self.name):
+            details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect())
+            if self._files.absolute(details.get("Location", "/")) != self.location:
+                raise ValueError(f"the catalog's table {self.name} does not lie at {self.location}")
+            return
         self._files.make_folder(self.location)
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({COLUMNS}, {_DAY} date) USING ORC "
-                f"PARTITIONED BY ({_DAY}) LOCATION {_quoted(self.location)}"
-            )
-            self._point_catalog_at(self._days().folders())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({COLUMNS}, {_DAY} date) USING ORC "
+            f"PARTITIONED BY ({_DAY}) LOCATION {_quoted(self.location)}"
+        )
+        self._point_catalog_at(self._days().folders())
 
     def appending(self, totals: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of closed windows, each exactly once."""

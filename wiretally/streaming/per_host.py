@@ -86,7 +86,7 @@ class HostProcessor(StatefulProcessor):
 
     def update(self, change: Callable[[tuple | None], Outcome], woken: bool = False) -> list[tuple]:
         """Apply `change` to the current host's state and return the rows that it emits."""
-        saved = self._saved.get()
+        saved = self._saved.get() if self._saved.exists() else None
         timer = saved[0] if saved and not woken else None
         rows, state, wake_ms = change(saved[1:] if saved else None)
 

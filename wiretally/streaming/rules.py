@@ -18,7 +18,7 @@ from wiretally.streaming.metering import closed_ticks
 from wiretally.streaming.per_host import TICK_COLUMNS, HostProcessor, Outcome, sorted_ticks
 from wiretally.streaming.reporters import Reporter, Verdicts
 from wiretally.streaming.runs import StreamRun
-from wiretally.streaming.trailing import PAGE_KEY_SCHEMA, PAGE_SCHEMA, TrailingTicks
+from wiretally.streaming.trailing import PAGE_KEY_SCHEMA, PAGE_SCHEMA, TICKS_PER_PAGE, TrailingTicks
 
 
 class _Host:
@@ -39,6 +39,7 @@ class _Host:
         self.trailing = TrailingTicks(processor.pages, processor.page_size, *packed)
 
     def evaluate(self, new_ticks: np.ndarray, rules: dict[str, dict]) -> list[tuple]:
+        """What the reporter says about `new_ticks`, each row preceded by its `limit_type`."""
         self.trailing.add(new_ticks)
         self.reach_ms, rows = 0, []
         for limit_type, rule in zip(map(int, rules), rules.values()):
@@ -59,6 +60,7 @@ class _Host:
         return Verdicts(limit_value, period_s, reach, tick_ms, fact_value, breached, changed)
 
     def pass_time(self, now_ms: float) -> list[tuple]:
+        """Forget the ticks that no later one can reach, and report what has fallen due."""
         self.trailing.forget_until(now_ms - self.reach_ms)
         self.trailing.fill_pages()
         return [
@@ -85,7 +87,7 @@ class RuleProcessor(HostProcessor):
 
     state_schema = _Host.SCHEMA
 
-    def __init__(self, reporter: Reporter, page_size: int = 1024):
+    def __init__(self, reporter: Reporter, page_size: int = TICKS_PER_PAGE):
         self.reporter = reporter
         self.page_size = page_size
         self.output_columns = {"limit_type": "int", **reporter.columns}
@@ -95,9 +97,10 @@ class RuleProcessor(HostProcessor):
         self.pages = handle.getMapState("pages", PAGE_KEY_SCHEMA, PAGE_SCHEMA)
 
     def step(self, state, rows, now_ms) -> Outcome:
-        host = _Host(self, state)
-        evaluated = [] if rows is None else host.evaluate(sorted_ticks(rows), json.loads(rows["rules"].iat[0]))
-        return host.outcome(evaluated + host.pass_time(now_ms))
+        host, reported = _Host(self, state), []
+        if rows is not None:
+            reported = host.evaluate(sorted_ticks(rows), json.loads(rows["rules"].iat[0]))
+        return host.outcome(reported + host.pass_time(now_ms))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         """Take in some of a host's rows of `handover_state`, which come in no particular order."""
@@ -154,6 +157,7 @@ def watch_rules(
     settings: DataFrame,
     reporter: Reporter,
     initial_state: DataFrame | None = None,
+    page_size: int = TICKS_PER_PAGE,
 ) -> DataFrame:
     """The stream of what `reporter` says about both rules of every host.
 
@@ -162,4 +166,4 @@ def watch_rules(
     `initial_state` is a `handover_state`, which only a checkpoint's first run reads.
     """
     ruled = _with_rules(run, closed_ticks(packets, run.clock), settings)
-    return RuleProcessor(reporter).apply_to(ruled, initial_state)
+    return RuleProcessor(reporter, page_size).apply_to(ruled, initial_state)

@@ -113,6 +113,10 @@ class StreamRun:
         # A mark must not overtake the files that it speaks for.
         if self.pace.files_per_batch and self.pace.complete_until_ms is None:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        # Spark would skip files that are a week older than the newest it has seen.
+        if self.pace.wait_s is None:
+            reader = reader.option("maxFileAge", "36500d")
+        # A stream reads folders or patterns, so a file is given as the pattern that matches only it.
         if Files(self.spark, path).is_file(path):
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"

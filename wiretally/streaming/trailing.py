@@ -8,6 +8,7 @@ and a page is opened only while the start of a period moves through it.
 import numpy as np
 from pyspark.sql.streaming.stateful_processor import MapState
 
+TICKS_PER_PAGE = 1024
 PAGE_KEY_SCHEMA = "last_ms bigint"
 PAGE_SCHEMA = "ticks binary"
 
