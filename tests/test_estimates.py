@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import land, packet, rows_of
+from tests.building import forget_last_commit, land, packet, rows_of
 from tests.comparing import run_sql
 from wiretally.jobs.intake import keep_sample
 from wiretally.operators.history import active_hosts_between, hourly_host_sketches
@@ -137,7 +137,7 @@ def test_heavy_hosts(spark, data_dir):
     assert_heavy_hosts_found(streams.stream_heavy_hosts(spark, data_dir), data_dir)
 
 
-def test_heavy_hosts_keep_their_bounds_across_restarts_in_few_counters(spark, tmp_path):
+def test_heavy_hosts_keep_their_bounds_across_failures_in_few_counters(spark, tmp_path):
     counters = heavy_hosts.counter_table(spark, f"{tmp_path}/counters")
     for delivery in range(3):
         crowd = [packet(0, f"{delivery}.{n}", 50 + n % 100) for n in range(3000)]
@@ -147,3 +147,4 @@ def test_heavy_hosts_keep_their_bounds_across_restarts_in_few_counters(spark, tm
             heavy_hosts.start_heavy_hosts(run, packet_records(run, source), counters)
         assert counters.read().where(F.col("host_ip").isNotNull()).count() <= 500
         assert_heavy_hosts_found(heavy_hosts.heavy_hosts(counters.read()), str(tmp_path))
+        forget_last_commit(tmp_path / "checkpoint/heavy_hosts")

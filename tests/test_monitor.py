@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import worked_example as example
-from tests.building import SECOND, capture, frame, land, numbered, packet, rows_of, table
+from tests.building import SECOND, capture, forget_last_commit, frame, land, numbered, packet, rows_of, table
 from wiretally.operators.validation import InvalidSettings
 from wiretally.plans.monitor import MonitorFolder, replay_with_settings_change
 from wiretally.sinks.statistics import StatisticsTable
@@ -17,7 +17,7 @@ from wiretally.sinks.topics import FolderTopic, KafkaTopic, topic_records
 from wiretally.streaming import feeds
 from wiretally.streaming.alerts import relay
 from wiretally.streaming.monitor import start_monitor
-from wiretally.streaming.runs import REPLAY, Pace, StreamRun, replay_until
+from wiretally.streaming.runs import REPLAY, LateTraffic, Pace, StreamRun, replay_until
 from wiretally.streaming.statistics import start_statistics
 
 PROMPTLY = Pace(every_s=None, wait_s=0)
@@ -33,13 +33,6 @@ def example_settings(spark):
     return table(spark, "host_settings", example.SETTINGS)
 
 
-def forget_last_commit(checkpoint: Path) -> None:
-    """Leave a query as if it had failed between writing its last batch and noting that it had."""
-    last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (checkpoint / "commits" / name).unlink(missing_ok=True)
-
-
 def test_restarts_and_replayed_batches_change_nothing(monitor, example_settings, tmp_path):
     """The first stop falls inside a second, and the second one inside a window and two breaches."""
     source = land(tmp_path, "packets", example.PACKETS[:4])
@@ -127,6 +120,25 @@ def test_a_packet_from_the_future_does_not_make_the_others_late(spark, tmp_path)
     assert totals == [("10000", 2), ("20000", 1), (f"{year_3000 + 10}000", 1)]
 
 
+def test_a_backlog_is_read_in_pieces_and_a_closed_checkpoint_loses_nothing_silently(spark, tmp_path):
+    statistics = StatisticsTable(spark, f"{tmp_path}/statistics")
+
+    def meter(pace: Pace) -> list:
+        with StreamRun(spark, f"{tmp_path}/checkpoint", pace) as run:
+            start_statistics(run, feeds.packet_records(run, f"{tmp_path}/packets.parquet"), statistics)
+        return run.queries["statistics"].recentProgress
+
+    for start in (10, 5, 0):
+        land(tmp_path, "packets", example.PACKETS[start : start + 5])
+    assert len(meter(Pace(every_s=None, wait_s=None, files_per_batch=1))) == 3
+    meter(REPLAY)
+    assert rows_of(statistics.read()) == example.STATISTICS
+
+    land(tmp_path, "packets", example.PACKETS)
+    with pytest.raises(LateTraffic):
+        meter(REPLAY)
+
+
 def test_heartbeats_close_the_last_window_of_a_quiet_feed(spark, tmp_path):
     source = land(tmp_path, "packets", [packet(int(time.time() * SECOND), "h", 60)])
     statistics = StatisticsTable(spark, f"{tmp_path}/statistics")

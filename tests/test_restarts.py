@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import odd_tables as odd
-from tests.building import SECOND, land, rows_of
+from tests.building import SECOND, forget_last_commit, land, rows_of
 from tests.comparing import assert_matches_sql
 from wiretally.plans import monitor_sql, streams_sql
 from wiretally.sinks.statistics import StatisticsTable
@@ -29,7 +29,10 @@ CUT_S = 3
 
 @pytest.fixture
 def in_two_runs(spark, odd_tables, tmp_path) -> Callable:
-    """Runs a job twice. The first run gets all rows before the cut and half of the later ones."""
+    """Runs a job twice. The first run gets all rows before the cut and half of the later ones.
+
+    The second has to replay the last batch of each query before it goes on.
+    """
 
     def play(start: Callable[[StreamRun, DataFrame], object], name: str = "packets"):
         draw, first, rest = random.Random(0), [], []
@@ -40,7 +43,8 @@ def in_two_runs(spark, odd_tables, tmp_path) -> Callable:
             with StreamRun(spark, f"{tmp_path}/checkpoint", pace) as run:
                 stream = run.read(land(tmp_path, name, rows), SCHEMAS[name])
                 started = start(run, counted_packets(stream) if name == "packets" else stream)
-            assert run.dropped_as_late == 0
+            for query in run.queries:
+                forget_last_commit(tmp_path / "checkpoint" / query)
         return started
 
     return play

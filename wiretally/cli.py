@@ -50,12 +50,15 @@ def _pace(options: argparse.Namespace) -> Pace:
     )
 
 
+def _kafka_topic(options: argparse.Namespace) -> KafkaTopic:
+    client = dict(pair.partition("=")[::2] for pair in options.kafka)
+    return KafkaTopic(options.brokers, options.topic, client)
+
+
 def _monitor(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    if options.topic_folder:
-        topic = FolderTopic(options.topic_folder, options.topic)
-    else:
-        topic = KafkaTopic(options.brokers, options.topic)
+    folder = options.topic_folder
+    topic = FolderTopic(folder, options.topic) if folder else _kafka_topic(options)
 
     def start() -> StreamRun:
         return start_monitor(
@@ -77,7 +80,7 @@ def _monitor(options: argparse.Namespace) -> None:
 
 def _relay(options: argparse.Namespace) -> None:
     outbox = FolderTopic(options.topic_folder, options.topic)
-    topic = KafkaTopic(options.brokers, options.topic)
+    topic = _kafka_topic(options)
     relay(build_session(options.master), outbox, topic, options.checkpoint)
 
 
@@ -119,6 +122,7 @@ def _add_topic_options(command: argparse.ArgumentParser, needs_folder: bool) ->
     command.add_argument("--checkpoint", required=True, help="folder to resume from")
     command.add_argument("--topic", default=DEFAULT_TOPIC)
     command.add_argument("--brokers", default=DEFAULT_BROKERS, help="Kafka bootstrap servers")
+    command.add_argument("--kafka", nargs="+", default=[], metavar="KEY=VALUE", help="client properties")
     command.add_argument("--topic-folder", required=needs_folder, help="folder in place of a broker")
 
 
@@ -135,7 +139,7 @@ def _add_monitor_options(command: argparse.ArgumentParser) -> None:
     add("--attempts", type=int, default=10, help="give up after this many failed runs")
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--once", action="store_true", help="stop when the landed files are read")
-    ending.add_argument("--replay", action="store_true", help="as --once, and close all windows")
+    ending.add_argument("--replay", action="store_true", help="as --once, then close all windows for good")
 
 
 def _parser() -> argparse.ArgumentParser:

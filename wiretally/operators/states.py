@@ -101,7 +101,7 @@ def rule_states(
     """
     rules = [rule_of_type(kind) for kind in limit_types]
     evaluated = evaluate(with_settings(by_host(ticks), settings), rules)
-    return evaluated.select(*_TICK_COLUMNS, F.inline("states")).where(is_complete())
+    return evaluated.select(*_TICK_COLUMNS, F.inline_outer("states")).where(is_complete())
 
 
 def evaluate_varying(ruled: DataFrame) -> DataFrame:

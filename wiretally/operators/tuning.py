@@ -41,7 +41,7 @@ def limit_what_if(
     was_breached = (F.col("previous_fact") > limit).eqNullSafe(True)
     per_host = (
         evaluate(with_settings(by_host(ticks), settings), rules)
-        .select("host_ip", F.posexplode("states").alias("rule_no", "state"))
+        .select("host_ip", F.posexplode_outer("states").alias("rule_no", "state"))
         .select("host_ip", F.get(F.lit(factors), "rule_no").alias("period_factor"), "state.*")
         .where(is_complete())
         .withColumn("value_percent", _each(value_percents))

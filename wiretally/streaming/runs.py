@@ -37,6 +37,10 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
+class LateTraffic(RuntimeError):
+    """Packets landed for a time that had been declared complete, and were not counted."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a run moves through its input. It may differ from one run of a job to the next.
@@ -86,6 +90,7 @@ class StreamRun:
     """The queries of one job, which share a checkpoint folder, a pace and an event clock.
 
     Leaving a `with` block waits for the queries to end, or stops them after an error.
+    `dropped_as_late` counts the totals that came too late for their window.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, pace: Pace = LIVE):
@@ -162,6 +167,8 @@ class StreamRun:
                     next_heartbeat = time.monotonic() + self.pace.heartbeat_s
         finally:
             self.stop()
+        if self.dropped_as_late and self.pace.wait_s is None:
+            raise LateTraffic(f"{self.checkpoint} had closed windows that new packets belong to")
 
     def stop(self) -> None:
         """Stop at once. Open windows and rule state stay in the checkpoint."""
