@@ -79,6 +79,13 @@ def test_the_forecast_beats_both_baselines_on_a_held_out_day(spark, recorded_tab
     assert list(forecast.forecast_errors(held_out).first()) == pytest.approx(errors)
 
 
+def test_one_wrong_label_does_not_spoil_the_forecast(spark, recorded_tables):
+    history = read_usable_history(spark, recorded_tables).select("host_ip", "instant_ms", "bytes")
+    held_out = forecast.forecast(history.union(windows(spark, [("h", 0, 1)])), days_ahead=0)
+    error, *baselines = forecast.forecast_errors(held_out).first()
+    assert error < 0.8 * min(baselines)
+
+
 def test_the_held_out_day_does_not_influence_its_forecast(spark, odd_tables):
     history = read_usable_history(spark, odd_tables)
     earlier = history.where(F.col("instant_ms") < int(history_of(odd_tables).day.max()) * DAY_MS)
@@ -145,7 +152,7 @@ def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
         for hour, amount in zip(hours, level * rhythm * draw.lognormal(0, 0.3, len(hours)))
         if amount
     ]
-    found = rows_of(level_shifts(windows(spark, rows)))
+    found = rows_of(level_shifts(windows(spark, [*rows, ("wrong label", -20_000 * DAY_MS, 1)])))
     assert [(host, shift_ms / HOUR_MS, change) for host, shift_ms, change, *_ in found] == [
         (host, pytest.approx(hour, abs=6), change)
         for host, hour, change in [

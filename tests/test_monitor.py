@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests import worked_example as example
 from tests.building import SECOND, capture, forget_last_commit, frame, land, numbered, packet, rows_of, table
 from wiretally.operators.validation import InvalidSettings
-from wiretally.plans.monitor import MonitorFolder, replay_with_settings_change
 from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.topics import FolderTopic, KafkaTopic, topic_records
 from wiretally.streaming import feeds
 from wiretally.streaming.alerts import relay
 from wiretally.streaming.monitor import start_monitor
+from wiretally.streaming.replays import MonitorFolder, replay_with_settings_change
 from wiretally.streaming.runs import REPLAY, LateTraffic, Pace, StreamRun, replay_until
 from wiretally.streaming.statistics import start_statistics
 

@@ -1,7 +1,7 @@
 """A day-ahead forecast of each host's hourly traffic, on the scale `ln(1 + bytes)`.
 
 A host's own mean for an hour of the day rests on a handful of days and is noisy. So the forecast
-starts from the host's overall mean and adds weighted shares of four departures from it: that of
+starts from the host's two-week mean and adds weighted shares of four departures from it: that of
 the hour itself, of the hours one and two away, and of the most recent days. The four weights are
 common to all hosts, and are fitted by forecasting the last day that is already known.
 """
@@ -10,27 +10,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.clock import DAY_MS, HOUR_MS, HOURS_PER_DAY, hour_of_day, slot_number
+from wiretally.functions.clock import DAY_MS, HOUR_MS, HOURS_PER_DAY
+from wiretally.operators.history import hourly_traffic
 from wiretally.storage.workspace import checkpointed
 
 # The weights that apply without evidence, and how strongly the fit is pulled towards them.
 _PRIOR_WEIGHTS = {"same_hour": 0.3, "one_away": 0.4, "two_away": 0.1, "lately": 0.5}
 _PRIOR_STRENGTH = 500.0
+_LOOK_BACK_DAYS = 14
 _DAILY_DECAY = 0.5
 _GREATEST_VOLUME = 50.0
 
 
-def hourly_traffic(history: DataFrame) -> DataFrame:
-    """`host_ip, day, hour, bytes`, with UTC days counted from the epoch."""
-    day, hour = slot_number("instant_ms", DAY_MS), hour_of_day("instant_ms")
-    return history.groupBy("host_ip", day.alias("day"), hour.alias("hour")).agg(
-        F.sum("bytes").alias("bytes")
-    )
-
-
 def _features(hourly: DataFrame, first_day: int, target_day: int) -> DataFrame:
     """One row for each hour of `target_day` and each host that was seen before it."""
-    days = max(1, target_day - first_day)
+    all_days = max(1, target_day - first_day)
+    days = min(all_days, _LOOK_BACK_DAYS)
     age, volume = target_day - F.col("day"), F.log1p("bytes")
     recency = F.pow(F.lit(_DAILY_DECAY), age - 1) * (1 - _DAILY_DECAY) / (1 - _DAILY_DECAY**days)
 
@@ -41,29 +36,32 @@ def _features(hourly: DataFrame, first_day: int, target_day: int) -> DataFrame:
         hour = F.pmod(F.col("hour") + hours_on, F.lit(HOURS_PER_DAY))
         return F.coalesce(F.try_element_at("hours", hour)[field], F.lit(0))
 
-    mean = F.col("host_mean")
+    mean = F.col("level")
     hours = F.collect_list(F.struct("hour", F.struct("usual", "day_before", "actual")))
     return (
         hourly.groupBy("host_ip", "hour")
         .agg(
-            total(volume / days, age > 0).alias("usual"),
+            total(volume / all_days, age > 0).alias("ever"),
+            total(volume / days, age.between(1, days)).alias("usual"),
             total(volume * recency, age > 0).alias("recent"),
             total(volume, age == 1).alias("day_before"),
             total(F.col("bytes"), age == 0).alias("actual"),
         )
         .groupBy("host_ip")
         .agg(
-            (F.sum("usual") / HOURS_PER_DAY).alias("host_mean"),
+            (F.sum("ever") / HOURS_PER_DAY).alias("host_mean"),
+            F.coalesce(F.sum("usual") / HOURS_PER_DAY, F.lit(0)).alias("level"),
             (F.sum("recent") / HOURS_PER_DAY).alias("recent_mean"),
             F.map_from_entries(hours).alias("hours"),
         )
-        .where(mean.isNotNull())
+        .where(F.col("host_mean").isNotNull())
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
         .select(
             "host_ip",
             (F.col("hour").cast("bigint") * HOUR_MS + target_day * DAY_MS).alias("hour_ms"),
             at(0, "actual").alias("actual_bytes"),
             at(0, "day_before").alias("day_before"),
+            "host_mean",
             mean,
             (at(0, "usual") - mean).alias("same_hour"),
             ((at(-1, "usual") + at(1, "usual")) / 2 - mean).alias("one_away"),
@@ -76,7 +74,7 @@ def _features(hourly: DataFrame, first_day: int, target_day: int) -> DataFrame:
 def _fit_weights(features: DataFrame) -> dict[str, float]:
     """Ridge regression towards the prior weights, from one row of summed products."""
     names, prior = list(_PRIOR_WEIGHTS), np.array(list(_PRIOR_WEIGHTS.values()))
-    columns = [*map(F.col, names), F.log1p("actual_bytes") - F.col("host_mean")]
+    columns = [*map(F.col, names), F.log1p("actual_bytes") - F.col("level")]
     sums = features.agg(*(F.sum(F.col(name) * other) for name in names for other in columns)).first()
     moments = np.array([value or 0.0 for value in sums]).reshape(len(names), len(columns))
     weights = np.linalg.solve(
@@ -96,7 +94,7 @@ def forecast(history: DataFrame, days_ahead: int = 1) -> DataFrame:
     first_day, last_day = (day or 0 for day in hourly.agg(F.min("day"), F.max("day")).first())
     target_day = last_day + days_ahead
     weights = _fit_weights(_features(hourly, first_day, min(target_day - 1, last_day)))
-    volume = F.col("host_mean") + sum(F.col(name) * weight for name, weight in weights.items())
+    volume = F.col("level") + sum(F.col(name) * weight for name, weight in weights.items())
     bounded = F.least(F.greatest(volume, F.lit(0.0)), F.lit(_GREATEST_VOLUME))
     return (
         _features(hourly, first_day, target_day)

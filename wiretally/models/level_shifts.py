@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.clock import HOUR_MS, HOURS_PER_DAY
-from wiretally.operators.history import bytes_per_slot
+from wiretally.operators.history import hourly_traffic
+from wiretally.storage.workspace import checkpointed
 
 _SHIFT_FIELDS = {
     "host_ip": pa.string(),
@@ -77,24 +78,37 @@ def _lasting_shifts(series: np.ndarray, least_score: float, least_factor: float)
             yield hour, before[-1], after[0], score
 
 
+def _monitored_days(hourly: DataFrame) -> list[int]:
+    """The days with at least a tenth of the busiest day's activity, in order.
+
+    On the others the monitors were off or a label is wrong, and silence says nothing about a host.
+    """
+    activity = dict(hourly.groupBy("day").count().collect())
+    busiest = max(activity.values(), default=0)
+    return sorted(day for day, active_hours in activity.items() if 10 * active_hours >= busiest)
+
+
 def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: float = 1.5) -> DataFrame:
     """One row per shift: the hour from which the new level holds, and the levels around it.
 
     `change` is `appeared`, `vanished`, `up` or `down`. A rise or fall that was later undone is
     no shift. At the default `least_score`, about one steady host in 500 shows one in a week.
     """
+    hourly = checkpointed(hourly_traffic(history))
+    days = _monitored_days(hourly)
+    hours = (np.array(days, np.int64)[:, None] * HOURS_PER_DAY + np.arange(HOURS_PER_DAY)).ravel()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            hosts = (batch[name].to_pylist() for name in ("host_ip", "first_slot", "slots"))
-            for host_ip, first_hour, span, active in zip(*hosts, batch["active"]):
-                hours, hourly_bytes = (field.to_numpy() for field in active.values.flatten())
-                series = np.bincount(hours - first_hour, hourly_bytes, span)
-                for hour, *rest in _lasting_shifts(series, least_score, least_factor):
-                    rows.append((host_ip, (first_hour + hour) * HOUR_MS, *rest))
+            for host_ip, active in zip(batch["host_ip"].to_pylist(), batch["active"]):
+                active_hours, hourly_bytes = (field.to_numpy() for field in active.values.flatten())
+                series = np.bincount(hours.searchsorted(active_hours), hourly_bytes, len(hours))
+                for place, *rest in _lasting_shifts(series, least_score, least_factor):
+                    rows.append((host_ip, hours[place] * HOUR_MS, *rest))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SHIFT_FIELDS)))
 
+    active_hour = F.struct((F.col("day") * HOURS_PER_DAY + F.col("hour")).alias("hour"), "bytes")
     before, after = F.col("daily_bytes_before"), F.col("daily_bytes_after")
     change = (
         F.when(before == 0, "appeared")
@@ -103,9 +117,9 @@ def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: fl
         .otherwise("down")
     )
     return (
-        bytes_per_slot(history, HOUR_MS)
-        .groupBy("host_ip", "first_slot", "slots")
-        .agg(F.collect_list(F.struct("slot", "bytes")).alias("active"))
+        hourly.where(F.col("day").isin(days))
+        .groupBy("host_ip")
+        .agg(F.collect_list(active_hour).alias("active"))
         .mapInArrow(find, _SHIFT_SCHEMA)
         .select("host_ip", "shift_ms", change.alias("change"), before, after, "score")
     )

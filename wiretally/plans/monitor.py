@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.operators.rules import RULE_KEY
+from wiretally.operators.splits import midpoint_ms, split_at
 from wiretally.operators.states import ALERT_COLUMNS
-from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.tables import FolderTable
-from wiretally.sinks.topics import FolderTopic, KafkaTopic, published_alerts
-from wiretally.sources.packets import counted_packets, read_counted_packets
+from wiretally.sinks.topics import FolderTopic, KafkaTopic
+from wiretally.sources.packets import read_counted_packets
 from wiretally.sources.tables import read_table, table_path
 from wiretally.storage.workspace import new_workspace, stored
 from wiretally.streaming import alerts, feeds
-from wiretally.streaming.monitor import start_monitor
-from wiretally.streaming.replays import land, midpoint_ms, split_at
+from wiretally.streaming.replays import MonitorFolder, replay_with_restart
 from wiretally.streaming.reporters import IdleRecoveries
 from wiretally.streaming.rules import handover_state, watch_rules
 from wiretally.streaming.runs import REPLAY, StreamRun, replay_until
@@ -21,45 +20,6 @@ from wiretally.streaming.runs import REPLAY, StreamRun, replay_until
 BROKERS_SETTING = "spark.wiretally.brokers"
 
 
-class MonitorFolder:
-    """A fresh folder with all that one monitor writes: table, topic and checkpoint."""
-
-    def __init__(self, spark: SparkSession, purpose: str, statistics: bool = True):
-        self.spark = spark
-        self.path = new_workspace(spark, purpose)
-        self.table = StatisticsTable(spark, f"{self.path}/statistics") if statistics else None
-        self.topic = FolderTopic(f"{self.path}/topics")
-        self.checkpoint = f"{self.path}/checkpoint"
-
-    def run(self, source: str, settings: str | DataFrame, **options) -> None:
-        """Run the monitor until it stops; by default quietly, over a complete recording."""
-        options = {"pace": REPLAY, "console": False, **options}
-        start_monitor(
-            self.spark, source, settings, self.table, self.topic, self.checkpoint, **options
-        ).wait()
-
-    def alerts(self) -> DataFrame:
-        return published_alerts(self.spark, self.topic)
-
-    def outputs(self) -> DataFrame:
-        """Alerts and statistics as they were written, told apart by `kind`."""
-        published = self.alerts().select(
-            F.lit("alert").alias("kind"),
-            *RULE_KEY,
-            F.col("tick_ms").alias("end_ms"),
-            F.col("fact_value").alias("amount"),
-        )
-        metered = self.table.read().select(
-            F.lit("stats").alias("kind"),
-            "host_ip",
-            F.lit(0).alias("limit_type"),
-            F.col("time_stamp").cast("bigint").alias("end_ms"),
-            F.col("traffic_consumed").alias("amount"),
-            "average_speed",
-        )
-        return published.unionByName(metered, allowMissingColumns=True)
-
-
 def _inputs(data_dir: str, source: str = "packets") -> tuple[str, str]:
     return table_path(data_dir, source), table_path(data_dir, "host_settings")
 
@@ -84,37 +44,9 @@ def arrival_time_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monitor, stopped halfway through the arrivals, resumed, and started once more.
-
-    The first run may close only the windows that no later arrival adds to, so it leaves windows
-    and trailing periods open. The third run finds nothing new and writes nothing.
-    """
-    monitor = MonitorFolder(spark, "restarted_monitor")
-    landing, settings = f"{monitor.path}/landing", table_path(data_dir, "host_settings")
-    records = read_table(spark, data_dir, "packets")
-    first, rest = split_at(records, midpoint_ms(records, "arrived_at"), "arrived_at")
-    (still_open_ms,) = counted_packets(rest).agg(F.unix_millis(F.min("ts"))).first()
-
-    land(first, landing)
-    monitor.run(landing, settings, pace=replay_until(still_open_ms))
-    land(rest, landing)
-    monitor.run(landing, settings)
-    monitor.run(landing, settings, pace=replay_until(None))
-    return monitor.outputs()
-
-
-def replay_with_settings_change(
-    records: DataFrame, settings: DataFrame, new_settings: DataFrame, cut_ms: int
-) -> DataFrame:
-    """The alerts of a monitor that is stopped at the second `cut_ms` and resumed with new settings."""
-    monitor = MonitorFolder(records.sparkSession, "settings_change", statistics=False)
-    landing = f"{monitor.path}/landing"
-    before, after = split_at(records, cut_ms)
-    land(before, landing)
-    monitor.run(landing, settings, pace=replay_until(cut_ms))
-    land(after, landing)
-    monitor.run(landing, new_settings)
-    return monitor.alerts()
+    """The whole monitor, stopped halfway through the arrivals and resumed from its checkpoint."""
+    records, settings = (read_table(spark, data_dir, name) for name in ("packets", "host_settings"))
+    return replay_with_restart(records, settings, midpoint_ms(records, "arrived_at")).outputs()
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

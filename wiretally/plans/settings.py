@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from wiretally.jobs.settings import SettingsStore, start_up
 from wiretally.operators import changes, rules
+from wiretally.operators.splits import midpoint_ms, split_at
 from wiretally.operators.validation import check_files
 from wiretally.sources.packets import read_counted_packets
 from wiretally.sources.settings_files import settings_lines
 from wiretally.sources.tables import read_table
 from wiretally.storage.workspace import new_workspace
-from wiretally.streaming.replays import midpoint_ms, split_at
 
 
 def settings_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python line of every column expression doubles the time to build a plan.
+    # Recording the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets streaming queries, which each get a session of their own, share generated code.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiretally.functions.messages import message_body, message_fields
+from wiretally.storage.files import Files
 
 # Where subscribers look for alerts unless told otherwise.
 DEFAULT_TOPIC = "alerts"
@@ -40,7 +41,8 @@ class FolderTopic:
         return records.writeStream.format("parquet").option("path", self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The `value` of every record, as a stream."""
+        """The `value` of every record, as a stream. It may start before the publisher does."""
+        Files(spark, self.path).make_folder(self.path)
         return spark.readStream.schema(_RECORD_SCHEMA).parquet(self.path).select("value")
 
     def read(self, spark: SparkSession) -> DataFrame:

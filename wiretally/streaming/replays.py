@@ -1,23 +1,84 @@
-"""Helpers for playing a recording to a job in more than one run."""
+"""Playing a recording to a monitor, in one run or with a stop on the way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.functions.clock import SECOND_MS, SECOND_US
+from wiretally.operators.rules import RULE_KEY
+from wiretally.operators.splits import split_at
+from wiretally.sinks.statistics import StatisticsTable
+from wiretally.sinks.topics import FolderTopic, published_alerts
+from wiretally.sources.packets import counted_packets
+from wiretally.storage.workspace import new_workspace
+from wiretally.streaming.monitor import start_monitor
+from wiretally.streaming.runs import REPLAY, replay_until
 
 
-def midpoint_ms(rows: DataFrame, time: str = "ts") -> int:
-    """Midway between the earliest and the latest `time`, rounded down to a second; 0 without rows."""
-    earliest_us, latest_us = rows.agg(*(F.unix_micros(end(time)) for end in (F.min, F.max))).first()
-    return 0 if earliest_us is None else (earliest_us + latest_us) // (2 * SECOND_US) * SECOND_MS
+class MonitorFolder:
+    """A fresh folder with all that one monitor writes: table, topic and checkpoint."""
 
+    def __init__(self, spark: SparkSession, purpose: str, statistics: bool = True):
+        self.spark = spark
+        self.path = new_workspace(spark, purpose)
+        self.table = StatisticsTable(spark, f"{self.path}/statistics") if statistics else None
+        self.topic = FolderTopic(f"{self.path}/topics")
+        self.checkpoint = f"{self.path}/checkpoint"
+        self.landing = f"{self.path}/landing"
 
-def split_at(rows: DataFrame, cut_ms: int, time: str = "ts") -> tuple[DataFrame, DataFrame]:
-    """The rows whose `time` is before the cut, and all others."""
-    cut = F.timestamp_millis(F.lit(cut_ms))
-    return rows.where(F.col(time) < cut), rows.where((F.col(time) >= cut) | F.col(time).isNull())
+    def run(self, source: str, settings: str | DataFrame, **options) -> None:
+        """Run the monitor until it stops; by default quietly, over a complete recording."""
+        options = {"pace": REPLAY, "console": False, **options}
+        start_monitor(
+            self.spark, source, settings, self.table, self.topic, self.checkpoint, **options
+        ).wait()
 
+    def deliver(self, records: DataFrame, settings: str | DataFrame, **options) -> None:
+        """Add `records` to the monitor's own landing folder, and run it on that."""
+        records.write.mode("append").parquet(self.landing)
+        self.run(self.landing, settings, **options)
 
-def land(rows: DataFrame, folder: str) -> None:
-    """Add `rows` as new files to a folder that a stopped job will read when it resumes."""
-    rows.write.mode("append").parquet(folder)
+    def alerts(self) -> DataFrame:
+        return published_alerts(self.spark, self.topic)
+
+    def outputs(self) -> DataFrame:
+        """Alerts and statistics as they were written, told apart by `kind`."""
+        published = self.alerts().select(
+            F.lit("alert").alias("kind"),
+            *RULE_KEY,
+            F.col("tick_ms").alias("end_ms"),
+            F.col("fact_value").alias("amount"),
+        )
+        metered = self.table.read().select(
+            F.lit("stats").alias("kind"),
+            "host_ip",
+            F.lit(0).alias("limit_type"),
+            F.col("time_stamp").cast("bigint").alias("end_ms"),
+            F.col("traffic_consumed").alias("amount"),
+            "average_speed",
+        )
+        return published.unionByName(metered, allowMissingColumns=True)
+
+
+def replay_with_restart(records: DataFrame, settings: DataFrame, stop_ms: int) -> MonitorFolder:
+    """Run a monitor on the arrivals before `stop_ms`, resume it on the rest, and start it once more.
+
+    The first run may close only the windows that no later arrival adds to, so it leaves windows
+    and trailing periods open. The third run finds nothing new and writes nothing.
+    """
+    monitor = MonitorFolder(records.sparkSession, "restarted_monitor")
+    first, rest = split_at(records, stop_ms, "arrived_at")
+    (still_open_ms,) = counted_packets(rest).agg(F.unix_millis(F.min("ts"))).first()
+    monitor.deliver(first, settings, pace=replay_until(still_open_ms))
+    monitor.deliver(rest, settings)
+    monitor.run(monitor.landing, settings, pace=replay_until(None))
+    return monitor
+
+
+def replay_with_settings_change(
+    records: DataFrame, settings: DataFrame, new_settings: DataFrame, cut_ms: int
+) -> DataFrame:
+    """The alerts of a monitor that is stopped at the second `cut_ms` and resumed with new settings."""
+    monitor = MonitorFolder(records.sparkSession, "settings_change", statistics=False)
+    before, after = split_at(records, cut_ms)
+    monitor.deliver(before, settings, pace=replay_until(cut_ms))
+    monitor.deliver(after, new_settings)
+    return monitor.alerts()
