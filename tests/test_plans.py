@@ -48,6 +48,7 @@ STATEMENTS = {
     streams.stream_late_packet_split: streams_sql.PUNCTUAL_AND_LATE_TRAFFIC,
     streams.stream_sliding_rate: streams_sql.SLIDING_RATES,
     streams.stream_host_sessions: streams_sql.HOST_SESSIONS,
+    streams.stream_device_silence: streams_sql.DEVICE_SILENCES,
     streams.stream_traffic_anomalies: streams_sql.ANOMALOUS_WINDOWS,
     streams.stream_daily_quota: streams_sql.QUOTA_WARNINGS,
     streams.stream_alert_ingest: streams_sql.DISTINCT_ALERTS,
@@ -83,6 +84,7 @@ STATEMENTS = {
     alerts.breach_episodes: alerts_sql.BREACH_EPISODES,
     alerts.rule_headroom: alerts_sql.RULE_HEADROOM,
     alerts.flapping_rules: alerts_sql.FLAPPING_RULES,
+    alerts.host_daily_compliance: alerts_sql.DAILY_COMPLIANCE,
     alerts.limit_what_if: alerts_sql.ALERTS_PER_SCENARIO,
     alerts.limit_for_alert_budget: alerts_sql.TIGHTEST_LIMITS,
     alerts.alerts_under_changing_rules: alerts_sql.ALERTS_UNDER_EDITS,

@@ -25,6 +25,7 @@ def reach_s(period_s: Column | str = "period_s") -> Column:
 
 
 def reach_ms(period_s: Column | str = "period_s") -> Column:
+    """`reach_s` in milliseconds."""
     return reach_s(period_s) * SECOND_MS
 
 

@@ -9,11 +9,13 @@ from wiretally.storage.versioned import VersionedTable, published
 
 
 def clean_table(spark: SparkSession, folder: str, load: str = "all") -> VersionedTable:
+    """The counted packets of all loads. A writer fills the partition of its `load`."""
     schema = "ts timestamp, host_ip string, wire_len bigint"
     return VersionedTable(spark, f"{folder}/clean", schema, load)
 
 
 def quarantine_table(spark: SparkSession, folder: str, load: str = "all") -> VersionedTable:
+    """The other records, unchanged, with the `outcome` that kept each one out."""
     schema = f"{SCHEMAS['packets']}, outcome string"
     return VersionedTable(spark, f"{folder}/quarantine", schema, load)
 

@@ -77,4 +77,5 @@ class SettingsStore:
         return self._defaults.read().unionByName(rules.drop("change_id"))
 
     def ignored_changes(self) -> DataFrame:
+        """The edits that were set aside, each once."""
         return self._ignored.read()

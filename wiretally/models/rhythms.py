@@ -110,6 +110,7 @@ def cluster_profiles(
 
 
 def save_centres(spark: SparkSession, centres: np.ndarray, location: str) -> None:
+    """Store one row `cluster_no, profile` per centre."""
     numbered = F.posexplode(_literal(centres)).alias("cluster_no", "profile")
     rows = spark.range(1, numPartitions=1).select(numbered)
     VersionedTable(spark, location, _CENTRE_SCHEMA).overwrite(rows)

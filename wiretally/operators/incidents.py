@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.clock import SECOND_MS
+from wiretally.functions.clock import SECOND_MS, utc_day
 from wiretally.functions.limits import is_alert
 from wiretally.operators.rules import RULE_KEY
 from wiretally.operators.skew import range_sum
@@ -64,3 +64,20 @@ def flapping_rules(states: DataFrame, within_s: int = 600, at_least: int = 3) ->
         )
         .where(F.col("worst_cluster") >= at_least)
     )
+
+
+def daily_compliance(states: DataFrame) -> DataFrame:
+    """Per UTC day and host: how many of its active seconds, and how many bytes, were over any limit."""
+    over = F.col("is_over")
+    return (
+        states.groupBy("host_ip", "tick_ms", "bytes")
+        .agg(F.bool_or("breached").alias("is_over"), F.count_if(is_alert()).alias("alerts"))
+        .groupBy(utc_day(F.col("tick_ms") - 1).alias("utc_day"), "host_ip")
+        .agg(
+            F.count("*").alias("active_s"),
+            F.count_if(over).alias("breached_s"),
+            F.sum("bytes").alias("bytes"),
+            F.sum(F.when(over, F.col("bytes")).otherwise(0)).alias("breached_bytes"),
+            F.sum("alerts").alias("alerts"),
+        )
+    )

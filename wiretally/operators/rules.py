@@ -36,6 +36,7 @@ class Rule(NamedTuple):
     period_s: Column
 
     def as_struct(self, *more: Column) -> Column:
+        """The rule as one value, followed by `more` fields."""
         return F.struct(*(F.lit(value).alias(name) for name, value in self._asdict().items()), *more)
 
 

@@ -59,6 +59,11 @@ def flapping_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.flapping_rules(_states(spark, data_dir))
 
 
+def host_daily_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each host's day, in active seconds and in bytes, was over either of its limits."""
+    return incidents.daily_compliance(_states(spark, data_dir))
+
+
 def limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts the traffic would raise under scaled limits and longer periods."""
     return tuning.limit_what_if(*_ticks_and_settings(spark, data_dir))

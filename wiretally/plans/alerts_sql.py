@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `wiretally.plans.alerts`."""
 
-from wiretally.plans.shared_sql import ALERT_FIELDS, EDITS, PACKET_STATES, evaluated, window_end
+from wiretally.plans.shared_sql import ALERT_FIELDS, EDITS, PACKET_STATES, evaluated, utc_day, window_end
 
 _LABEL = "if(limit_type = 1, 'Threshold', 'Limit') || if(breached, 'Exceeded', 'Norm')"
 
@@ -55,6 +55,15 @@ SELECT host_ip, limit_type, max(size) AS worst_cluster,
        first(tick_ms ORDER BY size DESC, tick_ms) AS worst_ms, count(*) AS alerts
 FROM clusters GROUP BY 1, 2 HAVING max(size) >= 3"""
 
+DAILY_COMPLIANCE = f"""
+WITH {PACKET_STATES}, breaches AS (
+    SELECT host_ip, tick_ms, count(*) FILTER (alerted) AS raised FROM states WHERE breached GROUP BY ALL
+)
+SELECT {utc_day("tick_ms - 1")} AS utc_day, host_ip, count(*) AS active_s, count(raised) AS breached_s,
+       sum(bytes)::BIGINT AS bytes, sum(if(raised IS NULL, 0, bytes))::BIGINT AS breached_bytes,
+       coalesce(sum(raised), 0)::BIGINT AS alerts
+FROM ticks LEFT JOIN breaches USING (host_ip, tick_ms) GROUP BY 1, 2"""
+
 ALERTS_PER_SCENARIO = f"""
 WITH {PACKET_STATES}, scenarios AS (
     SELECT *, unnest([1, 2]) AS limit_type FROM (

@@ -94,6 +94,12 @@ def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, "sessions", metering.sessions, settings)
 
 
+def stream_device_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each capture device as soon as it has been silent for 15 minutes, leaving hosts unwatched."""
+    settings = metering.MERGE_SESSIONS_BEFORE_SHUFFLE
+    return _streamed(spark, data_dir, "silent_devices", metering.silent_devices, settings)
+
+
 def stream_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each host's usual window volume, then flag the live windows far above it."""
     baselines = volume_baselines(read_usable_history(spark, data_dir))

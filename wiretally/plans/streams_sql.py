@@ -47,6 +47,17 @@ SELECT host_ip, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS packets,
        sum(wire_len)::BIGINT AS bytes
 FROM numbered GROUP BY host_ip, session_no"""
 
+DEVICE_SILENCES = f"""
+WITH {COUNTED_PACKETS}, spaced AS (
+    SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY device ORDER BY ts) AS gap_us
+    FROM (SELECT DISTINCT device, ts FROM counted)
+), numbered AS (
+    SELECT *, count(*) FILTER (gap_us > 900000000) OVER (PARTITION BY device ORDER BY ts) AS stretch_no
+    FROM spaced
+)
+SELECT device, min(ts) AS active_since, max(ts) AS silent_since
+FROM numbered GROUP BY device, stretch_no"""
+
 ANOMALOUS_WINDOWS = f"""
 WITH {COUNTED_PACKETS}, {USABLE_HISTORY}, baselines AS (
     SELECT host_ip, avg(ln(1 + bytes)) AS mean, stddev_pop(ln(1 + bytes)) AS deviation

@@ -18,6 +18,7 @@ class FolderTable:
         self._folder = folder
 
     def appending(self) -> DataStreamWriter:
+        """A writer that appends each row exactly once."""
         return self._rows.writeStream.format("parquet").option("path", self._folder)
 
     def read(self) -> DataFrame:

@@ -37,6 +37,7 @@ class FolderTopic:
         return f"{self.folder}/{self.name}"
 
     def publishing(self, rows: DataFrame, message: Column) -> DataStreamWriter:
+        """A writer that appends each row's `message` to the folder."""
         records = topic_records(rows, message, self.name)
         return records.writeStream.format("parquet").option("path", self.path)
 
@@ -69,6 +70,7 @@ class KafkaTopic:
         return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
 
     def publishing(self, rows: DataFrame, message: Column) -> DataStreamWriter:
+        """A writer that sends each row's `message` to the broker."""
         records = topic_records(rows, message, self.name)
         return records.writeStream.format("kafka").options(**self.producer_options())
 

@@ -54,4 +54,5 @@ def unusable_history(history: DataFrame) -> DataFrame:
 
 
 def read_usable_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `usable_history` of a data folder."""
     return usable_history(read_table(spark, data_dir, "stats_history"))

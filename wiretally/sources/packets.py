@@ -34,4 +34,5 @@ def record_outcome() -> Column:
 
 
 def read_counted_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `counted_packets` of a data folder."""
     return counted_packets(read_table(spark, data_dir, "packets"))

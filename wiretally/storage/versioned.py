@@ -85,6 +85,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).format(self._format).load(paths)
 
     def create_if_absent(self) -> None:
+        """Publish an empty first version, unless there is one."""
         if self.version == 0:
             self._files.create_text(self._version_file(1), json.dumps(self._state()))
 

@@ -4,13 +4,13 @@ Every operator here is an aggregation that Spark combines before it shuffles, so
 draws a large share of the packets reaches the state store as a few rows per task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wiretally.operators.traffic import packet_totals, summed_totals
 from wiretally.streaming.event_time import EVENT_TIME, EventClock, end_ms, window
 
-# Without this, a session window shuffles single packets by host.
+# Without this, a session window shuffles single packets by their key.
 MERGE_SESSIONS_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
@@ -60,15 +60,31 @@ def sliding_rates(
     return _labelled(windows).withColumn("bytes_per_second", F.col("bytes") / width_s)
 
 
+def _per_session(rows: DataFrame, clock: EventClock, key: str, silence_s: int) -> GroupedData:
+    return clock.watermarked(rows).groupBy(key, F.session_window(EVENT_TIME, f"{silence_s} seconds"))
+
+
 def sessions(packets: DataFrame, clock: EventClock, silence_s: int = 60) -> DataFrame:
     """Each host's transfers, which end after more than `silence_s` seconds without a packet.
 
     Start the query with `MERGE_SESSIONS_BEFORE_SHUFFLE`.
     """
     return (
-        clock.watermarked(packets)
-        .groupBy("host_ip", F.session_window(EVENT_TIME, f"{silence_s} seconds"))
+        _per_session(packets, clock, "host_ip", silence_s)
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *packet_totals())
         .where(F.col("packets") > 0)
         .select("host_ip", "first_ts", "last_ts", "packets", "bytes")
     )
+
+
+def silent_devices(packets: DataFrame, clock: EventClock, silence_s: int = 900) -> DataFrame:
+    """A row as soon as a capture device has delivered no packet for more than `silence_s` seconds.
+
+    It does not wait for the device to come back. Start the query with `MERGE_SESSIONS_BEFORE_SHUFFLE`.
+    """
+    return (
+        _per_session(packets, clock, "device", silence_s)
+        .agg(F.min("ts").alias("active_since"), F.max("ts").alias("silent_since"))
+        .where(F.col("silent_since").isNotNull())
+        .select("device", "active_since", "silent_since")
+    )

@@ -63,6 +63,7 @@ class HostProcessor(StatefulProcessor):
         return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
     def apply_to(self, ticks: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
+        """The rows that the steps emit for a stream of closed ticks. Other columns travel along."""
         emitted = _packed(ticks).transformWithStateInPandas(
             self,
             "json string",

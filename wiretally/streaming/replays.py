@@ -37,6 +37,7 @@ class MonitorFolder:
         self.run(self.landing, settings, **options)
 
     def alerts(self) -> DataFrame:
+        """The alerts published so far, read back from their messages."""
         return published_alerts(self.spark, self.topic)
 
     def outputs(self) -> DataFrame:

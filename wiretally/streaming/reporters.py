@@ -50,6 +50,7 @@ class Reporter(ABC):
         return None
 
     def on_due(self, memory: Memory) -> Iterator[tuple]:
+        """The rows that silence until `due_ms` gives."""
         return iter(())
 
 

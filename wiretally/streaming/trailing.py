@@ -80,4 +80,5 @@ class TrailingTicks:
             self._directory = np.vstack([self._directory, summary])
 
     def save(self) -> tuple[bytes, bytes]:
+        """The directory and the newest ticks. Pages are in the map state already."""
         return _pack(self._directory), _pack(self._newest)
