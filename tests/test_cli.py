@@ -18,18 +18,28 @@ def monitor_arguments(folder, settings) -> list[str]:
     return (
         f"monitor --replay --quiet --source {land(folder, 'packets', example.PACKETS)} "
         f"--settings {land(folder, 'host_settings', settings)} --table {folder}/statistics "
-        f"--table-name from_the_command_line --topic-folder {folder} --checkpoint {folder}/checkpoint"
+        f"--topic-folder {folder} --checkpoint {folder}/checkpoint"
     ).split()
 
 
 def test_monitor(spark, tmp_path):
-    assert main(monitor_arguments(tmp_path, example.SETTINGS)) == 0
+    assert main([*monitor_arguments(tmp_path, example.SETTINGS), "--table-name=from_the_command_line"]) == 0
     stored = spark.sql("SELECT timeStamp, HostIP, TrafficConsumed, AverageSpeed FROM from_the_command_line")
     assert rows_of(stored) == example.STATISTICS
     published = published_alerts(spark, FolderTopic(str(tmp_path)))
     assert rows_of(published, *example.CHANGE_COLUMNS) == example.ALERTS
 
 
+def test_a_monitor_that_takes_over_repeats_no_alert(spark, tmp_path):
+    """At the cut five rules are in breach, and a later verdict rests on the traffic before it."""
+    monitor = monitor_arguments(tmp_path, example.SETTINGS)
+    inputs = f"--source {tmp_path}/packets.parquet --settings {tmp_path}/host_settings.parquet"
+    main(f"handover {inputs} --cut 2 --output {tmp_path}/state".split())
+    main([*monitor, "--handover", f"{tmp_path}/state"])
+    published = published_alerts(spark, FolderTopic(str(tmp_path)))
+    assert rows_of(published, *example.CHANGE_COLUMNS) == [a for a in example.ALERTS if a[2] > 2000]
+
+
 def test_monitor_says_why_it_refuses_to_start(tmp_path, capsys):
     assert main(monitor_arguments(tmp_path, [])) == 2
     assert "DEFAULT" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """The whole monitor on real streams: live, stopped and resumed, and after failures."""
 
+import math
 import time
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -100,6 +101,15 @@ def test_new_settings_apply_to_old_traffic_and_open_breaches(spark):
     ]
 
 
+def test_extreme_rules_reach_the_stream_and_its_messages_unchanged(spark, monitor, tmp_path):
+    rules = {"a": (-math.inf, 2**63 - 1), "b": (math.inf, 0), "c": (math.nan, 0), "d": (5e-324, -(2**63))}
+    rows = numbered((None, 1, 1e9, 0), (None, 2, 1e9, 0), *((host, 2, *rule) for host, rule in rules.items()))
+    source = land(tmp_path, "packets", [packet(0, host, 2**20 + 1) for host in rules])
+    monitor.run(source, table(spark, "host_settings", rows))
+    published = rows_of(monitor.alerts(), "host_ip", "limit_value", "period_s")
+    assert published == [("a", *rules["a"]), ("d", *rules["d"])]
+
+
 def test_the_monitor_watches_a_folder_of_capture_files(monitor, example_settings, tmp_path):
     records = [(ts, length, frame(host)) for ts, host, version, length, *_ in example.PACKETS if version == 4]
     (tmp_path / "1.pcap").write_bytes(capture(records[:5]))

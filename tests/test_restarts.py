@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from tests import odd_tables as odd
 from tests.building import SECOND, forget_last_commit, land, rows_of
 from tests.comparing import assert_matches_sql
+from wiretally.operators.states import ALERT_COLUMNS
 from wiretally.plans import monitor_sql, streams_sql
 from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.tables import FolderTable
 from wiretally.sinks.topics import FolderTopic, published_alerts
 from wiretally.sources.alert_records import unreadable_records
 from wiretally.sources.lines import bad_lines
-from wiretally.sources.packets import counted_packets
+from wiretally.sources.packets import counted_packets, read_counted_packets
 from wiretally.sources.tables import SCHEMAS, read_table
 from wiretally.streaming import alerts, feeds, metering, quotas, statistics
+from wiretally.streaming.handover import save_handover
 from wiretally.streaming.ingest import AlertArchive, start_alert_ingest
 from wiretally.streaming.reporters import IdleRecoveries
 from wiretally.streaming.rules import watch_rules
@@ -119,6 +121,14 @@ def test_quota_warnings_are_published_once(spark, in_two_runs, odd_tables, tmp_p
     assert_matches_sql(quotas.published_warnings(spark, topic), streams_sql.QUOTA_WARNINGS, odd_tables)
 
 
+def test_a_handover_is_taken_in_only_once(spark, in_two_runs, settings, odd_tables, tmp_path):
+    handover = save_handover(read_counted_packets(spark, odd_tables), settings, -2000, f"{tmp_path}/state")
+    topic = FolderTopic(str(tmp_path))
+    in_two_runs(lambda *stream: alerts.start_alerts(*stream, settings, topic, handover=handover))
+    published = published_alerts(spark, topic).select(*ALERT_COLUMNS, "alert_id", "body")
+    assert_matches_sql(published, f"{monitor_sql.PUBLISHED_ALERTS} AND tick_ms > -2000", odd_tables)
+
+
 def test_the_board_is_upserted(spark, in_two_runs, settings, odd_tables, tmp_path):
     board = alerts.breach_board(spark, f"{tmp_path}/board")
     in_two_runs(lambda *stream: alerts.start_breach_board(*stream, settings, board))

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally import plans
+from wiretally.functions.clock import SECOND_MS
 from wiretally.jobs.backfill import backfill_statistics, meter_captures
 from wiretally.operators.validation import InvalidSettings
 from wiretally.session import build_session
@@ -19,12 +20,16 @@ from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.topics import DEFAULT_BROKERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic
 from wiretally.sources.captures import read_capture_folder
 from wiretally.sources.packets import counted_packets
+from wiretally.sources.settings_files import load_settings
 from wiretally.sources.tables import SCHEMAS
 from wiretally.streaming.alerts import relay
 from wiretally.streaming.feeds import FEEDS
+from wiretally.streaming.handover import load_handover, save_handover
 from wiretally.streaming.monitor import start_monitor
 from wiretally.streaming.runs import LIVE, REPLAY, Pace, StreamRun, keep_running
 
+_SETTINGS_HELP = "JSON lines, a .parquet path, or table:NAME"
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `(spark, data_dir)` in `wiretally.plans`, by name."""
@@ -72,6 +77,7 @@ def _monitor(options: argparse.Namespace) -> None:
             pace=_pace(options),
             width_s=options.width,
             include_recoveries=options.recoveries,
+            handover=load_handover(spark, options.handover) if options.handover else None,
             console=not options.quiet,
         )
 
@@ -84,11 +90,20 @@ def _relay(options: argparse.Namespace) -> None:
     relay(build_session(options.master), outbox, topic, options.checkpoint)
 
 
+def _stored_packets(spark: SparkSession, path: str) -> DataFrame:
+    return counted_packets(spark.read.schema(SCHEMAS["packets"]).parquet(path))
+
+
+def _handover(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    packets, settings = _stored_packets(spark, options.source), load_settings(spark, options.settings)
+    save_handover(packets, settings, options.cut * SECOND_MS, options.output)
+
+
 def _backfill(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    packets = counted_packets(spark.read.schema(SCHEMAS["packets"]).parquet(options.source))
     table = StatisticsTable(spark, options.table, options.table_name)
-    backfill_statistics(packets, table, options.width, options.days)
+    backfill_statistics(_stored_packets(spark, options.source), table, options.width, options.days)
 
 
 def _captures(options: argparse.Namespace) -> None:
@@ -128,13 +143,14 @@ def _add_topic_options(command: argparse.ArgumentParser, needs_folder: bool) ->
 
 def _add_monitor_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
-    add("--settings", required=True, help="JSON lines, a .parquet path, or table:NAME")
+    add("--settings", required=True, help=_SETTINGS_HELP)
     add("--feed", choices=FEEDS, default="packets", help="what the source's files hold")
     add("--every", type=float, default=LIVE.every_s, help="seconds between batches")
     add("--wait", type=int, default=LIVE.wait_s, help="seconds to wait for packets out of order")
     add("--heartbeat", type=float, help="on a quiet feed, close windows every so many seconds")
     add("--files-per-batch", type=int, help="spread a backlog over several batches")
     add("--recoveries", action="store_true", help="also publish the end of each breach")
+    add("--handover", help="start the rules from the state that the handover command stored here")
     add("--quiet", action="store_true", help="keep settings and alerts off the console")
     add("--attempts", type=int, default=10, help="give up after this many failed runs")
     ending = command.add_mutually_exclusive_group()
@@ -159,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_topic_options(command("relay", _relay, "deliver a topic folder to Kafka"), needs_folder=True)
 
+    handover = command("handover", _handover, "store the rules' state for a monitor to start from")
+    handover.add_argument("--source", required=True, help="Parquet packet records")
+    handover.add_argument("--settings", required=True, help=_SETTINGS_HELP)
+    handover.add_argument("--cut", required=True, type=int, help="epoch second at which the monitor starts")
+    handover.add_argument("--output", required=True, help="location of the state")
+
     backfill = command("backfill", _backfill, "rebuild days of statistics from stored packets")
     _add_metering_options(backfill, "Parquet packet records")
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")

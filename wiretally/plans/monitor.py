@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.operators.rules import RULE_KEY
-from wiretally.operators.splits import midpoint_ms, split_at
+from wiretally.operators.splits import midpoint_ms
 from wiretally.operators.states import ALERT_COLUMNS
 from wiretally.sinks.tables import FolderTable
 from wiretally.sinks.topics import FolderTopic, KafkaTopic
 from wiretally.sources.packets import read_counted_packets
 from wiretally.sources.tables import read_table, table_path
-from wiretally.storage.workspace import new_workspace, stored
+from wiretally.storage.workspace import new_workspace
 from wiretally.streaming import alerts, feeds
+from wiretally.streaming.handover import save_handover
 from wiretally.streaming.replays import MonitorFolder, replay_with_restart
 from wiretally.streaming.reporters import IdleRecoveries
-from wiretally.streaming.rules import handover_state, watch_rules
+from wiretally.streaming.rules import watch_rules
 from wiretally.streaming.runs import REPLAY, StreamRun, replay_until
 
 BROKERS_SETTING = "spark.wiretally.brokers"
@@ -97,12 +98,10 @@ def monitor_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the rules' state from the first half of the packets, then stream the second half."""
     monitor = MonitorFolder(spark, "warm_start", statistics=False)
     recorded = read_counted_packets(spark, data_dir)
-    cut_ms = midpoint_ms(recorded)
     with StreamRun(spark, monitor.checkpoint, REPLAY) as run:
         packets, settings = _stream_and_settings(run, data_dir)
-        state = stored(handover_state(recorded, settings, cut_ms), f"{monitor.path}/handover")
-        _, from_cut_on = split_at(packets, cut_ms)
-        alerts.start_alerts(run, from_cut_on, settings, monitor.topic, initial_state=state)
+        handover = save_handover(recorded, settings, midpoint_ms(recorded), f"{monitor.path}/handover")
+        alerts.start_alerts(run, packets, settings, monitor.topic, handover=handover)
     return monitor.alerts().select(ALERT_COLUMNS)
 
 

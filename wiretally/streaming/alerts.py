@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.messages import alert_message
 from wiretally.operators.rules import RULE_KEY
+from wiretally.operators.splits import split_at
 from wiretally.sinks.tables import FolderTable, upserting
 from wiretally.sinks.topics import Topic
 from wiretally.storage.versioned import VersionedTable, hash_bucket
+from wiretally.streaming.handover import Handover
 from wiretally.streaming.reporters import Cooldown, LatestState, Transitions
 from wiretally.streaming.rules import RuleProcessor, watch_rules
 from wiretally.streaming.runs import LIVE, Pace, StreamRun, keep_running
@@ -19,9 +21,16 @@ def start_alerts(
     settings: DataFrame,
     topic: Topic,
     include_recoveries: bool = False,
-    initial_state: DataFrame | None = None,
+    handover: Handover | None = None,
 ) -> None:
-    """Publish a message to `topic` whenever a rule becomes breached."""
+    """Publish a message to `topic` whenever a rule becomes breached.
+
+    With a `handover`, packets before its cut are left out, since its state has counted them.
+    """
+    initial_state = None
+    if handover is not None:
+        initial_state = handover.state
+        _, packets = split_at(packets, handover.cut_ms)
     changes = watch_rules(run, packets, settings, Transitions(include_recoveries), initial_state)
     run.start("alerts", topic.publishing(changes, alert_message()))
 

@@ -9,6 +9,7 @@ from wiretally.sinks.topics import Topic
 from wiretally.sources.settings_files import load_settings
 from wiretally.streaming.alerts import start_alerts
 from wiretally.streaming.feeds import Feed, packet_records
+from wiretally.streaming.handover import Handover
 from wiretally.streaming.runs import LIVE, Pace, StreamRun
 from wiretally.streaming.statistics import start_statistics
 
@@ -25,6 +26,7 @@ def start_monitor(
     pace: Pace = LIVE,
     width_s: int = 10,
     include_recoveries: bool = False,
+    handover: Handover | None = None,
     console: bool = True,
 ) -> StreamRun:
     """Start the monitor on the files that land in `source`, or resume it from `checkpoint`.
@@ -32,7 +34,8 @@ def start_monitor(
     `settings` are rows, or a location for `load_settings`. They are read again at every start,
     and `InvalidSettings` is raised before anything is written unless their defaults are sound.
     Statistics and alerts are separate queries, so a slow broker does not hold up the table.
-    Without a `table` only the rules are watched. Call `wait` or `stop` on the result.
+    Without a `table` only the rules are watched. With a `handover` they start from its state, at its
+    cut. Call `wait` or `stop` on the result.
     """
     if isinstance(settings, str):
         settings = load_settings(spark, settings)
@@ -45,7 +48,7 @@ def start_monitor(
         packets = feed(run, source)
         if table is not None:
             start_statistics(run, packets, table, width_s)
-        start_alerts(run, packets, settings, topic, include_recoveries)
+        start_alerts(run, packets, settings, topic, include_recoveries, handover)
         if console:
             run.start_downstream("console", echoing(topic.subscribe(spark)))
     except BaseException:

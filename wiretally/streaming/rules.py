@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.clock import SECOND_MS
-from wiretally.functions.limits import LIMIT_TYPES, LONGEST_PERIOD_S, THRESHOLD, reach_ms
+from wiretally.functions.limits import LIMIT_TYPES, LONGEST_PERIOD_S, THRESHOLD
 from wiretally.operators.rules import rules_by_host
-from wiretally.operators.states import along_ticks, rule_states
-from wiretally.operators.traffic import ticks
 from wiretally.storage.workspace import stored
 from wiretally.streaming.metering import closed_ticks
-from wiretally.streaming.per_host import TICK_COLUMNS, HostProcessor, Outcome, sorted_ticks
+from wiretally.streaming.per_host import HostProcessor, Outcome, sorted_ticks
 from wiretally.streaming.reporters import Reporter, Verdicts
 from wiretally.streaming.runs import StreamRun
 from wiretally.streaming.trailing import PAGE_KEY_SCHEMA, PAGE_SCHEMA, TICKS_PER_PAGE, TrailingTicks
@@ -103,7 +101,7 @@ class RuleProcessor(HostProcessor):
         return host.outcome(reported + host.pass_time(now_ms))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        """Take in some of a host's rows of `handover_state`, which come in no particular order."""
+        """Take in some of a host's rows of a `Handover`, which come in no particular order."""
 
         def take_over(state: tuple | None) -> Outcome:
             host = _Host(self, state)
@@ -117,28 +115,6 @@ class RuleProcessor(HostProcessor):
             self.update(take_over)
 
 
-def handover_state(packets: DataFrame, settings: DataFrame, cut_ms: int) -> DataFrame:
-    """What a stream that starts at the whole second `cut_ms` must know of the packets before it.
-
-    These are the ticks still within a rule's reach, and each host's last tick with its open breaches.
-    """
-    if cut_ms % SECOND_MS:
-        raise ValueError("the cut must not split a second")
-    history = packets.where(F.col("ts") < F.timestamp_millis(F.lit(cut_ms)))
-    is_last = F.lead("tick_ms").over(along_ticks()).isNull()
-    is_open = F.col("is_open")
-    return (
-        rule_states(ticks(history), settings)
-        .withColumn("is_open", F.col("breached") & is_last)
-        .where(is_open | (F.col("tick_ms") > cut_ms - reach_ms()))
-        .groupBy("host_ip", *TICK_COLUMNS)
-        .agg(
-            F.max(reach_ms()).alias("reach_ms"),
-            *(F.bool_or(is_open & (F.col("limit_type") == t)).alias(f"open_{t}") for t in LIMIT_TYPES),
-        )
-    )
-
-
 def _with_rules(run: StreamRun, new_ticks: DataFrame, settings: DataFrame) -> DataFrame:
     """Add each tick's `rules`, from a copy of the settings that stays fixed for this run.
 
@@ -163,7 +139,7 @@ def watch_rules(
 
     A resumed run takes on new `settings` and keeps trailing traffic and breach flags. Ticks are
     kept for the longer of a host's two periods, so a period raised beyond that fills up gradually.
-    `initial_state` is a `handover_state`, which only a checkpoint's first run reads.
+    `initial_state` is that of a `Handover`, which only a checkpoint's first run reads.
     """
     ruled = _with_rules(run, closed_ticks(packets, run.clock), settings)
     return RuleProcessor(reporter, page_size).apply_to(ruled, initial_state)
