@@ -11,10 +11,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session far from UTC, so that any reliance on its time zone shows. Tasks get two tries."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -7,18 +7,23 @@ from datetime import date
 import pyarrow.orc
 import pytest
 
-from tests.building import DAY, HOUR, capture, frame, packet, rows_of, table
+from tests.building import DAY, HOUR, SECOND, capture, frame, land, packet, rows_of, table
 from tests.comparing import assert_matches_sql
 from wiretally.jobs import intake, upkeep
 from wiretally.jobs.backfill import backfill_alerts, backfill_statistics, meter_captures
 from wiretally.jobs.instalments import correctable_statistics, load_instalments
+from wiretally.operators.history import rollup
 from wiretally.plans.history_sql import TIERED_HISTORY
 from wiretally.plans.traffic_sql import STATISTICS_WITH_LOADS
 from wiretally.sinks.statistics import StatisticsTable, statistics_rows
+from wiretally.sources.history import usable_history
 from wiretally.sources.packets import counted_packets, read_counted_packets
 from wiretally.sources.tables import SCHEMAS, read_table
 from wiretally.storage.files import Files
 from wiretally.storage.versioned import VersionedTable
+from wiretally.streaming.feeds import line_rows
+from wiretally.streaming.runs import REPLAY, StreamRun
+from wiretally.streaming.statistics import start_statistics
 
 
 class PowerCut(Exception):
@@ -82,6 +87,19 @@ def test_a_rebuilt_table_outlives_its_catalog(spark, tmp_path):
     assert rows_of(StatisticsTable(spark, str(tmp_path)).read()) == [("10000", "h", 1, 1.0)]
 
 
+def test_streamed_days_are_compacted_into_a_table_that_the_reports_can_read(spark, tmp_path):
+    streamed, archive = (StatisticsTable(spark, f"{tmp_path}/{name}") for name in ("streamed", "archive"))
+    lines = [(day * DAY + minute * 60 * SECOND, "h,5") for day in (0, 1) for minute in range(60)]
+    with StreamRun(spark, f"{tmp_path}/checkpoint", REPLAY) as run:
+        start_statistics(run, line_rows(run, land(tmp_path, "packet_lines", lines)), streamed)
+    streamed.compact_into(archive, [date(1970, 1, 2)])
+    assert len(list((tmp_path / "archive").rglob("*.orc"))) == 1
+    report = rows_of(rollup(usable_history(archive.read())), "grain", "start_ms", "bytes", "packets")
+    assert report == [("day", 86_400_000, 300, 60), ("hour", 86_400_000, 300, 60)]
+    with pytest.raises(ValueError, match="a stream appends"):
+        archive.compact_into(streamed, [date(1970, 1, 2)])
+
+
 def test_another_table_of_the_same_name_is_left_alone(spark, tmp_path):
     StatisticsTable(spark, f"{tmp_path}/one", "taken").create_if_absent()
     with pytest.raises(ValueError, match="does not lie at"):

@@ -6,18 +6,23 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import worked_example as example
 from tests.building import SECOND, capture, forget_last_commit, frame, land, numbered, packet, rows_of, table
+from wiretally.functions.messages import alert_message
 from wiretally.operators.validation import InvalidSettings
 from wiretally.sinks.statistics import StatisticsTable
-from wiretally.sinks.topics import FolderTopic, KafkaTopic, topic_records
+from wiretally.sinks.topics import FolderTopic, KafkaTopic, published_alerts, topic_records
 from wiretally.streaming import feeds
 from wiretally.streaming.alerts import relay
 from wiretally.streaming.monitor import start_monitor
+from wiretally.streaming.reloading import WatchedSettings
 from wiretally.streaming.replays import MonitorFolder, replay_with_settings_change
+from wiretally.streaming.reporters import Transitions
+from wiretally.streaming.rules import watch_rules
 from wiretally.streaming.runs import REPLAY, LateTraffic, Pace, StreamRun, replay_until
 from wiretally.streaming.statistics import start_statistics
 
@@ -56,6 +61,48 @@ def test_restarts_and_replayed_batches_change_nothing(monitor, example_settings,
         assert rows_of(monitor.table.read()) == example.STATISTICS
 
 
+def test_tasks_that_die_after_their_work_lose_and_double_nothing(spark, example_settings, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost task, made up for the test")
+
+    topic = FolderTopic(str(tmp_path))
+    for records, pace in ((example.PACKETS[:9], PROMPTLY), (example.PACKETS[9:], REPLAY)):
+        with StreamRun(spark, f"{tmp_path}/checkpoint", pace) as run:
+            packets = feeds.packet_records(run, land(tmp_path, "packets", records))
+            packets = packets.mapInArrow(dying_once, packets.schema)
+            changes = watch_rules(run, packets, example_settings, Transitions())
+            changes = changes.mapInArrow(dying_once, changes.schema)
+            run.start("alerts", topic.publishing(changes, alert_message()))
+    assert rows_of(published_alerts(spark, topic), *example.CHANGE_COLUMNS) == example.ALERTS
+
+
+def test_a_running_monitor_takes_on_sound_edits_and_ignores_others(spark, monitor, tmp_path):
+    limits, source = tmp_path / "limits.json", land(tmp_path, "packets", [])
+    text = '{"limitType": 1, "value": 1e9, "period": 0}\n{"limitType": 2, "value": %s, "period": 60}'
+    limits.write_text(text % 1000)
+    watched = WatchedSettings(spark, str(limits), every_s=0)
+    limits.write_text(text % "half-typed")
+    assert not watched.refresh()
+
+    seconds = iter((0, 1))
+
+    def start(settings) -> StreamRun:
+        """The first run is live, and the limit is lowered once it has closed a second."""
+        second = next(seconds)
+        land(tmp_path, "packets", [packet(second * SECOND, "h", 80)])
+        pace = REPLAY if second else Pace(0.1, None, complete_until_ms=1000)
+        run = start_monitor(spark, source, settings, None, monitor.topic, monitor.checkpoint, pace=pace)
+        if not second:
+            run.catch_up()
+            limits.write_text(text % 50)
+        return run
+
+    watched.follow(start)
+    assert rows_of(monitor.alerts(), "tick_ms", "fact_value", "limit_value") == [(2000, 160, 50.0)]
+
+
 def test_a_live_monitor_publishes_and_echoes(spark, monitor, example_settings, tmp_path, capsys):
     source = land(tmp_path, "packets", example.PACKETS[:6])
     outputs = monitor.table, monitor.topic, monitor.checkpoint

@@ -1,4 +1,4 @@
-"""Capture files, frames and text lines. The damaged inputs are made up for these tests."""
+"""Capture files, frames, text lines and topic records. The damaged inputs are made up for these tests."""
 
 import pyarrow as pa
 import pytest
@@ -6,8 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import SECOND, capture, frame, rows_of, table
+from tests.building import SECOND, alert_text, capture, frame, rows_of, table
 from wiretally.sources import captures
+from wiretally.sources.alert_records import from_kafka, parsed_records, unreadable_records
 from wiretally.sources.frames import frame_packets
 from wiretally.sources.lines import bad_lines, line_packets
 
@@ -97,3 +98,15 @@ def test_every_line_is_either_a_packet_or_set_aside(spark):
     lines = table(spark, "packet_lines", [(0, line) for line in ["10.0.0.2,1514", " x,0009", *bad]])
     assert rows_of(line_packets(lines), "host_ip", "wire_len") == [(" x", 9), ("10.0.0.2", 1514)]
     assert rows_of(bad_lines(lines), "line") == [(line,) for line in sorted(bad)]
+
+
+def test_kafka_records_are_read_as_alerts_or_set_aside(spark):
+    values = [alert_text("10.0.0.2", 1000, "ThresholdNorm").encode(), b"\xff\xfe", None]
+    consumed = spark.createDataFrame(list(enumerate(values)), "offset long, value binary").withColumns(
+        {"partition": F.lit(3), "timestamp": F.timestamp_seconds(F.lit(2))}
+    )
+    records = from_kafka(consumed)
+    assert records.dtypes == table(spark, "alert_messages", []).dtypes
+    fields = rows_of(parsed_records(records), "host_ip", "limit_type", "breached", "limit_value", "period_s")
+    assert fields == [("10.0.0.2", 1, False, 1.25e7, -5)]
+    assert rows_of(unreadable_records(records), "topic_partition", "record_offset") == [(3, 1), (3, 2)]

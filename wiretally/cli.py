@@ -26,6 +26,7 @@ from wiretally.streaming.alerts import relay
 from wiretally.streaming.feeds import FEEDS
 from wiretally.streaming.handover import load_handover, save_handover
 from wiretally.streaming.monitor import start_monitor
+from wiretally.streaming.reloading import WatchedSettings
 from wiretally.streaming.runs import LIVE, REPLAY, Pace, StreamRun, keep_running
 
 _SETTINGS_HELP = "JSON lines, a .parquet path, or table:NAME"
@@ -65,11 +66,11 @@ def _monitor(options: argparse.Namespace) -> None:
     folder = options.topic_folder
     topic = FolderTopic(folder, options.topic) if folder else _kafka_topic(options)
 
-    def start() -> StreamRun:
+    def start(settings: str | DataFrame) -> StreamRun:
         return start_monitor(
             spark,
             options.source,
-            options.settings,
+            settings,
             StatisticsTable(spark, options.table, options.table_name),
             topic,
             options.checkpoint,
@@ -81,7 +82,11 @@ def _monitor(options: argparse.Namespace) -> None:
             console=not options.quiet,
         )
 
-    keep_running(start, options.attempts)
+    if options.reload:
+        watched = WatchedSettings(spark, options.settings)
+        keep_running(lambda: watched.follow(start), options.attempts)
+    else:
+        keep_running(lambda: start(options.settings).wait(), options.attempts)
 
 
 def _relay(options: argparse.Namespace) -> None:
@@ -144,6 +149,7 @@ def _add_topic_options(command: argparse.ArgumentParser, needs_folder: bool) ->
 def _add_monitor_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--settings", required=True, help=_SETTINGS_HELP)
+    add("--reload", action="store_true", help="take on edits to the settings file while running")
     add("--feed", choices=FEEDS, default="packets", help="what the source's files hold")
     add("--every", type=float, default=LIVE.every_s, help="seconds between batches")
     add("--wait", type=int, default=LIVE.wait_s, help="seconds to wait for packets out of order")

@@ -47,9 +47,7 @@ class SettingsStore:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
         changes = SCHEMAS["settings_changes"]
         self._defaults = VersionedTable(spark, f"{folder}/defaults", SCHEMAS["host_settings"])
-        self._rules = VersionedTable(
-            spark, f"{folder}/rules", changes, hash_bucket(buckets, "host_ip")
-        )
+        self._rules = VersionedTable(spark, f"{folder}/rules", changes, hash_bucket(buckets, *RULE_KEY))
         self._ignored = VersionedTable(spark, f"{folder}/ignored", changes)
         self._layout = {"buckets": buckets}
         if self._rules.version and self._rules.notes() != self._layout:

@@ -36,20 +36,24 @@ def limit_what_if(
         period_s = F.when(rule.period_s.isNotNull(), reach_s(rule.period_s) * factor)
         rules.append(rule._replace(period_s=period_s))
 
-    limit = F.col("limit_value") * (F.col("value_percent") / 100)
-    breached = F.col("fact_value") > limit
-    was_breached = (F.col("previous_fact") > limit).eqNullSafe(True)
+    def counts(value_percent: int) -> Column:
+        limit = F.col("limit_value") * (value_percent / 100)
+        breached = F.col("fact_value") > limit
+        was_breached = (F.col("previous_fact") > limit).eqNullSafe(True)
+        return F.struct(
+            F.lit(value_percent).alias("value_percent"),
+            F.count_if(breached & ~was_breached).alias("alerts"),
+            F.count_if(breached).alias("breached_ticks"),
+        )
+
     per_host = (
         evaluate(with_settings(by_host(ticks), settings), rules)
         .select("host_ip", F.posexplode_outer("states").alias("rule_no", "state"))
         .select("host_ip", F.get(F.lit(factors), "rule_no").alias("period_factor"), "state.*")
         .where(is_complete())
-        .withColumn("value_percent", _each(value_percents))
-        .groupBy("host_ip", *scenario)
-        .agg(
-            F.count_if(breached & ~was_breached).alias("alerts"),
-            F.count_if(breached).alias("breached_ticks"),
-        )
+        .groupBy(*RULE_KEY, "period_factor")
+        .agg(F.array(*map(counts, value_percents)).alias("counts"))
+        .select("limit_type", "period_factor", F.inline("counts"))
     )
     without_traffic = (
         ticks.sparkSession.range(1, numPartitions=1)
@@ -58,8 +62,7 @@ def limit_what_if(
         .withColumn("period_factor", _each(period_factors))
     )
     return (
-        per_host.drop("host_ip")
-        .unionByName(without_traffic)
+        per_host.unionByName(without_traffic)
         .groupBy(*scenario)
         .agg(
             F.sum("alerts").alias("alerts"),

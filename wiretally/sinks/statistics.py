@@ -1,7 +1,7 @@
 """The ORC table of traffic per host and time window."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,23 +90,32 @@ class StatisticsTable:
         Each day is written to a new folder and the catalog is then pointed at it, so readers
         never see half a day. A run that stops in between is repaired by the next.
         """
+        self._replace(_as_stored(totals), also_clear)
+
+    def compact_into(self, archive: "StatisticsTable", days: Sequence[date]) -> None:
+        """Rewrite `days` as a few large files in `archive`. A stream leaves many small ones."""
+        archive._replace(self._rows().where(F.col(_DAY).isin(*days)).hint("rebalance", _DAY), days)
+
+    def read(self) -> DataFrame:
+        """The rows written so far, named as in `statistics_rows`."""
+        return self._rows().select(*(F.col(stored).alias(plain) for plain, stored in _STORED_NAMES.items()))
+
+    def _rows(self) -> DataFrame:
+        self.create_if_absent()
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _replace(self, rows: DataFrame, also_clear: Iterable[date]) -> None:
         if self._files.exists(f"{self.location}/_spark_metadata"):
             raise ValueError(f"a stream appends to {self.location}; rebuild into another table")
         self.create_if_absent()
         days, cleared = self._days(), {day.isoformat() for day in also_clear}
-        days.replace(_as_stored(totals), drop=cleared)
+        days.replace(rows, drop=cleared)
         folders = days.folders()
         for day in cleared - folders.keys():
             self._alter(f"DROP IF EXISTS PARTITION ({_DAY} = '{day}')")
         self._point_catalog_at(folders)
 
-    def read(self) -> DataFrame:
-        """The rows written so far, named as in `statistics_rows`."""
-        self.create_if_absent()
-        self.spark.catalog.refreshTable(self.name)
-        columns = (F.col(stored).alias(plain) for plain, stored in _STORED_NAMES.items())
-        return self.spark.table(self.name).select(*columns)
-
     def _days(self) -> VersionedTable:
         day = window_day(F.col("timeStamp"))
         return VersionedTable(self.spark, self.location, COLUMNS, day, "orc")

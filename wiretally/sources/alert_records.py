@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from wiretally.functions.messages import is_well_formed, message_fields
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source, batch or streaming, in the columns of `alert_messages`."""
+    return records.select(
+        F.col("offset").alias("record_offset"),
+        F.col("partition").cast("bigint").alias("topic_partition"),
+        F.col("timestamp").alias("sent_at"),
+        F.col("value").cast("string").alias("message"),
+    )
+
+
 def parsed_records(records: DataFrame) -> DataFrame:
     """The fields of each well-formed message, with its record's time and place in the topic."""
     message = F.col("message")

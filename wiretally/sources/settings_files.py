@@ -10,6 +10,8 @@ from wiretally.sources.tables import SCHEMAS
 # would also accept numbers and objects.
 LINE_SCHEMA = "hostIp variant, limitType int, value double, period bigint"
 
+TABLE_PREFIX = "table:"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -92,8 +94,8 @@ def read_json_settings(spark: SparkSession, path: str) -> DataFrame:
 
 def load_settings(spark: SparkSession, location: str) -> DataFrame:
     """Settings from `table:NAME` in the catalog, from a `.parquet` path, or from JSON lines."""
-    if location.startswith("table:"):
-        return spark.table(location.removeprefix("table:"))
+    if location.startswith(TABLE_PREFIX):
+        return spark.table(location.removeprefix(TABLE_PREFIX))
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["host_settings"]).parquet(location)
     return read_json_settings(spark, location)

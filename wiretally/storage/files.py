@@ -25,9 +25,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in everything below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def stamp(self, path: str) -> frozenset[tuple[str, int, int]]:
+        """Name, size and time of a file or of a folder's entries. It changes when they do."""
+        entries = self._fs.listStatus(self._path(path)) if self.exists(path) else []
+        return frozenset((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries)
 
     def names_in(self, folder: str) -> list[str]:
         """The entries of a folder; none if it does not exist."""

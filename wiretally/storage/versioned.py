@@ -21,8 +21,11 @@ _PARTITION = "part"
 
 
 def hash_bucket(buckets: int, *columns: str) -> Column:
-    """A partitioning for tables that have no time to be split by."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+    """A partitioning for tables that have no time to be split by.
+
+    It is the hash that Spark shuffles by, so after grouping by `columns` a task writes to few buckets.
+    """
+    return F.pmod(F.hash(*columns), F.lit(buckets))
 
 
 class VersionedTable:

@@ -57,7 +57,7 @@ def start_throttled_alerts(
 def breach_board(spark: SparkSession, location: str, buckets: int = 8) -> VersionedTable:
     """The table of every rule's latest state. `buckets` must stay the same for its whole life."""
     schema = RuleProcessor(LatestState()).output_schema
-    return VersionedTable(spark, location, schema, hash_bucket(buckets, "host_ip"))
+    return VersionedTable(spark, location, schema, hash_bucket(buckets, *RULE_KEY))
 
 
 def start_breach_board(
@@ -86,9 +86,8 @@ def relay(
     alerts wait in the folder, and keep their ids, by which subscribers can drop repeats.
     """
 
-    def start() -> StreamRun:
-        run = StreamRun(spark, checkpoint, pace)
-        run.start("relay", topic.publishing(outbox.subscribe(spark), F.col("value")))
-        return run
+    def deliver() -> None:
+        with StreamRun(spark, checkpoint, pace) as run:
+            run.start("relay", topic.publishing(outbox.subscribe(spark), F.col("value")))
 
-    keep_running(start, **retries)
+    keep_running(deliver, **retries)

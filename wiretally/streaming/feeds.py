@@ -42,6 +42,11 @@ def capture_folder(run: StreamRun, path: str) -> DataFrame:
     return frame_packets(capture_records(files))
 
 
+def line_rows(run: StreamRun, path: str) -> DataFrame:
+    """Parquet files of `address,length` lines, each with the time at which it was received."""
+    return line_packets(run.read(path, SCHEMAS["packet_lines"]))
+
+
 def text_lines(run: StreamRun, path: str) -> DataFrame:
     """`received_at, line` from UTF-8 text files, each line at the time its file landed."""
     return stamped_lines(run.read(path, "value string", "text"))
@@ -58,5 +63,6 @@ FEEDS: dict[str, Feed] = {
     "frames": frames,
     "capture-rows": capture_rows,
     "pcap": capture_folder,
+    "line-rows": line_rows,
     "text": text_folder,
 }

@@ -154,13 +154,16 @@ class StreamRun:
             query.processAllAvailable()
         self._count_late_rows()
 
-    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
-        """Block until all queries end or `until` holds. If one fails, stop all and raise its error."""
-        next_heartbeat = time.monotonic()
+    def wait(self, until: Callable[[], bool] = lambda: False) -> bool:
+        """Block until all queries end, or stop them and return True once `until` holds.
+
+        If a query fails, the others are stopped and its error is raised.
+        """
+        next_heartbeat, interrupted = time.monotonic(), False
         try:
             while not all([query.awaitTermination(_POLL_S) for query in self.queries.values()]):
                 self._count_late_rows()
-                if until():
+                if interrupted := until():
                     break
                 if self.pace.heartbeat_s and time.monotonic() >= next_heartbeat and self._is_idle():
                     self.clock.advance_to(int((time.time() - self.pace.wait_s) * SECOND_MS))
@@ -169,6 +172,7 @@ class StreamRun:
             self.stop()
         if self.dropped_as_late and self.pace.wait_s is None:
             raise LateTraffic(f"{self.checkpoint} had closed windows that new packets belong to")
+        return interrupted
 
     def stop(self) -> None:
         """Stop at once. Open windows and rule state stay in the checkpoint."""
@@ -201,12 +205,12 @@ class StreamRun:
 
 
 def keep_running(
-    start: Callable[[], StreamRun],
+    job: Callable[[], object],
     attempts: int | None = None,
     first_pause_s: float = 1,
     longest_pause_s: float = 60,
 ) -> None:
-    """Run a job, resuming it from its checkpoint whenever it fails, such as in a broker outage.
+    """Call `job` again whenever one of its streams fails, such as in a broker outage, so that it resumes.
 
     The pause doubles while failures follow each other closely. After `attempts` runs the last
     error is raised.
@@ -215,7 +219,8 @@ def keep_running(
     for attempt in count(1):
         started = time.monotonic()
         try:
-            return start().wait()
+            job()
+            return
         except StreamingQueryException as error:
             if attempt == attempts:
                 raise
