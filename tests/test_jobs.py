@@ -102,7 +102,7 @@ def test_streamed_days_are_compacted_into_a_table_that_the_reports_can_read(spar
 
 def test_another_table_of_the_same_name_is_left_alone(spark, tmp_path):
     StatisticsTable(spark, f"{tmp_path}/one", "taken").create_if_absent()
-    with pytest.raises(ValueError, match="does not lie at"):
+    with pytest.raises(ValueError, match="not as an external table at"):
         backfill_statistics(packets_at(spark, 1, 0), StatisticsTable(spark, f"{tmp_path}/other", "taken"))
 
 

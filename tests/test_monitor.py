@@ -18,6 +18,7 @@ from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.topics import FolderTopic, KafkaTopic, published_alerts, topic_records
 from wiretally.streaming import feeds
 from wiretally.streaming.alerts import relay
+from wiretally.streaming.heavy_hosts import counter_table, start_heavy_hosts
 from wiretally.streaming.monitor import start_monitor
 from wiretally.streaming.reloading import WatchedSettings
 from wiretally.streaming.replays import MonitorFolder, replay_with_settings_change
@@ -196,6 +197,22 @@ def test_a_backlog_is_read_in_pieces_and_a_closed_checkpoint_loses_nothing_silen
         meter(REPLAY)
 
 
+def test_a_new_checkpoint_may_not_write_where_another_did(spark, tmp_path):
+    source = land(tmp_path, "packets", example.PACKETS)
+    statistics = StatisticsTable(spark, f"{tmp_path}/table")
+    counters = counter_table(spark, f"{tmp_path}/counters")
+
+    def run_from(checkpoint: str, start, *target) -> None:
+        with StreamRun(spark, f"{tmp_path}/{checkpoint}", REPLAY) as run:
+            start(run, feeds.packet_records(run, source), *target)
+
+    for job in ((start_statistics, statistics, 11), (start_heavy_hosts, counters)):
+        run_from("first", *job)
+        with pytest.raises((ValueError, StreamingQueryException), match="filled from another checkpoint"):
+            run_from("second", *job)
+    assert {row.time_stamp for row in statistics.read().collect()} == {"11000", "66000"}
+
+
 def test_heartbeats_close_the_last_window_of_a_quiet_feed(spark, tmp_path):
     source = land(tmp_path, "packets", [packet(int(time.time() * SECOND), "h", 60)])
     statistics = StatisticsTable(spark, f"{tmp_path}/statistics")

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wiretally.functions.clock import utc_day
+from wiretally.sinks.tables import FolderWriter
 from wiretally.storage.files import Files
 from wiretally.storage.versioned import VersionedTable
 
@@ -66,8 +66,9 @@ class StatisticsTable:
         """Enter the table in the catalog, with whatever `location` holds already."""
         if self.spark.catalog.tableExists(self.name):
             details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect())
-            if self._files.absolute(details.get("Location", "/")) != self.location:
-                raise ValueError(f"the catalog's table {self.name} does not lie at {self.location}")
+            is_external = details.get("Type") == "EXTERNAL"
+            if not is_external or self._files.absolute(details["Location"]) != self.location:
+                raise ValueError(f"{self.name} exists, but not as an external table at {self.location}")
             return
         self._files.make_folder(self.location)
         self.spark.sql(
@@ -76,13 +77,13 @@ class StatisticsTable:
         )
         self._point_catalog_at(self._days().folders())
 
-    def appending(self, totals: DataFrame) -> DataStreamWriter:
+    def appending(self, totals: DataFrame) -> FolderWriter:
         """A writer that appends a stream of closed windows, each exactly once."""
         if self._days().version:
             raise ValueError(f"{self.location} is rebuilt by day; stream into a table of its own")
         self.create_if_absent()
         rows = _as_stored(totals).withColumn(_DAY, window_day(F.col("timeStamp")))
-        return rows.writeStream.format("orc").partitionBy(_DAY).option("path", self.location)
+        return FolderWriter(rows.writeStream.format("orc").partitionBy(_DAY), self.location)
 
     def replace_days(self, totals: DataFrame, also_clear: Iterable[date] = ()) -> None:
         """Make `totals` the only rows of the days they fall on and of the days `also_clear`.
@@ -94,7 +95,7 @@ class StatisticsTable:
 
     def compact_into(self, archive: "StatisticsTable", days: Sequence[date]) -> None:
         """Rewrite `days` as a few large files in `archive`. A stream leaves many small ones."""
-        archive._replace(self._rows().where(F.col(_DAY).isin(*days)).hint("rebalance", _DAY), days)
+        archive._replace(self._rows().where(F.col(_DAY).isin(*days)).hint("rebalance", _DAY))
 
     def read(self) -> DataFrame:
         """The rows written so far, named as in `statistics_rows`."""
@@ -105,7 +106,7 @@ class StatisticsTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _replace(self, rows: DataFrame, also_clear: Iterable[date]) -> None:
+    def _replace(self, rows: DataFrame, also_clear: Iterable[date] = ()) -> None:
         if self._files.exists(f"{self.location}/_spark_metadata"):
             raise ValueError(f"a stream appends to {self.location}; rebuild into another table")
         self.create_if_absent()

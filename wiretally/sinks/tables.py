@@ -1,13 +1,21 @@
 """Writers that keep a stored table in step with a stream, applying each batch exactly once."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiretally.storage.versioned import VersionedTable
 
-_LAST_BATCH = "last_batch"
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
+
+class FolderWriter(NamedTuple):
+    """A stream's writer of files, with the folder that they go to."""
+
+    writer: DataStreamWriter
+    folder: str
 
 
 class FolderTable:
@@ -17,9 +25,9 @@ class FolderTable:
         self._rows = rows
         self._folder = folder
 
-    def appending(self) -> DataStreamWriter:
+    def appending(self) -> FolderWriter:
         """A writer that appends each row exactly once."""
-        return self._rows.writeStream.format("parquet").option("path", self._folder)
+        return FolderWriter(self._rows.writeStream.format("parquet"), self._folder)
 
     def read(self) -> DataFrame:
         """The rows appended so far."""
@@ -43,17 +51,18 @@ def upserting(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        applied = table.notes().get(_LAST_BATCH, -1)
-        if batch_id < applied:
+        query_id = table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        this_batch, last_batch = {"query": query_id, "batch": batch_id}, table.notes()
+        if last_batch and last_batch["query"] != query_id:
             raise RuntimeError(f"{table.root} was filled from another checkpoint")
-        if batch_id == applied:
+        if this_batch == last_batch:
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         changes = reduce_batch(batch).persist()
         try:
             if partitions := table.partitions_of(changes):
-                table.upsert(changes, combine, partitions, notes={_LAST_BATCH: batch_id})
+                table.upsert(changes, combine, partitions, notes=this_batch)
         finally:
             changes.unpersist()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wiretally.functions.messages import message_body, message_fields
+from wiretally.sinks.tables import FolderWriter
 from wiretally.storage.files import Files
 
 # Where subscribers look for alerts unless told otherwise.
@@ -36,10 +37,10 @@ class FolderTopic:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
-    def publishing(self, rows: DataFrame, message: Column) -> DataStreamWriter:
+    def publishing(self, rows: DataFrame, message: Column) -> FolderWriter:
         """A writer that appends each row's `message` to the folder."""
         records = topic_records(rows, message, self.name)
-        return records.writeStream.format("parquet").option("path", self.path)
+        return FolderWriter(records.writeStream.format("parquet"), self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The `value` of every record, as a stream. It may start before the publisher does."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wiretally.functions.clock import SECOND_MS
+from wiretally.sinks.tables import FolderWriter
 from wiretally.storage.files import Files
 from wiretally.storage.workspace import runs_locally
 from wiretally.streaming.event_time import END_OF_TIME_MS, EventClock
@@ -128,9 +129,12 @@ class StreamRun:
         return reader.load(path)
 
     def start(
-        self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+        self, name: str, writer: DataStreamWriter | FolderWriter, settings: Mapping[str, str] | None = None
     ) -> None:
         """Start a query, or resume it if the checkpoint knows one of that `name`."""
+        if isinstance(writer, FolderWriter):
+            self._require_own_folder(name, writer.folder)
+            writer = writer.writer.option("path", writer.folder)
         if self.pace.complete_until_ms is not None and not self._marked:
             self.clock.advance_to(self.pace.complete_until_ms)
             self._marked = True
@@ -142,7 +146,7 @@ class StreamRun:
         with _unless_set(self.spark, {**self._default_settings(), **(settings or {})}):
             self.queries[name] = writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
-    def start_downstream(self, name: str, writer: DataStreamWriter) -> None:
+    def start_downstream(self, name: str, writer: DataStreamWriter | FolderWriter) -> None:
         """Start a query that reads what the earlier ones write, so that it misses none of it."""
         if self.pace.every_s is None:
             self.wait()
@@ -180,6 +184,12 @@ class StreamRun:
             query.stop()
         self._count_late_rows()
 
+    def _require_own_folder(self, name: str, folder: str) -> None:
+        """Spark would silently skip every batch whose number an earlier checkpoint logged there."""
+        written, planned = f"{folder}/_spark_metadata", f"{self.checkpoint}/{name}/offsets"
+        if Files(self.spark, written).names_in(written) and not Files(self.spark, planned).names_in(planned):
+            raise ValueError(f"{folder} was filled from another checkpoint")
+
     def _default_settings(self) -> dict[str, str]:
         if not runs_locally(self.spark):
             return _STATE_ON_DISK
