@@ -59,7 +59,7 @@ class OneHost:
             emitted += self._processor.handleExpiredTimer(("h",), clock, None)
             self.timers.remove(timer)
         assert len(self.timers) <= 1
-        return [tuple(json.loads(text).values())[1:] for part in emitted for text in part["json"]]
+        return [tuple(json.loads(text).values())[1:] for part in emitted for text in part[0]]
 
     def play(self, ticks: list[tuple[int, int, int]], cuts_s: set[int]) -> list[tuple[int, tuple]]:
         """Each emitted row with the clock's time before its batch."""

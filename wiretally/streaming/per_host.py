@@ -5,23 +5,25 @@ second, however dense the traffic is. Spark converts every column separately for
 costs more than the work done on it. So a tick travels in, and a result row out, as one text cell.
 """
 
+from __future__ import annotations
+
 import json
 import math
 from abc import abstractmethod
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from wiretally.streaming.event_time import AHEAD_MS, END_OF_TIME_MS
 
-TICK_COLUMNS = ("tick_ms", "bytes", "packets")
+if TYPE_CHECKING:
+    import pandas as pd
 
-_JSON = pd.Index(["json"])
+TICK_COLUMNS = ("tick_ms", "bytes", "packets")
 
 
 class Outcome(NamedTuple):
@@ -37,13 +39,20 @@ def _packed(ticks: DataFrame) -> GroupedData:
     return packed.groupBy("host_ip")
 
 
-def sorted_ticks(rows: pd.DataFrame) -> np.ndarray:
-    """The `TICK_COLUMNS` of a processor's input rows as one array, in time order."""
-    numbers = np.fromstring(" ".join(rows["tick"].tolist()), np.int64, sep=" ")
-    ticks = numbers.reshape(-1, len(TICK_COLUMNS))
+def sorted_ticks(chunks: list[pd.DataFrame]) -> np.ndarray:
+    """The `TICK_COLUMNS` of a processor's input as one array, in time order."""
+    text = " ".join(" ".join(chunk["tick"].tolist()) for chunk in chunks)
+    ticks = np.fromstring(text, np.int64, sep=" ").reshape(-1, len(TICK_COLUMNS))
     return ticks[ticks[:, 0].argsort()]
 
 
+def _as_frame(texts: list[str]) -> pd.DataFrame:
+    # Imported here, pandas is not loaded by the process that Spark starts only to plan the query.
+    import pandas as pd
+
+    return pd.DataFrame(np.array(texts, object))
+
+
 class HostProcessor(StatefulProcessor):
     """Keeps one value and at most one timer per host. Subclasses say what a step does.
 
@@ -54,8 +63,8 @@ class HostProcessor(StatefulProcessor):
     output_columns: dict[str, str]
 
     @abstractmethod
-    def step(self, state: tuple | None, rows: pd.DataFrame | None, now_ms: float) -> Outcome:
-        """Take in a host's new `rows`, if any. All ticks up to `now_ms` have then been seen."""
+    def step(self, state: tuple | None, chunks: list[pd.DataFrame], now_ms: float) -> Outcome:
+        """Take in a host's new rows, if any. All ticks up to `now_ms` have then been seen."""
 
     @property
     def output_schema(self) -> str:
@@ -78,12 +87,10 @@ class HostProcessor(StatefulProcessor):
         self._saved = handle.getValueState("host", f"timer bigint, {self.state_schema}")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        chunks = list(rows)
-        new_rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks)
-        return self._step_and_emit(key, new_rows, timerValues)
+        return self._step_and_emit(key, list(rows), timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._step_and_emit(key, None, timerValues)
+        return self._step_and_emit(key, [], timerValues)
 
     def update(self, change: Callable[[tuple | None], Outcome], woken: bool = False) -> list[tuple]:
         """Apply `change` to the current host's state and return the rows that it emits."""
@@ -105,11 +112,11 @@ class HostProcessor(StatefulProcessor):
             self._saved.clear()
         return rows
 
-    def _step_and_emit(self, key, new_rows, timer_values) -> Iterator[pd.DataFrame]:
+    def _step_and_emit(self, key, chunks, timer_values) -> Iterator[pd.DataFrame]:
         now_ms = timer_values.getCurrentWatermarkInMs() - AHEAD_MS
         if now_ms >= END_OF_TIME_MS:
             now_ms = math.inf
-        rows = self.update(lambda state: self.step(state, new_rows, now_ms), woken=new_rows is None)
+        rows = self.update(lambda state: self.step(state, chunks, now_ms), woken=not chunks)
         names = ["host_ip", *self.output_columns]
         texts = [json.dumps(dict(zip(names, (*key, *row)))) for row in rows]
-        return iter([pd.DataFrame(np.array(texts, object), columns=_JSON)] if texts else [])
+        return iter([_as_frame(texts)] if texts else [])

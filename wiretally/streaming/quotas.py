@@ -24,10 +24,10 @@ class QuotaProcessor(HostProcessor):
     def __init__(self, quota_bytes: int, level_percents: Sequence[int]):
         self._levels = {percent: quota_bytes * percent // 100 for percent in level_percents}
 
-    def step(self, state, rows, now_ms) -> Outcome:
+    def step(self, state, chunks, now_ms) -> Outcome:
         warnings = []
-        if rows is not None:
-            ticks = sorted_ticks(rows)
+        if chunks:
+            ticks = sorted_ticks(chunks)
             days, firsts = np.unique((ticks[:, 0] - 1) // DAY_MS, return_index=True)
             for day, of_day in zip(days.tolist(), np.split(ticks, firsts[1:])):
                 used_before = state[1] if state and state[0] == day else 0

@@ -4,7 +4,6 @@ import json
 import uuid
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,18 +93,18 @@ class RuleProcessor(HostProcessor):
         super().init(handle)
         self.pages = handle.getMapState("pages", PAGE_KEY_SCHEMA, PAGE_SCHEMA)
 
-    def step(self, state, rows, now_ms) -> Outcome:
+    def step(self, state, chunks, now_ms) -> Outcome:
         host, reported = _Host(self, state), []
-        if rows is not None:
-            reported = host.evaluate(sorted_ticks(rows), json.loads(rows["rules"].iat[0]))
+        if chunks:
+            reported = host.evaluate(sorted_ticks(chunks), json.loads(chunks[0]["rules"].iat[0]))
         return host.outcome(reported + host.pass_time(now_ms))
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+    def handleInitialState(self, key, initialState, timerValues) -> None:
         """Take in some of a host's rows of a `Handover`, which come in no particular order."""
 
         def take_over(state: tuple | None) -> Outcome:
             host = _Host(self, state)
-            host.trailing.add(sorted_ticks(initialState))
+            host.trailing.add(sorted_ticks([initialState]))
             host.reach_ms = max(host.reach_ms, int(initialState["reach_ms"].max()))
             for limit_type in LIMIT_TYPES:
                 host.breached[limit_type] |= bool(initialState[f"open_{limit_type}"].any())
