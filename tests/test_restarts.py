@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import odd_tables as odd
-from tests.building import SECOND, forget_last_commit, land, rows_of
+from tests.building import SECOND, forget_last_commit, land, packet, rows_of
 from tests.comparing import assert_matches_sql
 from wiretally.operators.states import ALERT_COLUMNS
 from wiretally.plans import monitor_sql, streams_sql
@@ -62,9 +62,9 @@ def table(spark, tmp_path) -> StatisticsTable:
     return StatisticsTable(spark, f"{tmp_path}/statistics")
 
 
-def appended(run: StreamRun, rows: DataFrame, folder: Path, **options) -> FolderTable:
+def appended(run: StreamRun, rows: DataFrame, folder: Path) -> FolderTable:
     target = FolderTable(rows, f"{folder}/rows")
-    run.start("rows", target.appending(), **options)
+    run.start("rows", target.appending())
     return target
 
 
@@ -109,12 +109,23 @@ def test_sliding_windows_stay_open(in_two_runs, odd_tables, tmp_path):
 
 def test_late_packets_join_sessions(in_two_runs, odd_tables, tmp_path):
     def start(run, packets):
-        sessions = metering.sessions(packets, run.clock)
-        return appended(run, sessions, tmp_path, settings=metering.MERGE_SESSIONS_BEFORE_SHUFFLE)
+        return appended(run, metering.sessions(packets, run.clock), tmp_path)
 
     assert_matches_sql(in_two_runs(start).read(), streams_sql.HOST_SESSIONS, odd_tables)
 
 
+def test_a_session_stays_open_for_a_packet_that_is_still_in_its_pane(spark, tmp_path):
+    times = [0, 60 * SECOND, 120 * SECOND + 1]
+    source = land(tmp_path, "packets", [packet(ts, "h", 1) for ts in times])
+    closed = []
+    for now_s in (61, 89, 90, 150):
+        with StreamRun(spark, f"{tmp_path}/checkpoint", replay_until(now_s * 1000)) as run:
+            packets = feeds.packet_records(run, source)
+            sessions = appended(run, metering.sessions(packets, run.clock), tmp_path)
+        closed.append(rows_of(sessions.read(), "packets"))
+    assert closed == [[], [], [], [(2,)]]
+
+
 def test_quota_warnings_are_published_once(spark, in_two_runs, odd_tables, tmp_path):
     topic = FolderTopic(str(tmp_path), "warnings")
     in_two_runs(lambda *stream: quotas.start_quota_warnings(*stream, topic, quota_bytes=500_000))

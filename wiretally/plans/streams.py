@@ -1,6 +1,6 @@
 """Metering jobs, run as streams over recorded input from start to end."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +35,12 @@ def _streamed(
     data_dir: str,
     name: str,
     operator: Callable[[DataFrame, EventClock], DataFrame],
-    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append what `operator` makes of the packet stream to a table, and return that table."""
     folder = new_workspace(spark, name)
     with _replay(spark, folder) as run:
         table = FolderTable(operator(_packets(run, data_dir), run.clock), f"{folder}/{name}")
-        run.start(name, table.appending(), settings)
+        run.start(name, table.appending())
     return table.read()
 
 
@@ -90,14 +89,12 @@ def stream_sliding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's traffic cut into transfers that end after a minute of silence."""
-    settings = metering.MERGE_SESSIONS_BEFORE_SHUFFLE
-    return _streamed(spark, data_dir, "sessions", metering.sessions, settings)
+    return _streamed(spark, data_dir, "sessions", metering.sessions)
 
 
 def stream_device_silence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each capture device as soon as it has been silent for 15 minutes, leaving hosts unwatched."""
-    settings = metering.MERGE_SESSIONS_BEFORE_SHUFFLE
-    return _streamed(spark, data_dir, "silent_devices", metering.silent_devices, settings)
+    """Report each capture device once it has been silent for 15 minutes, leaving hosts unwatched."""
+    return _streamed(spark, data_dir, "silent_devices", metering.silent_devices)
 
 
 def stream_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

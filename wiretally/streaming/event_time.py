@@ -23,6 +23,11 @@ END_OF_TIME_MS = 5 * AHEAD_MS
 _FOR_EVER_MS = END_OF_TIME_MS + AHEAD_MS
 
 
+def as_event_time(timestamp: str, later_by_s: int = 0) -> Column:
+    """A real instant on the scale of the watermark."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + (AHEAD_MS + later_by_s * SECOND_MS) * 1000)
+
+
 def window(of: Column | str, width_s: int, slide_s: int | None = None) -> Column:
     """Windows of event time that are aligned to the epoch in real time."""
     slide_s = slide_s or width_s
@@ -57,7 +62,7 @@ class EventClock:
         """
         mark_ms = F.col("value").cast("bigint") + (AHEAD_MS + self._wait_ms)
         marks = self._spark.readStream.text(self._folder).select(F.timestamp_millis(mark_ms).alias("seen"))
-        event_time = F.timestamp_micros(F.unix_micros("ts") + AHEAD_MS * 1000)
+        event_time = as_event_time("ts")
         rows = (
             packets.withColumn("seen", F.when(F.col("ts") <= F.current_timestamp(), event_time))
             .unionByName(marks, allowMissingColumns=True)

@@ -4,16 +4,14 @@ Every operator here is an aggregation that Spark combines before it shuffles, so
 draws a large share of the packets reaches the state store as a few rows per task.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.functions.clock import SECOND_US
 from wiretally.operators.traffic import packet_totals, summed_totals
-from wiretally.streaming.event_time import EVENT_TIME, EventClock, end_ms, window
+from wiretally.streaming.event_time import EVENT_TIME, EventClock, as_event_time, end_ms, window
 
-# Without this, a session window shuffles single packets by their key.
-MERGE_SESSIONS_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_SESSION_PANE_S = 30
 
 
 def _per_window(watermarked: DataFrame, windows: Column) -> DataFrame:
@@ -60,31 +58,35 @@ def sliding_rates(
     return _labelled(windows).withColumn("bytes_per_second", F.col("bytes") / width_s)
 
 
-def _per_session(rows: DataFrame, clock: EventClock, key: str, silence_s: int) -> GroupedData:
-    return clock.watermarked(rows).groupBy(key, F.session_window(EVENT_TIME, f"{silence_s} seconds"))
+def sessions(packets: DataFrame, clock: EventClock, silence_s: int = 60, key: str = "host_ip") -> DataFrame:
+    """Each `key`'s stretches of traffic, which end after more than `silence_s` seconds without a packet.
 
-
-def sessions(packets: DataFrame, clock: EventClock, silence_s: int = 60) -> DataFrame:
-    """Each host's transfers, which end after more than `silence_s` seconds without a packet.
-
-    Start the query with `MERGE_SESSIONS_BEFORE_SHUFFLE`.
+    A session window would shuffle single packets by key. So they are first summed in panes too short to
+    hold such a silence, and each pane enters as one span from its first packet to its last. Spans are
+    moved later by a pane's width, which keeps a session open until all panes that could extend it are in.
     """
-    return (
-        _per_session(packets, clock, "host_ip", silence_s)
+    pane_s = min(silence_s, _SESSION_PANE_S)
+    panes = (
+        clock.watermarked(packets)
+        .groupBy(key, window(EVENT_TIME, pane_s))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *packet_totals())
         .where(F.col("packets") > 0)
-        .select("host_ip", "first_ts", "last_ts", "packets", "bytes")
+    )
+    start = as_event_time("first_ts", later_by_s=pane_s)
+    spans = panes.select("*", start.alias("start", metadata=panes.schema["window"].metadata)).drop("window")
+    active_s = (F.unix_micros("last_ts") - F.unix_micros("first_ts")).cast("decimal(12)") / SECOND_US
+    return (
+        spans.groupBy(key, F.session_window("start", F.make_interval(secs=active_s + silence_s)))
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *summed_totals())
+        .select(key, "first_ts", "last_ts", "packets", "bytes")
     )
 
 
 def silent_devices(packets: DataFrame, clock: EventClock, silence_s: int = 900) -> DataFrame:
-    """A row as soon as a capture device has delivered no packet for more than `silence_s` seconds.
+    """A row once a capture device has delivered no packet for more than `silence_s` seconds.
 
-    It does not wait for the device to come back. Start the query with `MERGE_SESSIONS_BEFORE_SHUFFLE`.
+    It does not wait for the device to come back.
     """
-    return (
-        _per_session(packets, clock, "device", silence_s)
-        .agg(F.min("ts").alias("active_since"), F.max("ts").alias("silent_since"))
-        .where(F.col("silent_since").isNotNull())
-        .select("device", "active_since", "silent_since")
+    return sessions(packets, clock, silence_s, "device").select(
+        "device", F.col("first_ts").alias("active_since"), F.col("last_ts").alias("silent_since")
     )

@@ -128,9 +128,7 @@ class StreamRun:
             path = f"{folder}{slash}{{{name}}}"
         return reader.load(path)
 
-    def start(
-        self, name: str, writer: DataStreamWriter | FolderWriter, settings: Mapping[str, str] | None = None
-    ) -> None:
+    def start(self, name: str, writer: DataStreamWriter | FolderWriter) -> None:
         """Start a query, or resume it if the checkpoint knows one of that `name`."""
         if isinstance(writer, FolderWriter):
             self._require_own_folder(name, writer.folder)
@@ -143,7 +141,7 @@ class StreamRun:
         else:
             every_ms = round(self.pace.every_s * SECOND_MS)
             writer = writer.trigger(processingTime=f"{every_ms} milliseconds")
-        with _unless_set(self.spark, {**self._default_settings(), **(settings or {})}):
+        with _unless_set(self.spark, self._default_settings()):
             self.queries[name] = writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
     def start_downstream(self, name: str, writer: DataStreamWriter | FolderWriter) -> None:
