@@ -34,8 +34,8 @@ def model(spark):
     chance = random.Random(0)
 
     def text(number: int) -> str:
-        insults = chance.sample(INSULTS, 2) if number % 5 == 0 else ["", ""]
-        return " ".join([prose(number, 20), insults[0], prose(number + 1000, 20), insults[1], prose(number + 2000, 5)])
+        """One insult is enough for these labels."""
+        return f"{prose(number, 20)} {chance.choice(INSULTS) * (number % 5 == 0)} {prose(number + 1000, 25)}"
 
     labels = [*((n, int(n % 5 == 0)) for n in range(400)), (0, 0), (None, 1), (1, None), (2, 7)]
     rows = documents(spark, [*((n, text(n)) for n in range(400)), (3, None), (None, "ba")])
