@@ -152,7 +152,9 @@ def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
         for hour, amount in zip(hours, level * rhythm * draw.lognormal(0, 0.3, len(hours)))
         if amount
     ]
-    found = rows_of(level_shifts(windows(spark, [*rows, ("wrong label", -20_000 * DAY_MS, 1)])))
+    strays = [("wrong label", -20_000 * DAY_MS, 1), ("steady 0", 15 * DAY_MS - 1, 1)]
+    sweep = spark.range(65_536).select(F.format_string("swept %d", "id"), F.lit(3 * DAY_MS), F.lit(60))
+    found = rows_of(level_shifts(windows(spark, rows + strays).union(sweep)))
     assert [(host, shift_ms / HOUR_MS, change) for host, shift_ms, change, *_ in found] == [
         (host, pytest.approx(hour, abs=6), change)
         for host, hour, change in [
@@ -165,3 +167,16 @@ def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
         ]
     ]
     assert found[2][3:5] == pytest.approx((37_500, 150_000), rel=0.15)
+
+
+def test_the_levels_around_a_shift_include_their_floods(spark):
+    rows = [("h", hour * HOUR_MS, 10 if hour < 96 else 96_100 if hour == 150 else 100) for hour in range(192)]
+    assert [row[1:5] for row in level_shifts(windows(spark, rows)).collect()] == [(96 * HOUR_MS, "up", 240, 26_400)]
+
+
+def test_the_forecast_uses_a_whole_month(spark):
+    """Both hosts were last seen 20 days ago, one in the morning and one in the evening."""
+    rows = [(f"at {hour}", day * DAY_MS + hour * HOUR_MS, 10**6) for hour in (6, 18) for day in range(10)]
+    rows += [("steady", day * DAY_MS, 10) for day in range(30)]
+    busiest = forecast.forecast(windows(spark, rows)).groupBy("host_ip").agg(F.max_by("hour_ms", "predicted_bytes"))
+    assert rows_of(busiest)[:2] == [(f"at {hour}", 30 * DAY_MS + hour * HOUR_MS) for hour in (18, 6)]

@@ -1,9 +1,10 @@
 """A day-ahead forecast of each host's hourly traffic, on the scale `ln(1 + bytes)`.
 
 A host's own mean for an hour of the day rests on a handful of days and is noisy. So the forecast
-starts from the host's two-week mean and adds weighted shares of four departures from it: that of
-the hour itself, of the hours one and two away, and of the most recent days. The four weights are
-common to all hosts, and are fitted by forecasting the last day that is already known.
+starts from the host's mean over all earlier days, in which a day's weight halves every ten days,
+and adds weighted shares of four departures from it: that of the hour itself, of the hours one and
+two away, and of the most recent days. The four weights are common to all hosts, and are
+fitted by forecasting the last day that is already known.
 """
 
 import numpy as np
@@ -17,17 +18,21 @@ from wiretally.storage.workspace import checkpointed
 # The weights that apply without evidence, and how strongly the fit is pulled towards them.
 _PRIOR_WEIGHTS = {"same_hour": 0.3, "one_away": 0.4, "two_away": 0.1, "lately": 0.5}
 _PRIOR_STRENGTH = 500.0
-_LOOK_BACK_DAYS = 14
-_DAILY_DECAY = 0.5
+_USUAL_HALF_LIFE_DAYS = 10
+_RECENT_HALF_LIFE_DAYS = 1
 _GREATEST_VOLUME = 50.0
 
 
-def _features(hourly: DataFrame, first_day: int, target_day: int) -> DataFrame:
+def _features(hourly: DataFrame, days: list[int], target_day: int) -> DataFrame:
     """One row for each hour of `target_day` and each host that was seen before it."""
-    all_days = max(1, target_day - first_day)
-    days = min(all_days, _LOOK_BACK_DAYS)
+    earlier = [day for day in days if day < target_day] or [target_day - 1]
+    all_days = target_day - earlier[0]
     age, volume = target_day - F.col("day"), F.log1p("bytes")
-    recency = F.pow(F.lit(_DAILY_DECAY), age - 1) * (1 - _DAILY_DECAY) / (1 - _DAILY_DECAY**days)
+
+    def weight(half_life: int) -> Column:
+        """Weights add up to 1 over the days on which anything was recorded."""
+        whole = sum(0.5 ** ((earlier[-1] - day) / half_life) for day in earlier)
+        return F.pow(F.lit(0.5), (earlier[-1] - F.col("day")) / half_life) / whole
 
     def total(value: Column, wanted: Column) -> Column:
         return F.sum(F.when(wanted, value))
@@ -42,8 +47,8 @@ def _features(hourly: DataFrame, first_day: int, target_day: int) -> DataFrame:
         hourly.groupBy("host_ip", "hour")
         .agg(
             total(volume / all_days, age > 0).alias("ever"),
-            total(volume / days, age.between(1, days)).alias("usual"),
-            total(volume * recency, age > 0).alias("recent"),
+            total(volume * weight(_USUAL_HALF_LIFE_DAYS), age > 0).alias("usual"),
+            total(volume * weight(_RECENT_HALF_LIFE_DAYS), age > 0).alias("recent"),
             total(volume, age == 1).alias("day_before"),
             total(F.col("bytes"), age == 0).alias("actual"),
         )
@@ -91,13 +96,14 @@ def forecast(history: DataFrame, days_ahead: int = 1) -> DataFrame:
     The baselines `day_before` and `host_mean` come along for `forecast_errors`.
     """
     hourly = checkpointed(hourly_traffic(history))
-    first_day, last_day = (day or 0 for day in hourly.agg(F.min("day"), F.max("day")).first())
+    days = sorted(day for (day,) in hourly.select("day").distinct().collect())
+    last_day = days[-1] if days else 0
     target_day = last_day + days_ahead
-    weights = _fit_weights(_features(hourly, first_day, min(target_day - 1, last_day)))
+    weights = _fit_weights(_features(hourly, days, min(target_day - 1, last_day)))
     volume = F.col("level") + sum(F.col(name) * weight for name, weight in weights.items())
     bounded = F.least(F.greatest(volume, F.lit(0.0)), F.lit(_GREATEST_VOLUME))
     return (
-        _features(hourly, first_day, target_day)
+        _features(hourly, days, target_day)
         .withColumn("predicted_bytes", F.expm1(bounded))
         .select("host_ip", "hour_ms", "actual_bytes", "predicted_bytes", "day_before", "host_mean")
     )

@@ -30,14 +30,14 @@ _SHIFT_SCHEMA = (
 )
 
 
-def _split_scores(series: np.ndarray) -> np.ndarray:
+def _split_scores(series: np.ndarray, hour: np.ndarray) -> np.ndarray:
     """For a cut after each hour, how many standard deviations the ranks before it are off.
 
     The deviation is the one under shuffling the days separately for every hour of the day.
     """
     in_order = np.sort(series)
     ranks = (in_order.searchsorted(series) + in_order.searchsorted(series, "right")) / 2
-    day, hour = np.divmod(np.arange(len(series)), HOURS_PER_DAY)
+    day = hour.argsort(kind="stable").argsort() - np.sort(hour).searchsorted(hour)
     days = np.bincount(hour)[hour]
     centred = ranks - np.bincount(hour, ranks)[hour] / days
     scatter = np.bincount(hour, centred**2)[hour] / (days * np.maximum(days - 1, 1))
@@ -45,47 +45,42 @@ def _split_scores(series: np.ndarray) -> np.ndarray:
     return np.abs(np.cumsum(centred)) / np.sqrt(np.maximum(variance, 1e-6))
 
 
-def _cuts(series: np.ndarray, start: int, end: int, least_score: float) -> Iterator[tuple[int, float]]:
+def _cuts(series: np.ndarray, hour: np.ndarray, start: int, end: int, least_score: float) -> Iterator[tuple[int, float]]:
     """The first hour and the score of each new level, in time order. A level lasts a day or more."""
     if end - start < 2 * HOURS_PER_DAY:
         return
-    scores = _split_scores(series[start:end])[HOURS_PER_DAY - 1 : -HOURS_PER_DAY]
+    scores = _split_scores(series[start:end], hour[start:end])[HOURS_PER_DAY - 1 : -HOURS_PER_DAY]
     if scores.max() >= least_score:
         cut = start + HOURS_PER_DAY + int(scores.argmax())
-        yield from _cuts(series, start, cut, least_score)
+        yield from _cuts(series, hour, start, cut, least_score)
         yield cut, float(scores.max())
-        yield from _cuts(series, cut, end, least_score)
+        yield from _cuts(series, hour, cut, end, least_score)
 
 
-def _usual_daily_bytes(stretch: np.ndarray) -> float:
-    """The sum of the mean of each hour of the day, with the few greatest hours capped."""
-    if not stretch.any():
-        return 0.0
-    capped = np.minimum(stretch, np.quantile(stretch[stretch > 0], 0.95, method="lower"))
-    hour = np.arange(len(stretch)) % HOURS_PER_DAY
-    return float((np.bincount(hour, capped) / np.bincount(hour)).sum())
+def _daily_bytes(stretch: np.ndarray, hour: np.ndarray) -> float:
+    """The sum of the mean of each hour of the day."""
+    return float((np.bincount(hour, stretch) / np.maximum(np.bincount(hour), 1)).sum())
 
 
-def _lasting_shifts(series: np.ndarray, least_score: float, least_factor: float) -> Iterator[tuple]:
-    """The cuts at which every later level lies well above, or well below, every earlier one."""
-    cuts = list(_cuts(series, 0, len(series), least_score))
-    if not cuts:
-        return
-    levels = [_usual_daily_bytes(part) for part in np.split(series, [hour for hour, _ in cuts])]
-    for place, (hour, score) in enumerate(cuts, 1):
-        before, after = levels[:place], levels[place:]
-        if min(after) > least_factor * max(before) or min(before) > least_factor * max(after):
-            yield hour, before[-1], after[0], score
+def _without_floods(stretch: np.ndarray) -> np.ndarray:
+    return np.minimum(stretch, np.quantile(stretch[stretch > 0], 0.95, method="lower")) if stretch.any() else stretch
 
 
-def _monitored_days(hourly: DataFrame) -> list[int]:
-    """The days with at least a tenth of the busiest day's activity, in order.
+def _lasting_shifts(series: np.ndarray, hour: np.ndarray, least_score: float, least_factor: float) -> Iterator[tuple]:
+    """The cuts at which every later level lies well above, or well below, every earlier one.
 
-    On the others the monitors were off or a label is wrong, and silence says nothing about a host.
+    A few great hours do not decide that, but the bytes that are reported include them.
     """
-    activity = dict(hourly.groupBy("day").count().collect())
-    busiest = max(activity.values(), default=0)
-    return sorted(day for day, active_hours in activity.items() if 10 * active_hours >= busiest)
+    cuts = list(_cuts(series, hour, 0, len(series), least_score))
+    if not cuts:
+        return
+    edges = [place for place, _ in cuts]
+    parts = list(zip(np.split(series, edges), np.split(hour, edges)))
+    levels = [_daily_bytes(_without_floods(stretch), hours) for stretch, hours in parts]
+    for number, (place, score) in enumerate(cuts, 1):
+        before, after = levels[:number], levels[number:]
+        if min(after) > least_factor * max(before) or min(before) > least_factor * max(after):
+            yield place, _daily_bytes(*parts[number - 1]), _daily_bytes(*parts[number]), score
 
 
 def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: float = 1.5) -> DataFrame:
@@ -93,10 +88,13 @@ def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: fl
 
     `change` is `appeared`, `vanished`, `up` or `down`. A rise or fall that was later undone is
     no shift. At the default `least_score`, about one steady host in 500 shows one in a week.
+
+    All rows count. A host is silent in an hour if others have rows then; an hour without any row says
+    nothing, as the monitors were off. So a wrongly dated row adds one hour, which is no level.
     """
     hourly = checkpointed(hourly_traffic(history))
-    days = _monitored_days(hourly)
-    hours = (np.array(days, np.int64)[:, None] * HOURS_PER_DAY + np.arange(HOURS_PER_DAY)).ravel()
+    epoch_hour = (F.col("day") * HOURS_PER_DAY + F.col("hour")).alias("hour")
+    hours = np.sort(hourly.select(epoch_hour).distinct().toArrow()["hour"].to_numpy())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,11 +102,11 @@ def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: fl
             for host_ip, active in zip(batch["host_ip"].to_pylist(), batch["active"]):
                 active_hours, hourly_bytes = (field.to_numpy() for field in active.values.flatten())
                 series = np.bincount(hours.searchsorted(active_hours), hourly_bytes, len(hours))
-                for place, *rest in _lasting_shifts(series, least_score, least_factor):
+                for place, *rest in _lasting_shifts(series, hours % HOURS_PER_DAY, least_score, least_factor):
                     rows.append((host_ip, hours[place] * HOUR_MS, *rest))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SHIFT_FIELDS)))
 
-    active_hour = F.struct((F.col("day") * HOURS_PER_DAY + F.col("hour")).alias("hour"), "bytes")
+    active_hour = F.struct(epoch_hour, "bytes")
     before, after = F.col("daily_bytes_before"), F.col("daily_bytes_after")
     change = (
         F.when(before == 0, "appeared")
@@ -117,8 +115,7 @@ def level_shifts(history: DataFrame, least_score: float = 3.75, least_factor: fl
         .otherwise("down")
     )
     return (
-        hourly.where(F.col("day").isin(days))
-        .groupBy("host_ip")
+        hourly.groupBy("host_ip")
         .agg(F.collect_list(active_hour).alias("active"))
         .mapInArrow(find, _SHIFT_SCHEMA)
         .select("host_ip", "shift_ms", change.alias("change"), before, after, "score")
