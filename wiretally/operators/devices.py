@@ -31,31 +31,25 @@ def capture_gaps(records: DataFrame, longer_than_s: int = 900) -> DataFrame:
     )
 
 
-def _newest_before(arrivals: DataFrame) -> DataFrame:
-    """Per device and arrival time, the greatest capture time that had arrived strictly earlier.
+def _with_newest_before(arrivals: DataFrame) -> DataFrame:
+    """Add the greatest capture time that had arrived from the same device strictly earlier.
 
     The running maximum is taken within minutes and across minutes separately, so a busy
-    device is spread over as many tasks as there are minutes.
+    device is spread over as many tasks as there are minutes. Packets are shuffled once.
     """
     block_key = ["block", "device"]
-    instants = checkpointed(
-        arrivals.groupBy("device", "arrived_us")
-        .agg(F.max("ts_us").alias("newest_us"))
-        .withColumn("block", slot_number("arrived_us", _ARRIVAL_BLOCK_US))
-    )
+    arrivals = arrivals.withColumn("block", slot_number("arrived_us", _ARRIVAL_BLOCK_US))
 
     def earlier(ordered):
-        return F.max("newest_us").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        return F.max("ts_us").over(ordered.rangeBetween(Window.unboundedPreceding, -1))
 
     blocks = (
-        instants.groupBy(*block_key)
-        .agg(F.max("newest_us").alias("newest_us"))
+        arrivals.groupBy(*block_key)
+        .agg(F.max("ts_us").alias("ts_us"))
         .select(*block_key, earlier(Window.partitionBy("device").orderBy("block")).alias("carry_us"))
     )
     in_block = earlier(Window.partitionBy(*block_key).orderBy("arrived_us"))
-    return instants.join(blocks, block_key).select(
-        "device", "arrived_us", F.greatest(in_block, "carry_us").alias("newest_before_us")
-    )
+    return arrivals.join(blocks, block_key).withColumn("newest_before_us", F.greatest(in_block, "carry_us"))
 
 
 def lateness_profile(
@@ -79,7 +73,7 @@ def lateness_profile(
         )
 
     return (
-        arrivals.join(_newest_before(arrivals), ["arrived_us", "device"])
+        _with_newest_before(arrivals)
         .groupBy("device")
         .agg(F.array(*map(losses, waits_s)).alias("losses"))
         .select("device", F.inline("losses"))
