@@ -3,7 +3,7 @@
 import pytest
 
 from tests import worked_example as example
-from tests.building import capture, frame, land, rows_of
+from tests.building import SECOND, capture, frame, land, packet, rows_of
 from wiretally.cli import main, ready_made_queries
 from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.topics import FolderTopic, published_alerts
@@ -45,6 +45,21 @@ def test_monitor_says_why_it_refuses_to_start(tmp_path, capsys):
     assert "DEFAULT" in capsys.readouterr().err
 
 
+def test_late_packets_and_bad_lines_are_kept_in_side_tables(spark, tmp_path):
+    live = [word.replace("--replay", "--once") for word in monitor_arguments(tmp_path, example.SETTINGS)]
+    land(tmp_path, "packets", [packet(0, "late", 77, delay=60 * SECOND + 1), packet(0, "h", 1, delay=60 * SECOND)])
+    main([*live, f"--set-aside={tmp_path}/aside"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/aside/late_packets"), "host_ip", "wire_len") == [("late", 77)]
+
+    for line in ("h,5", "h;5"):
+        source = land(tmp_path, "packet_lines", [(0, line)])
+    replay = monitor_arguments(tmp_path / "lines", example.SETTINGS)
+    main([*replay, "--feed=line-rows", f"--source={source}", "--files-per-batch=1"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lines/checkpoint/set_aside/bad_lines"), "line") == [("h;5",)]
+    assert rows_of(StatisticsTable(spark, f"{tmp_path}/lines/statistics").read()) == [("10000", "h", 5, 5.0)]
+    assert (tmp_path / "lines/checkpoint/bad_lines/commits/1").exists()
+
+
 def test_backfill(spark, tmp_path):
     source = land(tmp_path, "packets", example.PACKETS)
     main(f"backfill --source {source} --table {tmp_path}/statistics --days 1970-01-01".split())

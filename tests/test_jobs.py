@@ -117,6 +117,40 @@ def test_metering_captures_again_adds_no_rows(spark, tmp_path):
         assert rows_of(statistics.read()) == [("10000", "10.0.0.1", 250, 250 / 3)]
 
 
+def test_archives_that_share_a_day_add_up_wherever_a_run_stops(spark, tmp_path):
+    """The second file begins with a packet from just before midnight, in a window that the first has too."""
+    first = capture([(HOUR, 70, frame("10.0.0.1")), (DAY - 2, 100, frame("10.0.0.1"))])
+    second = capture([(DAY - 1, 50, frame("10.0.0.1")), (DAY, 60, frame("10.0.0.1"))])
+    statistics = StatisticsTable(spark, str(tmp_path / "statistics"))
+
+    def meter(*numbers: int) -> None:
+        files = table(spark, "capture_files", [(n, "eth0", 0, (first, second)[n]) for n in numbers])
+        meter_captures(files, statistics, str(tmp_path / "report"))
+
+    meter(0)
+    with power_cut(after_changes=0):
+        meter(1)
+    for numbers in ([1], [0, 1]):
+        meter(*numbers)
+        assert rows_of(statistics.read().drop("host_ip")) == [
+            ("3610000", 70, 70.0),
+            ("86400000", 150, 75.0),
+            ("86410000", 60, 60.0),
+        ]
+
+
+def test_the_sample_does_not_depend_on_how_packets_lie_in_files(spark, tmp_path):
+    records = [packet(n // 2, "h", 60) for n in range(2000)]
+    land(tmp_path / "one", "packets", records)
+    for part in (records[:999], records[:998:-1]):
+        land(tmp_path / "two", "packets", part)
+    samples = []
+    for name in ("one", "two"):
+        intake.keep_sample(read_counted_packets(spark, f"{tmp_path}/{name}"), f"{tmp_path}/sample")
+        samples.append(rows_of(VersionedTable(spark, f"{tmp_path}/sample", SCHEMAS["packets"]).read()))
+    assert samples[0] == samples[1] != []
+
+
 def test_an_alert_backfill_keeps_its_ids(spark, odd_tables, tmp_path):
     inputs = read_counted_packets(spark, odd_tables), read_table(spark, odd_tables, "host_settings")
     first, second = (
@@ -127,9 +161,9 @@ def test_an_alert_backfill_keeps_its_ids(spark, odd_tables, tmp_path):
 
 
 def test_instalments_resume_at_the_first_unfinished_one(spark, odd_tables, tmp_path):
-    def load(**options) -> list[int]:
+    def load(until_ms: int | None = None) -> list[int]:
         statistics = correctable_statistics(spark, str(tmp_path))
-        return load_instalments(read_counted_packets(spark, odd_tables), statistics, **options)
+        return load_instalments(read_counted_packets(spark, odd_tables), statistics, until_ms)
 
     # The table is created, and the instalments that end 24 and 18 hours before the epoch get through.
     with power_cut(after_changes=3):

@@ -107,7 +107,8 @@ def test_a_running_monitor_takes_on_sound_edits_and_ignores_others(spark, monito
 def test_a_live_monitor_publishes_and_echoes(spark, monitor, example_settings, tmp_path, capsys):
     source = land(tmp_path, "packets", example.PACKETS[:6])
     outputs = monitor.table, monitor.topic, monitor.checkpoint
-    run = start_monitor(spark, source, example_settings, *outputs, pace=Pace(0.1, 0), include_recoveries=True)
+    options = {"pace": Pace(0.1, 0), "include_recoveries": True, "transcript": f"{tmp_path}/console"}
+    run = start_monitor(spark, source, example_settings, *outputs, **options)
     try:
         run.catch_up()
         assert rows_of(monitor.alerts(), "tick_ms") == [(1000,)] * 4
@@ -125,7 +126,7 @@ def test_a_live_monitor_publishes_and_echoes(spark, monitor, example_settings, t
     assert rows_of(monitor.table.read()) == example.STATISTICS
     console = capsys.readouterr().out
     assert "10.0.0.2|2         |300.0      |5" in console
-    assert all(message in console for (message,) in monitor.topic.read(spark).collect())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/console")) == rows_of(monitor.topic.read(spark))
 
 
 def test_unsound_settings_stop_the_monitor_before_it_writes_anything(spark, monitor, tmp_path):

@@ -34,6 +34,7 @@ STATEMENTS = {
     monitor.traffic_monitor: monitor_sql.MONITOR_OUTPUTS,
     monitor.traffic_monitor_restart: monitor_sql.MONITOR_OUTPUTS,
     monitor.arrival_time_monitor: monitor_sql.MONITOR_OUTPUTS_BY_ARRIVAL,
+    monitor.monitor_through_outages: monitor_sql.TOTALS_THROUGH_OUTAGES,
     monitor.stream_capture_alerts: monitor_sql.CAPTURE_ALERTS,
     monitor.stream_limit_alerts: monitor_sql.PUBLISHED_ALERTS,
     monitor.stream_frame_alerts: monitor_sql.FRAME_ALERTS,
@@ -44,7 +45,6 @@ STATEMENTS = {
     monitor.stream_alert_cooldown: monitor_sql.THROTTLED_ALERTS,
     streams.stream_traffic_stats: traffic_sql.TEN_SECOND_STATISTICS,
     streams.stream_packet_dedup: streams_sql.STATISTICS_WITHOUT_COPIES,
-    streams.stream_line_stats: streams_sql.LINE_STATISTICS,
     streams.stream_late_packet_split: streams_sql.PUNCTUAL_AND_LATE_TRAFFIC,
     streams.stream_sliding_rate: streams_sql.SLIDING_RATES,
     streams.stream_host_sessions: streams_sql.HOST_SESSIONS,
@@ -56,6 +56,7 @@ STATEMENTS = {
     feeds.frame_decode: feeds_sql.DECODED_FRAMES,
     feeds.capture_file_scan: feeds_sql.CAPTURED_FRAMES,
     feeds.capture_file_stats: feeds_sql.CAPTURE_STATISTICS,
+    feeds.capture_compaction: feeds_sql.HOURLY_CAPTURES,
     feeds.capture_file_audit: feeds_sql.CAPTURE_AUDIT,
     feeds.all_source_traffic: feeds_sql.TRAFFIC_BY_FEED,
     feeds.capture_gaps: feeds_sql.CAPTURE_GAPS,
@@ -92,6 +93,9 @@ STATEMENTS = {
     alerts.late_packet_alert_impact: alerts_sql.ALERTS_CHANGED_BY_LATENESS,
     senders.alert_top_senders: senders_sql.TOP_SENDERS,
     senders.alert_sender_groups: senders_sql.SENDER_GROUPS,
+    senders.flow_records: senders_sql.FLOWS,
+    senders.alert_evidence_captures: senders_sql.ALERT_EVIDENCE,
+    history.history_limit_backtest: history_sql.LIMIT_BACKTEST,
     history.stats_history_repair: history_sql.REPAIRED_HISTORY,
     history.stats_retention: history_sql.TIERED_HISTORY,
     history.stats_rollup: history_sql.HOURLY_AND_DAILY_TRAFFIC,
@@ -168,6 +172,9 @@ def test_incomplete_rules_are_skipped(spark, broken_defaults, query):
         monitor.arrival_time_monitor,
         monitor.stream_limit_alerts,
         monitor.stream_frame_alerts,
+        monitor.stream_capture_alerts,
+        monitor.alert_broker_delivery,
+        monitor.monitor_through_outages,
     ],
     ids=named,
 )
@@ -180,6 +187,7 @@ def test_monitor_refuses_broken_defaults(spark, broken_defaults, query):
     "query",
     [
         alerts.suggested_limits,
+        feeds.capture_compaction,
         feeds.capture_file_stats,
         history.stats_retention,
         models.breach_early_warning,
@@ -187,7 +195,9 @@ def test_monitor_refuses_broken_defaults(spark, broken_defaults, query):
         models.traffic_forecast,
         models.traffic_level_shifts,
         monitor.traffic_monitor,
+        senders.alert_evidence_captures,
         senders.alert_sender_groups,
+        senders.flow_records,
         streams.stream_heavy_hosts,
         streams.stream_traffic_anomalies,
         traffic.heavy_prefixes,

@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,9 @@ from wiretally.sources.tables import SCHEMAS
 from wiretally.streaming.alerts import relay
 from wiretally.streaming.feeds import FEEDS
 from wiretally.streaming.handover import load_handover, save_handover
-from wiretally.streaming.monitor import start_monitor
+from wiretally.streaming.monitor import live_pace, start_monitor
 from wiretally.streaming.reloading import WatchedSettings
+from wiretally.streaming.rules import RETENTION_S
 from wiretally.streaming.runs import LIVE, REPLAY, Pace, StreamRun, keep_running
 
 _SETTINGS_HELP = "JSON lines, a .parquet path, or table:NAME"
@@ -46,14 +48,13 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _pace(options: argparse.Namespace) -> Pace:
+    chosen = {"files_per_batch": options.files_per_batch}
     if options.replay:
-        return REPLAY
-    return Pace(
-        every_s=None if options.once else options.every,
-        wait_s=options.wait,
-        files_per_batch=options.files_per_batch,
-        heartbeat_s=options.heartbeat,
-    )
+        pace = REPLAY
+    else:
+        pace = replace(live_pace(FEEDS[options.feed]), every_s=None if options.once else options.every)
+        chosen |= {"wait_s": options.wait, "heartbeat_s": 0 if options.once else options.heartbeat}
+    return replace(pace, **{name: value for name, value in chosen.items() if value is not None})
 
 
 def _kafka_topic(options: argparse.Namespace) -> KafkaTopic:
@@ -79,6 +80,8 @@ def _monitor(options: argparse.Namespace) -> None:
             width_s=options.width,
             include_recoveries=options.recoveries,
             handover=load_handover(spark, options.handover) if options.handover else None,
+            retention_s=options.retention,
+            side_folder=options.set_aside,
             console=not options.quiet,
         )
 
@@ -152,8 +155,10 @@ def _add_monitor_options(command: argparse.ArgumentParser) -> None:
     add("--reload", action="store_true", help="take on edits to the settings file while running")
     add("--feed", choices=FEEDS, default="packets", help="what the source's files hold")
     add("--every", type=float, default=LIVE.every_s, help="seconds between batches")
-    add("--wait", type=int, default=LIVE.wait_s, help="seconds to wait for packets out of order")
-    add("--heartbeat", type=float, help="on a quiet feed, close windows every so many seconds")
+    add("--wait", type=int, help="seconds to wait for packets out of order; default: 60, or 1 for arrivals")
+    add("--heartbeat", type=float, help="on a quiet feed, close windows every so many seconds; 1 for arrivals")
+    add("--retention", type=int, default=RETENTION_S, help="seconds of traffic to keep in case a period is raised")
+    add("--set-aside", help="folder for late packets and bad lines; default: set_aside in the checkpoint")
     add("--files-per-batch", type=int, help="spread a backlog over several batches")
     add("--recoveries", action="store_true", help="also publish the end of each breach")
     add("--handover", help="start the rules from the state that the handover command stored here")
@@ -191,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_metering_options(backfill, "Parquet packet records")
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
 
-    captures = command("captures", _captures, "rebuild statistics from an archive of pcap files")
+    captures = command("captures", _captures, "add the pcap files that are not metered yet to the statistics")
     _add_metering_options(captures, "folder of capture files")
     captures.add_argument("--report", required=True, help="location of the list of damaged files")
 

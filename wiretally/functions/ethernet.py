@@ -9,10 +9,18 @@ from wiretally.functions.addresses import ADDRESS_BITS, format_address
 IPV4_TYPE = "0800"
 TAG_TYPES = ("8100", "88A8")
 
+# The IP protocols whose headers begin with two ports: TCP and UDP.
+PORT_PROTOCOLS = (6, 17)
+NO_PORT = -1
+
 _HARDWARE_ADDRESS_BYTES = 12
 _TAG_BYTES = 4
 _TYPE_BYTES = 2
 _IP_HEADER_BYTES = 20
+_LONGEST_IP_HEADER_BYTES = 60
+_FRAGMENT_OFFSET = 6
+_PROTOCOL_OFFSET = 9
+_PORT_BYTES = 2
 _ADDRESSES_OFFSET = 12
 _SIGNED_DECIMAL = -10
 
@@ -52,3 +60,32 @@ def sender(addresses: Column) -> Column:
 def destination(addresses: Column) -> Column:
     """The destination among `ipv4_addresses`, as a dotted quad."""
     return format_address(addresses)
+
+
+def _unsigned(octets: Column, offset: Column | int, size: int) -> Column:
+    return F.conv(F.hex(F.substring(octets, offset + 1, size)), 16, 10).try_cast("int")
+
+
+def ip_and_ports(frame: Column) -> Column:
+    """An IPv4 frame from its IP header on, as far as ports can reach."""
+    return F.substring(frame, _type_offset(frame) + _TYPE_BYTES + 1, _LONGEST_IP_HEADER_BYTES + 2 * _PORT_BYTES)
+
+
+def protocol(packet: Column) -> Column:
+    """The protocol number in `ip_and_ports`."""
+    return _unsigned(packet, _PROTOCOL_OFFSET, 1)
+
+
+def ports(packet: Column) -> list[Column]:
+    """The sender's and the destination's port in `ip_and_ports`.
+
+    Both are `NO_PORT` unless it is the first fragment of a TCP or UDP packet and both were captured.
+    """
+    header_bytes = _unsigned(packet, 0, 1).bitwiseAND(0x0F) * 4
+    has_ports = (
+        protocol(packet).isin(*PORT_PROTOCOLS)
+        & (_unsigned(packet, _FRAGMENT_OFFSET, 2).bitwiseAND(0x1FFF) == 0)
+        & header_bytes.between(_IP_HEADER_BYTES, F.length(packet) - 2 * _PORT_BYTES)
+    )
+    numbers = (_unsigned(packet, header_bytes + skip, _PORT_BYTES) for skip in (0, _PORT_BYTES))
+    return [F.when(has_ports, number).otherwise(NO_PORT) for number in numbers]

@@ -1,6 +1,7 @@
 """Rebuilding statistics and alerts from stored traffic."""
 
 import operator
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -16,9 +17,10 @@ from wiretally.sinks.statistics import StatisticsTable, window_day
 from wiretally.sources.captures import records_and_damage
 from wiretally.sources.frames import with_addresses
 from wiretally.storage.versioned import published
-from wiretally.storage.workspace import checkpointed
+from wiretally.storage.workspace import checkpointed, stored
 
 _EPOCH = date(1970, 1, 1)
+_METERED_FILES = "metered_files"
 
 
 def _may_count_on(day: date, width_s: int) -> Column:
@@ -43,20 +45,28 @@ def backfill_statistics(
 def meter_captures(
     files: DataFrame, table: StatisticsTable, report_location: str, width_s: int = 10
 ) -> DataFrame:
-    """Rebuild the days of `table` that an archive of capture files covers.
+    """Add the traffic of the capture files that `table` has not had yet, going by their `file_id`.
 
-    Stores and returns `file_id, damage` of the unreadable and truncated files. They pass through
-    the aggregation beside the traffic, so the archive is read only once.
+    Stores and returns `file_id, damage` of all unreadable and truncated files so far. They pass through
+    the aggregation beside the traffic, so the archive is read only once. The list of metered files takes
+    effect together with their rows, so a run can be stopped and repeated at any point.
     """
+    ledger = table.notes().get(_METERED_FILES)
+    metered = files.sparkSession.read.parquet(f"{table.location}/{ledger}") if ledger else None
+    if metered is not None:
+        files = files.join(metered, "file_id", "anti")
     damaged = F.when(F.col("damage").isNotNull(), F.col("file_id")).alias("file_id")
     totals = checkpointed(
         with_addresses(records_and_damage(files))
         .groupBy("host_ip", window_end_ms("ts", width_s).alias("end_ms"), damaged, "damage")
         .agg(*packet_totals())
     )
-    table.replace_days(totals.where(F.col("host_ip").isNotNull()))
-    report = totals.where(F.col("damage").isNotNull()).select("file_id", "damage")
-    return published(report, report_location)
+    damage = totals.where(F.col("damage").isNotNull()).select("file_id", "damage")
+    entries = damage.unionByName(files.select("file_id"), allowMissingColumns=True)
+    ledger = f"_{_METERED_FILES}/{uuid.uuid4().hex}"
+    entries = stored(entries if metered is None else entries.union(metered), f"{table.location}/{ledger}")
+    table.add(totals.where(F.col("host_ip").isNotNull()), {_METERED_FILES: ledger})
+    return published(entries.dropna(), report_location)
 
 
 def backfill_alerts(packets: DataFrame, settings: DataFrame, location: str) -> DataFrame:

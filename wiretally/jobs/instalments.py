@@ -35,14 +35,14 @@ def correctable_statistics(spark: SparkSession, location: str) -> VersionedTable
 def load_instalments(
     packets: DataFrame,
     table: VersionedTable,
-    until_ms: int | None = None,
+    until_ms: int | None,
     instalment_s: int = 6 * 3600,
     width_s: int = 10,
 ) -> list[int]:
     """Merge the instalments that `table` lacks into it, and return the times at which they end.
 
-    An instalment is loaded only once. While packets are still arriving, pass the present time
-    as `until_ms`, and the one that has not ended yet is left for a later run.
+    An instalment is loaded only once, so the caller must say how far arrivals are complete. One that
+    ends after `until_ms` is left for a later run. None declares that no more packets will ever arrive.
     """
     table.create_if_absent()
     instalment_end = window_end_ms("arrived_at", instalment_s)

@@ -7,6 +7,8 @@ from wiretally.sources.packets import KEPT, counted_packets, record_outcome
 from wiretally.sources.tables import SCHEMAS
 from wiretally.storage.versioned import VersionedTable, published
 
+_COPIES_AT_ONCE = 65_536
+
 
 def clean_table(spark: SparkSession, folder: str, load: str = "all") -> VersionedTable:
     """The counted packets of all loads. A writer fills the partition of its `load`."""
@@ -37,16 +39,21 @@ def take_in(records: DataFrame, folder: str, load: str = "all") -> DataFrame:
 
 
 def keep_sample(packets: DataFrame, location: str, one_in: int = 20, seed: int = 0) -> DataFrame:
-    """Store a random sample of packets read from Parquet; estimate each device's traffic from it.
+    """Store a random sample of packets, and estimate each device's traffic from it.
 
-    A packet's draw is a hash of the seed, its contents and its place in its file. So repeated
-    packets are drawn independently, and the sample does not depend on how the files are split
-    into tasks or on which tasks had to be run again.
+    A packet's draw is a hash of the seed, its contents and its number among equal packets. So repeated
+    packets are drawn independently, and the sample does not depend on how the rows lie in files.
     """
-    place = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    draw = F.xxhash64(F.lit(seed), *place, "ts", "host_ip")
+    copies, first = F.col("count"), F.col("first_copy")
+    numbered = (
+        packets.groupBy(*packets.columns)
+        .count()
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + (_COPIES_AT_ONCE - 1), copies))))
+    )
+    draw = F.xxhash64(F.lit(seed), *packets.columns, "copy")
     lowest_share = -(2**63) + 2**64 // one_in - 1
-    sample = published(packets.where(draw <= lowest_share), location)
+    sample = published(numbered.where(draw <= lowest_share).select(packets.columns), location)
     return (
         sample.select("device", "wire_len")
         .unionByName(packets.select("device"), allowMissingColumns=True)

@@ -83,17 +83,13 @@ def traffic_context(records: DataFrame, history: DataFrame, span_s: int = 300) -
 def limit_drift(records: DataFrame, settings: DataFrame) -> DataFrame:
     """Each alerted rule as its latest message states it, beside the rule that is in force now.
 
-    `alerts_still_over` counts the published alerts whose fact is above the present limit too. It is
-    null where the period has changed, since facts over another period say nothing about that.
+    Only alerts over the present period say anything about the present limit. `comparable_alerts` counts
+    those, and `alerts_still_over` the ones among them whose fact is above that limit too.
     """
-    stated = F.struct("tick_ms", "sent_at", "topic_partition", "record_offset", *RULE_FIELDS)
-    alerts = checkpointed(
-        records.where("breached")
-        .groupBy(*_ALERT_KEY)
-        .agg(F.max(stated).alias("stated"), F.max("fact_value").alias("fact_value"))
-    )
-    same_period = F.bool_and(F.col("stated.period_s") == F.col("period_s"))
-    still_over = F.count_if(F.col("fact_value") > F.col("limit_value"))
+    stated = F.struct("tick_ms", "sent_at", "topic_partition", "record_offset", *RULE_FIELDS, "fact_value")
+    alerts = checkpointed(records.where("breached").groupBy(*_ALERT_KEY).agg(F.max(stated).alias("stated")))
+    same_period = F.col("stated.period_s") == F.col("period_s")
+    still_over = same_period & (F.col("stated.fact_value") > F.col("limit_value"))
     rules = with_rules(alerts.select("host_ip").distinct(), settings)
     return (
         join_summary(alerts, rules, RULE_KEY)
@@ -101,6 +97,7 @@ def limit_drift(records: DataFrame, settings: DataFrame) -> DataFrame:
         .agg(
             *(F.max("stated")[field].alias(f"published_{field}") for field in RULE_FIELDS),
             F.count("*").alias("alerts"),
-            F.when(same_period, still_over).alias("alerts_still_over"),
+            F.count_if(same_period).alias("comparable_alerts"),
+            F.count_if(still_over).alias("alerts_still_over"),
         )
     )

@@ -15,7 +15,7 @@ from wiretally.storage.workspace import checkpointed
 _TICK_KEY = ["host_ip", "tick_ms"]
 
 
-def _alerts_covering(states: DataFrame) -> DataFrame:
+def alerts_covering(states: DataFrame) -> DataFrame:
     """For each tick inside some alert's period, the alerts `[from_no, to_no)` that cover it.
 
     A rule's alerts are numbered from 0 in time order. Their periods are equally long, so
@@ -49,7 +49,7 @@ def _alerted_traffic(packets: DataFrame, settings: DataFrame) -> tuple[DataFrame
     tick_ms = window_end_ms("ts", 1).alias("tick_ms")
     sent = checkpointed(packets.groupBy("host_ip", tick_ms, "sender_ip").agg(*packet_totals()))
     ticks = sent.groupBy(*_TICK_KEY).agg(*summed_totals())
-    covered = checkpointed(_alerts_covering(rule_states(ticks, settings)))
+    covered = checkpointed(alerts_covering(rule_states(ticks, settings)))
     alerts = covered.where("alerts").select(*RULE_KEY, "tick_ms", F.col("from_no").alias("alert_no"))
     return alerts, sent.join(covered, _TICK_KEY)
 

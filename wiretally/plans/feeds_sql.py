@@ -69,3 +69,19 @@ SELECT device, wait_s, count(*) AS packets,
        count(*) FILTER (lag_us > wait_s::BIGINT * 1000000) AS late_packets,
        sum(if(lag_us > wait_s::BIGINT * 1000000, wire_len, 0))::BIGINT AS late_bytes
 FROM waited GROUP BY 1, 2"""
+
+
+def _little_endian(number: str) -> str:
+    return rf"regexp_replace(printf('%08X', {number}), '(..)(..)(..)(..)', '\4\3\2\1')"
+
+
+_RECORD_FIELDS = ("ts_ns // 1000000000 % 4294967296", "ts_ns % 1000000000", "captured_len", "wire_len")
+
+HOURLY_CAPTURES = f"""
+WITH RECURSIVE {CAPTURE_RECORDS}
+SELECT device, ts_ns // 3600000000000 * 3600000 AS hour_ms, count(DISTINCT file_id) AS source_files,
+       count(*) AS records, sum(wire_len)::BIGINT AS wire_bytes,
+       sha256(unhex(string_agg({" || ".join(map(_little_endian, _RECORD_FIELDS))} || hex_frame, ''
+                               ORDER BY ts_ns, file_id, record_no))) AS body_sha256
+FROM captured JOIN (SELECT device, min(file_id) AS file_id FROM capture_files GROUP BY device, file_bytes) USING (file_id)
+GROUP BY 1, 2"""

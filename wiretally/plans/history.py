@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.jobs import upkeep
 from wiretally.operators import history
+from wiretally.operators.backtest import limit_backtest
 from wiretally.operators.published import daily_digest, limit_drift, traffic_context
 from wiretally.sources.alert_records import parsed_records
 from wiretally.sources.history import read_usable_history, usable_history
@@ -71,3 +72,8 @@ def published_limit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the limits stated in published alerts differ from today's, and which alerts still stand."""
     records = parsed_records(read_table(spark, data_dir, "alert_messages"))
     return limit_drift(records, read_table(spark, data_dir, "host_settings"))
+
+
+def history_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each host was surely, possibly or never over today's byte limit."""
+    return limit_backtest(read_usable_history(spark, data_dir), read_table(spark, data_dir, "host_settings"))

@@ -111,10 +111,30 @@ WITH {PUBLISHED_RECORDS}, {SETTINGS_IN_FORCE}, beside AS (
     LEFT JOIN own o ON o.host_ip = r.host_ip AND o.limit_type = r.limit_type
     LEFT JOIN defaults d ON d.limit_type = r.limit_type
     WHERE breached
+    QUALIFY row_number() OVER (PARTITION BY r.host_ip, r.limit_type, tick_ms
+                               ORDER BY sent_at DESC, topic_partition DESC, record_offset DESC) = 1
 )
 SELECT host_ip, limit_type, value_now AS limit_value, period_now AS period_s,
        arg_max(b.limit_value, place) AS published_limit_value,
        arg_max(b.period_s, place) AS published_period_s, count(DISTINCT tick_ms) AS alerts,
-       if(bool_and(b.period_s = period_now), count(DISTINCT tick_ms) FILTER (fact_value > value_now),
-          NULL) AS alerts_still_over
+       count(*) FILTER (b.period_s = period_now) AS comparable_alerts,
+       count(*) FILTER (b.period_s = period_now AND fact_value > value_now) AS alerts_still_over
 FROM beside b WHERE value_now IS NOT NULL AND period_now IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+LIMIT_BACKTEST = f"""
+WITH {USABLE_HISTORY}, {SETTINGS_IN_FORCE}, ruled AS (
+    SELECT h.host_ip, instant_ms, bytes, coalesce(o.limit_value, d.limit_value) AS bound,
+           coalesce(o.period_s, d.period_s) AS period, least(greatest(period, 0), 1000000000000) AS p
+    FROM history h
+    LEFT JOIN own o ON o.host_ip = h.host_ip AND o.limit_type = 2
+    LEFT JOIN defaults d ON d.limit_type = 2
+), summed AS (
+    SELECT *, sum(bytes) OVER (PARTITION BY host_ip ORDER BY instant_ms
+                               RANGE (p + 9) * 1000 PRECEDING) AS high,
+           if(p < 9, 0, sum(bytes) OVER (PARTITION BY host_ip ORDER BY instant_ms
+                                         RANGE greatest(p - 9, 0) * 1000 PRECEDING)) AS low
+    FROM ruled WHERE bound IS NOT NULL AND period IS NOT NULL
+)
+SELECT host_ip, {utc_day("instant_ms")} AS utc_day, max(low)::BIGINT AS peak_low, max(high)::BIGINT AS peak_high,
+       CASE WHEN peak_low > bound THEN 'breached' WHEN peak_high > bound THEN 'possible' ELSE 'clear' END AS verdict
+FROM summed GROUP BY host_ip, 2, bound"""

@@ -1,5 +1,7 @@
 """The monitor and its rule watchers, run as streams over recorded traffic from start to end."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from wiretally.sources.tables import read_table, table_path
 from wiretally.storage.workspace import new_workspace
 from wiretally.streaming import alerts, feeds
 from wiretally.streaming.handover import save_handover
+from wiretally.streaming.monitor import start_monitor
+from wiretally.streaming.outages import replay_through_outages
 from wiretally.streaming.replays import MonitorFolder, replay_with_restart
 from wiretally.streaming.reporters import IdleRecoveries
 from wiretally.streaming.rules import watch_rules
-from wiretally.streaming.runs import REPLAY, StreamRun, replay_until
+from wiretally.streaming.runs import REPLAY, StreamRun
 
 BROKERS_SETTING = "spark.wiretally.brokers"
 
@@ -50,6 +54,11 @@ def traffic_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_with_restart(records, settings, midpoint_ms(records, "arrived_at")).outputs()
 
 
+def monitor_through_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One live monitor through a quiet feed and a topic that is down: what it stored, echoed, held and published."""
+    return replay_through_outages(*(read_table(spark, data_dir, name) for name in ("packets", "host_settings")))
+
+
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch both rules of every host on a packet stream, and publish each new breach."""
     monitor = MonitorFolder(spark, "limit_alerts", statistics=False)
@@ -67,24 +76,26 @@ def stream_frame_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_capture_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the rules on a stream of rotated capture files, from pcap bytes to published alerts."""
     monitor = MonitorFolder(spark, "capture_alerts", statistics=False)
-    with StreamRun(spark, monitor.checkpoint, REPLAY) as run:
-        packets = feeds.capture_rows(run, table_path(data_dir, "capture_files"))
-        alerts.start_alerts(run, packets, read_table(spark, data_dir, "host_settings"), monitor.topic)
+    monitor.run(*_inputs(data_dir, "capture_files"), feed=feeds.capture_rows)
     return monitor.alerts().select(ALERT_COLUMNS)
 
 
 def alert_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish alerts to an outbox, relay them to the broker, and count each one's `deliveries`.
+    """Publish alerts to an outbox, relay them to the broker as they come, and count their `deliveries`.
 
     The session's `spark.wiretally.brokers` names the Kafka brokers. Without it a second folder
     takes their place.
     """
     monitor = MonitorFolder(spark, "broker_delivery", statistics=False)
-    with StreamRun(spark, monitor.checkpoint, REPLAY) as run:
-        alerts.start_alerts(run, *_stream_and_settings(run, data_dir), monitor.topic)
     brokers = spark.conf.get(BROKERS_SETTING, None)
     topic = KafkaTopic(brokers) if brokers else FolderTopic(f"{monitor.path}/broker")
-    alerts.relay(spark, monitor.topic, topic, f"{monitor.path}/relay", replay_until(None), attempts=5)
+    pace = replace(REPLAY, every_s=0.2)
+    run = start_monitor(spark, *_inputs(data_dir), None, monitor.topic, monitor.checkpoint, pace=pace, console=False)
+    try:
+        run.start_delivery("delivery", lambda: topic.publishing(monitor.topic.subscribe(spark), F.col("value")))
+        run.catch_up()
+    finally:
+        run.stop()
 
     received = topic.read(spark).groupBy(F.substring_index("value", " ", 1).alias("alert_id")).count()
     return (

@@ -25,11 +25,19 @@ MIDPOINT_MS = f"""(
 
 MONITOR_OUTPUTS = f"WITH {PACKET_STATES} {_BOTH_OUTPUTS}"
 
-MONITOR_OUTPUTS_BY_ARRIVAL = f"""
-WITH counted AS (
+_ARRIVAL_STATES = f"""counted AS (
     SELECT arrived_at AS ts, host_ip, wire_len FROM packets
     WHERE ip_version = 4 AND wire_len >= 0 AND host_ip IS NOT NULL
-), {STATES_OF_COUNTED} {_BOTH_OUTPUTS}"""
+), {STATES_OF_COUNTED}"""
+
+MONITOR_OUTPUTS_BY_ARRIVAL = f"WITH {_ARRIVAL_STATES} {_BOTH_OUTPUTS}"
+
+TOTALS_THROUGH_OUTAGES = f"""
+WITH {_ARRIVAL_STATES}
+SELECT host_ip, stored_bytes, count(tick_ms) AS echoed, count(tick_ms) AS published,
+       count(*) FILTER (tick_ms <= {floored(MIDPOINT_MS, 10_000)}) AS held
+FROM (SELECT host_ip, sum(wire_len)::BIGINT AS stored_bytes FROM counted GROUP BY 1)
+LEFT JOIN (SELECT host_ip, tick_ms FROM states WHERE alerted) USING (host_ip) GROUP BY 1, 2"""
 
 CAPTURE_ALERTS = f"""
 WITH RECURSIVE {CAPTURE_RECORDS}, {decoded("counted", "captured", "hex_frame")}, {STATES_OF_COUNTED}

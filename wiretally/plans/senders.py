@@ -1,10 +1,14 @@
 """Who sends the traffic, from the source addresses in the `frames` table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiretally.operators import senders
+from wiretally.jobs.archives import save_evidence
+from wiretally.operators import flows, senders
 from wiretally.sources.frames import frame_packets
 from wiretally.sources.tables import read_table
+from wiretally.storage.versioned import published
+from wiretally.storage.workspace import new_workspace
 
 
 def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +30,20 @@ def alert_sender_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many senders reach each host per hour, which tells a flood from one transfer."""
     return senders.distinct_senders(_packets(spark, data_dir))
+
+
+def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flows that make up each host's traffic, by sender, protocol and ports."""
+    return published(flows.flow_records(read_table(spark, data_dir, "frames")), new_workspace(spark, "flows"))
+
+
+def alert_evidence_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the frames behind the alerts as capture files, one per host and day."""
+    frames, settings = (read_table(spark, data_dir, name) for name in ("frames", "host_settings"))
+    return save_evidence(frames, settings, new_workspace(spark, "evidence")).select(
+        "host_ip",
+        "utc_day",
+        F.col("records").alias("packets"),
+        F.col("wire_bytes").alias("bytes"),
+        *(F.timestamp_micros(F.expr(f"{end}_ns DIV 1000")).alias(f"{end}_ts") for end in ("first", "last")),
+    )

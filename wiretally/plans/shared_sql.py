@@ -82,7 +82,7 @@ SELECT {window_end(width_s)}::VARCHAR AS time_stamp, host_ip,
 FROM {packets} GROUP BY 1, 2"""
 
 
-def decoded(name: str, frames: str, hex_frame: str = "hex(frame)") -> str:
+def decoded(name: str, frames: str, hex_frame: str = "hex(frame)", more: str = "") -> str:
     """The table `name` of the IPv4 packets among `frames`."""
 
     def address(start: int) -> str:
@@ -90,7 +90,7 @@ def decoded(name: str, frames: str, hex_frame: str = "hex(frame)") -> str:
         return f"concat_ws('.', {', '.join(octets)})"
 
     return f"""{name} AS (
-    SELECT ts, {address(33)} AS host_ip, wire_len, {address(25)} AS sender_ip
+    SELECT ts, {address(33)} AS host_ip, wire_len, {address(25)} AS sender_ip{more}
     FROM (SELECT *, regexp_extract({hex_frame}, '^.{{24}}(?:8100....|88A8....)*0800(.{{40}})', 1) AS ip
           FROM {frames})
     WHERE ip <> '' AND ts IS NOT NULL AND wire_len >= 0
@@ -121,6 +121,7 @@ CAPTURE_RECORDS = f"""files AS (
     SELECT file_id, record_no,
            make_timestamptz({_unsigned_at("starts")} * 1000000
                             + {_unsigned_at("starts + 4")} // per_us) AS ts,
+           {_unsigned_at("starts")} * 1000000000 + {_unsigned_at("starts + 4")} * (1000 // per_us) AS ts_ns,
            {_unsigned_at("starts + 12")} AS wire_len, ends - starts - 16 AS captured_len,
            substr(digits, 2 * (starts + 16) + 1, 2 * (ends - starts - 16)) AS hex_frame
     FROM walk JOIN files f USING (file_id) WHERE record_no > 0

@@ -3,19 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wiretally.functions.clock import SECOND_MS
 from wiretally.models.anomalies import anomalous_windows, volume_baselines
 from wiretally.sinks.statistics import StatisticsTable
 from wiretally.sinks.tables import FolderTable
 from wiretally.sinks.topics import FolderTopic
 from wiretally.sources.history import read_usable_history
-from wiretally.sources.tables import SCHEMAS, table_path
+from wiretally.sources.tables import SCHEMAS, read_table, table_path
 from wiretally.storage.workspace import new_workspace, stored
 from wiretally.streaming import heavy_hosts, metering, quotas, statistics
 from wiretally.streaming.event_time import EventClock
 from wiretally.streaming.feeds import packet_records
 from wiretally.streaming.ingest import AlertArchive, start_alert_ingest
-from wiretally.streaming.runs import REPLAY, StreamRun
+from wiretally.streaming.runs import REPLAY, StreamRun, replay_until
 
 
 def _replay(spark: SparkSession, folder: str) -> StreamRun:
@@ -26,8 +28,8 @@ def _packets(run: StreamRun, data_dir: str) -> DataFrame:
     return packet_records(run, table_path(data_dir, "packets"))
 
 
-def _table(run: StreamRun, data_dir: str, name: str) -> DataFrame:
-    return run.read(table_path(data_dir, name), SCHEMAS[name])
+def _table(run: StreamRun, data_dir: str, name: str, times: str | None = None) -> DataFrame:
+    return run.read(table_path(data_dir, name), SCHEMAS[name], times=times)
 
 
 def _streamed(
@@ -62,16 +64,6 @@ def stream_packet_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meter a stream of `address,length` lines, setting bad lines aside."""
-    folder = new_workspace(spark, "line_statistics")
-    table = StatisticsTable(spark, f"{folder}/statistics")
-    with _replay(spark, folder) as run:
-        lines = _table(run, data_dir, "packet_lines")
-        statistics.start_line_statistics(run, lines, table, f"{folder}/bad_lines")
-    return table.read()
-
-
 def stream_late_packet_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter the packets that arrived within a minute, and keep later ones in a side table."""
     folder = new_workspace(spark, "punctual_statistics")
@@ -93,8 +85,18 @@ def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_device_silence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each capture device once it has been silent for 15 minutes, leaving hosts unwatched."""
-    return _streamed(spark, data_dir, "silent_devices", metering.silent_devices)
+    """Report each capture device once it has been silent for 15 minutes, leaving hosts unwatched.
+
+    Time ends with the last record, so a device that was active shortly before it is not reported.
+    """
+    (last_ms,) = read_table(spark, data_dir, "packets").agg(F.unix_millis(F.max("ts"))).first()
+    pace = replay_until((last_ms or 0) + metering.session_delay_s(metering.DEVICE_SILENCE_S) * SECOND_MS)
+    folder = new_workspace(spark, "silent_devices")
+    with StreamRun(spark, f"{folder}/checkpoint", pace) as run:
+        silences = metering.silent_devices(_table(run, data_dir, "packets", "ts"), run.clock)
+        table = FolderTable(silences, f"{folder}/silent_devices")
+        run.start("silent_devices", table.appending())
+    return table.read()
 
 
 def stream_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from wiretally.plans.shared_sql import (
     LINE_PACKETS,
     PUBLISHED_RECORDS,
     USABLE_HISTORY,
+    floored,
     statistics_of,
     utc_day,
     window_end,
@@ -48,15 +49,15 @@ SELECT host_ip, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS packets,
 FROM numbered GROUP BY host_ip, session_no"""
 
 DEVICE_SILENCES = f"""
-WITH {COUNTED_PACKETS}, spaced AS (
+WITH spaced AS (
     SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY device ORDER BY ts) AS gap_us
-    FROM (SELECT DISTINCT device, ts FROM counted)
+    FROM (SELECT DISTINCT device, ts FROM packets WHERE ts IS NOT NULL)
 ), numbered AS (
     SELECT *, count(*) FILTER (gap_us > 900000000) OVER (PARTITION BY device ORDER BY ts) AS stretch_no
     FROM spaced
 )
-SELECT device, min(ts) AS active_since, max(ts) AS silent_since
-FROM numbered GROUP BY device, stretch_no"""
+SELECT device, min(ts) AS active_since, max(ts) AS silent_since FROM numbered GROUP BY device, stretch_no
+HAVING epoch_us(max(ts)) + 900000000 <= (SELECT {floored("epoch_us(max(ts))", 1000)} FROM packets)"""
 
 ANOMALOUS_WINDOWS = f"""
 WITH {COUNTED_PACKETS}, {USABLE_HISTORY}, baselines AS (

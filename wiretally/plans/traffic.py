@@ -31,7 +31,7 @@ def traffic_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load packets six hours of arrivals at a time, letting late ones correct their windows."""
     table = correctable_statistics(spark, new_workspace(spark, "corrected_statistics"))
-    load_instalments(read_counted_packets(spark, data_dir), table)
+    load_instalments(read_counted_packets(spark, data_dir), table, until_ms=None)
     return statistics_rows(table.read(), "packets", "loads")
 
 

@@ -1,5 +1,8 @@
-"""What an operator sees on the console. Only a screenful at a time leaves the executors."""
+"""What an operator sees on the console."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,18 +12,27 @@ SCREENFUL = 20
 
 
 def show_settings(settings: DataFrame, rows: int = SCREENFUL) -> None:
-    """Print the settings with their gaps filled, the defaults first."""
+    """Print the first settings with their gaps filled, starting with the defaults."""
     inherited_settings(settings).orderBy("host_ip", "setting_id").show(rows, truncate=False)
 
 
-def echoing(messages: DataFrame, rows: int = SCREENFUL) -> DataStreamWriter:
-    """A writer that prints each batch under a banner, and says so if it held more than `rows`.
+def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass records on once their `value` is on this process's console."""
+    for batch in batches:
+        print("".join(f"{message}\n" for message in batch["value"].to_pylist()), end="", flush=True)
+        yield batch
+
+
+def echoing(messages: DataFrame, transcript: str | None = None) -> DataStreamWriter:
+    """A writer that prints a banner per batch, and every message on the console of the executor that holds it.
 
-    Spark's own console sink would first bring the whole batch into one process.
+    Spark's own console sink would first bring the whole batch into one process. What has been printed
+    is also appended to the Parquet folder `transcript`, if one is named.
     """
 
     def echo(batch: DataFrame, batch_id: int) -> None:
         print(f"Alerts, batch {batch_id}")
-        batch.show(rows, truncate=False)
+        shown = batch.mapInArrow(printed, batch.schema)
+        shown.write.save(transcript, "parquet" if transcript else "noop", "append")
 
     return messages.writeStream.foreachBatch(echo)

@@ -1,7 +1,8 @@
 """The ORC table of traffic per host and time window."""
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ _STORED_NAMES = {
     "average_speed": "AverageSpeed",
 }
 _DAY = "utc_day"
+_CATALOG_VERSION = "wiretally.version"
 
 
 def statistics_rows(totals: DataFrame, *more: str) -> DataFrame:
@@ -40,6 +42,14 @@ def _as_stored(totals: DataFrame) -> DataFrame:
     return statistics_rows(totals).withColumnsRenamed(_STORED_NAMES)
 
 
+def _added_up(rows: DataFrame) -> DataFrame:
+    """Stored rows of the same window as one. They hold no count, so a row without bytes stands for one packet."""
+    packets = F.coalesce(F.round(F.try_divide("TrafficConsumed", "AverageSpeed")), F.lit(1))
+    total = F.sum("TrafficConsumed")
+    windows = rows.groupBy("timeStamp", "HostIP")
+    return windows.agg(total.alias("TrafficConsumed"), (total / F.sum(packets)).alias("AverageSpeed"))
+
+
 def window_day(end_ms: Column) -> Column:
     """The UTC day that a window is filed under: that of its last millisecond."""
     return utc_day(end_ms.cast("bigint") - 1)
@@ -93,6 +103,18 @@ class StatisticsTable:
         """
         self._replace(_as_stored(totals), also_clear)
 
+    def add(self, totals: DataFrame, notes: dict) -> None:
+        """Add `totals` to the stored windows, and record `notes` in the same step. No row is lost."""
+        with self._changing_days() as days:
+            if days.folders():
+                days.upsert(_as_stored(totals), _added_up, notes=notes)
+            else:
+                days.replace(_as_stored(totals), notes=notes)
+
+    def notes(self) -> dict:
+        """What callers of `add` have recorded."""
+        return self._days().notes()
+
     def compact_into(self, archive: "StatisticsTable", days: Sequence[date]) -> None:
         """Rewrite `days` as a few large files in `archive`. A stream leaves many small ones."""
         archive._replace(self._rows().where(F.col(_DAY).isin(*days)).hint("rebalance", _DAY))
@@ -107,15 +129,26 @@ class StatisticsTable:
         return self.spark.table(self.name)
 
     def _replace(self, rows: DataFrame, also_clear: Iterable[date] = ()) -> None:
+        cleared = {day.isoformat() for day in also_clear}
+        with self._changing_days() as days:
+            days.replace(rows, drop=cleared)
+            for day in cleared - days.folders().keys():
+                self._alter(f"DROP IF EXISTS PARTITION ({_DAY} = '{day}')")
+
+    @contextmanager
+    def _changing_days(self) -> Iterator[VersionedTable]:
+        """Afterwards the catalog is told the days that changed, or all days if it had fallen behind."""
         if self._files.exists(f"{self.location}/_spark_metadata"):
             raise ValueError(f"a stream appends to {self.location}; rebuild into another table")
         self.create_if_absent()
-        days, cleared = self._days(), {day.isoformat() for day in also_clear}
-        days.replace(rows, drop=cleared)
-        folders = days.folders()
-        for day in cleared - folders.keys():
-            self._alter(f"DROP IF EXISTS PARTITION ({_DAY} = '{day}')")
-        self._point_catalog_at(folders)
+        days = self._days()
+        known = days.folders()
+        if known:
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            known = known if properties.get(_CATALOG_VERSION) == str(days.version) else {}
+        yield days
+        self._point_catalog_at(dict(days.folders().items() - known.items()))
+        self._alter(f"SET TBLPROPERTIES ('{_CATALOG_VERSION}' = '{days.version}')")
 
     def _days(self) -> VersionedTable:
         day = window_day(F.col("timeStamp"))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wiretally.storage.change_log import ChangeLog
 from wiretally.storage.versioned import VersionedTable
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -38,19 +39,14 @@ class FolderTable:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._folder)
 
 
-def upserting(
-    rows: DataFrame,
-    table: VersionedTable,
-    combine: Callable[[DataFrame], DataFrame],
-    reduce_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataStreamWriter:
-    """A writer that merges each `reduce_batch(batch)` into `table` through `combine`.
+def _once_per_batch(rows: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, dict], None]) -> DataStreamWriter:
+    """A writer that has `apply(batch, notes)` change `table`.
 
     The batch's number is published together with its rows, which is how a batch that Spark
     replays after a failure is recognised. So a table belongs to one checkpoint for life.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         query_id = table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         this_batch, last_batch = {"query": query_id, "batch": batch_id}, table.notes()
         if last_batch and last_batch["query"] != query_id:
@@ -58,13 +54,32 @@ def upserting(
         if this_batch == last_batch:
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
+        else:
+            apply(batch, this_batch)
+
+    table.create_if_absent()
+    return rows.writeStream.foreachBatch(take)
+
+
+def upserting(
+    rows: DataFrame,
+    table: VersionedTable,
+    combine: Callable[[DataFrame], DataFrame],
+    reduce_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """A writer that merges each `reduce_batch(batch)` into the partitions of `table` through `combine`."""
+
+    def merge(batch: DataFrame, notes: dict) -> None:
         changes = reduce_batch(batch).persist()
         try:
             if partitions := table.partitions_of(changes):
-                table.upsert(changes, combine, partitions, notes=this_batch)
+                table.upsert(changes, combine, partitions, notes)
         finally:
             changes.unpersist()
 
-    table.create_if_absent()
-    return rows.writeStream.foreachBatch(merge)
+    return _once_per_batch(rows, table, merge)
+
+
+def logging_changes(rows: DataFrame, log: ChangeLog) -> DataStreamWriter:
+    """A writer that upserts each batch into a `ChangeLog`."""
+    return _once_per_batch(rows, log.parts, log.upsert)

@@ -76,7 +76,7 @@ class _Records:
         starts = np.frombuffer(positions, np.int64) + bounds[self.file_index]
         byte_orders, fractions_per_us = (np.take(f, self.file_index) for f in zip(*formats))
         seconds, fraction, captured_len, self.wire_len = self._headers(starts, byte_orders == ">")
-        self.ts_us = seconds * 1_000_000 + fraction // fractions_per_us
+        self.ts_ns = seconds * 10**9 + fraction * (1000 // fractions_per_us)
         frame_starts = starts + _RECORD_HEADER_BYTES
         self._frame_bounds = np.column_stack([frame_starts, frame_starts + captured_len])
 
@@ -100,8 +100,8 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         file_ids, frame_type = batch["file_id"], batch["file_bytes"].type
         records = _Records(batch["file_bytes"])
-        numbers = {name: getattr(records, name) for name in ("record_no", "ts_us", "wire_len")}
-        for first in range(0, len(records.ts_us), _RECORDS_PER_BATCH):
+        numbers = {name: getattr(records, name) for name in ("record_no", "ts_ns", "wire_len")}
+        for first in range(0, len(records.ts_ns), _RECORDS_PER_BATCH):
             which = slice(first, first + _RECORDS_PER_BATCH)
             ids = file_ids.take(records.file_index[which])
             yield pa.record_batch(
@@ -122,8 +122,8 @@ def _summarise_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         records = _Records(batch["file_bytes"])
         first_us = np.full(len(batch), np.iinfo(np.int64).max)
         last_us = np.zeros(len(batch), np.int64)
-        np.minimum.at(first_us, records.file_index, records.ts_us)
-        np.maximum.at(last_us, records.file_index, records.ts_us)
+        np.minimum.at(first_us, records.file_index, records.ts_ns // 1000)
+        np.maximum.at(last_us, records.file_index, records.ts_ns // 1000)
         yield pa.record_batch(
             {
                 "file_id": batch["file_id"],
@@ -151,9 +151,9 @@ def as_capture_files(binary_files: DataFrame) -> DataFrame:
 
 
 def records_and_damage(files: DataFrame) -> DataFrame:
-    """`capture_records`, plus a row of only `file_id` and `damage` for each file that is not ok."""
+    """`capture_records` with `ts_ns`, plus a row of only `file_id` and `damage` for each file that is not ok."""
     schema = (
-        f"file_id {_id_type(files)}, damage string, record_no long, ts_us long, wire_len long, "
+        f"file_id {_id_type(files)}, damage string, record_no long, ts_ns long, wire_len long, "
         "frame binary"
     )
     return (
@@ -162,18 +162,24 @@ def records_and_damage(files: DataFrame) -> DataFrame:
         .select(
             "file_id",
             "record_no",
-            F.timestamp_micros("ts_us").alias("ts"),
+            F.timestamp_micros(F.expr("ts_ns DIV 1000")).alias("ts"),
             "wire_len",
             F.length("frame").cast("bigint").alias("captured_len"),
             "frame",
+            "ts_ns",
             "damage",
         )
     )
 
 
+def complete_records(found: DataFrame) -> DataFrame:
+    """The records among `records_and_damage`."""
+    return found.where(F.col("damage").isNull()).drop("ts_ns", "damage")
+
+
 def capture_records(files: DataFrame) -> DataFrame:
     """One row per complete record of every readable Ethernet capture. Other files give none."""
-    return records_and_damage(files).where(F.col("damage").isNull()).drop("damage")
+    return complete_records(records_and_damage(files))
 
 
 def _summaries(files: DataFrame, digest: Column) -> DataFrame:

@@ -19,14 +19,16 @@ def with_addresses(frames: DataFrame) -> DataFrame:
     )
 
 
+def ipv4_frames(frames: DataFrame) -> DataFrame:
+    """The frames that count as packets, whole and `with_addresses`."""
+    timed = frames.where(F.col("ts").isNotNull() & (F.col("wire_len") >= 0))
+    return with_addresses(timed).where(F.col("addresses").isNotNull())
+
+
 def frame_packets(frames: DataFrame) -> DataFrame:
     """`ts, host_ip, wire_len, sender_ip` of every IPv4 frame, in a table or on a stream.
 
     A frame is charged to its destination at its length on the wire, however little of it
     was captured. Null, short and other frames give no row and no error.
     """
-    return (
-        with_addresses(frames.where(F.col("ts").isNotNull() & (F.col("wire_len") >= 0)))
-        .where(F.col("addresses").isNotNull())
-        .select("ts", "host_ip", "wire_len", "sender_ip")
-    )
+    return ipv4_frames(frames).select("ts", "host_ip", "wire_len", "sender_ip")

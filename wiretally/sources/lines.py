@@ -3,19 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+
 
 def _is_packet() -> Column:
     return F.col("line").rlike(r"\A[^,]+,[0-9]{1,10}\z")
 
 
-def stamped_lines(text: DataFrame) -> DataFrame:
+def stamped_lines(text: DataFrame, *more: str) -> DataFrame:
     """Rows of Spark's text source as `received_at, line`, at the time their file landed."""
     return text.select(
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
+        *more,
     )
 
 
+def as_log(lines: DataFrame) -> DataFrame:
+    """`received_at, line` as text: epoch microseconds, a space, and the line with its line ends escaped."""
+    line = F.col("line")
+    for character, escape in _ESCAPES.items():
+        line = F.replace(line, F.lit(character), F.lit(escape))
+    return lines.select(F.concat_ws(" ", F.unix_micros("received_at"), line).alias("value"))
+
+
+def logged_lines(text: DataFrame, *more: str) -> DataFrame:
+    """The inverse of `as_log`. A line without a time in front is taken whole, at the time its file landed."""
+    stamp = F.regexp_extract("value", r"\A(-?[0-9]{1,18}) ", 1)
+    line = F.substr("value", F.length(stamp) + 2)
+    for character, escape in reversed(_ESCAPES.items()):
+        line = F.replace(line, F.lit(escape), F.lit(character))
+    received_at = F.coalesce(F.timestamp_micros(stamp.try_cast("bigint")), "_metadata.file_modification_time")
+    line = F.when(stamp != "", line).otherwise(F.col("value"))
+    return text.select(received_at.alias("received_at"), line.alias("line"), *more)
+
+
 def line_packets(lines: DataFrame) -> DataFrame:
     """`ts, host_ip, wire_len` of the lines that are exactly an address, a comma and a length."""
     return lines.where(_is_packet()).select(

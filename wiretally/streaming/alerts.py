@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wiretally.functions.messages import alert_message
 from wiretally.operators.rules import RULE_KEY
 from wiretally.operators.splits import split_at
-from wiretally.sinks.tables import FolderTable, upserting
+from wiretally.sinks.tables import FolderTable, logging_changes
 from wiretally.sinks.topics import Topic
-from wiretally.storage.versioned import VersionedTable, hash_bucket
+from wiretally.storage.change_log import ChangeLog
 from wiretally.streaming.handover import Handover
 from wiretally.streaming.reporters import Cooldown, LatestState, Transitions
-from wiretally.streaming.rules import RuleProcessor, watch_rules
+from wiretally.streaming.rules import RETENTION_S, RuleProcessor, watch_rules
 from wiretally.streaming.runs import LIVE, Pace, StreamRun, keep_running
 
 
@@ -22,6 +22,7 @@ def start_alerts(
     topic: Topic,
     include_recoveries: bool = False,
     handover: Handover | None = None,
+    retention_s: int = RETENTION_S,
 ) -> None:
     """Publish a message to `topic` whenever a rule becomes breached.
 
@@ -31,7 +32,8 @@ def start_alerts(
     if handover is not None:
         initial_state = handover.state
         _, packets = split_at(packets, handover.cut_ms)
-    changes = watch_rules(run, packets, settings, Transitions(include_recoveries), initial_state)
+    reporter = Transitions(include_recoveries)
+    changes = watch_rules(run, packets, settings, reporter, initial_state, retention_s=retention_s)
     run.start("alerts", topic.publishing(changes, alert_message()))
 
 
@@ -54,22 +56,19 @@ def start_throttled_alerts(
     return log
 
 
-def breach_board(spark: SparkSession, location: str, buckets: int = 8) -> VersionedTable:
-    """The table of every rule's latest state. `buckets` must stay the same for its whole life."""
-    schema = RuleProcessor(LatestState()).output_schema
-    return VersionedTable(spark, location, schema, hash_bucket(buckets, *RULE_KEY))
-
-
-def start_breach_board(
-    run: StreamRun, packets: DataFrame, settings: DataFrame, board: VersionedTable
-) -> None:
-    """After each batch, upsert the rules that had ticks into a `breach_board`."""
+def breach_board(spark: SparkSession, location: str) -> ChangeLog:
+    """The table of every rule's latest state."""
 
     def latest(states: DataFrame) -> DataFrame:
         fields = (F.max_by(name, "tick_ms").alias(name) for name in LatestState.columns)
         return states.groupBy(*RULE_KEY).agg(*fields)
 
-    run.start("board", upserting(watch_rules(run, packets, settings, LatestState()), board, latest))
+    return ChangeLog(spark, location, RuleProcessor(LatestState()).output_schema, latest)
+
+
+def start_breach_board(run: StreamRun, packets: DataFrame, settings: DataFrame, board: ChangeLog) -> None:
+    """After each batch, upsert the rules that had ticks into a `breach_board`."""
+    run.start("board", logging_changes(watch_rules(run, packets, settings, LatestState()), board))
 
 
 def relay(

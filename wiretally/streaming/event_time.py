@@ -5,6 +5,7 @@ would leave the last windows of a quiet or finished feed open for ever, so time
 advanced by *marks*: small files that say that everything before some instant has been delivered.
 """
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,10 +50,13 @@ class EventClock:
         self._wait_ms = _FOR_EVER_MS if wait_s is None else wait_s * SECOND_MS
         self._files = Files(spark, folder)
         self._files.make_folder(folder)
+        self.marked_ms = -math.inf
 
     def advance_to(self, epoch_ms: int) -> None:
         """Declare that all packets before `epoch_ms` have landed."""
-        self._files.create_text(f"{self._folder}/{epoch_ms}-{uuid.uuid4().hex}", str(epoch_ms))
+        if epoch_ms > self.marked_ms:
+            self._files.create_text(f"{self._folder}/{epoch_ms}-{uuid.uuid4().hex}", str(epoch_ms))
+            self.marked_ms = epoch_ms
 
     def watermarked(self, packets: DataFrame) -> DataFrame:
         """Add `event_time` and its watermark. Each mark adds a row that is otherwise null.

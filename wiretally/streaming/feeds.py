@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wiretally.sources.captures import as_capture_files, capture_records
 from wiretally.sources.frames import frame_packets
-from wiretally.sources.lines import line_packets, stamped_lines
+from wiretally.sources.lines import bad_lines, line_packets, logged_lines, stamped_lines
 from wiretally.sources.packets import counted_packets
 from wiretally.sources.tables import SCHEMAS
 from wiretally.streaming.runs import StreamRun
@@ -18,43 +18,70 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def packet_records(run: StreamRun, path: str) -> DataFrame:
     """Parquet files of packet records, at their capture time."""
-    return counted_packets(run.read(path, SCHEMAS["packets"]))
+    return counted_packets(run.read(path, SCHEMAS["packets"], times="ts"))
 
 
 def packet_arrivals(run: StreamRun, path: str) -> DataFrame:
     """Parquet files of packet records, at the time they reached the monitor."""
-    return counted_packets(run.read(path, SCHEMAS["packets"]), clock="arrived_at")
+    records = run.read(path, SCHEMAS["packets"], times="arrived_at")
+    return counted_packets(records, clock="arrived_at").drop("arrived_at")
 
 
 def frames(run: StreamRun, path: str) -> DataFrame:
     """Parquet files of raw Ethernet frames."""
-    return frame_packets(run.read(path, SCHEMAS["frames"]))
+    return frame_packets(run.read(path, SCHEMAS["frames"], times="ts"))
 
 
 def capture_rows(run: StreamRun, path: str) -> DataFrame:
     """Parquet files that hold one capture file per row."""
-    return frame_packets(capture_records(run.read(path, SCHEMAS["capture_files"])))
+    return frame_packets(capture_records(run.read(path, SCHEMAS["capture_files"], times=capture_records)))
 
 
 def capture_folder(run: StreamRun, path: str) -> DataFrame:
     """A folder into which a capture tool moves each pcap file once it has closed it."""
-    files = as_capture_files(run.read(path, _BINARY_FILE_SCHEMA, "binaryFile"))
+
+    def times(binary_files: DataFrame) -> DataFrame:
+        return capture_records(binary_files.withColumnRenamed("content", "file_bytes"))
+
+    files = as_capture_files(run.read(path, _BINARY_FILE_SCHEMA, "binaryFile", times))
     return frame_packets(capture_records(files))
 
 
+def _good_lines(run: StreamRun, lines: DataFrame) -> DataFrame:
+    run.set_aside("bad_lines", bad_lines(lines))
+    return line_packets(lines)
+
+
+def _text(run: StreamRun, path: str, timed: Callable[..., DataFrame]) -> DataFrame:
+    def times(text: DataFrame) -> DataFrame:
+        return timed(text, "file_id").withColumnRenamed("received_at", "ts")
+
+    return timed(run.read(path, "value string", "text", times))
+
+
 def line_rows(run: StreamRun, path: str) -> DataFrame:
     """Parquet files of `address,length` lines, each with the time at which it was received."""
-    return line_packets(run.read(path, SCHEMAS["packet_lines"]))
+    return _good_lines(run, run.read(path, SCHEMAS["packet_lines"], times="received_at"))
 
 
 def text_lines(run: StreamRun, path: str) -> DataFrame:
     """`received_at, line` from UTF-8 text files, each line at the time its file landed."""
-    return stamped_lines(run.read(path, "value string", "text"))
+    return _text(run, path, stamped_lines)
+
+
+def log_lines(run: StreamRun, path: str) -> DataFrame:
+    """`received_at, line` from UTF-8 text files in which each line has its time in front."""
+    return _text(run, path, logged_lines)
 
 
 def text_folder(run: StreamRun, path: str) -> DataFrame:
-    """Text files of `address,length` lines."""
-    return line_packets(text_lines(run, path))
+    """Text files of `address,length` lines. As in all feeds of lines, bad ones are set aside as `bad_lines`."""
+    return _good_lines(run, text_lines(run, path))
+
+
+def log_folder(run: StreamRun, path: str) -> DataFrame:
+    """Text files of `address,length` lines with their times in front."""
+    return _good_lines(run, log_lines(run, path))
 
 
 FEEDS: dict[str, Feed] = {
@@ -65,4 +92,5 @@ FEEDS: dict[str, Feed] = {
     "pcap": capture_folder,
     "line-rows": line_rows,
     "text": text_folder,
+    "log": log_folder,
 }

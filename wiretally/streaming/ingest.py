@@ -1,41 +1,48 @@
 """Consuming the alerts topic into a table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiretally.functions.clock import DAY_MS, slot_number
 from wiretally.operators.published import distinct_alerts
+from wiretally.operators.rules import RULE_KEY
 from wiretally.sinks.tables import FolderTable
 from wiretally.sources.alert_records import parsed_records, unreadable_records
-from wiretally.storage.versioned import VersionedTable
+from wiretally.storage.change_log import ChangeLog
 from wiretally.streaming.runs import StreamRun
 
 _ALERT_FIELDS = (
     "host_ip string, limit_type int, tick_ms bigint, breached boolean, alert_id string, "
     "fact_value bigint, limit_value double, period_s bigint, sent_at timestamp"
 )
+_KEY = [*RULE_KEY, "tick_ms", "breached"]
+
+
+def _most_delivered(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_KEY).agg(F.max_by(F.struct("*"), "deliveries").alias("latest")).select("latest.*")
 
 
 class AlertArchive:
-    """Each delivery once, and each alert once with its number of deliveries, by day of the alert.
+    """Each delivery once, and each alert once with its number of deliveries.
 
     Deliveries are remembered in a table rather than in streaming state, so a copy is recognised
     however late it comes, and merging a batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        day = slot_number("tick_ms", DAY_MS)
         delivery = f"{_ALERT_FIELDS}, topic_partition bigint, record_offset bigint"
-        self.deliveries = VersionedTable(spark, f"{folder}/deliveries", delivery, day)
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", f"{_ALERT_FIELDS}, deliveries bigint", day)
+        self.deliveries = ChangeLog(spark, f"{folder}/deliveries", delivery, lambda rows: rows.distinct())
+        self.alerts = ChangeLog(spark, f"{folder}/alerts", f"{_ALERT_FIELDS}, deliveries bigint", _most_delivered)
         self.quarantine = f"{folder}/unreadable"
 
     def merge(self, records: DataFrame) -> None:
-        """Add `parsed_records` and bring the alerts of the days that they touch up to date."""
+        """Add `parsed_records` and bring the alerts that they touch up to date."""
         records = records.persist()
         try:
-            if days := self.deliveries.partitions_of(records):
-                self.deliveries.upsert(records, lambda rows: rows.distinct(), days)
-                self.alerts.replace(distinct_alerts(self.deliveries.read(days)))
+            first_ms, last_ms = records.agg(F.min("tick_ms"), F.max("tick_ms")).first()
+            if first_ms is not None:
+                self.deliveries.upsert(records)
+                nearby = self.deliveries.read().where(F.col("tick_ms").between(first_ms, last_ms))
+                self.alerts.upsert(distinct_alerts(nearby.join(records.select(*_KEY).distinct(), _KEY, "semi")))
         finally:
             records.unpersist()
 

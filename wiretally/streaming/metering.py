@@ -11,6 +11,7 @@ from wiretally.functions.clock import SECOND_US
 from wiretally.operators.traffic import packet_totals, summed_totals
 from wiretally.streaming.event_time import EVENT_TIME, EventClock, as_event_time, end_ms, window
 
+DEVICE_SILENCE_S = 900
 _SESSION_PANE_S = 30
 
 
@@ -65,7 +66,7 @@ def sessions(packets: DataFrame, clock: EventClock, silence_s: int = 60, key: st
     hold such a silence, and each pane enters as one span from its first packet to its last. Spans are
     moved later by a pane's width, which keeps a session open until all panes that could extend it are in.
     """
-    pane_s = min(silence_s, _SESSION_PANE_S)
+    pane_s = session_delay_s(silence_s)
     panes = (
         clock.watermarked(packets)
         .groupBy(key, window(EVENT_TIME, pane_s))
@@ -82,11 +83,18 @@ def sessions(packets: DataFrame, clock: EventClock, silence_s: int = 60, key: st
     )
 
 
-def silent_devices(packets: DataFrame, clock: EventClock, silence_s: int = 900) -> DataFrame:
-    """A row once a capture device has delivered no packet for more than `silence_s` seconds.
+def session_delay_s(silence_s: int) -> int:
+    """How long after its silence is over a session is reported."""
+    return min(silence_s, _SESSION_PANE_S)
 
-    It does not wait for the device to come back.
+
+def silent_devices(records: DataFrame, clock: EventClock, silence_s: int = DEVICE_SILENCE_S) -> DataFrame:
+    """A row once a capture device has recorded nothing for more than `silence_s` seconds.
+
+    Every record with a time is a sign of life, whether it is metered or not. The row does not wait
+    for the device to come back.
     """
-    return sessions(packets, clock, silence_s, "device").select(
+    signs_of_life = records.where(F.col("ts").isNotNull()).select("device", "ts", F.lit(0).alias("wire_len"))
+    return sessions(signs_of_life, clock, silence_s, "device").select(
         "device", F.col("first_ts").alias("active_since"), F.col("last_ts").alias("silent_since")
     )

@@ -1,17 +1,29 @@
 """The whole monitor: one feed of packets in, statistics and alerts out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiretally.operators.validation import require_valid
 from wiretally.sinks.console import echoing, show_settings
 from wiretally.sinks.statistics import StatisticsTable
-from wiretally.sinks.topics import Topic
+from wiretally.sinks.topics import FolderTopic, Topic
 from wiretally.sources.settings_files import load_settings
 from wiretally.streaming.alerts import start_alerts
-from wiretally.streaming.feeds import Feed, packet_records
+from wiretally.streaming.feeds import Feed, packet_arrivals, packet_records
 from wiretally.streaming.handover import Handover
-from wiretally.streaming.runs import LIVE, Pace, StreamRun
-from wiretally.streaming.statistics import start_statistics
+from wiretally.streaming.rules import RETENTION_S
+from wiretally.streaming.runs import BY_ARRIVAL, LIVE, Pace, StreamRun
+from wiretally.streaming.statistics import arrived_late, start_statistics
+
+
+def live_pace(feed: Feed) -> Pace:
+    """How a feed is followed unless the caller says otherwise."""
+    return BY_ARRIVAL if feed is packet_arrivals else LIVE
+
+
+def outbox_of(checkpoint: str) -> FolderTopic:
+    """Where a monitor keeps its alerts for a broker."""
+    return FolderTopic(checkpoint, "outbox")
 
 
 def start_monitor(
@@ -23,19 +35,25 @@ def start_monitor(
     checkpoint: str,
     *,
     feed: Feed = packet_records,
-    pace: Pace = LIVE,
+    pace: Pace | None = None,
     width_s: int = 10,
     include_recoveries: bool = False,
     handover: Handover | None = None,
+    retention_s: int = RETENTION_S,
+    side_folder: str | None = None,
     console: bool = True,
+    transcript: str | None = None,
 ) -> StreamRun:
     """Start the monitor on the files that land in `source`, or resume it from `checkpoint`.
 
     `settings` are rows, or a location for `load_settings`. They are read again at every start,
     and `InvalidSettings` is raised before anything is written unless their defaults are sound.
-    Statistics and alerts are separate queries, so a slow broker does not hold up the table.
     Without a `table` only the rules are watched. With a `handover` they start from its state, at its
     cut. Call `wait` or `stop` on the result.
+
+    Alerts for a broker go through an outbox, so the table and the console go on while it is down.
+    Bad lines, and packet records that took longer to arrive than the monitor waits, are kept unchanged
+    in `bad_lines` and `late_packets` below `side_folder`.
     """
     if isinstance(settings, str):
         settings = load_settings(spark, settings)
@@ -43,14 +61,20 @@ def start_monitor(
     if console:
         show_settings(settings)
 
-    run = StreamRun(spark, checkpoint, pace)
+    run = StreamRun(spark, checkpoint, pace or live_pace(feed), side_folder)
+    own_alerts = topic if isinstance(topic, FolderTopic) else outbox_of(checkpoint)
     try:
         packets = feed(run, source)
+        if run.pace.wait_s is not None and "arrived_at" in packets.columns:
+            run.set_aside("late_packets", packets.where(arrived_late(run.pace.wait_s)))
+            packets = packets.where(~arrived_late(run.pace.wait_s).eqNullSafe(True))
         if table is not None:
             start_statistics(run, packets, table, width_s)
-        start_alerts(run, packets, settings, topic, include_recoveries, handover)
+        start_alerts(run, packets, settings, own_alerts, include_recoveries, handover, retention_s)
         if console:
-            run.start_downstream("console", echoing(topic.subscribe(spark)))
+            run.start_downstream("console", echoing(own_alerts.subscribe(spark), transcript))
+        if own_alerts is not topic:
+            run.start_delivery("delivery", lambda: topic.publishing(own_alerts.subscribe(spark), F.col("value")))
     except BaseException:
         run.stop()
         raise

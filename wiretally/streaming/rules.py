@@ -1,6 +1,7 @@
 """Rule evaluation on a stream. It agrees with `wiretally.operators.states` tick for tick."""
 
 import json
+import logging
 import uuid
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.clock import SECOND_MS
 from wiretally.functions.limits import LIMIT_TYPES, LONGEST_PERIOD_S, THRESHOLD
 from wiretally.operators.rules import rules_by_host
+from wiretally.storage.files import Files
 from wiretally.storage.workspace import stored
 from wiretally.streaming.metering import closed_ticks
 from wiretally.streaming.per_host import HostProcessor, Outcome, sorted_ticks
@@ -17,6 +19,11 @@ from wiretally.streaming.reporters import Reporter, Verdicts
 from wiretally.streaming.runs import StreamRun
 from wiretally.streaming.trailing import PAGE_KEY_SCHEMA, PAGE_SCHEMA, TICKS_PER_PAGE, TrailingTicks
 
+_log = logging.getLogger(__name__)
+
+# Ticks are kept at least this long, so that a period can be raised up to it without missing an alert.
+RETENTION_S = 900
+
 
 class _Host:
     """One host's trailing ticks, and for each of its rules the breach flag and reporter's memory."""
@@ -28,6 +35,7 @@ class _Host:
 
     def __init__(self, processor: "RuleProcessor", state: tuple | None):
         self._reporter = processor.reporter
+        self._retention_ms = processor.retention_s * SECOND_MS
         self._blank = list(self._reporter.blank_memory)
         fresh = (0, [False for _ in LIMIT_TYPES], [self._blank for _ in LIMIT_TYPES])
         self.reach_ms, breached, memories, *packed = state or fresh
@@ -38,7 +46,7 @@ class _Host:
     def evaluate(self, new_ticks: np.ndarray, rules: dict[str, dict]) -> list[tuple]:
         """What the reporter says about `new_ticks`, each row preceded by its `limit_type`."""
         self.trailing.add(new_ticks)
-        self.reach_ms, rows = 0, []
+        self.reach_ms, rows = self._retention_ms, []
         for limit_type, rule in zip(map(int, rules), rules.values()):
             verdicts = self._verdicts(new_ticks[:, 0], limit_type, **rule)
             self.reach_ms = max(self.reach_ms, verdicts.reach_ms)
@@ -84,8 +92,9 @@ class RuleProcessor(HostProcessor):
 
     state_schema = _Host.SCHEMA
 
-    def __init__(self, reporter: Reporter, page_size: int = TICKS_PER_PAGE):
+    def __init__(self, reporter: Reporter, page_size: int = TICKS_PER_PAGE, retention_s: int = 0):
         self.reporter = reporter
+        self.retention_s = retention_s
         self.page_size = page_size
         self.output_columns = {"limit_type": "int", **reporter.columns}
 
@@ -133,12 +142,17 @@ def watch_rules(
     reporter: Reporter,
     initial_state: DataFrame | None = None,
     page_size: int = TICKS_PER_PAGE,
+    retention_s: int = RETENTION_S,
 ) -> DataFrame:
     """The stream of what `reporter` says about both rules of every host.
 
     A resumed run takes on new `settings` and keeps trailing traffic and breach flags. Ticks are
-    kept for the longer of a host's two periods, so a period raised beyond that fills up gradually.
+    kept for `retention_s` or the longer of a host's two periods. A period raised beyond that fills
+    up gradually, of which a resumed run warns.
     `initial_state` is that of a `Handover`, which only a checkpoint's first run reads.
     """
+    is_resumed = Files(run.spark, run.checkpoint).exists(f"{run.checkpoint}/rules")
+    if is_resumed and not settings.where(F.col("period_s") > retention_s).isEmpty():
+        _log.warning("some periods exceed the retention of %d s; any that were raised start incomplete", retention_s)
     ruled = _with_rules(run, closed_ticks(packets, run.clock), settings)
-    return RuleProcessor(reporter, page_size).apply_to(ruled, initial_state)
+    return RuleProcessor(reporter, page_size, retention_s).apply_to(ruled, initial_state)

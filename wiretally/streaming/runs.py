@@ -3,6 +3,7 @@
 import logging
 import threading
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wiretally.functions.clock import SECOND_MS
-from wiretally.sinks.tables import FolderWriter
+from wiretally.sinks.tables import FolderTable, FolderWriter
 from wiretally.storage.files import Files
 from wiretally.storage.workspace import runs_locally
+from wiretally.streaming.backlog import EventTimes, closing_times
 from wiretally.streaming.event_time import END_OF_TIME_MS, EventClock
 
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 _POLL_S = 0.2
+_RETRY_S = 2
+_REPLAY_FILES_PER_BATCH = 1000
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,6 +55,7 @@ class Pace:
     files_per_batch: spreads a backlog over several batches.
     complete_until_ms: declares that all packets before this instant have landed already.
     heartbeat_s: while the feed is quiet, lets the wall clock close windows this often.
+    wall_clock: the present, in epoch seconds, as the feed counts time.
     """
 
     every_s: float | None = 1
@@ -58,6 +63,7 @@ class Pace:
     files_per_batch: int | None = None
     complete_until_ms: int | None = None
     heartbeat_s: float | None = None
+    wall_clock: Callable[[], float] = time.time
 
     def __post_init__(self):
         if self.heartbeat_s is not None and self.wait_s is None:
@@ -66,10 +72,12 @@ class Pace:
 
 def replay_until(epoch_ms: int | None) -> Pace:
     """Process a recording and stop, closing the windows up to `epoch_ms`. No packet is late."""
-    return Pace(every_s=None, wait_s=None, complete_until_ms=epoch_ms)
+    return Pace(every_s=None, wait_s=None, files_per_batch=_REPLAY_FILES_PER_BATCH, complete_until_ms=epoch_ms)
 
 
 LIVE = Pace()
+# Arrival times come in order and follow the wall clock, so a second can be closed a second after it ends.
+BY_ARRIVAL = Pace(wait_s=1, heartbeat_s=1)
 REPLAY = replay_until(END_OF_TIME_MS)
 
 
@@ -91,18 +99,25 @@ class StreamRun:
     """The queries of one job, which share a checkpoint folder, a pace and an event clock.
 
     Leaving a `with` block waits for the queries to end, or stops them after an error.
-    `dropped_as_late` counts the totals that came too late for their window.
+    `dropped_as_late` counts the totals that came too late for their window. Input that is not
+    metered goes to tables below `side_folder`, by default `set_aside` in the checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, pace: Pace = LIVE):
+    def __init__(self, spark: SparkSession, checkpoint: str, pace: Pace = LIVE, side_folder: str | None = None):
         self.spark = spark
         self.checkpoint = checkpoint
         self.pace = pace
+        self.side_folder = side_folder or f"{checkpoint}/set_aside"
         self.clock = EventClock(spark, f"{checkpoint}/marks", pace.wait_s)
         self.queries: dict[str, StreamingQuery] = {}
         self.dropped_as_late = 0
         self._last_seen_batch: dict[str, int] = {}
         self._marked = False
+        self._closing_times: dict[int, int] | None = None
+        self._new_batches: Counter[str] = Counter()
+        self._downstream: set[str] = set()
+        self._deliveries: dict[str, Callable[[], DataStreamWriter | FolderWriter]] = {}
+        self._next_retry = self._next_heartbeat = 0.0
 
     def __enter__(self) -> "StreamRun":
         return self
@@ -113,15 +128,24 @@ class StreamRun:
         else:
             self.stop()
 
-    def read(self, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-        """The files that land in the folder `path`, or the single file `path`, as a stream."""
-        reader = self.spark.readStream.format(file_format).schema(schema)
-        # A mark must not overtake the files that it speaks for.
-        if self.pace.files_per_batch and self.pace.complete_until_ms is None:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+    def read(self, path: str, schema: str, file_format: str = "parquet", times: EventTimes | None = None) -> DataFrame:
+        """The files that land in the folder `path`, or the single file `path`, as a stream.
+
+        A recording of more files than a batch takes is read in steps. Given its event `times`, each
+        step closes the windows that no unread file adds to, so state does not grow with the recording.
+        """
         # Spark would skip files that are a week older than the newest it has seen.
-        if self.pace.wait_s is None:
-            reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
+        if per_batch := self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", per_batch)
+        if per_batch and self.pace.complete_until_ms is not None:
+            recording = self.spark.read.format(file_format).schema(schema).load(path)
+            if len(recording.inputFiles()) > per_batch:
+                if self._marked or self._closing_times is not None:
+                    raise ValueError("a run can read only its first recording in steps")
+                self._closing_times = closing_times(recording, times, per_batch) if times else {}
+                # The rest of a cached listing would make a short batch.
+                reader = reader.option("maxCachedFiles", 0)
         # A stream reads folders or patterns, so a file is given as the pattern that matches only it.
         if Files(self.spark, path).is_file(path):
             folder, slash, name = path.rpartition("/")
@@ -133,43 +157,68 @@ class StreamRun:
         if isinstance(writer, FolderWriter):
             self._require_own_folder(name, writer.folder)
             writer = writer.writer.option("path", writer.folder)
-        if self.pace.complete_until_ms is not None and not self._marked:
-            self.clock.advance_to(self.pace.complete_until_ms)
-            self._marked = True
-        if self.pace.every_s is None:
+        if self._closing_times is None:
+            self._declare_complete()
+        elif Files(self.spark, self.checkpoint).names_in(f"{self.checkpoint}/{name}/offsets"):
+            # The first batch may be an earlier run's, of any size.
+            self._new_batches[name] = -1
+        if self._ends_by_itself():
             writer = writer.trigger(availableNow=True)
         else:
-            every_ms = round(self.pace.every_s * SECOND_MS)
+            every_ms = round((self.pace.every_s or _POLL_S) * SECOND_MS)
             writer = writer.trigger(processingTime=f"{every_ms} milliseconds")
         with _unless_set(self.spark, self._default_settings()):
             self.queries[name] = writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
     def start_downstream(self, name: str, writer: DataStreamWriter | FolderWriter) -> None:
         """Start a query that reads what the earlier ones write, so that it misses none of it."""
-        if self.pace.every_s is None:
+        if self._ends_by_itself():
             self.wait()
+        self._downstream.add(name)
         self.start(name, writer)
 
-    def catch_up(self) -> None:
-        """Block until a live run has processed all that has landed."""
-        for query in self.queries.values():
-            query.processAllAvailable()
+    def start_delivery(self, name: str, make_writer: Callable[[], DataStreamWriter | FolderWriter]) -> None:
+        """Start a downstream query whose target may be down. While the others run, it is resumed when it fails."""
+        self.start_downstream(name, make_writer())
+        if not self._ends_by_itself():
+            self._deliveries[name] = make_writer
+
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Append `rows` unchanged to the Parquet table `name` in the side folder."""
+        self.start(name, FolderTable(rows, f"{self.side_folder}/{name}").appending())
+
+    def catch_up(self, deliveries: bool = True) -> None:
+        """Block until a running job has processed all that has landed and, if asked, delivered the results."""
+        self._read_in_steps()
+        for name in self.queries:
+            if name not in self._deliveries:
+                self.queries[name].processAllAvailable()
+            elif deliveries:
+                self._deliver_all(name)
         self._count_late_rows()
 
+    def watch(self, until: Callable[[], bool] = lambda: False) -> bool:
+        """Give heartbeats and resume deliveries until all queries end, or return True once `until` holds."""
+        self._read_in_steps()
+        while not self._poll():
+            if until():
+                return True
+            if self.pace.heartbeat_s and time.monotonic() >= self._next_heartbeat and self._is_idle():
+                self.clock.advance_to(int((self.pace.wall_clock() - self.pace.wait_s) * SECOND_MS))
+                self._next_heartbeat = time.monotonic() + self.pace.heartbeat_s
+        return False
+
     def wait(self, until: Callable[[], bool] = lambda: False) -> bool:
         """Block until all queries end, or stop them and return True once `until` holds.
 
         If a query fails, the others are stopped and its error is raised.
         """
-        next_heartbeat, interrupted = time.monotonic(), False
+        interrupted = False
         try:
-            while not all([query.awaitTermination(_POLL_S) for query in self.queries.values()]):
-                self._count_late_rows()
-                if interrupted := until():
-                    break
-                if self.pace.heartbeat_s and time.monotonic() >= next_heartbeat and self._is_idle():
-                    self.clock.advance_to(int((time.time() - self.pace.wait_s) * SECOND_MS))
-                    next_heartbeat = time.monotonic() + self.pace.heartbeat_s
+            if self.pace.every_s is None and not self._ends_by_itself():
+                self.catch_up()
+            else:
+                interrupted = self.watch(until)
         finally:
             self.stop()
         if self.dropped_as_late and self.pace.wait_s is None:
@@ -182,6 +231,56 @@ class StreamRun:
             query.stop()
         self._count_late_rows()
 
+    def _ends_by_itself(self) -> bool:
+        return self.pace.every_s is None and self._closing_times is None
+
+    def _declare_complete(self) -> None:
+        if self.pace.complete_until_ms is not None and not self._marked:
+            self.clock.advance_to(self.pace.complete_until_ms)
+            self._marked = True
+
+    def _readers(self) -> dict[str, StreamingQuery]:
+        return {name: query for name, query in self.queries.items() if name not in self._downstream}
+
+    def _read_in_steps(self) -> None:
+        """Set each mark only once every query has read the files that it speaks for."""
+        if self._closing_times is None or self._marked:
+            return
+        for batches, closing_ms in self._closing_times.items():
+            while (is_behind := any(self._new_batches[n] < batches for n in self._readers())) and not self._is_idle():
+                if self._poll():
+                    return
+            if is_behind:
+                break
+            self.clock.advance_to(min(closing_ms, self.pace.complete_until_ms))
+        for query in self._readers().values():
+            query.processAllAvailable()
+        if all(query.isActive for query in self._readers().values()):
+            self._declare_complete()
+
+    def _poll(self) -> bool:
+        """Wait a moment, and raise the error of a query that has failed. True once all have ended."""
+        self._resume_deliveries()
+        essential = [query for name, query in self.queries.items() if name not in self._deliveries]
+        ended = all([query.awaitTermination(_POLL_S / len(essential)) for query in essential])
+        self._count_late_rows()
+        return ended
+
+    def _resume_deliveries(self) -> None:
+        for name, make_writer in self._deliveries.items():
+            if time.monotonic() >= self._next_retry and not self.queries[name].isActive:
+                _log.warning("resuming %s, which has failed: %.300s", name, self.queries[name].exception())
+                self.start(name, make_writer())
+                self._next_retry = time.monotonic() + _RETRY_S
+
+    def _deliver_all(self, name: str) -> None:
+        while True:
+            try:
+                self.queries[name].processAllAvailable()
+                return
+            except StreamingQueryException:
+                self._poll()
+
     def _require_own_folder(self, name: str, folder: str) -> None:
         """Spark would silently skip every batch whose number an earlier checkpoint logged there."""
         written, planned = f"{folder}/_spark_metadata", f"{self.checkpoint}/{name}/offsets"
@@ -196,7 +295,7 @@ class StreamRun:
         return _STATE_ON_DISK | one_per_core | (_LOCAL_CHECKPOINTS if on_local_disk else {})
 
     def _is_idle(self) -> bool:
-        statuses = [query.status for query in self.queries.values()]
+        statuses = [query.status for query in self._readers().values()]
         return all(s["message"].startswith("Waiting") and not s["isDataAvailable"] for s in statuses)
 
     def _count_late_rows(self) -> None:
@@ -207,6 +306,7 @@ class StreamRun:
             for batch in query.recentProgress:
                 if batch.batchId > seen and "addBatch" in batch.durationMs:
                     self._last_seen_batch[name] = batch.batchId
+                    self._new_batches[name] += 1
                     if late := sum(op.numRowsDroppedByWatermark for op in batch.stateOperators):
                         self.dropped_as_late += late
                         _log.warning("%s: traffic came too late for %d closed windows", name, late)

@@ -1,6 +1,6 @@
 """Jobs that meter a stream into the statistics table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.clock import SECOND_US
@@ -34,6 +34,11 @@ def start_line_statistics(
     return set_aside
 
 
+def arrived_late(allowance_s: int) -> Column:
+    """Whether a packet record took more than `allowance_s` seconds to reach the monitor."""
+    return F.unix_micros("arrived_at") - F.unix_micros("ts") > allowance_s * SECOND_US
+
+
 def start_punctual_statistics(
     run: StreamRun,
     packets: DataFrame,
@@ -47,7 +52,7 @@ def start_punctual_statistics(
     Lateness is read from the packet itself, so it does not depend on how batches were cut.
     The run should wait at least as long as the allowance.
     """
-    is_late = F.unix_micros("arrived_at") - F.unix_micros("ts") > allowance_s * SECOND_US
+    is_late = arrived_late(allowance_s)
     start_statistics(run, packets.where(~is_late), table, width_s)
     set_aside = FolderTable(packets.where(is_late), late_folder)
     run.start("late_packets", set_aside.appending())
