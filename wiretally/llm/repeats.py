@@ -110,19 +110,22 @@ def _lone(places: DataFrame) -> DataFrame:
 
 
 def _earliest_copies(found: DataFrame) -> DataFrame:
-    """Each different fragment where it first occurs, and whether another one has its anchor."""
+    """Each different fragment where it first occurs."""
     earliest = F.min(F.struct("document", "start")).alias("earliest")
-    contested = (F.count("*").over(Window.partitionBy("anchor")) > 1).alias("contested")
-    return found.groupBy("anchor", "bytes").agg(earliest).select("anchor", "earliest.*", "bytes", contested)
+    return found.groupBy("anchor", "bytes").agg(earliest).select("anchor", "earliest.*", "bytes")
 
 
 def _first_windows(distinct: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """`document, start, end` of the windows of different fragments that no earlier one of them holds."""
+    """`document, start, end` of the windows of different fragments that no earlier one of them holds.
+
+    A fragment that shared its anchor only with its own copies has nothing to be sorted against.
+    """
+    shards = distinct.withColumn("contested", F.count("*").over(Window.partitionBy("anchor")) > 1)
     end = F.col("start") + F.octet_length("bytes") - (window - 1)
-    uncontested = distinct.where(~F.col("contested")).select("document", "start", end.alias("end"))
-    shards = distinct.where("contested").repartition("anchor").sortWithinPartitions("document", "start")
+    uncontested = shards.where(~F.col("contested")).select("document", "start", end.alias("end"))
+    contested = shards.where("contested").select("document", "start", "bytes").sortWithinPartitions("document", "start")
     search = partial(_first_occurrences, window=window, scratch=scratch)
-    return shards.select("document", "start", "bytes").mapInArrow(search, uncontested.schema).union(uncontested)
+    return contested.mapInArrow(search, uncontested.schema).union(uncontested)
 
 
 def _ranges_per_document(ranges: DataFrame) -> DataFrame:
