@@ -32,7 +32,7 @@ _STRETCH_WINDOWS = 1 << 16
 
 
 def remove_repeats(
-    documents: DataFrame, window: int = 100, block_size: int = 1 << 16, crowd: int = 4096
+    documents: DataFrame, window: int = 100, block_size: int = 1 << 16, crowd: int = 1024
 ) -> DataFrame:
     """Cut out every byte that lies in a string of `window` bytes which also starts earlier.
 
