@@ -32,15 +32,17 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_a_foreign_sentence_or_script_starts_a_span_but_one_foreign_word_does_not(spark, model):
-    first, second = f"{prose(90, 20, SYLLABLES['aa'])} schung {prose(91, 20, SYLLABLES['aa'])} bati", "Schungö eiung öschei"
+    first = f"{prose(90, 20, SYLLABLES['aa'])} schung {prose(91, 20, SYLLABLES['aa'])} bati"
+    second = "Schungö eiung öschei"
     (row,) = label_languages(documents(spark, [(1, f"😀 {first}. {second}, дане!")]), model).collect()
-    assert [(lang, row.text[start:end]) for lang, start, end in row.spans] == [("aa", first), ("bb", second), ("cc", "дане")]
+    spans = [(lang, row.text[start:end]) for lang, start, end in row.spans]
+    assert spans == [("aa", first), ("bb", second), ("cc", "дане")]
     assert row.lang_pred == "aa"
     assert 0.7 < row.score < 0.95
 
 
 def test_odd_rows_and_empty_tables(spark, model):
-    texts = [None, "", "12 !?", "́", "中文", "öschei", "öschei", prose(5, 100_000, SYLLABLES["cc"])]
+    texts = [None, "", "12 !?", "\u0301", "中文", "öschei", "öschei", prose(5, 100_000, SYLLABLES["cc"])]
     table = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     found = label_languages(table, model).collect()
     assert [(row.lang_pred, row.score, row.spans) for row in found[:4]] == [("und", 0, [])] * 4

@@ -23,7 +23,8 @@ PAGES = {
     f"<aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
     "named": f'<div class="cookieBar">{CHATTER}</div><div class="page has-sidebar"><div class="sidebar">{CHATTER}</div>'
     f'<div class="post">{STORY}<div class="ad">{CHATTER}</div></div></div><div id="footer">Imprint</div>',
-    "unmarked": f'<div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div><div>&copy; <a href="/">Site</a></div>',
+    "unmarked": f'<div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div>'
+    '<div>&copy; <a href="/">Site</a></div>',
 }
 
 

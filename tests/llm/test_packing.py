@@ -53,7 +53,8 @@ def test_patterns_hold_every_length_as_often_as_it_occurs(histogram):
 
 
 def test_a_length_goes_into_the_shortest_pack():
-    assert shortest_pack_first({7: 1, 6: 2, 2: 1}, 10) == [(8, ((6, 1), (2, 1)), 1), (7, ((7, 1),), 1), (6, ((6, 1),), 1)]
+    patterns = shortest_pack_first({7: 1, 6: 2, 2: 1}, 10)
+    assert patterns == [(8, ((6, 1), (2, 1)), 1), (7, ((7, 1),), 1), (6, ((6, 1),), 1)]
     assert shortest_pack_first({3: 7}, 10) == [(9, ((3, 3),), 2), (3, ((3, 1),), 1)]
 
 
@@ -61,7 +62,8 @@ def test_a_length_goes_into_the_shortest_pack():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    texts = ["", " \n", "It's 42. 's ΟΔΟΣ İ", "a ́é\xa0b\x1fc\x0bd\0", "<|endoftext|>x <|ENDOFTEXT|> 😀 中文"]
+    texts = ["", " \n", "It's 42. 's ΟΔΟΣ İ", "a \u0301e\u0301\xa0b\x1fc\x0bd\0"]
+    texts += ["<|endoftext|>x <|ENDOFTEXT|> 😀 中文"]
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for batch in (texts[:1], texts[2:], texts):
         ids = encoder.encode(pa.array(batch))

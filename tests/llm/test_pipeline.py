@@ -4,8 +4,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.building import prose, with_clashing_columns
+from tests.llm.test_packing import needs_vocabularies
 from wiretally.llm.corpus import SCHEMAS, read_corpus_table, saved
 
+pytestmark = needs_vocabularies
+
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, recorded_tables):
     quotation = read_corpus_table(spark, recorded_tables, "benchmark").first().text
@@ -18,8 +21,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, recorded_table
         -6: None,
         None: prose(7, 40),
     }
-    odd = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
-    docs = read_corpus_table(spark, recorded_tables, "documents").union(spark.createDataFrame(odd * 2, SCHEMAS["documents"]))
+    odd = spark.createDataFrame([(*row, None, None, None) for row in texts.items()] * 2, SCHEMAS["documents"])
+    docs = read_corpus_table(spark, recorded_tables, "documents").union(odd)
     docs, left = with_clashing_columns(docs), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:

@@ -50,7 +50,7 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [(None, "abcdefgh"), (1, "abcdefgh!"), (2, "12345678é"), (2, "12345678é"), (2, "other"), (3, "12345678è")]
     table = with_clashing_columns(documents(spark, rows))
     result = remove_repeats(table, window=8).select("doc_id", kept_text(), "found")
-    expected = [(None, "abcdefgh"), (1, "!"), (2, "12345678é"), (2, "12345678é"), (2, "other"), (3, "�")]
+    expected = [(None, "abcdefgh"), (1, "!"), (2, "12345678é"), (2, "12345678é"), (2, "other"), (3, "\ufffd")]
     assert in_any_order(result.collect()) == in_any_order((*row, "extra") for row in expected)
     assert remove_repeats(table.limit(0)).isEmpty()
 

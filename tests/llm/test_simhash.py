@@ -41,7 +41,8 @@ def test_links_are_true_and_connect_what_all_pairs_would(spark, distance, crowd)
         for _ in range(size):
             values.add((centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3)))) - 2**63)
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    links = {tuple(sorted(link)) for link in fingerprint_links(table, distance, crowd).where("fingerprint != other").collect()}
+    found = fingerprint_links(table, distance, crowd).where("fingerprint != other")
+    links = {tuple(sorted(link)) for link in found.collect()}
     assert links <= close_pairs(values, distance)
     assert classes_of(values, links) == classes_of(values, close_pairs(values, distance))
 
@@ -52,7 +53,7 @@ def test_recorded_documents_and_near_copies_of_some(spark, recorded_tables, tmp_
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     prints = {doc_id: simhash_naively(text) for doc_id, text in rows}
     classes, least = classes_of(prints.values(), close_pairs(prints.values(), 2)), {}
-    expected = [(doc_id, f"{bits:016x}", least.setdefault(classes[bits], doc_id)) for doc_id, bits in sorted(prints.items())]
+    expected = [(n, f"{bits:016x}", least.setdefault(classes[bits], n)) for n, bits in sorted(prints.items())]
     assert sorted(simhash_classes(spark, str(tmp_path)).collect()) == expected
     assert len(least) < len(set(prints.values()))
 
@@ -64,7 +65,7 @@ def test_odd_rows_get_a_class_and_one_row_of_each_class_stays(spark):
     table = with_clashing_columns(documents(spark, rows))
     found = [(doc_id, bits % 2**64, least) for doc_id, bits, least in near_duplicate_classes(table).collect()]
     expected = zip(rows, [4, 4, 9, 9, 9, 9, None, 20, 20])
-    assert in_any_order(found) == in_any_order((doc_id, simhash_naively(text), least) for (doc_id, text), least in expected)
+    assert in_any_order(found) == in_any_order((n, simhash_naively(text), least) for (n, text), least in expected)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(rows[n] for n in (1, 3, 5, 6, 7))

@@ -33,7 +33,9 @@ def _role_of(line: Column) -> Column:
     return unescaped(F.regexp_replace(F.regexp_replace(line, "%0A", "\n"), "%25", "%"))
 
 
-def prefix_target_examples(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def prefix_target_examples(
+    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
+) -> DataFrame:
     """One training example for each reply: all turns up to it, of which only its text is trainable.
 
     `turns` has `conv_id, turn, role, text`; other columns are ignored. Returns `conv_id`, `n_turns` (which

@@ -11,7 +11,7 @@ import random
 from wiretally.llm.html_blocks import BOILERPLATE_NAMES, CONTENT_NAMES, Block, leaf_blocks
 
 # A private-use character that flags main text until a page has been cut into blocks.
-_MAIN = ""
+_MAIN = "\ue000"
 
 
 class _Page:
@@ -85,7 +85,8 @@ class _Page:
         return self._leaf("h3", self._phrase(1, 4))
 
     def _header(self) -> str:
-        name = self._leaf(self._random.choice(["h1", "div", "p"]), self._random.choice([self._link(), self._phrase(1, 9)]))
+        tag = self._random.choice(["h1", "div", "p"])
+        name = self._leaf(tag, self._random.choice([self._link(), self._phrase(1, 9)]))
         return self._region("header", ["header", "masthead"], name + self._some(0.4, self._filler, self._links))
 
     def _footer(self, marked: bool = False) -> str:

@@ -60,7 +60,9 @@ class BiLstm:
         found = {name: np.stack([side[name] for side in sides]) for name in sides[0]}
         return found | {"output": np.stack([error @ state for state in states])}
 
-    def train(self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, batches: Iterable[np.ndarray]) -> None:
+    def train(
+        self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, batches: Iterable[np.ndarray]
+    ) -> None:
         """One step of Adam for each batch of sequence numbers, at a rate that falls to nothing."""
         batches, offsets = list(batches), offsets_of(lengths)
         mean, spreads = ({name: np.zeros_like(value) for name, value in self.weights.items()} for _ in range(2))
@@ -72,7 +74,9 @@ class BiLstm:
                 spreads[name] += 0.01 * (gradient**2 - spreads[name])
                 self.weights[name] -= rate * (mean[name] / (np.sqrt(spreads[name]) + 1e-7) + 0.05 * self.weights[name])
 
-    def _read(self, features: np.ndarray, side: int, schedule: list[np.ndarray], tape: list | None = None) -> np.ndarray:
+    def _read(
+        self, features: np.ndarray, side: int, schedule: list[np.ndarray], tape: list | None = None
+    ) -> np.ndarray:
         size = self.n_hidden
         inputs = features @ self.weights["input"][side] + self.weights["bias"][side]
         states = np.empty((len(features), size), inputs.dtype)

@@ -57,7 +57,8 @@ def _training_set(pages: DataFrame, max_pages: int, n_layouts: int) -> pa.Table:
     chosen = pages.sparkSession.createDataFrame(pa.table({"seed": pa.array(seeds, pa.int64())}))
     tasks = min(pages.sparkSession.sparkContext.defaultParallelism, max_pages)
     sample = texts.join(F.broadcast(chosen), "seed").dropDuplicates(["seed"]).repartition(tasks)
-    return sample.mapInArrow(described, "seed bigint, vectors binary, labels array<array<boolean>>").toArrow().sort_by("seed")
+    examples = sample.mapInArrow(described, "seed bigint, vectors binary, labels array<array<boolean>>")
+    return examples.toArrow().sort_by("seed")
 
 
 def fit_block_labeller(pages: DataFrame, max_pages: int = 400, n_layouts: int = 2000, epochs: int = 5) -> BiLstm:

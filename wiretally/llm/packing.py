@@ -60,7 +60,7 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     """Which ranks of a length go to which sequences and offsets.
 
     The different lengths in a pattern number less than the square root of twice the capacity, which
-    bounds this table: under 750,000 rows for sequences of 4,096, and about 15,000 in practice.
+    bounds this table: under 750,000 rows for sequences of 4,096, whatever the size of the corpus.
     """
     rows, next_rank, first_sequence = [], {}, 0
     for pattern in patterns:
@@ -68,7 +68,8 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
         for length, copies in pattern.parts:
             first_rank = next_rank.get(length, 0)
             next_rank[length] = first_rank + copies * pattern.count
-            rows.append(dict(zip(_SLOT_COLUMNS, (length, first_rank, next_rank[length], first_sequence, offset, copies))))
+            slot = (length, first_rank, next_rank[length], first_sequence, offset, copies)
+            rows.append(dict(zip(_SLOT_COLUMNS, slot)))
             offset += length * copies
         first_sequence += pattern.count
     return pa.Table.from_pylist(rows, pa.schema([(name, pa.int64()) for name in _SLOT_COLUMNS]))
