@@ -33,7 +33,8 @@ def test_instalments_merge_into_hours_and_adding_them_again_changes_nothing(spar
     early, late = archive.index.read().orderBy("hour_ms").collect()
     assert (early.source_files, late.source_files) == (3, 1)
     assert records_in(spark, early.path) == [(4999, 3, b"c"), (5000, 1, b"a"), (5000, 4, b"d")]
-    assert rows_of(archive.sources().dropna(), "file_id", "finding") == [(2, "truncated"), (3, "copy"), (4, "too_short")]
+    findings = rows_of(archive.sources().dropna(), "file_id", "finding")
+    assert findings == [(2, "truncated"), (3, "copy"), (4, "too_short")]
 
 
 def test_an_alert_after_midnight_points_to_the_evidence_of_both_days(spark, tmp_path):

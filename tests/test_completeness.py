@@ -128,7 +128,10 @@ def test_a_raised_period_counts_the_traffic_from_before_the_restart(spark):
 
 
 def test_small_upserts_write_what_changed_and_not_the_table(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path), "id bigint, n int", lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")))
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("n").alias("n"))
+
+    log = ChangeLog(spark, str(tmp_path), "id bigint, n int", latest)
     log.upsert(spark.range(10_000).withColumn("n", F.lit(0)))
     for number in range(1, 21):
         log.upsert(spark.range(number, number + 5, numPartitions=1).withColumn("n", F.lit(number)))

@@ -90,7 +90,8 @@ def test_a_large_file_is_emitted_in_pieces(spark):
 def test_damage_is_reported_and_stops_nothing(spark, content, status, count):
     files = table(spark, "capture_files", [(1, "eth0", 0, content)])
     assert rows_of(captures.capture_summaries(files), "status", "records") == [(status, count)]
-    assert rows_of(captures.damaged_captures(files)) == ([] if status == "ok" else [(1, status)])
+    damaged = captures.damaged_captures(captures.records_and_damage(files))
+    assert rows_of(damaged) == ([] if status == "ok" else [(1, status)])
 
 
 def test_every_line_is_either_a_packet_or_set_aside(spark):

@@ -12,7 +12,7 @@ from wiretally.operators.skew import join_summary
 from wiretally.operators.states import rule_states
 from wiretally.operators.traffic import ticks
 from wiretally.sinks.captures import with_file_bytes, write_captures
-from wiretally.sources.captures import records_and_damage
+from wiretally.sources.captures import damaged_captures, records_and_damage
 from wiretally.sources.frames import ipv4_frames
 from wiretally.storage.versioned import VersionedTable, published
 from wiretally.storage.workspace import checkpointed, new_workspace, stored
@@ -56,7 +56,7 @@ class CaptureArchive:
         originals = files.join(firsts.select(F.col("original").alias("file_id")), "file_id", "semi")
         found = stored(self._records(originals), new_workspace(self._spark, "new_records"))
 
-        damage = found.where(F.col("damage").isNotNull()).select("file_id", "damage")
+        damage = damaged_captures(found)
         finding = F.when(F.col("file_id") == F.col("original"), F.col("damage")).otherwise("copy")
         entries = join_summary(new, firsts, ["device", "digest"], "left").join(damage, "file_id", "left")
         ledger = f"sources/{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from wiretally.functions.messages import alert_id, alert_label, alert_message
 from wiretally.operators.states import alerts, rule_states
 from wiretally.operators.traffic import packet_totals, ticks, window_totals
 from wiretally.sinks.statistics import StatisticsTable, window_day
-from wiretally.sources.captures import records_and_damage
+from wiretally.sources.captures import damaged_captures, records_and_damage
 from wiretally.sources.frames import with_addresses
 from wiretally.storage.versioned import published
 from wiretally.storage.workspace import checkpointed, stored
@@ -61,8 +61,7 @@ def meter_captures(
         .groupBy("host_ip", window_end_ms("ts", width_s).alias("end_ms"), damaged, "damage")
         .agg(*packet_totals())
     )
-    damage = totals.where(F.col("damage").isNotNull()).select("file_id", "damage")
-    entries = damage.unionByName(files.select("file_id"), allowMissingColumns=True)
+    entries = damaged_captures(totals).unionByName(files.select("file_id"), allowMissingColumns=True)
     ledger = f"_{_METERED_FILES}/{uuid.uuid4().hex}"
     entries = stored(entries if metered is None else entries.union(metered), f"{table.location}/{ledger}")
     table.add(totals.where(F.col("host_ip").isNotNull()), {_METERED_FILES: ledger})

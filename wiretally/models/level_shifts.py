@@ -45,7 +45,9 @@ def _split_scores(series: np.ndarray, hour: np.ndarray) -> np.ndarray:
     return np.abs(np.cumsum(centred)) / np.sqrt(np.maximum(variance, 1e-6))
 
 
-def _cuts(series: np.ndarray, hour: np.ndarray, start: int, end: int, least_score: float) -> Iterator[tuple[int, float]]:
+def _cuts(
+    series: np.ndarray, hour: np.ndarray, start: int, end: int, least_score: float
+) -> Iterator[tuple[int, float]]:
     """The first hour and the score of each new level, in time order. A level lasts a day or more."""
     if end - start < 2 * HOURS_PER_DAY:
         return

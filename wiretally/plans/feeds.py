@@ -9,7 +9,13 @@ from wiretally.jobs.intake import take_in
 from wiretally.operators import devices
 from wiretally.operators.traffic import totals_by_feed
 from wiretally.sinks.statistics import StatisticsTable
-from wiretally.sources.captures import capture_records, capture_summaries, complete_records, records_and_damage
+from wiretally.sources.captures import (
+    capture_records,
+    capture_summaries,
+    complete_records,
+    damaged_captures,
+    records_and_damage,
+)
 from wiretally.sources.frames import frame_packets
 from wiretally.sources.lines import line_packets
 from wiretally.sources.packets import read_counted_packets
@@ -32,13 +38,14 @@ def capture_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per frame of every capture file. Damaged files are listed in a stored report."""
     folder = new_workspace(spark, "capture_scan")
     found = stored(records_and_damage(read_table(spark, data_dir, "capture_files")), f"{folder}/records")
-    published(found.select("file_id", "damage").dropna(), f"{folder}/damaged")
+    published(damaged_captures(found), f"{folder}/damaged")
     return complete_records(found)
 
 
 def capture_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rotated capture files, in two instalments, into one file per device and hour without the copies."""
-    files, archive = read_table(spark, data_dir, "capture_files"), CaptureArchive(spark, new_workspace(spark, "archive"))
+    files = read_table(spark, data_dir, "capture_files")
+    archive = CaptureArchive(spark, new_workspace(spark, "archive"))
     (middle,) = files.agg(F.percentile_approx("file_id", 0.5)).first()
     is_early = F.col("file_id") <= (middle or 0)
     for instalment in (is_early, ~is_early):

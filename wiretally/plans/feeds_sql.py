@@ -83,5 +83,6 @@ SELECT device, ts_ns // 3600000000000 * 3600000 AS hour_ms, count(DISTINCT file_
        count(*) AS records, sum(wire_len)::BIGINT AS wire_bytes,
        sha256(unhex(string_agg({" || ".join(map(_little_endian, _RECORD_FIELDS))} || hex_frame, ''
                                ORDER BY ts_ns, file_id, record_no))) AS body_sha256
-FROM captured JOIN (SELECT device, min(file_id) AS file_id FROM capture_files GROUP BY device, file_bytes) USING (file_id)
+FROM captured
+JOIN (SELECT device, min(file_id) AS file_id FROM capture_files GROUP BY device, file_bytes) USING (file_id)
 GROUP BY 1, 2"""

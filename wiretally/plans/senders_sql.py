@@ -56,7 +56,8 @@ WITH RECURSIVE {decoded("ipv4", "frames", more=_IP_PACKET)}, keyed AS (
     SELECT flow, us FROM spaced WHERE idle
     UNION
     SELECT flow, min(us) FROM starts JOIN spaced USING (flow) WHERE us >= start_us + 60000000 GROUP BY flow, start_us
-    HAVING min(us) < coalesce((SELECT min(us) FROM spaced n WHERE n.flow = starts.flow AND idle AND us > start_us), 1e18)
+    HAVING min(us) < coalesce(
+        (SELECT min(us) FROM spaced n WHERE n.flow = starts.flow AND idle AND us > start_us), 1e18)
 )
 SELECT sender_ip, host_ip, protocol, sender_port, host_port, min(ts) AS first_ts, max(ts) AS last_ts,
        count(*) AS packets, sum(wire_len)::BIGINT AS bytes

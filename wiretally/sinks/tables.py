@@ -39,7 +39,9 @@ class FolderTable:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._folder)
 
 
-def _once_per_batch(rows: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, dict], None]) -> DataStreamWriter:
+def _once_per_batch(
+    rows: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, dict], None]
+) -> DataStreamWriter:
     """A writer that has `apply(batch, notes)` change `table`.
 
     The batch's number is published together with its rows, which is how a batch that Spark

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -177,18 +177,27 @@ def complete_records(found: DataFrame) -> DataFrame:
     return found.where(F.col("damage").isNull()).drop("ts_ns", "damage")
 
 
+def damaged_captures(found: DataFrame) -> DataFrame:
+    """`file_id, damage` of the files among `records_and_damage` that are not ok."""
+    return found.where(F.col("damage").isNotNull()).select("file_id", "damage")
+
+
 def capture_records(files: DataFrame) -> DataFrame:
     """One row per complete record of every readable Ethernet capture. Other files give none."""
     return complete_records(records_and_damage(files))
 
 
-def _summaries(files: DataFrame, digest: Column) -> DataFrame:
+def capture_summaries(files: DataFrame) -> DataFrame:
+    """One row per file: its status, complete records, the time they cover and its SHA-256.
+
+    The status is `too_short`, `not_pcap`, `not_ethernet`, `truncated` or `ok`.
+    """
     schema = (
         f"file_id {_id_type(files)}, digest string, status string, records long, "
         "first_us long, last_us long"
     )
     return (
-        files.select("file_id", digest.alias("digest"), "file_bytes")
+        files.select("file_id", F.sha2("file_bytes", 256).alias("digest"), "file_bytes")
         .mapInArrow(_summarise_files, schema)
         .select(
             "file_id",
@@ -199,17 +208,3 @@ def _summaries(files: DataFrame, digest: Column) -> DataFrame:
             "digest",
         )
     )
-
-
-def capture_summaries(files: DataFrame) -> DataFrame:
-    """One row per file: its status, complete records, the time they cover and its SHA-256.
-
-    The status is `too_short`, `not_pcap`, `not_ethernet`, `truncated` or `ok`.
-    """
-    return _summaries(files, F.sha2("file_bytes", 256))
-
-
-def damaged_captures(files: DataFrame) -> DataFrame:
-    """`file_id, damage` of the files whose status is not ok."""
-    damaged = _summaries(files, digest=F.lit("")).where(F.col("status") != OK)
-    return damaged.select("file_id", F.col("status").alias("damage"))

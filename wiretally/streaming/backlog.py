@@ -27,5 +27,7 @@ def closing_times(recording: DataFrame, times: EventTimes, files_per_batch: int)
     least_from = list(accumulate((file.least_ms for file in reversed(files)), min))[::-1]
     surely_read = range(len(files) - len(recording.inputFiles()), len(files), files_per_batch)
     return {
-        batches: least_from[bisect_left(landed, landed[count])] for batches, count in enumerate(surely_read) if count > 0
+        batches: least_from[bisect_left(landed, landed[count])]
+        for batches, count in enumerate(surely_read)
+        if count > 0
     }

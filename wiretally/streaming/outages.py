@@ -34,7 +34,8 @@ class InterruptedTopic:
     is_down: bool = True
 
     def publishing(self, rows: DataFrame, message: Column) -> FolderWriter:
-        return self.topic.publishing(rows, F.raise_error("the topic is down").cast("string") if self.is_down else message)
+        refusal = F.raise_error("the topic is down").cast("string")
+        return self.topic.publishing(rows, refusal if self.is_down else message)
 
 
 class _RecordedFeed:
@@ -82,7 +83,9 @@ def replay_through_outages(records: DataFrame, settings: DataFrame) -> DataFrame
     Files(spark, transcript).make_folder(transcript)
     feed.land(before, pause_ms)
     outputs = monitor.table, topic, monitor.checkpoint
-    run = start_monitor(spark, feed.source, settings, *outputs, feed=packet_arrivals, pace=feed.pace, transcript=transcript)
+    run = start_monitor(
+        spark, feed.source, settings, *outputs, feed=packet_arrivals, pace=feed.pace, transcript=transcript
+    )
     try:
         feed.stay_quiet(run)
         run.catch_up(deliveries=False)
