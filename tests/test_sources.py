@@ -60,7 +60,8 @@ def test_records_survive_a_round_trip_up_to_where_the_file_is_cut(files):
         whole = capture(written, byte_order, nanoseconds)
         contents.append(whole[: max(0, len(whole) - missing)])
         complete = [n for n in range(1, len(written) + 1) if len(capture(written[:n])) <= len(contents[-1])]
-        expected += [(file_id, None, number, *written[number - 1]) for number in complete]
+        in_ns = [(ts * 1000 + 999 * nanoseconds, *rest) for ts, *rest in written]
+        expected += [(file_id, None, number, *in_ns[number - 1]) for number in complete]
 
     batch = pa.record_batch({"file_id": range(len(contents)), "file_bytes": contents}).slice(1)
     rows = [row for part in captures._split_files([batch]) for row in part.to_pylist()]
