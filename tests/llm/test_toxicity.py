@@ -71,6 +71,13 @@ def test_one_disguised_insult_rejects_a_text_of_any_length(spark, model):
     assert [row.text for row in drop_toxic(table, model).collect()] == clean
 
 
+def test_repeating_a_line_adds_no_evidence_but_another_use_does(spark, model):
+    line, other_line = "bane idiot tior\n", "mura idiot anel\n"
+    texts = [lines + prose(3, 1000) for lines in (line, line * 30, line + other_line)]
+    once, repeated, twice = (row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    assert once == repeated < twice
+
+
 def test_without_labels_or_documents_nothing_is_rejected(spark):
     rows = documents(spark, [(1, "idiot")])
     model = fit_toxicity(rows.limit(0), spark.createDataFrame([], "doc_id bigint, toxic int"))

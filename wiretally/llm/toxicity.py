@@ -2,8 +2,9 @@
 
 The classifier first learns cues, which are words and parts of words, each weighted by how much more
 often toxic texts use it. A logistic regression then judges a text by the passage in which cues weigh
-most, so a toxic paragraph counts the same in a book as on its own. The labels decide how much weight
-that takes, and the model can be read as a weighted word list.
+most, so a toxic paragraph counts the same in a book as on its own, and a line counts the same however
+often it is repeated. The labels decide how much weight that takes, and the model can be read as a
+weighted word list.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ _CUE_LENGTHS = (5, 6)
 _LEAST_EVIDENCE = 14.0
 _MOST_CUES = 2000
 _PASSAGE_CHARACTERS = 3000
+_PHRASE_CHARACTERS = 100
 _TYPICAL_WEIGHT = 4.0
 _NEWTON_STEPS = 50
 _RIDGE = 0.05
@@ -61,6 +63,18 @@ class _Reader:
         return [f" {joined[start:end]} " for start, end in zip(offsets, offsets[1:])]
 
 
+def _without_echoes(plain: str, found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Leave out a word that the same passage has already shown between the same two neighbours."""
+    counted_at, fresh = {}, []
+    for place, cue in found:
+        before = plain[max(0, place - _PHRASE_CHARACTERS) : place].split()
+        phrase = (*before[-2:], *plain[place : place + _PHRASE_CHARACTERS].split()[:1])
+        if phrase not in counted_at or place - counted_at[phrase] >= _PASSAGE_CHARACTERS:
+            counted_at[phrase] = place
+            fresh.append((place, cue))
+    return fresh
+
+
 class _Weigher:
     """Finds all cues of a plain text in one Aho-Corasick pass."""
 
@@ -72,7 +86,8 @@ class _Weigher:
 
     def features(self, plain: str, own_label: int | None = None) -> list[float]:
         """The inputs of the regression. A training text is weighed as if the lexicon had not seen it."""
-        places, cues = np.array(self._heaviest_of_each_word(plain), np.int64).reshape(-1, 2).T
+        found = _without_echoes(plain, self._heaviest_of_each_word(plain))
+        places, cues = np.array(found, np.int64).reshape(-1, 2).T
         uses = self._lexicon.uses[cues]
         if own_label is not None:
             uses[:, own_label] = np.maximum(uses[:, own_label] - np.bincount(cues)[cues], 0)
