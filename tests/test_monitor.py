@@ -124,6 +124,8 @@ def test_a_live_monitor_publishes_and_echoes(spark, monitor, example_settings, t
 
     assert rows_of(monitor.alerts(), *example.CHANGE_COLUMNS) == example.CHANGES
     assert rows_of(monitor.table.read()) == example.STATISTICS
+    missed = spark.read.parquet(f"{run.side_folder}/missed_packets")
+    assert rows_of(missed, "output", "wire_len") == [("alerts", 9999), ("statistics", 9999)]
     console = capsys.readouterr().out
     assert "10.0.0.2|2         |300.0      |5" in console
     assert rows_of(spark.read.parquet(f"{tmp_path}/console")) == rows_of(monitor.topic.read(spark))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.operators.splits import split_at
 from wiretally.operators.validation import require_valid
 from wiretally.sinks.console import echoing, show_settings
 from wiretally.sinks.statistics import StatisticsTable
@@ -11,6 +12,7 @@ from wiretally.sources.settings_files import load_settings
 from wiretally.streaming.alerts import start_alerts
 from wiretally.streaming.feeds import Feed, packet_arrivals, packet_records
 from wiretally.streaming.handover import Handover
+from wiretally.streaming.missed import MissedPackets, Rereading
 from wiretally.streaming.rules import RETENTION_S
 from wiretally.streaming.runs import BY_ARRIVAL, LIVE, Pace, StreamRun
 from wiretally.streaming.statistics import arrived_late, start_statistics
@@ -26,6 +28,26 @@ def outbox_of(checkpoint: str) -> FolderTopic:
     return FolderTopic(checkpoint, "outbox")
 
 
+def _punctual(run: StreamRun | Rereading, packets: DataFrame, wait_s: int | None) -> DataFrame:
+    """Set aside the packet records that took more than `wait_s` to arrive, and return the others."""
+    if wait_s is None or "arrived_at" not in packets.columns:
+        return packets
+    run.set_aside("late_packets", packets.where(arrived_late(wait_s)))
+    return packets.where(~arrived_late(wait_s).eqNullSafe(True))
+
+
+def _keep_missed_packets(run: StreamRun, feed: Feed, source: str, width_s: int, handover: Handover | None) -> None:
+    def metered(again: Rereading) -> DataFrame:
+        return _punctual(again, feed(again, source), run.pace.wait_s)
+
+    def judged(again: Rereading) -> DataFrame:
+        return metered(again) if handover is None else split_at(metered(again), handover.cut_ms)[1]
+
+    if "statistics" in run.queries:
+        run.watchers["statistics"] = MissedPackets(run, "statistics", metered, width_s)
+    run.watchers["alerts"] = MissedPackets(run, "alerts", judged, width_s=1)
+
+
 def start_monitor(
     spark: SparkSession,
     source: str,
@@ -53,7 +75,8 @@ def start_monitor(
 
     Alerts for a broker go through an outbox, so the table and the console go on while it is down.
     Bad lines, and packet records that took longer to arrive than the monitor waits, are kept unchanged
-    in `bad_lines` and `late_packets` below `side_folder`.
+    in `bad_lines` and `late_packets` below `side_folder`. Any other packet that the statistics or the rules
+    read after closing its window, as from a file that landed late, is kept there in `missed_packets`.
     """
     if isinstance(settings, str):
         settings = load_settings(spark, settings)
@@ -64,13 +87,12 @@ def start_monitor(
     run = StreamRun(spark, checkpoint, pace or live_pace(feed), side_folder)
     own_alerts = topic if isinstance(topic, FolderTopic) else outbox_of(checkpoint)
     try:
-        packets = feed(run, source)
-        if run.pace.wait_s is not None and "arrived_at" in packets.columns:
-            run.set_aside("late_packets", packets.where(arrived_late(run.pace.wait_s)))
-            packets = packets.where(~arrived_late(run.pace.wait_s).eqNullSafe(True))
+        packets = _punctual(run, feed(run, source), run.pace.wait_s)
         if table is not None:
             start_statistics(run, packets, table, width_s)
         start_alerts(run, packets, settings, own_alerts, include_recoveries, handover, retention_s)
+        if run.pace.wait_s is not None:
+            _keep_missed_packets(run, feed, source, width_s, handover)
         if console:
             run.start_downstream("console", echoing(own_alerts.subscribe(spark), transcript))
         if own_alerts is not topic:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
+from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,14 @@ class LateTraffic(RuntimeError):
     """Packets landed for a time that had been declared complete, and were not counted."""
 
 
+class BatchWatcher(Protocol):
+    """Is told how many totals each batch of a query dropped as late, and to save its place when the run stops."""
+
+    def batch_ended(self, batch: int, dropped: int) -> None: ...
+
+    def save(self) -> None: ...
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a run moves through its input. It may differ from one run of a job to the next.
@@ -110,6 +119,7 @@ class StreamRun:
         self.side_folder = side_folder or f"{checkpoint}/set_aside"
         self.clock = EventClock(spark, f"{checkpoint}/marks", pace.wait_s)
         self.queries: dict[str, StreamingQuery] = {}
+        self.watchers: dict[str, BatchWatcher] = {}
         self.dropped_as_late = 0
         self._last_seen_batch: dict[str, int] = {}
         self._marked = False
@@ -230,6 +240,8 @@ class StreamRun:
         for query in self.queries.values():
             query.stop()
         self._count_late_rows()
+        for watcher in self.watchers.values():
+            watcher.save()
 
     def _ends_by_itself(self) -> bool:
         return self.pace.every_s is None and self._closing_times is None
@@ -310,6 +322,8 @@ class StreamRun:
                     if late := sum(op.numRowsDroppedByWatermark for op in batch.stateOperators):
                         self.dropped_as_late += late
                         _log.warning("%s: traffic came too late for %d closed windows", name, late)
+                    if name in self.watchers:
+                        self.watchers[name].batch_ended(batch.batchId, late)
 
 
 def keep_running(
