@@ -26,6 +26,7 @@ DISGUISES = {
     "stuuuupiid": "stupid",
     "iiddiioott": "idiot",
     "st*pid": "stupid",
+    "w**t*less": "worthless",
 }
 
 
@@ -54,8 +55,9 @@ def test_decoding_finds_the_cheapest_of_all_paths(model):
     def cost(path) -> float:
         return sum(arc[1] for arc in path) + restorer.extend(0, "".join(arc[0] for arc in path) + " ")[1]
 
-    for _ in range(200):
-        word = "".join(chance.choices("ddoot1!0 .", k=6))
+    plain = ["".join(chance.choices("ddoot1!0 .", k=6)) for _ in range(200)]
+    starred = ["{}**{}{}".format(*chance.choices("dilopst", k=3)) for _ in range(40)]
+    for word in [*plain, *starred, "w**th*ess", "s**p*d", "x**q*z"]:
         paths = list(product(*lattice(word)))
         decoded = restorer.decode(word)
         chosen = [path for path in paths if "".join(arc[0] for arc in path) == decoded]

@@ -6,8 +6,8 @@ arc for every string that it may stand for. Viterbi decoding finds the path whos
 cost under a character language model is least. All costs are negative natural logarithms.
 """
 
-import heapq
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -24,7 +24,12 @@ from wiretally.llm.ragged import character_class, code_points
 _BOUNDARY, _SYMBOL_BITS, _ORDER = 0, 5, 4
 _SYMBOLS = 1 << _SYMBOL_BITS
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_BEAM = 24
+# From about this many moves in a step, arrays are faster than a loop.
+_MANY_MOVES = 2000
+
+Step = list[tuple[str, float]]
+# By context: the least cost of reaching it, and the arcs taken as a linked list, last one first.
+Paths = dict[int, tuple[float, tuple]]
 
 # The letters that a character may stand for.
 LOOK_ALIKES = {
@@ -105,7 +110,7 @@ def _repetition_cost(meant: int, written: int) -> float:
     return 0.0 if meant == written <= 2 else _DOUBLED_UP if written == 2 else _DRAWN_OUT
 
 
-def arcs(character: str, repeats: int) -> list[tuple[str, float]]:
+def arcs(character: str, repeats: int) -> Step:
     """What a run of one character may stand for, each with its channel cost."""
     if character.isalpha():
         return [(character * n, _repetition_cost(n, repeats)) for n in sorted({1, min(repeats, 2), repeats})]
@@ -120,13 +125,11 @@ def arcs(character: str, repeats: int) -> list[tuple[str, float]]:
     return [*found, (character * repeats, _LITERAL)]
 
 
-def lattice(word: str) -> list[list[tuple[str, float]]]:
+def lattice(word: str) -> Iterator[Step]:
     """The arcs of each step. Every star is a step of its own, as each may hide another letter."""
-    steps = []
     for character, run in groupby(word):
         repeats = len(list(run))
-        steps += [arcs("*", 1)] * repeats if character == "*" else [arcs(character, repeats)]
-    return steps
+        yield from [arcs("*", 1)] * repeats if character == "*" else [arcs(character, repeats)]
 
 
 class Restorer:
@@ -148,28 +151,22 @@ class Restorer:
         mended = pc.replace_with_mask(lines.values, suspect, pa.array(restored, pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(lines.offsets, mended), "\n")
 
-    def extend(self, context: int, letters: str) -> tuple[int, float]:
-        """The context after some letters, and their cost under the language model."""
-        cost = 0.0
+    def extend(self, context: int | np.ndarray, letters: str) -> tuple:
+        """The context after some letters, and their cost under the language model. An array gives arrays."""
+        costs, cost = self._costs if isinstance(context, int) else self._costs.obj, context * 0.0
         for letter in letters:
             symbol = self._symbols[ord(letter)]
             gram = context << _SYMBOL_BITS | symbol
-            cost += self._costs[gram]
-            context = gram % _CONTEXTS if symbol != _BOUNDARY else _BOUNDARY
+            cost += costs[gram]
+            context = gram % _CONTEXTS * (symbol != _BOUNDARY)
         return context, cost
 
     def decode(self, word: str) -> str:
-        """The cheapest reading of a word. Paths that end in the same context compete, within a beam."""
-        paths: dict[int, tuple[float, tuple]] = {_BOUNDARY: (0.0, ())}
+        """The cheapest reading of a word. A path is given up only for a cheaper one that ends in the same context."""
+        paths: Paths = {_BOUNDARY: (0.0, ())}
         for step in lattice(word):
-            reached: dict[int, tuple[float, tuple]] = {}
-            for context, (so_far, trail) in paths.items():
-                for letters, channel_cost in step:
-                    after, cost = self.extend(context, letters)
-                    cost += so_far + channel_cost
-                    if after not in reached or cost < reached[after][0]:
-                        reached[after] = (cost, (letters, trail))
-            paths = reached if len(reached) <= _BEAM else dict(heapq.nsmallest(_BEAM, reached.items(), _path_cost))
+            advance = self._advance if len(paths) * len(step) < _MANY_MOVES else self._advance_as_arrays
+            paths = advance(paths, step)
         _, trail = paths[min(paths, key=lambda context: paths[context][0] + self.extend(context, " ")[1])]
         reading = []
         while trail:
@@ -177,10 +174,30 @@ class Restorer:
             reading.append(letters)
         return "".join(reversed(reading))
 
+    def _advance(self, paths: Paths, step: Step) -> Paths:
+        reached: Paths = {}
+        for context, (so_far, trail) in paths.items():
+            for letters, channel_cost in step:
+                after, cost = self.extend(context, letters)
+                cost += so_far + channel_cost
+                if after not in reached or cost < reached[after][0]:
+                    reached[after] = (cost, (letters, trail))
+        return reached
+
+    def _advance_as_arrays(self, paths: Paths, step: Step) -> Paths:
+        """`_advance` for the hundreds of contexts that are open after two stars."""
+        (so_far, trails), (readings, channel_costs) = zip(*paths.values()), zip(*step)
+        contexts = np.array(list(paths))
+        after, costs = map(np.column_stack, zip(*(self.extend(contexts, letters) for letters in readings)))
+        after, costs = after.ravel(), (costs + np.add.outer(so_far, channel_costs)).ravel()
+        least = np.full(_CONTEXTS, np.inf)
+        np.minimum.at(least, after, costs)
+        best = np.flatnonzero(costs == least[after])
+        return {
+            context: (cost, (readings[move % len(step)], trails[move // len(step)]))
+            for move, context, cost in zip(best.tolist(), after[best].tolist(), costs[best].tolist())
+        }
+
     def _restore_word(self, word: str) -> str:
         core = word.rstrip("!")
         return self.decode(core) + word[len(core) :] if self._signs.search(core) else word
-
-
-def _path_cost(path: tuple) -> float:
-    return path[1][0]

@@ -24,7 +24,6 @@ from wiretally.llm.ragged import code_points
 THRESHOLD = 0.7
 _CUE_LENGTHS = (5, 6)
 _LEAST_EVIDENCE = 14.0
-_MOST_CUES = 2000
 _PASSAGE_CHARACTERS = 3000
 _PHRASE_CHARACTERS = 100
 _TYPICAL_WEIGHT = 4.0
@@ -121,7 +120,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, characters: Charac
     return saved(single.select("toxic", plain.alias("plain")), "toxicity_sample")
 
 
-def _lexicon(sample: DataFrame) -> Lexicon:
+def _lexicon(sample: DataFrame, max_cues: int) -> Lexicon:
     """The words and parts of words that are far more frequent in toxic texts than chance would have it.
 
     A word is counted once for each different pair of neighbours, so copies of a text add no evidence.
@@ -145,7 +144,7 @@ def _lexicon(sample: DataFrame) -> Lexicon:
     rate = toxic / (toxic + clean)
     evidence = toxic * F.log(rate / share) + F.coalesce(clean * F.log((1 - rate) / (1 - share)), F.lit(0))
     likely = cues.groupBy("cue").agg(*totals).where((rate > (1 + share) / 2) & (evidence >= _LEAST_EVIDENCE))
-    best = likely.orderBy(evidence.desc(), "cue").take(_MOST_CUES)
+    best = likely.orderBy(evidence.desc(), "cue").take(max_cues)
     counts = np.array([(row.clean, row.toxic) for row in best]).reshape(-1, 2)
     return Lexicon([row.cue for row in best], counts, all_clean / all_toxic)
 
@@ -166,15 +165,18 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray
     return coefficients
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 10_000) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_cues: int = 2000
+) -> ToxicityModel:
     """Learn spelling from all `documents`, and cues from at most `max_labelled` of those that have a label.
 
     `labels` has `doc_id, toxic`. Labels other than 0 and 1 are ignored, and an id labelled both ways is
     toxic. An id with several texts gives one of them. Without labels of both kinds no cue is learned.
+    `max_cues` is the size of the classifier: it keeps that many cues, those with the most evidence.
     """
     characters = CharacterModel.fit(documents)
     sample = _training_sample(documents, labels, characters, max_labelled)
-    lexicon = _lexicon(sample)
+    lexicon = _lexicon(sample, max_cues)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigher = _Weigher(lexicon)
