@@ -2,6 +2,7 @@
 
 import json
 import math
+import weakref
 from types import SimpleNamespace
 
 import pandas as pd
@@ -166,6 +167,23 @@ def test_quota_warnings_start_afresh_at_midnight(ticks, cuts):
     assert emitted_by(QuotaProcessor(333, (50, 80, 100)), None, ticks, cuts) == sorted(expected.values())
 
 
+def test_a_backlog_is_read_chunk_by_chunk_under_the_default_rules():
+    processor = RuleProcessor(Transitions(), default_rules=json.dumps({2: dict(zip(RULE_FIELDS, (495.0, 60)))}))
+    OneHost(processor)
+    handed_over = []
+
+    def backlog():
+        for second in range(50, 0, -1):
+            assert sum(chunk() is not None for chunk in handed_over) <= 2
+            rows = pd.DataFrame({"tick": [f"{1000 * second} 10 1"], "rules": [None]})
+            handed_over.append(weakref.ref(rows))
+            yield rows
+
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 50_000 + AHEAD_MS)
+    (emitted,) = processor.handleInputRows(("h",), backlog(), clock)
+    assert [tuple(json.loads(text).values()) for text in emitted[0]] == [("h", 2, 50_000, 500, True, 495.0, 60)]
+
+
 def test_a_silent_host_is_forgotten_unless_it_is_in_breach():
     calm, breached = (OneHost(RuleProcessor(Transitions(), page_size=1), {2: (100.0, 5)}) for _ in range(2))
     for host, amount in ((calm, 100), (breached, 101)):

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import math
 from abc import abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -26,6 +27,13 @@ if TYPE_CHECKING:
 TICK_COLUMNS = ("tick_ms", "bytes", "packets")
 
 
+class Arrival(NamedTuple):
+    """A host's new `ticks` in time order, and the first chunk of its rows, for the columns that travel along."""
+
+    ticks: np.ndarray
+    first_chunk: pd.DataFrame
+
+
 class Outcome(NamedTuple):
     """Rows to emit; the state to keep, if any; and when to be called even if the host is silent."""
 
@@ -39,10 +47,13 @@ def _packed(ticks: DataFrame) -> GroupedData:
     return packed.groupBy("host_ip")
 
 
-def sorted_ticks(chunks: list[pd.DataFrame]) -> np.ndarray:
-    """The `TICK_COLUMNS` of a processor's input as one array, in time order."""
-    text = " ".join(" ".join(chunk["tick"].tolist()) for chunk in chunks)
-    ticks = np.fromstring(text, np.int64, sep=" ").reshape(-1, len(TICK_COLUMNS))
+def sorted_ticks(chunks: Iterable[pd.DataFrame]) -> np.ndarray:
+    """The `TICK_COLUMNS` of a processor's input as one array, in time order.
+
+    Each chunk is parsed and let go as it comes, so a backlog is held at 24 bytes a tick and never as text.
+    """
+    parsed = [np.fromstring(" ".join(chunk["tick"].tolist()), np.int64, sep=" ") for chunk in chunks]
+    ticks = np.concatenate(parsed).reshape(-1, len(TICK_COLUMNS))
     return ticks[ticks[:, 0].argsort()]
 
 
@@ -63,7 +74,7 @@ class HostProcessor(StatefulProcessor):
     output_columns: dict[str, str]
 
     @abstractmethod
-    def step(self, state: tuple | None, chunks: list[pd.DataFrame], now_ms: float) -> Outcome:
+    def step(self, state: tuple | None, arrival: Arrival | None, now_ms: float) -> Outcome:
         """Take in a host's new rows, if any. All ticks up to `now_ms` have then been seen."""
 
     @property
@@ -87,14 +98,17 @@ class HostProcessor(StatefulProcessor):
         self._saved = handle.getValueState("host", f"timer bigint, {self.state_schema}")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        return self._step_and_emit(key, list(rows), timerValues)
+        chunks = iter(rows)
+        first = next(chunks)
+        return self._step_and_emit(key, Arrival(sorted_ticks(chain([first], chunks)), first), timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._step_and_emit(key, [], timerValues)
+        return self._step_and_emit(key, None, timerValues)
 
     def update(self, change: Callable[[tuple | None], Outcome], woken: bool = False) -> list[tuple]:
         """Apply `change` to the current host's state and return the rows that it emits."""
-        saved = self._saved.get() if self._saved.exists() else None
+        # Spark logs a warning whenever a missing value is read. A host with a timer always has one.
+        saved = self._saved.get() if woken or self._saved.exists() else None
         timer = saved[0] if saved and not woken else None
         rows, state, wake_ms = change(saved[1:] if saved else None)
 
@@ -112,11 +126,11 @@ class HostProcessor(StatefulProcessor):
             self._saved.clear()
         return rows
 
-    def _step_and_emit(self, key, chunks, timer_values) -> Iterator[pd.DataFrame]:
+    def _step_and_emit(self, key, arrival: Arrival | None, timer_values) -> Iterator[pd.DataFrame]:
         now_ms = timer_values.getCurrentWatermarkInMs() - AHEAD_MS
         if now_ms >= END_OF_TIME_MS:
             now_ms = math.inf
-        rows = self.update(lambda state: self.step(state, chunks, now_ms), woken=not chunks)
+        rows = self.update(lambda state: self.step(state, arrival, now_ms), woken=arrival is None)
         names = ["host_ip", *self.output_columns]
         texts = [json.dumps(dict(zip(names, (*key, *row)))) for row in rows]
         return iter([_as_frame(texts)] if texts else [])

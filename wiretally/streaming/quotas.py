@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.clock import DAY_MS, utc_day
 from wiretally.sinks.topics import Topic
 from wiretally.streaming.metering import closed_ticks
-from wiretally.streaming.per_host import HostProcessor, Outcome, sorted_ticks
+from wiretally.streaming.per_host import HostProcessor, Outcome
 from wiretally.streaming.runs import StreamRun
 
 _WARNING_SCHEMA = "host_ip string, utc_day date, level_percent int, tick_ms bigint, used_bytes bigint"
@@ -24,10 +24,10 @@ class QuotaProcessor(HostProcessor):
     def __init__(self, quota_bytes: int, level_percents: Sequence[int]):
         self._levels = {percent: quota_bytes * percent // 100 for percent in level_percents}
 
-    def step(self, state, chunks, now_ms) -> Outcome:
+    def step(self, state, arrival, now_ms) -> Outcome:
         warnings = []
-        if chunks:
-            ticks = sorted_ticks(chunks)
+        if arrival:
+            ticks = arrival.ticks
             days, firsts = np.unique((ticks[:, 0] - 1) // DAY_MS, return_index=True)
             for day, of_day in zip(days.tolist(), np.split(ticks, firsts[1:])):
                 used_before = state[1] if state and state[0] == day else 0

@@ -88,12 +88,18 @@ class _Host:
 
 
 class RuleProcessor(HostProcessor):
-    """Evaluates ticks that carry their host's `rules` as JSON, and passes the verdicts to a reporter."""
+    """Evaluates ticks that carry their host's `rules` as JSON, and passes the verdicts to a reporter.
+
+    Where `rules` is null, `default_rules` hold, so the ticks of hosts without settings travel light.
+    """
 
     state_schema = _Host.SCHEMA
 
-    def __init__(self, reporter: Reporter, page_size: int = TICKS_PER_PAGE, retention_s: int = 0):
+    def __init__(
+        self, reporter: Reporter, page_size: int = TICKS_PER_PAGE, retention_s: int = 0, default_rules: str = "{}"
+    ):
         self.reporter = reporter
+        self.default_rules = default_rules
         self.retention_s = retention_s
         self.page_size = page_size
         self.output_columns = {"limit_type": "int", **reporter.columns}
@@ -102,10 +108,11 @@ class RuleProcessor(HostProcessor):
         super().init(handle)
         self.pages = handle.getMapState("pages", PAGE_KEY_SCHEMA, PAGE_SCHEMA)
 
-    def step(self, state, chunks, now_ms) -> Outcome:
+    def step(self, state, arrival, now_ms) -> Outcome:
         host, reported = _Host(self, state), []
-        if chunks:
-            reported = host.evaluate(sorted_ticks(chunks), json.loads(chunks[0]["rules"].iat[0]))
+        if arrival:
+            own = arrival.first_chunk["rules"].iat[0]
+            reported = host.evaluate(arrival.ticks, json.loads(own if isinstance(own, str) else self.default_rules))
         return host.outcome(reported + host.pass_time(now_ms))
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
@@ -123,16 +130,15 @@ class RuleProcessor(HostProcessor):
             self.update(take_over)
 
 
-def _with_rules(run: StreamRun, new_ticks: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add each tick's `rules`, from a copy of the settings that stays fixed for this run.
+def _fixed_rules(run: StreamRun, settings: DataFrame) -> tuple[DataFrame, str]:
+    """Each named host's `rules` and the default ones as JSON, from a copy that stays fixed for this run.
 
     The copy is a table whose size Spark knows, so it is broadcast only while it is small.
     """
     rules = rules_by_host(settings).withColumn("rules", F.to_json("rules"))
     rules = stored(rules, f"{run.checkpoint}/rules/{uuid.uuid4().hex}")
     defaults = rules.where(F.col("host_ip").isNull()).collect()
-    fallback = F.lit(defaults[0].rules if defaults else "{}")
-    return new_ticks.join(rules, "host_ip", "left").withColumn("rules", F.coalesce("rules", fallback))
+    return rules, defaults[0].rules if defaults else "{}"
 
 
 def watch_rules(
@@ -154,5 +160,6 @@ def watch_rules(
     is_resumed = Files(run.spark, run.checkpoint).exists(f"{run.checkpoint}/rules")
     if is_resumed and not settings.where(F.col("period_s") > retention_s).isEmpty():
         _log.warning("some periods exceed the retention of %d s; any that were raised start incomplete", retention_s)
-    ruled = _with_rules(run, closed_ticks(packets, run.clock), settings)
-    return RuleProcessor(reporter, page_size, retention_s).apply_to(ruled, initial_state)
+    rules, default_rules = _fixed_rules(run, settings)
+    ruled = closed_ticks(packets, run.clock).join(rules, "host_ip", "left")
+    return RuleProcessor(reporter, page_size, retention_s, default_rules).apply_to(ruled, initial_state)
