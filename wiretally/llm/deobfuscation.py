@@ -7,7 +7,7 @@ cost under a character language model is least. All costs are negative natural l
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -59,7 +59,7 @@ _DRAWN_OUT, _DOUBLED_UP = 1.0, 3.0
 _GLYPH = r"\pL0-9@$!|+"
 _DOUBLED = "(?:" + "|".join(letter * 2 for letter in string.ascii_lowercase) + ")"
 _TRIPLED = "|".join(chr(code) * 3 for code in range(0x100) if chr(code).islower())
-# What shows that a word may be disguised. Arrow looks for it in every line, so it keeps to RE2's syntax.
+# What shows that a word may be disguised. Arrow looks for it in lines and words, so it keeps to RE2's syntax.
 _SIGNS = (
     rf"(?i)[0-9@$!|+]\pL|\pL[0-9@+|]|\pL\$\$?(?:[^$]|$)|\pL(?:[._-]|\*\*?)\pL|{_TRIPLED}|{_DOUBLED}{{3}}|ii|uu|yy"
     rf"|(?:^|[^{_GLYPH}])[\pL0-9@$](?: [\pL0-9@$!]){{2}}(?:[^{_GLYPH}]|$)"
@@ -132,24 +132,24 @@ def lattice(word: str) -> Iterator[Step]:
         yield from [arcs("*", 1)] * repeats if character == "*" else [arcs(character, repeats)]
 
 
+def _mended(lists: pa.Array, chosen: pa.Array, mend: Callable[[list[str]], pa.Array], separator: str) -> pa.Array:
+    """Each list of strings joined, after the `chosen` ones among all their strings have gone through `mend`."""
+    strings = pc.replace_with_mask(lists.values, chosen, mend(lists.values.filter(chosen).to_pylist()))
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, strings), separator)
+
+
 class Restorer:
     """Decodes the words that show a sign of disguise. All others are taken as written."""
 
     def __init__(self, model: CharacterModel):
         self._costs, self._symbols = memoryview(model.costs), memoryview(model.symbols)
-        self._signs, self._words = regex.compile(_SIGNS), regex.compile(_WORD)
+        self._words = regex.compile(f"({_WORD})")
         self._restored_word = lru_cache(maxsize=1 << 18)(self._restore_word)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with their disguised words decoded."""
         lines = pc.split_pattern(pc.utf8_lower(texts).cast(pa.string()), "\n")
-        suspect = pc.match_substring_regex(lines.values, _SIGNS)
-        restored = [
-            self._words.sub(lambda word: self._restored_word(word[0]), line)
-            for line in lines.values.filter(suspect).to_pylist()
-        ]
-        mended = pc.replace_with_mask(lines.values, suspect, pa.array(restored, pa.string()))
-        return pc.binary_join(pa.ListArray.from_arrays(lines.offsets, mended), "\n")
+        return _mended(lines, pc.match_substring_regex(lines.values, _SIGNS), self._restore_lines, "\n")
 
     def extend(self, context: int | np.ndarray, letters: str) -> tuple:
         """The context after some letters, and their cost under the language model. An array gives arrays."""
@@ -198,6 +198,12 @@ class Restorer:
             for move, context, cost in zip(best.tolist(), after[best].tolist(), costs[best].tolist())
         }
 
+    def _restore_lines(self, lines: list[str]) -> pa.Array:
+        """What lies between words has no letter or look-alike, so it never shows a sign of disguise."""
+        pieces = pa.array(map(self._words.split, lines), pa.list_(pa.string()))
+        disguised = pc.match_substring_regex(pc.utf8_rtrim(pieces.values, "!"), _SIGNS)
+        return _mended(pieces, disguised, lambda words: pa.array(map(self._restored_word, words), pa.string()), "")
+
     def _restore_word(self, word: str) -> str:
         core = word.rstrip("!")
-        return self.decode(core) + word[len(core) :] if self._signs.search(core) else word
+        return self.decode(core) + word[len(core) :]
