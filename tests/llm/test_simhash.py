@@ -9,9 +9,11 @@ import pytest
 import xxhash
 
 from tests.llm.building import documents, in_any_order, prose, with_clashing_columns
-from wiretally.llm.corpus import read_corpus_table
+from tests.test_scale import plan_of
+from wiretally.llm.corpus import read_corpus_table, saved
 from wiretally.llm.queries import simhash_classes
 from wiretally.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_classes
+from wiretally.operators.components import least_connected
 
 
 def simhash_naively(text: str | None) -> int:
@@ -70,3 +72,21 @@ def test_odd_rows_get_a_class_and_one_row_of_each_class_stays(spark):
     assert kept.columns == table.columns
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(rows[n] for n in (1, 3, 5, 6, 7))
     assert drop_near_duplicates(table.limit(0)).isEmpty()
+
+
+def test_dropping_near_duplicates_broadcasts_no_signatures(spark, monkeypatch):
+    plans = []
+
+    def noting_its_plan(step):
+        def noted(rows, *more):
+            plans.append(plan_of(rows))
+            return step(rows, *more)
+
+        return noted
+
+    for step in (saved, least_connected):
+        monkeypatch.setattr(f"wiretally.llm.simhash.{step.__name__}", noting_its_plan(step))
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 10, 50)) for n in range(20)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+    assert any("wildcard" in plan for plan in plans) and any("halfway" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in [*plans, plan_of(kept)])

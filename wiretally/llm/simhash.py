@@ -4,7 +4,7 @@ Two fingerprints at most `k` bits apart, cut into `k // 2 + 1` segments, have a
 most one bit differs. So they agree on one of that segment's variants with a single bit blanked out
 (Zhang et al., "HmSearch", 2013). Each distinct fingerprint gets its 64 variants as signatures, equal
 signatures are joined, and the distance is verified. For two bits that makes keys of 31 bits, where
-three exact segments would have 21.
+three exact segments would have 21. Every table here grows with the corpus, so none is broadcast.
 """
 
 from itertools import combinations, repeat
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wiretally.llm.batches import per_text
 from wiretally.llm.corpus import document_key, saved, unused_name
 from wiretally.operators.components import least_connected
-from wiretally.operators.skew import join_summary
+from wiretally.operators.skew import join_summary, never_broadcast
 
 BITS = 64
 SEED = 42
@@ -79,7 +79,7 @@ def _links_halfway(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return flipped.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("halfway"))
 
     hubs = surroundings(max_distance // 2).groupBy("halfway").agg(F.min("fingerprint").alias("other"))
-    return surroundings((max_distance + 1) // 2).join(hubs, "halfway").select("fingerprint", "other")
+    return surroundings((max_distance + 1) // 2).join(never_broadcast(hubs), "halfway").select("fingerprint", "other")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, crowd: int = 16) -> DataFrame:
@@ -91,11 +91,11 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, crowd: int
     keys = ["wildcard", "variant"]
     signatures = _signatures(fingerprints, max_distance)
     sizes = signatures.groupBy(*keys).count().where(F.col("count") > 1)
-    shared = saved(join_summary(signatures, sizes, keys), "shared_signatures")
+    shared = saved(join_summary(never_broadcast(signatures), sizes, keys), "shared_signatures")
 
     small = shared.where(F.col("count") <= crowd).drop("count")
     one, other = F.col("fingerprint"), F.col("other")
-    candidates = small.join(small.withColumnRenamed("fingerprint", "other"), keys)
+    candidates = never_broadcast(small).join(small.withColumnRenamed("fingerprint", "other"), keys)
     verified = candidates.where((one < other) & (F.bit_count(one.bitwiseXOR(other)) <= max_distance))
     crowded = shared.where(F.col("count") > crowd).select("fingerprint").distinct()
     return verified.select(one, other).union(_links_halfway(crowded, max_distance))
@@ -108,9 +108,10 @@ def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> tup
     rank = F.struct(F.col("document.doc_id").isNull().alias("lacks_id"), "document")
     distinct = saved(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "distinct_simhashes")
     roots = least_connected(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(never_broadcast(roots), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     keepers = rooted.groupBy("root").agg(F.min("rank")["document"].alias("keeper"))
-    return rows, join_summary(rooted, keepers, ["root"]).select("fingerprint", "keeper")
+    return rows, join_summary(rooted, never_broadcast(keepers), ["root"]).select("fingerprint", "keeper")
 
 
 def near_duplicate_classes(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -130,6 +131,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Exactly one row of each class, the one with the least id, even if rows or ids are repeated."""
     _, keepers = _classes(documents, shingle_words, max_distance)
     key = unused_name(documents, "document")
-    chosen = documents.withColumn(key, document_key()).join(keepers.select("keeper").distinct().toDF(key), key, "semi")
+    wanted = keepers.select("keeper").distinct().toDF(key)
+    chosen = documents.withColumn(key, document_key()).join(never_broadcast(wanted), key, "semi")
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
     return chosen.withColumn(key, F.row_number().over(copies)).where(F.col(key) == 1).drop(key)

@@ -19,6 +19,15 @@ def join_summary(
     return rows.join(packed, F.struct(*keys) == F.col("summary_key"), how).drop("summary_key")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` shuffle both of its sides, however small they look.
+
+    Spark plans a broadcast by the size of the compressed files behind a side and takes no account
+    of generators, so rows that were exploded from a small file pass for a small table.
+    """
+    return rows.hint("merge")
+
+
 def blocks_reached(time: str, block_width: int, before: int = 0, after: int = 0) -> Column:
     """A generator of every time block that `[time - before, time + after]` overlaps.
 
