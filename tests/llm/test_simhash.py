@@ -90,3 +90,9 @@ def test_dropping_near_duplicates_broadcasts_no_signatures(spark, monkeypatch):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
     assert any("wildcard" in plan for plan in plans) and any("halfway" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in [*plans, plan_of(kept)])
+
+
+def test_classes_are_joined_to_their_documents_without_a_broadcast(spark):
+    classes = near_duplicate_classes(documents(spark, [(n, prose(n % 2, 50)) for n in range(4)]))
+    assert sorted((row.doc_id, row.component_id) for row in classes.collect()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert "Broadcast" not in plan_of(classes)

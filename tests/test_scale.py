@@ -137,3 +137,9 @@ def test_long_chains_collapse_into_their_least_node(spark):
     chains = [[node(place) for place in places] for places in (range(200), range(200, 400))]
     expected = sorted((member, min(chain)) for chain in chains for member in chain if member != min(chain))
     assert rows_of(least_connected(spark.createDataFrame(links, "a long, b long"))) == expected
+
+
+def test_the_estimated_size_of_components_does_not_compound_over_the_passes(spark):
+    roots = least_connected(spark.range(8).selectExpr("id", "id + 1 AS next"))
+    assert rows_of(roots) == [(node, 0) for node in range(1, 9)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6

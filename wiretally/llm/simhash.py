@@ -122,7 +122,7 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 3, max_dis
     never names it, so `component_id` is null only if the class has no id at all. Other columns are ignored.
     """
     rows, keepers = _classes(documents, shingle_words, max_distance)
-    return join_summary(rows, keepers, ["fingerprint"]).select(
+    return join_summary(rows, never_broadcast(keepers), ["fingerprint"]).select(
         "document.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
 

@@ -9,12 +9,21 @@ back instead of being gathered into a list, so hubs need no special care.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.operators.skew import join_summary
-from wiretally.storage.workspace import checkpointed
+from wiretally.operators.skew import join_summary, never_broadcast
+from wiretally.storage.workspace import new_workspace, stored
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    """The edges as a table of their own.
+
+    A checkpoint would keep the size that Spark estimated, which each join squares: the estimate
+    alone would have millions of digits after a dozen passes.
+    """
+    return stored(edges, new_workspace(edges.sparkSession, "edges"))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    return never_broadcast(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -47,11 +56,11 @@ def least_connected(links: DataFrame) -> DataFrame:
     `links` has two columns of one orderable type. Direction and repeats do not matter.
     """
     one, other = links.columns
-    edges = checkpointed(
+    edges = _written(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = _written(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
