@@ -4,7 +4,8 @@ At each of a host's ticks, a rule totals that tick and those at most `period_s`
 older, and is breached if its fact is above `limit_value`. Silence changes nothing.
 
 Every window here runs over one host's ticks, of which there is at most one per second
-whatever share of the packets the host receives. They all share one shuffle by host.
+whatever share of the packets the host receives. They all share one shuffle by host,
+whose number of tasks grows with the input.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.limits import LIMIT_TYPES, fact_value, is_alert, reach_ms
 from wiretally.operators.rules import RULE_KEY, Rule, is_complete, rule_of_type, with_settings
+from wiretally.operators.spreading import spread
 
 ALERT_COLUMNS = [*RULE_KEY, "tick_ms", "fact_value", "limit_value", "period_s"]
 
@@ -33,7 +35,7 @@ def so_far(ordered: WindowSpec) -> WindowSpec:
 
 def by_host(ticks: DataFrame) -> DataFrame:
     """The one shuffle that joins and windows share, done while the rows are still narrow."""
-    return ticks.repartition("host_ip")
+    return spread(ticks, "host_ip")
 
 
 def _with_trailing_totals(ticks: DataFrame, periods: Sequence[str]) -> DataFrame:

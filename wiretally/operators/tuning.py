@@ -10,7 +10,7 @@ from wiretally.functions.clock import SECOND_MS, window_end_ms
 from wiretally.functions.limits import LIMIT_TYPES, each_limit_type, is_alert, reach_s
 from wiretally.operators.rules import RULE_KEY, is_complete, rule_of_type, with_settings
 from wiretally.operators.states import alerts, by_host, evaluate, rule_states, so_far
-from wiretally.operators.traffic import packet_totals, summed_totals
+from wiretally.operators.traffic import packet_totals
 from wiretally.storage.workspace import checkpointed
 
 
@@ -122,17 +122,21 @@ def alerts_changed_by_lateness(packets: DataFrame, settings: DataFrame, wait_s:
     """
     tick_ms = window_end_ms("ts", 1)
     in_time = F.unix_millis("arrived_at") < tick_ms + wait_s * SECOND_MS
-    parts = checkpointed(
-        packets.groupBy("host_ip", tick_ms.alias("tick_ms"), in_time.alias("in_time")).agg(*packet_totals())
+    length = F.when(in_time, F.col("wire_len"))
+    totals_in_time = F.struct(F.sum(length).alias("bytes"), F.count(length).alias("packets"))
+    complete = checkpointed(
+        packets.groupBy("host_ip", tick_ms.alias("tick_ms")).agg(
+            *packet_totals(), F.when(F.bool_or(in_time), totals_in_time).alias("in_time")
+        )
     )
-    complete = parts.groupBy("host_ip", "tick_ms").agg(*summed_totals())
+    punctual = complete.where(F.col("in_time").isNotNull()).select("host_ip", "tick_ms", "in_time.*")
 
     def raised(ticks: DataFrame, effect: str) -> DataFrame:
         return alerts(rule_states(ticks, settings)).withColumn("effect", F.lit(effect))
 
     return (
         raised(complete, "missed")
-        .unionByName(raised(parts.where("in_time"), "spurious"))
+        .unionByName(raised(punctual, "spurious"))
         .groupBy(*RULE_KEY, "tick_ms")
         .agg(F.count("*").alias("raised"), *(F.max(name).alias(name) for name in ("effect", "fact_value")))
         .where(F.col("raised") == 1)

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,11 @@ class Files:
         finally:
             stream.close()
         self.publish(draft, path)
+
+
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The bytes in the files that `DataFrame.inputFiles` names, which may lie in several file systems."""
+    as_uri, as_path = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    paths = (as_path(as_uri(uri)) for uri in uris)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
