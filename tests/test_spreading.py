@@ -65,3 +65,7 @@ def test_ticks_without_files_are_spread_by_their_number(spark, allow_per_task, c
 
 def test_alerts_changed_by_lateness_are_spread(assert_spreads):
     assert_spreads(alerts.late_packet_alert_impact)
+
+
+def test_the_lateness_profile_is_spread(assert_spreads):
+    assert_spreads(feeds.late_packet_profile)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.clock import SECOND_US, slot_number
 from wiretally.operators.skew import join_summary
+from wiretally.operators.spreading import spread
 from wiretally.storage.workspace import checkpointed
 
 _ARRIVAL_BLOCK_US = 60 * SECOND_US
@@ -49,7 +50,8 @@ def _with_newest_before(arrivals: DataFrame) -> DataFrame:
         .select(*block_key, earlier(Window.partitionBy("device").orderBy("block")).alias("carry_us"))
     )
     in_block = earlier(Window.partitionBy(*block_key).orderBy("arrived_us"))
-    return arrivals.join(blocks, block_key).withColumn("newest_before_us", F.greatest(in_block, "carry_us"))
+    carried = spread(arrivals, *block_key).join(blocks, block_key)
+    return carried.withColumn("newest_before_us", F.greatest(in_block, "carry_us"))
 
 
 def lateness_profile(
