@@ -69,3 +69,7 @@ def test_alerts_changed_by_lateness_are_spread(assert_spreads):
 
 def test_the_lateness_profile_is_spread(assert_spreads):
     assert_spreads(feeds.late_packet_profile)
+
+
+def test_alerts_under_changing_rules_are_spread(assert_spreads):
+    assert_spreads(alerts.alerts_under_changing_rules)

@@ -22,6 +22,7 @@ from wiretally.operators.rules import (
     rule_of_type,
     with_settings,
 )
+from wiretally.operators.spreading import spread
 from wiretally.operators.states import by_host, evaluate, evaluate_varying, so_far
 
 _VERSION_FIELDS = ["changed_at", "change_id", *RULE_FIELDS, "removed"]
@@ -107,9 +108,9 @@ def states_under_changing_rules(
     )
     # Versions have no packets, so they sort before the first tick that they govern.
     timeline = so_far(Window.partitionBy(*RULE_KEY).orderBy("tick_ms", "packets"))
+    events = ticks.select("*", each_limit_type()).unionByName(versions, allowMissingColumns=True)
     ruled = (
-        ticks.select("*", each_limit_type())
-        .unionByName(versions, allowMissingColumns=True)
+        spread(events, *RULE_KEY, sized_by=ticks)
         .withColumn("own", F.last("own", ignorenulls=True).over(timeline))
         .where(F.col("packets").isNotNull())
         .select(*ticks.columns, "limit_type", "own.*")
