@@ -73,3 +73,7 @@ def test_the_lateness_profile_is_spread(assert_spreads):
 
 def test_alerts_under_changing_rules_are_spread(assert_spreads):
     assert_spreads(alerts.alerts_under_changing_rules)
+
+
+def test_rule_headroom_is_spread(assert_spreads):
+    assert_spreads(alerts.rule_headroom)
