@@ -77,3 +77,7 @@ def test_alerts_under_changing_rules_are_spread(assert_spreads):
 
 def test_rule_headroom_is_spread(assert_spreads):
     assert_spreads(alerts.rule_headroom)
+
+
+def test_the_sweep_for_the_tightest_limit_is_spread(assert_spreads):
+    assert_spreads(alerts.limit_for_alert_budget)
