@@ -81,3 +81,7 @@ def test_rule_headroom_is_spread(assert_spreads):
 
 def test_the_sweep_for_the_tightest_limit_is_spread(assert_spreads):
     assert_spreads(alerts.limit_for_alert_budget)
+
+
+def test_limit_scenarios_are_spread(assert_spreads):
+    assert_spreads(alerts.limit_what_if)
