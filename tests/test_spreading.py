@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import SECOND, numbered, packet, rows_of, write_tables
+from tests.building import SECOND, numbered, packet, rows_of, table, write_tables
 from wiretally.operators.states import by_host
 from wiretally.plans import alerts, feeds
 from wiretally.storage.workspace import checkpointed
@@ -56,6 +56,21 @@ def assert_spreads(spark, tmp_path, allow_per_task):
     return check
 
 
+@pytest.fixture(scope="module")
+def steady_traffic(spark, tmp_path_factory) -> str:
+    """20,000 packets that take a few kilobytes on disk: one a second for each of 200 hosts."""
+    data_dir = str(tmp_path_factory.mktemp("steady"))
+    defaults = numbered((None, 1, 100.0, 5), (None, 2, 600.0, 5))
+    table(spark, "host_settings", defaults).write.parquet(f"{data_dir}/host_settings.parquet")
+    spark.range(0, 20_000, 1, 1).selectExpr(
+        "timestamp_seconds(id div 200) AS ts",
+        "concat('192.0.2.', id % 200) AS host_ip",
+        "4 AS ip_version",
+        "60 + id div 200 * 37 % 90 AS wire_len",
+    ).write.parquet(f"{data_dir}/packets.parquet")
+    return data_dir
+
+
 @pytest.mark.parametrize(("count", "tasks"), [(1_000, 5), (4_000, 20)])
 def test_ticks_without_files_are_spread_by_their_number(spark, allow_per_task, count, tasks):
     allow_per_task(3_200)
@@ -63,6 +78,19 @@ def test_ticks_without_files_are_spread_by_their_number(spark, allow_per_task, c
     assert by_host(ticks).rdd.getNumPartitions() == tasks
 
 
+def test_rows_are_counted_whatever_their_folders_are_called(spark, tmp_path, allow_per_task):
+    allow_per_task(16_000)
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("'h' AS host_ip", "if(id < 5, 'eth0:1', 'a b+c') AS device")
+    rows.write.parquet(str(tmp_path / "site [1] {a,b} 5%" / "traffic"), partitionBy="device")
+    assert by_host(spark.read.parquet(f"{tmp_path}/*/traffic")).rdd.getNumPartitions() == 10
+
+
+def test_files_of_other_formats_are_spread_by_their_size(spark, tmp_path, allow_per_task):
+    allow_per_task(100)
+    (tmp_path / "hosts.csv").write_text("192.0.2.1\n" * 70)
+    assert by_host(spark.read.csv(str(tmp_path), "host_ip string")).rdd.getNumPartitions() == 7
+
+
 def test_alerts_changed_by_lateness_are_spread(assert_spreads):
     assert_spreads(alerts.late_packet_alert_impact)
 
@@ -83,5 +111,13 @@ def test_the_sweep_for_the_tightest_limit_is_spread(assert_spreads):
     assert_spreads(alerts.limit_for_alert_budget)
 
 
+def test_the_sweep_is_spread_however_well_the_traffic_compresses(spark, steady_traffic, allow_per_task):
+    expected = rows_of(alerts.limit_for_alert_budget(spark, steady_traffic))
+    allow_per_task(16_000)
+    found, tasks = rows_and_widest_stage(spark, alerts.limit_for_alert_budget, steady_traffic)
+    assert len(expected) == 400 and found == expected
+    assert tasks == 10
+
+
 def test_limit_scenarios_are_spread(assert_spreads):
     assert_spreads(alerts.limit_what_if)

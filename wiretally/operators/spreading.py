@@ -3,11 +3,17 @@
 Adaptive execution merges partitions by their compressed size. A tick or an arrival takes about
 ten bytes there, but hundreds once it is copied and sorted for a window, so a partition that
 looks small can fill gigabytes. A shuffle with a stated number of partitions is never merged.
+
+The size of the input files can mislead in the same way: steady traffic is stored in less than
+a byte a packet. So their rows are counted too.
 """
 
+import re
 from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wiretally.storage.files import total_size
 
@@ -15,12 +21,26 @@ INPUT_BYTES_PER_TASK = "spark.wiretally.inputBytesPerTask"
 
 _DEFAULT_BYTES_PER_TASK = 4 * 2**20
 _STORED_ROW_BYTES = 16
+_LEAST_ROW_BYTES = 8
+
+
+def _parquet_rows(spark: SparkSession, uris: list[str]) -> int:
+    """The rows in the Parquet files among `uris`, from their footers. No column is read."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris if uri.endswith(".parquet")]
+    # A recursive lookup infers no partitions, whose folders may differ from table to table.
+    reader = spark.read.schema(StructType()).option("recursiveFileLookup", True)
+    return reader.parquet(*literal_paths).count() if literal_paths else 0
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind `rows`. Rows that have none, such as a checkpoint's, are counted."""
-    files = rows.inputFiles()
-    return total_size(rows.sparkSession, files) if files else rows.count() * _STORED_ROW_BYTES
+    """The size of the files behind `rows`, but at least a few bytes for each row stored there.
+
+    Rows that have no files, such as a checkpoint's, are counted.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not files:
+        return rows.count() * _STORED_ROW_BYTES
+    return max(total_size(spark, files), _parquet_rows(spark, files) * _LEAST_ROW_BYTES)
 
 
 def spread(rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> DataFrame:
