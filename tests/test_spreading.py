@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import SECOND, numbered, packet, rows_of, table, write_tables
 from wiretally.operators.states import by_host
-from wiretally.plans import alerts, feeds
+from wiretally.plans import alerts, feeds, history
 from wiretally.storage.workspace import checkpointed
 
 PER_TASK = "spark.wiretally.inputBytesPerTask"
@@ -19,6 +19,13 @@ def allow_per_task(spark):
     spark.conf.unset(PER_TASK)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def rows_and_widest_stage(spark, query, data_dir: str) -> tuple[list[tuple], int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -107,6 +114,28 @@ def test_rule_headroom_is_spread(assert_spreads):
     assert_spreads(alerts.rule_headroom)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [alerts.rule_headroom, alerts.limit_what_if, alerts.settings_change_impact, feeds.late_packet_profile],
+    ids=lambda query: query.__name__,
+)
+def test_traffic_stays_spread_when_joined_without_a_broadcast(assert_spreads, no_broadcasts, query):
+    assert_spreads(query)
+
+
+def test_stored_statistics_stay_spread_when_joined_without_a_broadcast(spark, tmp_path, allow_per_task, no_broadcasts):
+    data_dir = write_tables(
+        tmp_path,
+        stats_history=[(str(n * 10_000), f"192.0.2.{n % 50}", n, float(n)) for n in range(1, 1_000)],
+        host_settings=numbered((None, 2, 500.0, 100)),
+    )
+    expected = rows_of(history.history_limit_backtest(spark, data_dir))
+    allow_per_task((tmp_path / "stats_history.parquet").stat().st_size // 10)
+    found, tasks = rows_and_widest_stage(spark, history.history_limit_backtest, data_dir)
+    assert expected and found == expected
+    assert tasks >= 10
+
+
 def test_the_sweep_for_the_tightest_limit_is_spread(assert_spreads):
     assert_spreads(alerts.limit_for_alert_budget)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.clock import SECOND_MS, utc_day
 from wiretally.functions.limits import LIMIT, reach_ms
 from wiretally.operators.rules import with_rules
+from wiretally.operators.spreading import tasks_for
 from wiretally.operators.states import by_host
 
 
@@ -28,8 +29,9 @@ def limit_backtest(history: DataFrame, settings: DataFrame, width_s: int = 10) -
     limit = F.col("limit_value")
     verdict = F.when(F.col("peak_low") > limit, "breached").when(F.col("peak_high") > limit, "possible")
     windows = history.groupBy("host_ip", "instant_ms").agg(F.sum("bytes").alias("bytes"))
+    tasks = tasks_for(windows)
     return (
-        with_rules(by_host(windows), settings)
+        with_rules(by_host(windows, tasks), settings, tasks)
         .where(F.col("limit_type") == LIMIT)
         .withColumn("expires_from", F.explode(F.lit([None, *reaches])))
         .withColumn("instant_ms", F.col("instant_ms") + delay)

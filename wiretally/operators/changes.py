@@ -22,7 +22,7 @@ from wiretally.operators.rules import (
     rule_of_type,
     with_settings,
 )
-from wiretally.operators.spreading import spread
+from wiretally.operators.spreading import spread, tasks_for
 from wiretally.operators.states import by_host, evaluate, evaluate_varying, so_far
 
 _VERSION_FIELDS = ["changed_at", "change_id", *RULE_FIELDS, "removed"]
@@ -110,7 +110,7 @@ def states_under_changing_rules(
     timeline = so_far(Window.partitionBy(*RULE_KEY).orderBy("tick_ms", "packets"))
     events = ticks.select("*", each_limit_type()).unionByName(versions, allowMissingColumns=True)
     ruled = (
-        spread(events, *RULE_KEY, sized_by=ticks)
+        spread(events, *RULE_KEY, tasks=tasks_for(ticks))
         .withColumn("own", F.last("own", ignorenulls=True).over(timeline))
         .where(F.col("packets").isNotNull())
         .select(*ticks.columns, "limit_type", "own.*")
@@ -121,9 +121,10 @@ def states_under_changing_rules(
 def change_impact(ticks: DataFrame, settings: DataFrame, changes: DataFrame) -> DataFrame:
     """Per edited rule, its alerts over all the traffic without and with its last edit."""
     last_edits = one_of_each_type("edit", _own_fields(), F.struct("changed_at", "change_id"))
-    edits = changes.where(is_host_rule()).groupBy("host_ip").agg(*last_edits)
+    tasks = tasks_for(ticks)
+    edits = by_host(changes.where(is_host_rule()), tasks).groupBy("host_ip").agg(*last_edits)
     rules = [rule_of_type(kind, own) for kind in LIMIT_TYPES for own in ("own", "edit")]
-    evaluated = evaluate(with_settings(by_host(ticks).join(edits, "host_ip"), settings), rules)
+    evaluated = evaluate(with_settings(by_host(ticks, tasks).join(edits, "host_ip"), settings, tasks), rules)
 
     def alerted(rule_no: int) -> Column:
         state = F.col("states")[rule_no]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.limits import LIMIT, LIMIT_TYPES, THRESHOLD
 from wiretally.operators.skew import join_summary
+from wiretally.operators.spreading import spread
 from wiretally.operators.traffic import packet_totals
 
 RULE_KEY = ["host_ip", "limit_type"]
@@ -98,9 +99,13 @@ def _with_defaults(rows: DataFrame, settings: DataFrame) -> DataFrame:
     return rows.withColumn("defaults", defaults.scalar())
 
 
-def with_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add the `defaults` and the rows `own_1` and `own_2` of each `host_ip`, for `rule_of_type`."""
-    own = _own_by_host(settings.where(is_host_rule()))
+def with_settings(rows: DataFrame, settings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add the `defaults` and the rows `own_1` and `own_2` of each `host_ip`, for `rule_of_type`.
+
+    Rows that were spread by host over `tasks` stay so, even if the settings are too large to broadcast.
+    """
+    named = settings.where(is_host_rule())
+    own = _own_by_host(named if tasks is None else spread(named, "host_ip", tasks=tasks))
     return _with_defaults(rows.join(own, "host_ip", "left"), settings)
 
 
@@ -110,13 +115,13 @@ def rule_of_type(kind: int, own: str = "own") -> Rule:
     return Rule(kind, *fields)
 
 
-def with_rules(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def with_rules(rows: DataFrame, settings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Repeat each row for both rules of its `host_ip`, leaving out rules that stay incomplete.
 
     Adds `limit_type, limit_value, period_s` and the `setting_id` of the host's own row.
     """
     rules = (rule_of_type(kind).as_struct(F.col(f"own_{kind}.setting_id")) for kind in LIMIT_TYPES)
-    both = with_settings(rows, settings).select(*rows.columns, F.inline(F.array(*rules)))
+    both = with_settings(rows, settings, tasks).select(*rows.columns, F.inline(F.array(*rules)))
     return both.where(is_complete())
 
 

@@ -43,13 +43,20 @@ def _input_bytes(rows: DataFrame) -> int:
     return max(total_size(spark, files), _parquet_rows(spark, files) * _LEAST_ROW_BYTES)
 
 
-def spread(rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> DataFrame:
-    """Shuffle `rows` by `keys`, with a task for each few megabytes of their input, or that of `sized_by`.
+def tasks_for(rows: DataFrame) -> int:
+    """One task for each few megabytes of the input behind `rows`."""
+    per_task = int(rows.sparkSession.conf.get(INPUT_BYTES_PER_TASK, str(_DEFAULT_BYTES_PER_TASK)))
+    return ceil(_input_bytes(rows) / per_task)
+
+
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Shuffle `rows` by `keys` over `tasks`, which default to `tasks_for(rows)`.
 
     An input too small to give every core such a task is left to adaptive execution.
+    A summary that is joined on by the same keys must be spread over as many tasks, or Spark
+    cuts this shuffle down to the summary's number of partitions.
     """
     spark = rows.sparkSession
-    per_task = int(spark.conf.get(INPUT_BYTES_PER_TASK, str(_DEFAULT_BYTES_PER_TASK)))
-    tasks = ceil(_input_bytes(rows if sized_by is None else sized_by) / per_task)
+    tasks = tasks_for(rows) if tasks is None else tasks
     anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys) if tasks > anyway else rows.repartition(*keys)

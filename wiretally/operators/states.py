@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.limits import LIMIT_TYPES, fact_value, is_alert, reach_ms
 from wiretally.operators.rules import RULE_KEY, Rule, is_complete, rule_of_type, with_settings
-from wiretally.operators.spreading import spread
+from wiretally.operators.spreading import spread, tasks_for
 
 ALERT_COLUMNS = [*RULE_KEY, "tick_ms", "fact_value", "limit_value", "period_s"]
 
@@ -33,9 +33,9 @@ def so_far(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def by_host(ticks: DataFrame) -> DataFrame:
+def by_host(ticks: DataFrame, tasks: int | None = None) -> DataFrame:
     """The one shuffle that joins and windows share, done while the rows are still narrow."""
-    return spread(ticks, "host_ip")
+    return spread(ticks, "host_ip", tasks=tasks)
 
 
 def _with_trailing_totals(ticks: DataFrame, periods: Sequence[str]) -> DataFrame:
@@ -102,7 +102,8 @@ def rule_states(
     `changed` tells whether `breached` differs from the rule's previous tick, or is true at its first.
     """
     rules = [rule_of_type(kind) for kind in limit_types]
-    evaluated = evaluate(with_settings(by_host(ticks), settings), rules)
+    tasks = tasks_for(ticks)
+    evaluated = evaluate(with_settings(by_host(ticks, tasks), settings, tasks), rules)
     return evaluated.select(*_TICK_COLUMNS, F.inline_outer("states")).where(is_complete())
 
 

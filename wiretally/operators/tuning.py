@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wiretally.functions.clock import SECOND_MS, window_end_ms
 from wiretally.functions.limits import LIMIT_TYPES, each_limit_type, is_alert, reach_s
 from wiretally.operators.rules import RULE_KEY, is_complete, rule_of_type, with_settings
+from wiretally.operators.spreading import tasks_for
 from wiretally.operators.states import alerts, by_host, evaluate, rule_states, so_far
 from wiretally.operators.traffic import packet_totals
 from wiretally.storage.workspace import checkpointed
@@ -46,8 +47,9 @@ def limit_what_if(
             F.count_if(breached).alias("breached_ticks"),
         )
 
+    tasks = tasks_for(ticks)
     per_host = (
-        evaluate(with_settings(by_host(ticks), settings), rules)
+        evaluate(with_settings(by_host(ticks, tasks), settings, tasks), rules)
         .select("host_ip", F.posexplode_outer("states").alias("rule_no", "state"))
         .select("host_ip", F.get(F.lit(factors), "rule_no").alias("period_factor"), "state.*")
         .where(is_complete())
