@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.building import SECOND, numbered, packet, rows_of, table, write_tables
 from wiretally.operators.states import by_host
-from wiretally.plans import alerts, feeds, history
+from wiretally.operators.tuning import limit_what_if
+from wiretally.plans import alerts, feeds, history, traffic
+from wiretally.sources.tables import read_table
 from wiretally.storage.workspace import checkpointed
 
 PER_TASK = "spark.wiretally.inputBytesPerTask"
@@ -150,3 +152,16 @@ def test_the_sweep_is_spread_however_well_the_traffic_compresses(spark, steady_t
 
 def test_limit_scenarios_are_spread(assert_spreads):
     assert_spreads(alerts.limit_what_if)
+
+
+@pytest.mark.parametrize("factors", [(1, 4), (1, 2, 4)])
+def test_more_period_factors_make_more_tasks(spark, steady_traffic, allow_per_task, no_broadcasts, factors):
+    def scenarios(spark, data_dir):
+        settings = read_table(spark, data_dir, "host_settings")
+        return limit_what_if(traffic.tick_totals(spark, data_dir), settings, period_factors=factors)
+
+    expected = rows_of(scenarios(spark, steady_traffic))
+    allow_per_task(32_000)
+    found, tasks = rows_and_widest_stage(spark, scenarios, steady_traffic)
+    assert len(expected) == 8 * len(factors) and found == expected
+    assert tasks >= 5 * len(factors)

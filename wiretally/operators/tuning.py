@@ -47,7 +47,8 @@ def limit_what_if(
             F.count_if(breached).alias("breached_ticks"),
         )
 
-    tasks = tasks_for(ticks)
+    # Every factor adds copies of each tick to the sort, so it gets a share of tasks of its own.
+    tasks = tasks_for(ticks) * len(period_factors)
     per_host = (
         evaluate(with_settings(by_host(ticks, tasks), settings, tasks), rules)
         .select("host_ip", F.posexplode_outer("states").alias("rule_no", "state"))
