@@ -1,7 +1,7 @@
 """Totals of a packet stream, each emitted once, when no more packets can add to it.
 
-Every operator here is an aggregation that Spark combines before it shuffles, so a host that
-draws a large share of the packets reaches the state store as a few rows per task.
+Every total here is an aggregation that Spark combines before it shuffles, so a host that
+draws a large share of the packets reaches that total's state as a few rows per task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,11 +38,14 @@ def closed_windows_without_copies(packets: DataFrame, clock: EventClock, width_s
     """`closed_windows`, counting records equal in device, time, host and length as one packet.
 
     A packet is remembered until its window closes. A copy that comes later still finds the
-    window closed, so it is not counted either.
+    window closed, so it is not counted either. Packets are looked up in the state store one by one,
+    so a task holds only the totals of their windows.
     """
     identity = ["host_ip", "device", "ts", "wire_len"]
-    once_each = clock.watermarked(packets).groupBy(window(EVENT_TIME, width_s), *identity).count()
-    return _labelled(_per_window(once_each, F.col("window")))
+    windowed = clock.watermarked(packets).select(window(EVENT_TIME, width_s), *identity)
+    # Dated at the last instant of its window, a packet is neither late nor forgotten while that is open.
+    once_each = windowed.select(F.window_time("window").alias(EVENT_TIME), *identity).dropDuplicates()
+    return _labelled(_per_window(once_each, window(EVENT_TIME, width_s)))
 
 
 def sliding_rates(
