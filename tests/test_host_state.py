@@ -195,6 +195,35 @@ def test_a_silent_host_is_forgotten_unless_it_is_in_breach():
     assert breached.batch([(10**9, 101, 1)], 10**9) == []
 
 
+def test_a_state_that_stays_as_it_was_is_not_written_again():
+    host = OneHost(RuleProcessor(Transitions()), {2: (100.0, 5)})
+    assert len(host.batch([(1000, 101, 1)], 60_000)) == 1
+    written = host.value
+    assert host.batch([(61_000, 101, 1)], 120_000) == []
+    assert host.value is written
+    host.batch([(121_000, 100, 1)], 180_000)
+    assert host.value is None
+
+
+def test_both_rules_share_one_reading_of_a_page():
+    host = OneHost(RuleProcessor(LatestState(), page_size=100, retention_s=900), {1: (1e9, 140), 2: (1e9, 150)})
+    host.batch([(1000 * second, 60, 1) for second in range(200)], 199_000)
+    assert [row[:3] for row in host.batch([(200_000, 201, 1)], 200_000)] == [(1, 200_000, 61), (2, 200_000, 9201)]
+    assert host.pages_read == 1
+
+
+def test_null_rules_mean_the_defaults_and_odd_addresses_stay_as_they_are():
+    processor = RuleProcessor(Transitions(), default_rules=json.dumps({2: dict(zip(RULE_FIELDS, (-1.0, 0)))}))
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: AHEAD_MS)
+    # The malformed addresses are made up for the test.
+    for address in ("", " 10.0.0.1", "2025-03-11", 'grö"ße\n'):
+        for rules, expected in ((None, [(address, 2, -1000, 0, True, -1.0, 0)]), ("{}", [])):
+            OneHost(processor)
+            rows = pd.DataFrame({"host_ip": [address], "rules": [rules], "tick": ["-1000 0 1"]})
+            emitted = processor.handleInputRows((address,), iter([rows, rows[:0]]), clock)
+            assert [tuple(json.loads(text).values()) for part in emitted for text in part[0]] == expected
+
+
 def test_a_batch_opens_at_most_one_page_per_rule_however_long_the_period():
     host = OneHost(RuleProcessor(Transitions(), page_size=100), {1: (1e9, 3_600), 2: (1e9, 86_400)})
     host.batch([(1000 * second, 60, 1) for second in range(100_000)], 99_999_000)

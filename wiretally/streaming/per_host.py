monitor_through_outages: do less Python work for each host

Symptom: The keyed rule step used nearly a third of the query's CPU, though most hosts bring only a few dozen ticks to a batch.
Evidence: Its two stages were the slowest, 22 s each with 1 to 2 s of JVM CPU. Sampling the workers showed fixed work for every host: ticks merged, sorted and summed once per rule, an empty page directory searched, a pandas Series built per column, alert texts scanned for dates and nulls, and unchanged state written back.
Fix: Cut that fixed work. Both rules share one running sum, pages are looked at only if there are any, chunks are read as plain arrays, alerts go back as an Arrow column, and state is written only when it changed. Existing checkpoints stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3389 -> 4592 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 14116 -> 10573 s, shuffle 9.39 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 10.58 GB, longest task 53 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3016 -> 2924 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -26,12 +26,14 @@ if TYPE_CHECKING:
 
 TICK_COLUMNS = ("tick_ms", "bytes", "packets")
 
+Columns = dict[str, np.ndarray]
+
 
 class Arrival(NamedTuple):
     """A host's new `ticks` in time order, and the first chunk of its rows, for the columns that travel along."""
 
     ticks: np.ndarray
-    first_chunk: pd.DataFrame
+    first_chunk: Columns
 
 
 class Outcome(NamedTuple):
@@ -47,21 +49,28 @@ def _packed(ticks: DataFrame) -> GroupedData:
     return packed.groupBy("host_ip")
 
 
-def sorted_ticks(chunks: Iterable[pd.DataFrame]) -> np.ndarray:
+def _columns(chunk: pd.DataFrame) -> Columns:
+    """Plain arrays. Building a Series for each column costs more than reading the few rows of most hosts."""
+    return dict(zip(chunk.columns.tolist(), chunk.to_numpy().T))
+
+
+def sorted_ticks(chunks: Iterable[Columns | pd.DataFrame]) -> np.ndarray:
     """The `TICK_COLUMNS` of a processor's input as one array, in time order.
 
     Each chunk is parsed and let go as it comes, so a backlog is held at 24 bytes a tick and never as text.
     """
     parsed = [np.fromstring(" ".join(chunk["tick"].tolist()), np.int64, sep=" ") for chunk in chunks]
     ticks = np.concatenate(parsed).reshape(-1, len(TICK_COLUMNS))
-    return ticks[ticks[:, 0].argsort()]
+    return ticks.take(ticks[:, 0].argsort(), axis=0)
 
 
 def _as_frame(texts: list[str]) -> pd.DataFrame:
     # Imported here, pandas is not loaded by the process that Spark starts only to plan the query.
     import pandas as pd
+    import pyarrow as pa
 
-    return pd.DataFrame(np.array(texts, object))
+    # A column of objects would be searched for dates and for nulls, and then be copied to Arrow anyway.
+    return pd.DataFrame(pd.arrays.ArrowExtensionArray(pa.array(texts, pa.string())))
 
 
 class HostProcessor(StatefulProcessor):
@@ -98,7 +107,7 @@ class HostProcessor(StatefulProcessor):
         self._saved = handle.getValueState("host", f"timer bigint, {self.state_schema}")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        chunks = iter(rows)
+        chunks = map(_columns, rows)
         first = next(chunks)
         return self._step_and_emit(key, Arrival(sorted_ticks(chain([first], chunks)), first), timerValues)
 
@@ -120,10 +129,10 @@ class HostProcessor(StatefulProcessor):
         if timer is None and wanted is not None:
             self._handle.registerTimer(timer := wanted)
 
-        if state is not None:
-            self._saved.update((timer, *state))
-        elif saved:
+        if state is None and saved:
             self._saved.clear()
+        elif state is not None and (timer, *state) != saved:
+            self._saved.update((timer, *state))
         return rows
 
     def _step_and_emit(self, key, arrival: Arrival | None, timer_values) -> Iterator[pd.DataFrame]:

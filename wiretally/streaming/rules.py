@@ -46,22 +46,25 @@ class _Host:
     def evaluate(self, new_ticks: np.ndarray, rules: dict[str, dict]) -> list[tuple]:
         """What the reporter says about `new_ticks`, each row preceded by its `limit_type`."""
         self.trailing.add(new_ticks)
-        self.reach_ms, rows = self._retention_ms, []
-        for limit_type, rule in zip(map(int, rules), rules.values()):
-            verdicts = self._verdicts(new_ticks[:, 0], limit_type, **rule)
-            self.reach_ms = max(self.reach_ms, verdicts.reach_ms)
+        tick_ms = new_ticks[:, 0]
+        reaches = [min(max(rule["period_s"], 0), LONGEST_PERIOD_S) * SECOND_MS for rule in rules.values()]
+        self.reach_ms, rows = max([self._retention_ms, *reaches]), []
+        per_rule = zip(map(int, rules), rules.values(), reaches, self.trailing.totals(tick_ms, reaches))
+        for limit_type, rule, reach, totals in per_rule:
+            verdicts = self._verdicts(tick_ms, totals, reach, limit_type, **rule)
             self.breached[limit_type] = bool(verdicts.breached[-1])
             reported = self._reporter.on_ticks(self.memories[limit_type], verdicts)
             rows += [(limit_type, *row) for row in reported]
         return rows
 
-    def _verdicts(self, tick_ms, limit_type: int, limit_value: float | str, period_s: int) -> Verdicts:
+    def _verdicts(
+        self, tick_ms, totals, reach: int, limit_type: int, limit_value: float | str, period_s: int
+    ) -> Verdicts:
         limit_value = float(limit_value)
-        reach = min(max(period_s, 0), LONGEST_PERIOD_S) * SECOND_MS
-        win_bytes, win_packets = self.trailing.totals(tick_ms, reach)
+        win_bytes, win_packets = totals
         fact_value = win_bytes // win_packets if limit_type == THRESHOLD else win_bytes
         breached = fact_value > limit_value
-        changed = breached != np.append(self.breached[limit_type], breached[:-1])
+        changed = breached != np.concatenate(([self.breached[limit_type]], breached[:-1]))
         return Verdicts(limit_value, period_s, reach, tick_ms, fact_value, breached, changed)
 
     def pass_time(self, now_ms: float) -> list[tuple]:
@@ -111,7 +114,7 @@ class RuleProcessor(HostProcessor):
     def step(self, state, arrival, now_ms) -> Outcome:
         host, reported = _Host(self, state), []
         if arrival:
-            own = arrival.first_chunk["rules"].iat[0]
+            own = arrival.first_chunk["rules"][0]
             reported = host.evaluate(arrival.ticks, json.loads(own if isinstance(own, str) else self.default_rules))
         return host.outcome(reported + host.pass_time(now_ms))
 

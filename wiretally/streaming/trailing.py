@@ -5,6 +5,8 @@ and written in every batch. Older ones lie in pages of map state, each summed up
 and a page is opened only while the start of a period moves through it.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql.streaming.stateful_processor import MapState
 
@@ -27,7 +29,7 @@ def _pack(rows: np.ndarray) -> bytes:
 
 def _in_time_order(*parts: np.ndarray) -> np.ndarray:
     rows = np.concatenate(parts)
-    return rows[np.argsort(rows[:, _TIME], kind="stable")]
+    return rows.take(rows[:, _TIME].argsort(kind="stable"), axis=0)
 
 
 class TrailingTicks:
@@ -49,26 +51,33 @@ class TrailingTicks:
         """Add ticks that are later than all those in pages."""
         self._newest = _in_time_order(self._newest, ticks)
 
-    def totals(self, tick_ms: np.ndarray, reach_ms: int) -> np.ndarray:
-        """Bytes and packets in `[t - reach_ms, t]` for each of the ascending times `tick_ms`."""
-        starts = tick_ms - reach_ms
-        first_ms, last_ms = self._directory[:, _FIRST_TIME], self._directory[:, _TIME]
-        is_cut = starts.searchsorted(first_ms, "right") < starts.searchsorted(last_ms, "right")
-        opened = (_unpack(self._pages.getValue((key,))[0], 3) for key in last_ms[is_cut].tolist())
-        rows = _in_time_order(self._directory[~is_cut, :3], *opened, self._newest)
-
+    def totals(self, tick_ms: np.ndarray, reaches_ms: Sequence[int]) -> list[np.ndarray]:
+        """For each reach, bytes and packets in `[t - reach, t]` at each of the ascending times `tick_ms`."""
+        periods = [tick_ms - reach_ms for reach_ms in reaches_ms]
+        rows = self._with_pages(periods) if len(self._directory) else self._newest
         running = np.zeros((len(rows) + 1, 2), np.int64)
-        np.cumsum(rows[:, 1:], axis=0, out=running[1:])
+        rows[:, 1:].cumsum(axis=0, out=running[1:])
         times = rows[:, _TIME]
-        return (running[times.searchsorted(tick_ms, "right")] - running[times.searchsorted(starts)]).T
+        so_far = running.take(times.searchsorted(tick_ms, "right"), axis=0)
+        return [(so_far - running.take(times.searchsorted(starts), axis=0)).T for starts in periods]
+
+    def _with_pages(self, periods: list[np.ndarray]) -> np.ndarray:
+        """All that is held. A page stands as one row unless some of the start times in `periods` cut it."""
+        first_ms, last_ms = self._directory[:, _FIRST_TIME], self._directory[:, _TIME]
+        is_cut = np.zeros(len(self._directory), bool)
+        for starts in periods:
+            is_cut |= starts.searchsorted(first_ms, "right") < starts.searchsorted(last_ms, "right")
+        opened = (_unpack(self._pages.getValue((key,))[0], 3) for key in last_ms[is_cut].tolist())
+        return _in_time_order(self._directory[~is_cut, :3], *opened, self._newest)
 
     def forget_until(self, epoch_ms: float) -> None:
         """Drop the newest ticks, and the whole pages, that end by `epoch_ms`."""
-        is_past = self._directory[:, _TIME] <= epoch_ms
-        for key in self._directory[is_past, _TIME].tolist():
-            self._pages.removeKey((key,))
-        self._directory = self._directory[~is_past]
-        self._newest = self._newest[self._newest[:, _TIME] > epoch_ms]
+        if len(self._directory):
+            is_past = self._directory[:, _TIME] <= epoch_ms
+            for key in self._directory[is_past, _TIME].tolist():
+                self._pages.removeKey((key,))
+            self._directory = self._directory[~is_past]
+        self._newest = self._newest[self._newest[:, _TIME].searchsorted(epoch_ms, "right") :]
 
     def fill_pages(self) -> None:
         """Move the newest ticks into as many whole pages as they fill."""
